@@ -1,0 +1,72 @@
+"""Joining a summary of groups back onto the groups' rows, whatever the size of a group."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar import storage
+from tillstar.functions.rows import any_null
+
+GROUP_ROWS = "group_rows"
+
+# A shuffled group is cut into slices of at most this share of the rows, so fewer groups than this are cut.
+MAX_SLICES = 10_000
+_BYTES_PER_FIELD = 8
+
+
+def group_rows() -> Column:
+    """The aggregate that every `GroupLookup` summary has to include."""
+    return F.count("*").alias(GROUP_ROWS)
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+class GroupLookup:
+    """A summary with one row per key, computed once and measured on the way.
+
+    A window over the key would put each group into one task, and adaptive execution cannot split a join
+    against an aggregate on the same key. So a summary that proves small is broadcast, and the rows stay
+    where they are. A larger one is joined by a shuffle in which big groups are salted.
+    """
+
+    def __init__(self, summary: DataFrame, keys: Sequence[str], max_broadcast_bytes: int | None = None):
+        text_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in summary.columns)))
+        row_bytes = text_bytes + _BYTES_PER_FIELD * len(summary.columns)
+        measured = Observation()
+        self.summary = storage.checkpoint(
+            summary.observe(measured, F.sum(row_bytes).alias("bytes"), F.sum(GROUP_ROWS).alias("rows"))
+        )
+        if max_broadcast_bytes is None:
+            max_broadcast_bytes = broadcast_threshold(summary.sparkSession)
+        self._keys = list(keys)
+        self._rows = measured.get["rows"] or 0
+        self._fits_broadcast = self.is_empty or measured.get["bytes"] <= max_broadcast_bytes
+
+    @property
+    def is_empty(self) -> bool:
+        return self._rows == 0
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows` joined to the summary by an inner, left, semi or anti join. A null key matches nothing."""
+        if self._fits_broadcast:
+            return rows.join(F.broadcast(self.summary), self._keys, how)
+        return self._salted_join(rows, how)
+
+    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+        slices = F.ceil(F.col(GROUP_ROWS) / max(self._rows / MAX_SLICES, 1)).cast("int")
+        big_groups = self.summary.select(*self._keys, slices.alias("_slices")).where(F.col("_slices") > 1)
+        # The input partition spreads even identical rows and, unlike a random salt, is the same on a retry.
+        origin = F.spark_partition_id()
+        salt = F.when(any_null(self._keys), origin).otherwise(origin % F.coalesce("_slices", F.lit(1)))
+        salted_rows = rows.join(F.broadcast(big_groups), self._keys, "left").withColumn("_salt", salt)
+        salted_summary = self.summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return salted_rows.join(salted_summary, [*self._keys, "_salt"], how).drop("_slices", "_salt")

@@ -1,0 +1,130 @@
+"""What several queries have in common: a warehouse to work in, and pieces of their SQL definitions."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from tillstar import storage
+from tillstar.schema import FACT, LINE_COLUMNS, STAGING_COLUMNS, TYPES, WIDTHS, Table
+from tillstar.sinks.warehouse import Warehouse
+
+
+def scratch_warehouse(spark: SparkSession, data_dir: str, *standing: Table, catalog: bool = False) -> Warehouse:
+    """A new warehouse in the shared folder that starts with the `standing` tables of `data_dir`."""
+    database = storage.unique_name("tillstar") if catalog else None
+    warehouse = Warehouse(spark, storage.scratch_folder(spark, "warehouse"), database)
+    if standing:
+        warehouse.adopt(data_dir, standing)
+    return warehouse
+
+
+STAGING_LIST = ", ".join(STAGING_COLUMNS)
+LINE_LIST = ", ".join(LINE_COLUMNS)
+FACT_LIST = ", ".join(FACT.columns)
+
+WITH_CUSTOMERS = "fact_sales JOIN dim_customers USING (customer_id)"
+WITH_LOCATIONS = "fact_sales JOIN dim_locations USING (postal_code)"
+WITH_PRODUCTS = "fact_sales JOIN dim_products USING (product_id)"
+WHOLE_STAR = f"{WITH_CUSTOMERS} JOIN dim_locations USING (postal_code) JOIN dim_products USING (product_id)"
+
+
+def total(amount: str) -> str:
+    return f"coalesce(sum({amount}), 0)::DECIMAL(22, 4)"
+
+
+def ratio(dividend: str, divisor: str) -> str:
+    return f"({dividend})::DOUBLE / nullif(({divisor})::DOUBLE, 0)"
+
+
+AMOUNTS = f"{total('sales')} AS total_sales, {total('profit')} AS total_profit"
+MARGIN = ratio("sum(profit)", "sum(sales)")
+MARGIN_PERCENT = f"round(100 * {MARGIN}, 2) AS profit_margin_pct"
+HEADLINE_MEASURES = f"""{AMOUNTS}, count(DISTINCT order_id) AS total_orders,
+    coalesce({MARGIN}, 0) AS profit_margin,
+    coalesce({ratio("sum(sales)", "count(DISTINCT order_id)")}, 0) AS average_order_value"""
+
+
+def month_ends(lines: str, first: str = "min(order_date)") -> str:
+    """A subquery with the `month_end` of every month from `first` through the last order of `lines`."""
+    starts = f"generate_series(date_trunc('month', {first}), max(order_date), INTERVAL 1 MONTH)"
+    return f"(SELECT last_day(unnest({starts})) AS month_end FROM {lines})"
+
+
+def title_case(text: str) -> str:
+    pieces = rf"regexp_extract_all(trim({text}, ' '), '[\pL\pN]+|[^\pL\pN]+')"
+    words = f"array_to_string([upper(piece[1]) || lower(piece[2:]) FOR piece IN {pieces}], '')"
+    return f"CASE WHEN {text} IS NOT NULL THEN coalesce({words}, '') END"
+
+
+TRIMMED_COLUMNS = ("customer_id", "customer_name", "product_id", "product_name", "city", "state", "country")
+LACKS_REQUIRED = " OR ".join(f"{name} IS NULL" for name in LINE_COLUMNS)
+OUT_OF_RANGE = "sales < 0 OR quantity < 1 OR discount NOT BETWEEN 0 AND 1"
+TOO_WIDE = " OR ".join(f"length(rtrim({name}, ' ')) > {width}" for name, width in WIDTHS.items())
+SAME_SALE = " AND ".join(f"earlier.{name} = line.{name}" for name in ("order_id", "customer_id", "product_id", "sales"))
+
+
+def load_stages(extract: str = "staging_sales") -> str:
+    """Common table expressions that follow an extract from `standard` through `cleaned` to `loaded`."""
+    return f"""
+standard AS (
+    SELECT * REPLACE (
+        {", ".join(f"trim({name}, ' ') AS {name}" for name in TRIMMED_COLUMNS)},
+        coalesce(postal_code, 99999) AS postal_code,
+        {title_case("category")} AS category,
+        {title_case("sub_category")} AS sub_category)
+    FROM {extract}),
+cleaned AS (
+    SELECT * FROM standard line
+    WHERE NOT EXISTS (FROM standard earlier WHERE {SAME_SALE} AND earlier.row_id < line.row_id)),
+sound AS (SELECT DISTINCT * FROM cleaned WHERE NOT ({LACKS_REQUIRED} OR {OUT_OF_RANGE} OR {TOO_WIDE})),
+loaded AS (SELECT * FROM sound QUALIFY count(*) OVER (PARTITION BY row_id) = 1)"""
+
+
+def latest_rows(dimension: Table, lines: str) -> str:
+    """A subquery with each key's attributes from its highest row id among the complete `lines`."""
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in dimension.columns)
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in ("row_id", *dimension.attributes))
+    return f"""(SELECT {", ".join(dimension.columns)} FROM {lines} WHERE {complete}
+    QUALIFY row_number() OVER (PARTITION BY {dimension.key} ORDER BY {order}) = 1)"""
+
+
+NUMBER_FORM = r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?"
+_CSV_FIELD = r'"(?:[^"]|"")*"|[^",]*'
+
+# Each CSV line with its `fields`, unquoted; null if the line is empty or badly quoted.
+SPLIT_LINES = f"""
+split_lines AS (
+    SELECT file_name, line_no, line_text,
+        CASE WHEN body <> '' AND regexp_full_match(body, '({_CSV_FIELD})(,({_CSV_FIELD}))*') THEN
+            [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
+             FOR field IN regexp_extract_all(',' || body, ',({_CSV_FIELD})', 1)]
+        END AS fields
+    FROM (SELECT *, if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS body FROM csv_lines))"""
+
+
+def _typed_field(position: int, name: str) -> str:
+    field, kind = f"fields[{position}]", TYPES[name].simpleString()
+    text = f"trim({field}, ' ')"
+    if kind == "string":
+        return field
+    if kind == "date":
+        is_date = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d|\d\d?/\d\d?/\d{{4}}')"
+        return f"CASE WHEN {is_date} THEN try_strptime({text}, ['%Y-%m-%d', '%m/%d/%Y'])::DATE END"
+    is_whole = "true" if kind.startswith("decimal") else f"TRY_CAST({text} AS DECIMAL(38, 18)) % 1 = 0"
+    return f"CASE WHEN regexp_full_match({text}, '{NUMBER_FORM}') AND {is_whole} THEN TRY_CAST({text} AS {kind}) END"
+
+
+_POSITIONS = list(enumerate(STAGING_COLUMNS, start=1))
+_FIRST_UNREADABLE = " ".join(f"WHEN fields[{n}] IS NOT NULL AND {name} IS NULL THEN '{name}'" for n, name in _POSITIONS)
+
+# The data lines as `checked`, with their typed values and any `reason` to refuse them, and the `accepted` ones.
+PARSED_LINES = f"""{SPLIT_LINES},
+typed AS (
+    SELECT *, {", ".join(f"{_typed_field(n, name)} AS {name}" for n, name in _POSITIONS)}
+    FROM split_lines WHERE line_no <> 1 AND line_text <> ''),
+checked AS (
+    SELECT *, CASE WHEN len(fields) = 22 THEN CASE {_FIRST_UNREADABLE} END END AS column_name,
+        CASE WHEN len(fields) IS DISTINCT FROM 22 THEN 'malformed'
+             WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason
+    FROM typed),
+accepted AS (SELECT {STAGING_LIST} FROM checked WHERE reason IS NULL)"""
