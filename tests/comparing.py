@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -21,6 +24,12 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def pandas_of(sql: str, folder: str | Path) -> pd.DataFrame:
+    """DuckDB's answer over the tables in `folder`, with amounts as floats."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).df()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
@@ -40,6 +49,25 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), (got, wanted)
 
 
+def assert_holds(result: DataFrame, expected: Iterable[dict]) -> None:
+    """`result` holds exactly the expected rows, as far as its own columns go."""
+    columns = result.columns
+    assert_same_rows(result.collect(), ([row[name] for name in columns] for row in expected))
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several. Nulls come last."""
+    rows = sorted(map(tuple, result.select(*columns).collect()), key=lambda row: [(v is None, v) for v in row])
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action on `result`, the one that adaptive execution ended up with."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().rsplit("== Initial Plan ==", 1)[0]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     """`result` has the columns, types and rows that DuckDB gets for `sql` over the tables in `folder`."""
     with duckdb_over(folder) as connection:

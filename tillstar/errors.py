@@ -5,6 +5,10 @@ class TillstarError(Exception):
     """Base of every error that this package raises on purpose."""
 
 
+class InvalidRequest(TillstarError, ValueError):
+    """A column, measure or name that the caller asked for does not exist or does not fit."""
+
+
 class SourceUnavailable(TillstarError):
     """An input is missing or does not answer. Bad rows inside an input never raise this."""
 

@@ -29,6 +29,11 @@ def ticks(amount: Column | str) -> Column:
     return (_column(amount) * F.lit(TICKS_PER_UNIT).cast("long")).cast("long")
 
 
+def from_ticks(steps: Column | str) -> Column:
+    """The amount that a number of ticks stands for."""
+    return (_column(steps).cast("decimal(20,0)") / TICKS_PER_UNIT).cast(MONEY)
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The unrounded quotient; null when the divisor is 0."""
     return F.try_divide(_column(dividend).cast("double"), _column(divisor).cast("double"))

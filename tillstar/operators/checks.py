@@ -11,7 +11,7 @@ from tillstar.functions.money import total
 from tillstar.functions.rows import any_of, as_rows, record
 from tillstar.functions.text import stored_length
 from tillstar.operators.frames import union_all
-from tillstar.operators.lookup import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
 from tillstar.schema import DIMENSIONS, LINE_COLUMNS, WIDTHS, Table
 from tillstar.star import Star
 
@@ -117,19 +117,13 @@ def _list_violations(
 
 def key_conflicts(lines: DataFrame, dimensions: Sequence[Table] = DIMENSIONS) -> DataFrame:
     """Dimension keys that the lines describe in several ways. A null attribute is a value here."""
-    descriptions = as_rows(
-        record(
-            table_name=dimension.name,
-            key_value=F.col(dimension.key).cast("string"),
-            attributes=F.array(*dimension.attributes),
-        )
-        for dimension in dimensions
-    )
-    keyed = lines.select(descriptions).where(F.isnotnull("key_value"))
+    # One pass groups the lines by each dimension's columns. In each group, the other dimensions' keys are null.
+    groupings = [dimension.columns for dimension in dimensions]
+    variants = lines.groupingSets(groupings, *(name for columns in groupings for name in columns)).count()
+    table_name = F.coalesce(*(F.when(F.isnotnull(dimension.key), dimension.name) for dimension in dimensions))
+    key_value = F.coalesce(*(F.col(dimension.key).cast("string") for dimension in dimensions))
     return (
-        keyed.groupBy(keyed.columns)
-        .count()
-        .groupBy("table_name", "key_value")
+        variants.groupBy(table_name.alias("table_name"), key_value.alias("key_value"))
         .agg(F.count("*").alias("variant_count"), F.sum("count").alias("line_count"))
-        .where(F.col("variant_count") > 1)
+        .where(F.isnotnull("table_name") & (F.col("variant_count") > 1))
     )

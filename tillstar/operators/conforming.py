@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampNTZType, TimestampType
 
 from tillstar.errors import DataRefused
-from tillstar.functions.rows import computed_once, record
+from tillstar.functions.rows import as_rows, record
 from tillstar.functions.text import column_name
-from tillstar.functions.values import parse_value
+from tillstar.functions.values import parse_value, plain_forms
 from tillstar.schema import HEADERS, STAGING, STAGING_COLUMNS, TYPES, WIDTHS
 
 _PARSED_COLUMNS = [name for name in STAGING_COLUMNS if name not in WIDTHS]
@@ -35,7 +35,7 @@ def display_headers(lines: DataFrame) -> DataFrame:
 def conform_types(rows: DataFrame, schema: StructType = STAGING.schema) -> DataFrame:
     """Convert `rows` to `schema` as a database insert would. The job fails on a value that does not fit.
 
-    Absent columns are null and extra ones are dropped. Money rounds half away from zero.
+    Absent columns and NaN are null, and extra columns are dropped. Money rounds half away from zero.
     """
     found = {field.name: field.dataType for field in rows.schema}
 
@@ -45,36 +45,27 @@ def conform_types(rows: DataFrame, schema: StructType = STAGING.schema) -> DataF
             return F.lit(None).cast(wanted)
         if found[name] in (wanted, TimestampType(), TimestampNTZType()):
             return F.col(name).cast(wanted)
-        text = F.col(name).cast("string")
+        is_float = found[name] in (FloatType(), DoubleType())
+        text = (F.when(~F.isnan(name), F.col(name)) if is_float else F.col(name)).cast("string")
         problem = F.raise_error(F.concat(F.lit(f"{name} cannot hold the value "), text))
         return F.when(text.isNotNull(), F.coalesce(parse_value(text, wanted), problem))
 
     return rows.select(*(conformed(name).alias(name) for name in schema.fieldNames()))
 
 
-def parse_staging_columns(
-    rows: DataFrame,
-    texts: Sequence[Column],
-    keep: Sequence[str],
-    parsers: Mapping[str, Callable[[Column], Column]] | None = None,
-) -> DataFrame:
-    """Type one text per staging column without failing on bad values.
+def parse_staging_columns(rows: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+    """Type the array `texts`, which holds one text per staging column, without failing on bad values.
 
     Returns the `keep` columns, the staging columns and `bad_column`, which names the first column whose text
-    is unreadable. `parsers` replace the usual text form for single columns.
+    is unreadable.
     """
-    text, value = F.col("_text"), F.col("_value")
-
-    def parsed(name: str) -> Column:
-        return parsers[name](text[name]) if parsers and name in parsers else parse_value(text[name], TYPES[name])
-
-    unreadable = (F.when(text[name].isNotNull() & value[name].isNull(), name) for name in _PARSED_COLUMNS)
+    texts, values = {}, {}
+    for position, name in enumerate(STAGING_COLUMNS):
+        texts[name] = F.col("texts")[position]
+        values[name] = F.col("plain")[position].try_cast(TYPES[name])
+    unreadable = (F.when(texts[name].isNotNull() & F.isnull(name), name) for name in _PARSED_COLUMNS)
     return (
-        rows.withColumn("_text", computed_once(record(**dict(zip(STAGING_COLUMNS, texts, strict=True)))))
-        .withColumn("_value", computed_once(record(**{name: parsed(name) for name in _PARSED_COLUMNS})))
-        .select(
-            *keep,
-            *(f"_value.{name}" if name in _PARSED_COLUMNS else f"_text.{name}" for name in STAGING_COLUMNS),
-            F.coalesce(*unreadable).alias("bad_column"),
-        )
+        rows.withColumn("plain", plain_forms(F.col("texts"), list(TYPES.values())))
+        .select("*", as_rows([record(**values)]))
+        .select(*keep, *STAGING_COLUMNS, F.coalesce(*unreadable).alias("bad_column"))
     )

@@ -20,9 +20,10 @@ def correlation_matrix(lines: DataFrame, columns: Sequence[str] = NUMERIC_COLUMN
     that have both of its columns, which is far cheaper than tracking every pair on every line.
     """
     values = lines.select(*(F.col(name).cast("double") for name in columns))
-    moments = values.groupBy(*map(F.isnull, columns)).agg(
+    gaps = sum(F.isnull(name).cast("long") * 2**place for place, name in enumerate(columns))
+    moments = values.groupBy(gaps).agg(
         F.count("*").alias("n"),
-        *(record(mean=F.avg(name), low=F.min(name), high=F.max(name)).alias(name) for name in columns),
+        *(record(mean=F.sum(name) / F.count("*"), low=F.min(name), high=F.max(name)).alias(name) for name in columns),
         *(F.var_pop(name).alias(f"{name}:{name}") for name in columns),
         *(F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in combinations(sorted(columns), 2)),
     )

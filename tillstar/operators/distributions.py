@@ -12,7 +12,7 @@ from tillstar.functions.lines import is_loss
 from tillstar.functions.money import TICKS_PER_UNIT, ticks, whole_quotient
 from tillstar.functions.rows import as_rows, record
 from tillstar.operators.frames import metric_values
-from tillstar.operators.lookup import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
 
 MONEY_METRICS = ("sales", "profit")
 BINS = 50
@@ -116,8 +116,9 @@ def density_curves(
 
     cell = value if exact else F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)
     masses = (
-        GroupLookup(shapes.where(step > 0), curve)
+        GroupLookup(shapes, curve)
         .join(values)
+        .where(step > 0)
         .groupBy(*shape, cell.alias("cell"))
         .agg(F.avg(value - low).alias("offset"), F.count("*").alias("weight"))
     )

@@ -8,42 +8,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.rows import any_null
-from tillstar.operators.lookup import GroupLookup, group_rows
+from tillstar.operators.skew import split_hot_keys
 from tillstar.schema import SALE_KEY
 
 
+def _kept_row_id(lowest_id: Column, keys: Sequence[str]) -> Column:
+    return F.when(~any_null(keys) & (lowest_id < F.col("row_id")), lowest_id).alias("kept_row_id")
+
+
+def _mark_hot_sales(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark the lines of the few sales that `split_hot_keys` set aside, without moving them."""
+    lowest = lines.groupBy(*keys).agg(F.min("row_id").alias("lowest_id"))
+    matched = lines.join(F.broadcast(lowest), list(keys), "left")
+    return matched.select(*lines.columns, _kept_row_id(F.col("lowest_id"), keys))
+
+
+def _sale_in_order(lines: DataFrame, keys: Sequence[str]) -> WindowSpec:
+    """A sale's lines by row id. The other columns settle ties, so only identical lines are peers."""
+    tie_breakers = [name for name in lines.columns if name not in (*keys, "row_id")]
+    return Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, ["row_id", *tie_breakers]))
+
+
 def mark_reentered(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
-    """Add `kept_row_id`: the lower row id that a line repeats, or null if the line stays.
+    """Add `kept_row_id`: the lower row id that a line repeats, or null if the line stays."""
+    ordinary, hot = split_hot_keys(lines, keys)
+    lowest_id = F.min("row_id").over(Window.partitionBy(*keys))
+    return ordinary.select("*", _kept_row_id(lowest_id, keys)).unionByName(_mark_hot_sales(hot, keys))
+
 
-    Only the keys are shuffled to find the repeated sales, and only those few are joined back.
+def mark_distinct(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
+    """Each distinct line once, with its `kept_row_id` and its number of `copies`.
+
+    Identical lines are the same sale, so the one shuffle by sale serves for both.
     """
-    repeated_sales = (
-        lines.where(~any_null([*keys, "row_id"]))
-        .groupBy(*keys)
-        .agg(F.min("row_id").alias("lowest_id"), F.max("row_id").alias("highest_id"), group_rows())
-        .where(F.col("lowest_id") < F.col("highest_id"))
-        .drop("highest_id")
+    ordinary, hot = split_hot_keys(lines, keys)
+    sale = _sale_in_order(lines, keys)
+    marked = ordinary.select(
+        "*",
+        _kept_row_id(F.min("row_id").over(sale), keys),
+        F.count("*").over(sale.rangeBetween(Window.currentRow, Window.currentRow)).alias("copies"),
+        (F.row_number().over(sale) == F.count("*").over(sale)).alias("is_last_copy"),
     )
-    kept_row_id = F.when(F.col("lowest_id") < F.col("row_id"), F.col("lowest_id"))
-    marked = GroupLookup(repeated_sales, keys).join(lines, "left")
-    return marked.select(*lines.columns, kept_row_id.alias("kept_row_id"))
+    hot_lines = _mark_hot_sales(hot, keys).groupBy(*lines.columns, "kept_row_id").agg(F.count("*").alias("copies"))
+    return marked.where("is_last_copy").drop("is_last_copy").unionByName(hot_lines)
 
 
-def split_reentered(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> tuple[DataFrame, DataFrame]:
-    """The lines that survive the warehouse rule, and the removed ones with their `kept_row_id`."""
-    marked = mark_reentered(lines, keys)
-    stays = F.isnull("kept_row_id")
-    return marked.where(stays).drop("kept_row_id"), marked.where(~stays)
+def survivors(marked: DataFrame) -> DataFrame:
+    """The marked lines that repeat no other, without the marks."""
+    return marked.where(F.isnull("kept_row_id")).drop("kept_row_id", "copies")
 
 
 def drop_reentered(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     """The warehouse rule: drop a line if one with a lower row id is the same sale."""
-    survivors, _ = split_reentered(lines, keys)
-    return survivors
+    return survivors(mark_reentered(lines, keys))
 
 
 def keep_first(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
@@ -52,9 +73,8 @@ def keep_first(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     Spark applies a limit on the row number before the shuffle too, so a sale that is repeated without end
     sends only one line per input partition to its task.
     """
-    tie_breakers = [name for name in lines.columns if name not in (*keys, "row_id")]
-    order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, ["row_id", *tie_breakers]))
-    return lines.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == 1).drop("_place")
+    numbered = lines.withColumn("_place", F.row_number().over(_sale_in_order(lines, keys)))
+    return numbered.where(F.col("_place") == 1).drop("_place")
 
 
 def keep_latest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
@@ -66,8 +86,8 @@ def keep_latest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
 
 def duplicate_counts(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     """One row that says how many lines the analysis rule would remove, and from how many sales."""
-    size = F.col("count")
-    counts = lines.groupBy(*keys).count().agg(
+    sales, size = lines.groupBy(*keys).count(), F.col("count")
+    counts = sales.agg(
         F.sum(size).alias("line_count"),
         F.count("*").alias("group_count"),
         F.sum(size - 1).alias("duplicate_count"),

@@ -39,16 +39,21 @@ def _mean_discount() -> Column:
     return ratio("discounts", "line_count").alias("mean_discount")
 
 
-def discount_impact(
-    star: Star, by: Sequence[str] = ("category",), threshold: Decimal = DEEP_DISCOUNT
-) -> DataFrame:
+def _profitability(star: Star, by: Sequence[str]) -> DataFrame:
+    groups = totals(star, by, losses=is_loss().cast("int"))
+    return groups.select(*by, "line_count", *AMOUNTS, _margin(), ratio("losses", "line_count").alias("loss_share"))
+
+
+def discount_impact(star: Star, by: Sequence[str] = ("category",), threshold: Decimal = DEEP_DISCOUNT) -> DataFrame:
     """Margin and share of loss-making lines in the bands 'below', 'at' and 'above' a discount."""
     discount = F.col("discount")
     band = F.when(discount < threshold, "below").when(discount == threshold, "at").when(discount > threshold, "above")
-    banded = star.with_fact(star.fact.withColumn("band", band))
-    return totals(banded, [*by, "band"], losses=is_loss().cast("int")).select(
-        *by, "band", "line_count", *AMOUNTS, _margin(), ratio("losses", "line_count").alias("loss_share")
-    )
+    return _profitability(star.with_fact(star.fact.withColumn("band", band)), [*by, "band"])
+
+
+def discount_levels(star: Star, by: Sequence[str] = ("category",)) -> DataFrame:
+    """Margin and share of loss-making lines at each discount given, to see where promotions stop paying."""
+    return _profitability(star, [*by, "discount"])
 
 
 def discount_cap_impact(star: Star, label: str = "sub_category", cap: Decimal = DEEP_DISCOUNT) -> DataFrame:
@@ -155,6 +160,16 @@ def ship_mode_profile(star: Star) -> DataFrame:
     )
 
 
+def shipping_lead_times(star: Star) -> DataFrame:
+    """Per ship mode and number of days: the lines that took so long, and the share shipped by then."""
+    timed = star.with_fact(star.fact.withColumn("shipping_days", shipping_days()))
+    mode = Window.partitionBy("ship_mode")
+    lines_so_far = F.sum("line_count").over(mode.orderBy("shipping_days"))
+    shipped_share = ratio(lines_so_far, F.sum("line_count").over(mode)).alias("shipped_share")
+    days = totals(timed, ["ship_mode", "shipping_days"])
+    return days.select("ship_mode", "shipping_days", "line_count", shipped_share)
+
+
 def repeat_rate_by_ship_mode(star: Star) -> DataFrame:
     """The share of customers who order again, by the ship mode of their first line.
 
@@ -190,13 +205,26 @@ def segment_profile(star: Star, baseline: str | None = None) -> DataFrame:
     )
 
 
+def _quantity_band(units: Column, threshold: int) -> Column:
+    return F.when(units <= threshold, f"up_to_{threshold}").otherwise(f"above_{threshold}")
+
+
+def bundle_order_values(star: Star, threshold: int = BUNDLE_QUANTITY) -> DataFrame:
+    """Order value and margin of whole orders whose units add up to at most, and to more than, the threshold."""
+    orders = totals(star, ["order_id"], units=F.col("quantity"))
+    bands = orders.groupBy(_quantity_band(F.col("units"), threshold).alias("band")).agg(
+        F.count("*").alias("total_orders"), *(total(name).alias(name) for name in AMOUNTS)
+    )
+    return bands.select("*", ratio("total_sales", "total_orders").alias("average_order_value"), _margin())
+
+
 def quantity_profile(star: Star, threshold: int = BUNDLE_QUANTITY) -> DataFrame:
     """Typical quantity, sales and margin of all lines and of those on either side of the bundle threshold.
 
     The exact median comes from the number of lines per quantity, so no lines are sorted.
     """
     quantity, lines = F.col("quantity"), F.col("line_count")
-    side = F.when(quantity <= threshold, f"up_to_{threshold}").otherwise(f"above_{threshold}")
+    side = _quantity_band(quantity, threshold)
     band = Window.partitionBy("band")
     ranks = {"first_rank": first_rank(lines, band.orderBy(quantity)), "value_count": F.sum(lines).over(band)}
     quantities = totals(star, ["quantity"]).withColumn("band", F.explode(F.array(F.lit("all"), side)))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import storage
 from tillstar.functions.rows import as_rows, record
 from tillstar.operators.cleaning import standardize
 from tillstar.operators.frames import union_all
-from tillstar.operators.lookup import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
 
 
 def product_groups(*sources: DataFrame) -> DataFrame:
@@ -19,17 +19,18 @@ def product_groups(*sources: DataFrame) -> DataFrame:
 
     Returns each `product_id` with its group's lowest id as `group_id`, and the `group_size`.
     """
-    pairs = standardize(union_all(rows.select("product_id", "product_name") for rows in sources))
-    pairs = storage.checkpoint(pairs.where((F.col("product_id") != "") & (F.col("product_name") != "")).distinct())
+    named = standardize(union_all(rows.select("product_id", "product_name") for rows in sources))
+    pairs = storage.materialize(named.where((F.col("product_id") != "") & (F.col("product_name") != "")).distinct())
 
     # Linking each id to the lowest id of its name connects a name's ids without forming all their pairs.
     names = pairs.groupBy("product_name").agg(F.min("product_id").alias("neighbour"), group_rows())
     links = GroupLookup(names.where(F.col(GROUP_ROWS) > 1), ["product_name"]).join(pairs)
-    members = connected_components(links.select(F.col("product_id").alias("node"), "neighbour"))
+    members = storage.materialize(connected_components(links.select(F.col("product_id").alias("node"), "neighbour")))
 
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), group_rows())
     grouped = GroupLookup(groups, ["component"]).join(members).withColumnRenamed("node", "product_id")
-    return pairs.select("product_id").distinct().join(grouped, "product_id", "left").select(
+    products = pairs.select("product_id").distinct()
+    return products.join(grouped, "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce(GROUP_ROWS, F.lit(1)).alias("group_size"),
@@ -39,27 +40,32 @@ def product_groups(*sources: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` that has a `neighbour` other than itself with a `component`, which is one of its nodes.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest hash, and the
-    links are moved to the merged nodes. A new hash per pass shrinks any graph by a constant factor on average,
-    so even a long chain needs only logarithmically many passes (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020).
+    In each pass every node merges into whichever of itself and its neighbours ranks lowest, and the links are
+    moved to the merged nodes. The first pass ranks by id, which settles all nodes that hang on one low id.
+    Later ones rank by a new hash each, which shrinks any graph by a constant factor on average, so even a long
+    chain needs only logarithmically many passes (Boegeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     both_ways = as_rows([record(node=node, neighbour=neighbour), record(node=neighbour, neighbour=node)])
     merges = []
-    for seed in count():
-        links = storage.checkpoint(links.where(node != neighbour).select(both_ways).distinct())
-        lowest = F.least(*(record(rank=F.xxhash64(end, F.lit(seed)), id=end) for end in (node, neighbour)))
-        merge = GroupLookup(links.groupBy("node").agg(F.min(lowest)["id"].alias("component"), group_rows()), ["node"])
-        if merges and merge.is_empty:
+    for pass_no in count():
+        links = storage.materialize(links.where(node != neighbour).select(both_ways).distinct())
+        if merges and links.isEmpty():
             break
+        lowest = F.min(F.least(_ranked(node, pass_no), _ranked(neighbour, pass_no)))["id"]
+        merge = GroupLookup(links.groupBy("node").agg(lowest.alias("component"), group_rows()), ["node"])
         merges.append(merge.summary.select("node", "component"))
+        # Each join moves one end of the links and turns them around.
         for _ in range(2):
             links = merge.join(links).select(neighbour.alias("node"), F.col("component").alias("neighbour"))
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF("component", "final")
-        followed = earlier.join(later, "component", "left")
-        labels = storage.checkpoint(followed.select("node", F.coalesce("final", "component").alias("component")))
+        followed = earlier.join(labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
+
+
+def _ranked(node: Column, pass_no: int) -> Column:
+    return record(rank=F.xxhash64(F.lit(pass_no), node) if pass_no else 0, id=node)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillstar.errors import InvalidRequest
 from tillstar.functions.money import as_total, ratio_or_zero, total
-from tillstar.functions.rows import any_null, as_rows, record
+from tillstar.functions.rows import record
 from tillstar.operators.frames import ordered_between
 from tillstar.operators.totals import totals, with_calendar
 from tillstar.star import Filters, Star
@@ -65,11 +65,11 @@ def _periods_from(period: str) -> tuple[str, ...]:
 def _check_measures(measures: Sequence[str], period: str | None) -> None:
     for name in measures:
         if name not in MEASURES:
-            raise ValueError(f"unknown measure '{name}'; choose from {', '.join(MEASURES)}")
+            raise InvalidRequest(f"unknown measure '{name}'; choose from {', '.join(MEASURES)}")
         if name == "sales_ytd" and not period:
-            raise ValueError("sales_ytd needs month_end or order_date in the grouping")
+            raise InvalidRequest("sales_ytd needs month_end or order_date in the grouping")
         if name in ("sales_previous_month", "sales_growth_mom") and period != "month_end":
-            raise ValueError(f"{name} needs month_end as the finest period in the grouping")
+            raise InvalidRequest(f"{name} needs month_end as the finest period in the grouping")
 
 
 def _span(star: Star, since: dt.date | None) -> Column:
@@ -144,30 +144,32 @@ def cube(star: Star, by: Sequence[str]) -> DataFrame:
 
     A line that does not match a dimension is missing only from the subsets that use that dimension.
 
-    A plain cube with a distinct count shuffles every order once per subset. Here each order is first reduced
-    to its finest cells, of which even a huge order has few, and those are brought together. The subsets are
-    then formed and counted without moving the orders again.
+    A plain cube with a distinct count shuffles every order once per subset. But orders that touch the same
+    finest cells count in the same groups, so they are counted together first, and only the few distinct sets of
+    cells are expanded. However many lines an order has, its set is smaller than the result.
     """
-    amounts = [total(name).alias(name) for name in ("sales", "profit")]
     lines = star.add_attributes(with_calendar(star.fact, by), by, how="left")
-    order_cells = lines.groupBy("order_id", *by).agg(*amounts).repartition("order_id")
-
-    def subtotal(is_used: Sequence[bool]) -> Column:
-        used = [name for name, flag in zip(by, is_used) if flag]
-        labels = {name: F.when(F.lit(name in used), F.col(name)) for name in by}
-        return record(**labels, is_matched=~any_null(used) if used else True)
-
-    subtotals = as_rows(map(subtotal, product((True, False), repeat=len(by))))
-    groups = (
-        order_cells.select("order_id", "sales", "profit", subtotals)
-        .where("is_matched")
-        .groupBy("order_id", *by)
-        .agg(*amounts)
-        .groupBy(*by)
-        .agg(
-            total("sales").alias("total_sales"),
-            total("profit").alias("total_profit"),
-            F.count("order_id").alias("total_orders"),
-        )
+    amounts = [total(name).alias(name) for name in ("sales", "profit")]
+    cell_amounts = lines.groupBy(*by).agg(F.array(F.struct(*by)).alias("cells"), *amounts).drop(*by)
+    order_cells = lines.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*by))).alias("cells"))
+    order_counts = order_cells.groupBy("cells").agg(F.count("order_id").alias("orders"))
+    shares = _once_per_group(cell_amounts.unionByName(order_counts, allowMissingColumns=True), by)
+    groups = shares.groupBy(*by).agg(
+        total("sales").alias("total_sales"),
+        total("profit").alias("total_profit"),
+        F.sum("orders").alias("total_orders"),
     )
     return with_ratios(groups)
+
+
+def _once_per_group(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Repeat each row once for every group or subtotal that any of its `cells` belongs to."""
+
+    def subtotals(name: str) -> Column:
+        return F.transform("cells", lambda cell: cell.withField(name, F.lit(None)))
+
+    for name in by:
+        rows = rows.withColumn("cells", F.concat("cells", subtotals(name)))
+    # Spark's array_distinct would compare every pair of structs.
+    groups = F.filter("cells", lambda cell, place: ~cell.eqNullSafe(F.get("cells", place - 1)))
+    return rows.withColumn("cells", F.sort_array("cells")).select("*", F.inline(groups)).drop("cells")

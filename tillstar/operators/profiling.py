@@ -9,7 +9,9 @@ from tillstar.functions.rows import record
 
 
 def _present(name: str, data_type: str) -> Column:
-    return F.count(F.nanvl(name, F.lit(None)) if data_type in ("float", "double") else name)
+    # A raw header may hold dots, which Spark reads as nested fields unless the name is quoted.
+    value = F.col("`" + name.replace("`", "``") + "`")
+    return F.count(F.nanvl(value, F.lit(None)) if data_type in ("float", "double") else value)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

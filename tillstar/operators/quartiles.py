@@ -2,6 +2,7 @@
 
 Spark's `percentile` gathers all distinct values in one task. Here one pass counts the values in narrow
 bands, which tells in which bands the quartiles lie, and a second pass ranks the values of those bands only.
+Values are handled as ticks, the smallest steps of money, so every comparison is exact and cheap.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import ticks, whole_quotient
+from tillstar.functions.money import TICKS_PER_UNIT, from_ticks, ticks, whole_quotient
 from tillstar.functions.rows import any_of
 from tillstar.operators.frames import metric_values
 
@@ -41,40 +42,41 @@ def quartile(value: Column, quarter: int) -> Column:
     return below * (1 - weight) + above * weight
 
 
-def _band(value: Column) -> Column:
-    # Square roots of ticks keep the order. Money has at most two million such bands, of as many values each.
-    steps = ticks(value)
-    return (F.signum(steps) * F.sqrt(F.abs(steps))).cast("long")
+def _tick_values(lines: DataFrame, metrics: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    return metric_values(lines.withColumns({name: ticks(name) for name in metrics}), metrics, keep)
 
 
-def quartiles(lines: DataFrame, metrics: Sequence[str] = BOX_METRICS) -> DataFrame:
+def _quartiles(values: DataFrame) -> DataFrame:
     """One row per metric with the exact `q1`, `median` and `q3` of its values."""
-    count, band_rank = F.col("count"), F.col("band_rank")
-    values = metric_values(lines, metrics).withColumn("band", _band(F.col("value")))
+    value, count, band_rank = F.col("value"), F.col("count"), F.col("band_rank")
+    # Square roots keep the order. Money has at most two million such bands, of as many values each.
+    banded = values.withColumn("band", (F.signum(value) * F.sqrt(F.abs(value))).cast("long"))
 
     metric = Window.partitionBy("metric")
-    bands = values.groupBy("metric", "band").count().withColumns(
-        {"band_rank": first_rank(count, metric.orderBy("band")), "value_count": F.sum(count).over(metric)}
-    )
+    places = {"band_rank": first_rank(count, metric.orderBy("band")), "value_count": F.sum(count).over(metric)}
+    bands = banded.groupBy("metric", "band").count().withColumns(places)
     ranks = (_position(quarter)[0] for quarter in QUARTILES.values())
     wanted = bands.where(any_of(rank.between(band_rank - 1, band_rank + count - 1) for rank in ranks))
 
     # At most six bands per metric are wanted.
-    near = values.join(F.broadcast(wanted.drop("count")), ["metric", "band"])
-    in_band = Window.partitionBy("metric", "band").orderBy("value")
+    near = banded.join(F.broadcast(wanted.drop("count")), ["metric", "band"])
+    in_band = Window.partitionBy("metric", "band").orderBy(value)
     ranked = near.groupBy(near.columns).count().withColumn("first_rank", band_rank + first_rank(count, in_band))
-    return ranked.groupBy("metric").agg(
-        *(quartile(F.col("value"), quarter).alias(name) for name, quarter in QUARTILES.items())
-    )
+    return ranked.groupBy("metric").agg(*(quartile(value, quarter).alias(name) for name, quarter in QUARTILES.items()))
 
 
-def _beside_fences(lines: DataFrame, metrics: Sequence[str], reach: Decimal, keep: Sequence[str]) -> DataFrame:
+def _beside_fences(lines: DataFrame, metrics: Sequence[str], reach: Decimal, keep: Sequence[str] = ()) -> DataFrame:
     """Every value with its metric's quartiles and its `side`: 'low', 'high', or null inside the fences."""
     value, margin = F.col("value"), (F.col("q3") - F.col("q1")) * reach
-    fences = quartiles(lines, metrics).withColumns({"low": F.col("q1") - margin, "high": F.col("q3") + margin})
-    side = F.when(value < F.col("low"), "low").when(value > F.col("high"), "high")
+    fences = _quartiles(_tick_values(lines, metrics)).select(
+        "metric",
+        *(F.col(name).cast("double") for name in QUARTILES),
+        F.ceil(F.col("q1") - margin).cast("long").alias("lowest_inside"),
+        F.floor(F.col("q3") + margin).cast("long").alias("highest_inside"),
+    )
+    side = F.when(value < F.col("lowest_inside"), "low").when(value > F.col("highest_inside"), "high")
     # The fences are one row per metric.
-    return metric_values(lines, metrics, keep).join(F.broadcast(fences), "metric").withColumn("side", side)
+    return _tick_values(lines, metrics, keep).join(F.broadcast(fences), "metric").withColumn("side", side)
 
 
 def box_stats(lines: DataFrame, metrics: Sequence[str] = BOX_METRICS, reach: Decimal = WHISKER_REACH) -> DataFrame:
@@ -87,9 +89,10 @@ def box_stats(lines: DataFrame, metrics: Sequence[str] = BOX_METRICS, reach: Dec
         "lower_whisker": F.least(F.min(inside), F.first("q1")),
         "upper_whisker": F.greatest(F.max(inside), F.first("q3")),
     }
-    return _beside_fences(lines, metrics, reach, keep=[]).groupBy("metric").agg(
+    values = _beside_fences(lines, metrics, reach)
+    return values.groupBy("metric").agg(
         F.count("*").alias("value_count"),
-        *(number.cast("double").alias(name) for name, number in numbers.items()),
+        *((number / TICKS_PER_UNIT).alias(name) for name, number in numbers.items()),
         F.count("side").alias("outlier_count"),
     )
 
@@ -97,4 +100,4 @@ def box_stats(lines: DataFrame, metrics: Sequence[str] = BOX_METRICS, reach: Dec
 def outliers(lines: DataFrame, metrics: Sequence[str] = BOX_METRICS, reach: Decimal = WHISKER_REACH) -> DataFrame:
     """One row per line and metric whose value lies strictly outside the fences."""
     outside = _beside_fences(lines, metrics, reach, keep=["row_id"]).where(F.isnotnull("side"))
-    return outside.select("row_id", "metric", F.col("value").alias("metric_value"), "side")
+    return outside.select("row_id", "metric", from_ticks("value").alias("metric_value"), "side")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import ratio, rounded_percent
+from tillstar.functions.lines import month_end
+from tillstar.functions.money import ratio, rounded_percent, total
 from tillstar.operators.frames import melt_totals, top
 from tillstar.operators.measures import fill_months
 from tillstar.operators.totals import totals
@@ -59,6 +60,15 @@ def monthly_trend(star: Star) -> DataFrame:
     return fill_months(amounts_by(dated, "month_end"), keys=[]).select("month_end", *AMOUNTS)
 
 
+def monthly_detail(lines: DataFrame) -> DataFrame:
+    """Flat lines summed by category, sub-category, state and month, and dated at the month's end.
+
+    The result can stand in for the lines in any report of sales and profit by those columns.
+    """
+    months = lines.groupBy("category", "sub_category", "state", month_end().alias("order_date"))
+    return months.agg(total("sales").alias("sales"), total("profit").alias("profit"))
+
+
 def best_selling(star: Star, label: str, count: int = 10) -> DataFrame:
     """The values of one column with the highest sales. Ties go to the lower value."""
     return top(amounts_by(star, label), count, *_by_sales(label)).select(label, "rank_no", *AMOUNTS)
@@ -77,6 +87,11 @@ def with_ranks(groups: DataFrame) -> DataFrame:
     return groups.withColumns(ranks)
 
 
+def state_summary(star: Star) -> DataFrame:
+    """Sales and profit per state."""
+    return amounts_by(star, "state")
+
+
 def state_leaders(star: Star) -> DataFrame:
     """Every state, ranked on sales and on profit."""
-    return with_ranks(amounts_by(star, "state"))
+    return with_ranks(state_summary(star))

@@ -6,69 +6,62 @@ all lines that still share a row id, because nothing says which of them is the r
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total
 from tillstar.functions.rows import any_of, as_rows, record
-from tillstar.operators.checks import first_broken, key_conflicts, line_rules
-from tillstar.operators.cleaning import clean, standardize
-from tillstar.operators.duplicates import mark_reentered
+from tillstar.operators.checks import first_broken, line_rules
+from tillstar.operators.cleaning import standardize
+from tillstar.operators.duplicates import drop_reentered, mark_distinct, survivors
 from tillstar.operators.frames import constant_rows
-from tillstar.operators.lookup import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
 from tillstar.schema import CUSTOMERS, LOCATIONS, STAGING_COLUMNS
 
 SHARED_ROW_ID = "shared_row_id"
 OUTCOMES = ("duplicate", "repeat", "broken_rule", SHARED_ROW_ID, "loaded")
 
-# Products are absent: even a strict load takes a product's attributes from its latest line.
-_CONFLICT_RULES = {"customer_conflict": CUSTOMERS, "location_conflict": LOCATIONS}
+
+def _judged_lines(staging: DataFrame) -> DataFrame:
+    return mark_distinct(standardize(staging.select(*STAGING_COLUMNS))).withColumn("reason", first_broken(line_rules()))
 
 
 def screen(staging: DataFrame) -> DataFrame:
     """The distinct cleaned lines of an extract, with a `reason` on those that break a rule of the star."""
-    return clean(staging.select(*STAGING_COLUMNS)).distinct().withColumn("reason", first_broken(line_rules()))
+    return survivors(_judged_lines(staging))
 
 
 def split_loadable(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide screened lines into those to load, unique by row id, and the rejected ones with their reason."""
     sound = screened.where(F.isnull("reason"))
     shared_ids = GroupLookup(sound.groupBy("row_id").agg(group_rows()).where(F.col(GROUP_ROWS) > 1), ["row_id"])
-    contested = shared_ids.join(sound, "left_semi").withColumn("reason", F.lit(SHARED_ROW_ID))
-    rejected = screened.where(F.isnotnull("reason")).unionByName(contested)
-    return shared_ids.join(sound, "left_anti").drop("reason"), rejected
+    reason = F.coalesce("reason", F.when(F.isnotnull(GROUP_ROWS), SHARED_ROW_ID))
+    rejected = shared_ids.join(screened, "left").withColumn("reason", reason).where(F.isnotnull("reason"))
+    return shared_ids.join(sound, "left_anti").drop("reason"), rejected.select(screened.columns)
 
 
 def reconcile(staging: DataFrame) -> DataFrame:
     """Account for every line of an extract, and its money, under the outcome that a load would give it."""
-    copies, outcome = F.col("count"), F.col("outcome")
-    is_duplicate = F.isnotnull("kept_row_id")
-    first_copy = F.when(is_duplicate, "duplicate").when(first_broken(line_rules()).isNotNull(), "broken_rule")
-    shares = [
-        record(outcome=first_copy.otherwise("loaded"), lines=F.lit(1).cast("long")),
-        record(outcome=F.when(is_duplicate, "duplicate").otherwise("repeat"), lines=copies - 1),
-    ]
-    marked = mark_reentered(standardize(staging.select(*STAGING_COLUMNS)))
+    outcome, lines = F.col("outcome"), F.col("lines")
+    duplicate = F.when(F.isnotnull("kept_row_id"), "duplicate")
+    first_copy = record(outcome=duplicate.when(F.isnotnull("reason"), "broken_rule").otherwise("loaded"), lines=1)
+    other_copies = record(outcome=duplicate.otherwise("repeat"), lines=F.col("copies") - 1)
+    # Only the lines that are still in the running are kept apart by row id; the others are summed at once.
     per_row_id = (
-        marked.groupBy(marked.columns)
-        .count()
-        .select("row_id", "sales", "profit", as_rows(shares))
-        .where(F.col("lines") > 0)
-        .groupBy("outcome", F.when(outcome == "loaded", F.col("row_id")))
-        .agg(
-            F.sum("lines").alias("lines"),
-            total(F.col("sales") * F.col("lines")).alias("sales"),
-            total(F.col("profit") * F.col("lines")).alias("profit"),
-        )
+        _judged_lines(staging)
+        .select("row_id", "sales", "profit", as_rows([first_copy, other_copies]))
+        .where(lines > 0)
+        .groupBy(outcome, F.when(outcome == "loaded", F.col("row_id")))
+        .agg(F.sum(lines).alias("lines"), *(total(F.col(name) * lines).alias(name) for name in ("sales", "profit")))
     )
-    settled = F.when((outcome == "loaded") & (F.col("lines") > 1), SHARED_ROW_ID).otherwise(outcome)
+    settled = F.when((outcome == "loaded") & (lines > 1), SHARED_ROW_ID).otherwise(outcome)
     every_outcome = constant_rows(staging.sparkSession, (record(outcome=name, lines=0) for name in OUTCOMES))
     return (
         per_row_id.select(settled.alias("outcome"), "lines", "sales", "profit")
         .unionByName(every_outcome, allowMissingColumns=True)
         .groupBy("outcome")
         .agg(
-            F.sum("lines").alias("line_count"),
+            F.sum(lines).alias("line_count"),
             total("sales").alias("total_sales"),
             total("profit").alias("total_profit"),
         )
@@ -76,19 +69,29 @@ def reconcile(staging: DataFrame) -> DataFrame:
 
 
 def gate_report(staging: DataFrame) -> DataFrame:
-    """Per constraint, its violations among the cleaned lines. `load_allowed` holds only if there are none."""
-    lines = clean(staging)
-    rules = line_rules()
-    per_row_id = lines.groupBy("row_id").agg(
-        *(F.count_if(any_of(columns.values())).alias(rule) for rule, columns in rules.items()),
-        (F.count("row_id") > 1).cast("long").alias("primary_key"),
+    """Per constraint, its violations among the cleaned lines. `load_allowed` holds only if there are none.
+
+    Products cannot conflict: even a strict load takes a product's attributes from its latest line.
+    """
+    # Lines are judged before they are shuffled, so that the verdicts travel instead of all the columns.
+    breaches = {rule: any_of(columns.values()) for rule, columns in line_rules().items()}
+    lines = drop_reentered(standardize(staging).withColumns(breaches))
+
+    # One pass groups the lines three ways. In each group, the columns of the other two ways are null.
+    groupings = [["row_id"], CUSTOMERS.columns, LOCATIONS.columns]
+    by_row_id = F.grouping("row_id") == 0
+    variants = lines.groupingSets(groupings, *(name for columns in groupings for name in columns)).agg(
+        *(F.when(by_row_id, F.count_if(rule)).alias(rule) for rule in breaches),
+        F.when(by_row_id & (F.count("row_id") > 1), 1).alias("primary_key"),
     )
-    per_key = key_conflicts(lines, list(_CONFLICT_RULES.values())).select(
-        *((F.col("table_name") == table.name).cast("long").alias(rule) for rule, table in _CONFLICT_RULES.items())
+    sums = [F.sum(rule).alias(rule) for rule in (*breaches, "primary_key")]
+    keys = variants.groupBy(CUSTOMERS.key, LOCATIONS.key).agg(*sums, (F.count("*") > 1).alias("has_variants"))
+    counts = keys.agg(
+        *sums,
+        F.count_if(F.isnotnull(CUSTOMERS.key) & F.col("has_variants")).alias("customer_conflict"),
+        F.count_if(F.isnotnull(LOCATIONS.key) & F.col("has_variants")).alias("location_conflict"),
     )
-    findings = per_row_id.drop("row_id").unionByName(per_key, allowMissingColumns=True)
-    counts = findings.agg(*(F.sum(rule).alias(rule) for rule in findings.columns)).fillna(0)
-    return counts.select(
+    return counts.fillna(0).select(
         as_rows(record(rule_name=rule, violations=F.col(rule)) for rule in counts.columns),
         (F.greatest(*counts.columns) == 0).alias("load_allowed"),
     )

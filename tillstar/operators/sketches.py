@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.rows import record
-from tillstar.operators.lookup import GROUP_ROWS, GroupLookup
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup
 from tillstar.operators.quartiles import BOX_METRICS, QUARTILES
 from tillstar.operators.totals import with_calendar
 from tillstar.star import Star
@@ -18,6 +18,8 @@ from tillstar.star import Star
 _DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of m slots overcounts by at most this many times the number of lines, over m.
 _FREQUENT_ITEMS_ERROR = 3.5
+# The sketches of the input partitions are merged in this many groups first, so that no task gets them all.
+_MERGING_TASKS = 500
 
 
 def approximate_quartiles(
@@ -71,11 +73,15 @@ def frequent_values(lines: DataFrame, column: str, share: float = 0.005, error:
     listed_share = share - error
     slots = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most = math.ceil(1 / (listed_share - error))
-    candidates = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(max(slots, most)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(max(slots, most)))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(max(slots, most)))
     return (
         lines.where(F.isnotnull(column))
-        .agg(candidates.alias("candidates"), F.count("*").alias("lines"))
-        .select(F.inline("candidates"), "lines")
+        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("lines").alias("lines"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))), "lines")
         .where(F.col("count") >= F.col("lines") * listed_share)
         .select(F.col("item").alias(column), F.col("count").alias("line_estimate"))
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +22,26 @@ from tillstar.star import Star
 
 log = logging.getLogger(__name__)
 
-# The tables of a report, each computed from the prepared lines.
-SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
+# The tables of a report that need the single lines.
+LINE_SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "box_stats": box_stats,
     "density_curves": distributions.density_curves,
     "correlation_matrix": correlation_matrix,
     "column_profile": profiling.column_profile,
+    "monthly_detail": reports.monthly_detail,
     "histograms": distributions.histograms,
     "sales_profit_grid": distributions.sales_profit_grid,
     "discount_profit_grid": distributions.discount_profit_grid,
-    "category": lambda lines: reports.category_summary(Star.flat(lines)),
-    "sub_category": lambda lines: reports.sales_ranking(Star.flat(lines), "sub_category"),
     "top_product": lambda lines: reports.best_selling(Star.flat(lines), "product_name"),
-    "month": lambda lines: reports.monthly_trend(Star.flat(lines)),
-    "top_state": lambda lines: reports.best_selling(Star.flat(lines), "state"),
-    "bottom_state": lambda lines: reports.least_profitable(Star.flat(lines), "state"),
+}
+# The tables that follow from the far smaller 'monthly_detail'.
+SUMMARY_SECTIONS: dict[str, Callable[[Star], DataFrame]] = {
+    "category": reports.category_summary,
+    "sub_category": partial(reports.sales_ranking, label="sub_category"),
+    "month": reports.monthly_trend,
+    "state": reports.state_summary,
+    "top_state": partial(reports.best_selling, label="state"),
+    "bottom_state": partial(reports.least_profitable, label="state"),
 }
 SUMMED_SECTIONS = ("category", "sub_category", "top_product", "top_state", "bottom_state", "month")
 
@@ -64,9 +70,8 @@ def prepare_frame(lines: DataFrame) -> AnalysisFrame:
     The frame is stored in the shared folder, so that its joins run once and each figure reads only the
     columns it needs.
     """
-    spark = lines.sparkSession
-    frame = storage.store(with_line_metrics(keep_first(lines)), storage.scratch_folder(spark, "analysis_frame"))
-    prepared = AnalysisFrame(frame, *in_parallel(spark, lambda rows: rows.count(), [lines, frame]))
+    frame = storage.materialize(with_line_metrics(keep_first(lines)), "analysis_frame")
+    prepared = AnalysisFrame(frame, *in_parallel(lines.sparkSession, lambda rows: rows.count(), [lines, frame]))
     log.info(
         "analysis frame: %(lines_loaded)d lines loaded, %(duplicates_removed)d duplicates removed, "
         "final shape %(row_count)d x %(column_count)d",
@@ -80,15 +85,18 @@ def explore(source: Star | DataFrame, folder: str) -> dict[str, DataFrame]:
     frame = prepare_frame(source.lines() if isinstance(source, Star) else source)
     spark = frame.lines.sparkSession
 
-    def write(name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        return name, storage.store(rows, f"{folder}/{name}")
+    def write(sections: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        stored = in_parallel(spark, lambda name: storage.store(sections[name](), f"{folder}/{name}"), sections)
+        return dict(zip(sections, stored))
 
-    report = dict(in_parallel(spark, lambda name: write(name, SECTIONS[name](frame.lines)), SECTIONS))
+    report = write({name: partial(section, frame.lines) for name, section in LINE_SECTIONS.items()})
+    detail = Star.flat(report["monthly_detail"])
     derived = {
-        "duplicates": constant_rows(spark, [record(**frame.counts)]),
-        "missing_values": profiling.incomplete_columns(report["column_profile"]),
+        **{name: partial(section, detail) for name, section in SUMMARY_SECTIONS.items()},
+        "duplicates": partial(constant_rows, spark, [record(**frame.counts)]),
+        "missing_values": partial(profiling.incomplete_columns, report["column_profile"]),
     }
-    return report | dict(in_parallel(spark, lambda name: write(name, derived[name]), derived))
+    return report | write(derived)
 
 
 def summed_sections(report: dict[str, DataFrame]) -> DataFrame:

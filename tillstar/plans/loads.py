@@ -85,14 +85,16 @@ def load_workbooks(
 def upsert_dimension(warehouse: Warehouse, staging: DataFrame, dimension: Table, strict: bool = False) -> DataFrame:
     """Merge an extract into one stored dimension, and return that with the `outcome` for each key.
 
-    The outcomes of the extract's keys are stored beside the dimension as `<name>_changes`. With `strict`, an
-    extract that describes a key in several ways is refused.
+    The returned rows are stored beside the dimension as `<name>_outcomes`. With `strict`, an extract that
+    describes a key in several ways is refused.
     """
-    changes = Table(f"{dimension.name}_changes", schema_of([dimension.key], outcome=StringType()))
+    outcomes = Table(f"{dimension.name}_outcomes", schema_of(dimension.columns, outcome=StringType()))
     incoming = dimension_rows(clean(staging), dimension, strict)
-    merged = storage.checkpoint(upsert(_standing(warehouse, dimension), incoming, dimension))
-    stored = warehouse.replace_all({dimension: merged, changes: merged.where(F.col("outcome") != "kept")})
-    return stored[dimension].join(stored[changes], dimension.key, "left").fillna("kept", "outcome")
+    load = warehouse.begin()
+    merged = load.store(outcomes, lambda: upsert(_standing(warehouse, dimension), incoming, dimension))
+    load.store(dimension, lambda: merged)
+    load.publish()
+    return merged
 
 
 def _standing(warehouse: Warehouse, table: Table) -> DataFrame:

@@ -7,18 +7,23 @@ from contextlib import ExitStack
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillstar.errors import DataRefused
 from tillstar.operators.cleaning import clean
 from tillstar.operators.conforming import conform_types, normalize_columns
+from tillstar.operators.duplicates import mark_reentered, survivors
 from tillstar.operators.frames import empty_table
-from tillstar.schema import STAGING, STAR_TABLES, Table
+from tillstar.schema import SALE_KEY, STAGING, STAR_TABLES, Table, schema_of
 from tillstar.session import cached
 from tillstar.sinks.warehouse import Load, Warehouse
 from tillstar.sources import csv_files, workbooks
 
 Transform = Callable[[DataFrame], DataFrame]
 
+REENTERED_LINES = Table("reentered_lines", schema_of(["row_id", *SALE_KEY], kept_row_id=LongType()))
+
 
 def create_tables(warehouse: Warehouse) -> None:
     """Start afresh: replace staging and the four star tables with typed, empty ones."""
@@ -47,6 +52,14 @@ def clean_staging(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(STAGING, clean(warehouse.table(STAGING)))
 
 
+def deduplicate_staging(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Move the re-entered lines out of staging. Returns the stored survivors and the list of removed lines."""
+    marked = mark_reentered(warehouse.table(STAGING))
+    removed = marked.where(F.isnotnull("kept_row_id"))
+    stored = warehouse.replace_all({STAGING: survivors(marked), REENTERED_LINES: removed})
+    return stored[STAGING], stored[REENTERED_LINES]
+
+
 def store_csv(load: Load, path: str, strict: bool = False) -> DataFrame:
     """The step of a load that stages CSV exports."""
 

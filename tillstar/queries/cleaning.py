@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
 
 from tillstar.operators import cleaning, duplicates
 from tillstar.plans import staging
-from tillstar.queries.shared import SAME_SALE, STAGING_LIST, TRIMMED_COLUMNS, load_stages, scratch_warehouse, title_case
-from tillstar.schema import SALE_KEY, STAGING, Table, schema_of
+from tillstar.queries.sql_parts import SAME_SALE, STAGING_LIST, TRIMMED_COLUMNS, load_stages, title_case
+from tillstar.queries.workspace import scratch_warehouse
+from tillstar.schema import STAGING
 from tillstar.sources.tables import read_table
 
-REENTERED_LINES = Table("reentered_lines", schema_of(["row_id", *SALE_KEY], kept_row_id=LongType()))
-
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staging table with standard values and without re-entered lines, and return it."""
@@ -43,9 +41,8 @@ FROM (SELECT {name} AS raw, {fixed} AS fixed FROM staging_sales)
 
 def dedup_lowest_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines that survive the warehouse rule, and list each removed line with the one it repeats."""
-    survivors, removed = duplicates.split_reentered(read_table(spark, data_dir, STAGING))
-    stored = scratch_warehouse(spark, data_dir).replace_all({STAGING: survivors, REENTERED_LINES: removed})
-    return stored[REENTERED_LINES]
+    _, removed = staging.deduplicate_staging(scratch_warehouse(spark, data_dir, STAGING))
+    return removed
 
 
 DEDUP_LOWEST_ID_SQL = f"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import measures
-from tillstar.queries.shared import (
+from tillstar.queries.sql_parts import (
     FACT_LIST,
     HEADLINE_MEASURES,
     WHOLE_STAR,
@@ -113,7 +113,10 @@ MEASURE_CUBE_SQL = f"""
 SELECT year(order_date)::INT AS order_year, segment, region, category, {HEADLINE_MEASURES}
 FROM {WHOLE_STAR.replace("JOIN", "LEFT JOIN")}
 GROUP BY CUBE (order_year, segment, region, category)
-HAVING {" AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in ("segment", "region", "category"))}
+HAVING count(*) > 0
+    AND (grouping(segment) = 1 OR segment IS NOT NULL)
+    AND (grouping(region) = 1 OR region IS NOT NULL)
+    AND (grouping(category) = 1 OR category IS NOT NULL)
 """
 
 

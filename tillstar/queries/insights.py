@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import findings
-from tillstar.queries.shared import AMOUNTS, MARGIN, WITH_CUSTOMERS, WITH_LOCATIONS, WITH_PRODUCTS, ratio, total
+from tillstar.queries.sql_parts import AMOUNTS, MARGIN, WITH_CUSTOMERS, WITH_LOCATIONS, WITH_PRODUCTS, ratio, total
 from tillstar.sources.tables import read_star
 
 
@@ -21,6 +21,18 @@ FROM {WITH_PRODUCTS} GROUP BY ALL
 """
 
 
+def discount_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profitability at each discount given, per category, to see where promotions stop paying."""
+    return findings.discount_levels(read_star(spark, data_dir))
+
+
+DISCOUNT_LEVELS_SQL = f"""
+SELECT category, discount, count(*) AS line_count, {AMOUNTS}, {MARGIN} AS profit_margin,
+    avg((profit < 0)::INT) AS loss_share
+FROM {WITH_PRODUCTS} GROUP BY ALL
+"""
+
+
 def discount_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-category's profit had no line been discounted by more than 20%."""
     return findings.discount_cap_impact(read_star(spark, data_dir))
@@ -110,6 +122,19 @@ FROM fact_sales GROUP BY ship_mode
 """
 
 
+def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ship mode, how many lines took each number of days to ship, and the share shipped by then."""
+    return findings.shipping_lead_times(read_star(spark, data_dir))
+
+
+SHIPPING_LEAD_TIMES_SQL = """
+SELECT ship_mode, (ship_date - order_date)::INT AS shipping_days, count(*) AS line_count,
+    sum(count(*)) OVER (PARTITION BY ship_mode ORDER BY shipping_days) / sum(count(*)) OVER (PARTITION BY ship_mode)
+        AS shipped_share
+FROM fact_sales GROUP BY ship_mode, shipping_days
+"""
+
+
 def repeat_rate_by_ship_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention: the share of customers who order again, by the ship mode of their first order."""
     return findings.repeat_rate_by_ship_mode(read_star(spark, data_dir))
@@ -141,6 +166,19 @@ SELECT *, {ratio("average_order_value", "FROM baseline")} - 1 AS order_value_upl
 """
 
 
+def bundle_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value and margin of orders of up to five units and of larger ones, to size a bundle offer."""
+    return findings.bundle_order_values(read_star(spark, data_dir))
+
+
+BUNDLE_ORDER_VALUES_SQL = f"""
+SELECT band, count(DISTINCT order_id) AS total_orders, {AMOUNTS}, sum(sales) / total_orders AS average_order_value,
+    {MARGIN} AS profit_margin
+FROM (SELECT *, if(sum(quantity) OVER (PARTITION BY order_id) <= 5, 'up_to_5', 'above_5') AS band FROM fact_sales)
+GROUP BY band
+"""
+
+
 def quantity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical line quantity, and sales and margin on either side of the bundle threshold of five units."""
     return findings.quantity_profile(read_star(spark, data_dir))

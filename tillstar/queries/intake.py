@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstar import storage
 from tillstar.operators.frames import union_all
 from tillstar.plans.staging import store_workbooks
-from tillstar.queries.shared import NUMBER_FORM, PARSED_LINES, SPLIT_LINES, scratch_warehouse
+from tillstar.queries.sql_parts import NUMBER_FORM, PARSED_LINES, SPLIT_LINES
+from tillstar.queries.workspace import scratch_warehouse
 from tillstar.schema import CSV_LINES, WORKBOOK_FILES
 from tillstar.sources import csv_files, csv_inference, fallback, workbooks
 from tillstar.sources.headers import header_report

@@ -10,7 +10,7 @@ from tillstar.errors import LoadStopped
 from tillstar.operators import dimensions, screening
 from tillstar.operators.cleaning import clean
 from tillstar.plans import loads
-from tillstar.queries.shared import (
+from tillstar.queries.sql_parts import (
     AMOUNTS,
     FACT_LIST,
     LACKS_REQUIRED,
@@ -20,8 +20,8 @@ from tillstar.queries.shared import (
     WITH_PRODUCTS,
     latest_rows,
     load_stages,
-    scratch_warehouse,
 )
+from tillstar.queries.workspace import scratch_warehouse
 from tillstar.schema import (
     CUSTOMERS,
     DIMENSIONS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import checks, profiling
 from tillstar.operators.cleaning import clean
 from tillstar.operators.frames import union_all, with_line_metrics
-from tillstar.queries.shared import load_stages, total
+from tillstar.queries.sql_parts import load_stages, total
 from tillstar.schema import DIMENSIONS, STAGING, STAGING_COLUMNS, STAR_TABLES, TYPES, WIDTHS, Table
 from tillstar.session import in_parallel
 from tillstar.sources.tables import read_star, read_table

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import reports
-from tillstar.queries.shared import AMOUNTS, MARGIN, MARGIN_PERCENT, WITH_LOCATIONS, WITH_PRODUCTS, month_ends
+from tillstar.queries.sql_parts import AMOUNTS, MARGIN, MARGIN_PERCENT, WITH_LOCATIONS, WITH_PRODUCTS, month_ends
 from tillstar.sources.tables import read_star
 
 
@@ -79,6 +79,14 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PRODUCTS_SQL = _ranking_sql("product_name", WITH_PRODUCTS, "sum(sales) DESC", 10)
 
 
+def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and profit per state."""
+    return reports.state_summary(read_star(spark, data_dir))
+
+
+STATE_SUMMARY_SQL = f"SELECT state, {AMOUNTS} FROM {WITH_LOCATIONS} GROUP BY state"
+
+
 def top_states_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states with the highest sales."""
     return reports.best_selling(read_star(spark, data_dir), "state")

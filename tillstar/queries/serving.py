@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillstar import storage
 from tillstar.operators.frames import ordered_between, union_all
 from tillstar.operators.totals import totals
-from tillstar.queries.shared import AMOUNTS, LINE_LIST, WHOLE_STAR, scratch_warehouse
+from tillstar.queries.sql_parts import AMOUNTS, LINE_LIST, WHOLE_STAR
+from tillstar.queries.workspace import scratch_warehouse
 from tillstar.schema import FACT, LOCATIONS, PRODUCTS, Table
 from tillstar.sinks import export
 from tillstar.sinks.buckets import CustomerBuckets

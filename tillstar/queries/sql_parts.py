@@ -1,22 +1,8 @@
-"""What several queries have in common: a warehouse to work in, and pieces of their SQL definitions."""
+"""Pieces of DuckDB SQL that the definitions of several queries share."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
-from tillstar import storage
 from tillstar.schema import FACT, LINE_COLUMNS, STAGING_COLUMNS, TYPES, WIDTHS, Table
-from tillstar.sinks.warehouse import Warehouse
-
-
-def scratch_warehouse(spark: SparkSession, data_dir: str, *standing: Table, catalog: bool = False) -> Warehouse:
-    """A new warehouse in the shared folder that starts with the `standing` tables of `data_dir`."""
-    database = storage.unique_name("tillstar") if catalog else None
-    warehouse = Warehouse(spark, storage.scratch_folder(spark, "warehouse"), database)
-    if standing:
-        warehouse.adopt(data_dir, standing)
-    return warehouse
-
 
 STAGING_LIST = ", ".join(STAGING_COLUMNS)
 LINE_LIST = ", ".join(LINE_COLUMNS)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import correlation, distributions, quartiles, sketches
 from tillstar.operators.frames import with_line_metrics
-from tillstar.queries.shared import WITH_PRODUCTS, ratio
+from tillstar.queries.sql_parts import WITH_PRODUCTS, ratio
 from tillstar.schema import FACT
 from tillstar.sources.tables import read_star, read_table
 
@@ -136,12 +138,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CORRELATION_MATRIX_SQL = f"""
 WITH numbers AS (
-    SELECT row_id, unnest({list(correlation.NUMERIC_COLUMNS)}) AS name,
-        unnest([sales, quantity, discount, profit, ship_date - order_date, {ratio("profit", "sales")}]) AS v
-    FROM fact_sales)
-SELECT a.name AS col_a, b.name AS col_b, count(a.v + b.v) AS pair_count, nullif(corr(a.v, b.v), 'NaN') AS r
-FROM numbers a JOIN numbers b USING (row_id) GROUP BY ALL
-"""
+    SELECT *, ship_date - order_date AS shipping_days, {ratio("profit", "sales")} AS profit_margin FROM fact_sales)
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count({a} + {b}) AS pair_count, nullif(corr({a}, {b}), 'NaN') AS r "
+    "FROM numbers"
+    for a, b in product(correlation.NUMERIC_COLUMNS, repeat=2)
+)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.queries.shared import (
+from tillstar.queries.sql_parts import (
     AMOUNTS,
     FACT_LIST,
     HEADLINE_MEASURES,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import storage
 from tillstar.plans import executive, exploration
-from tillstar.queries.shared import AMOUNTS, LINE_LIST, WHOLE_STAR, month_ends, ratio
+from tillstar.queries.sql_parts import AMOUNTS, LINE_LIST, WHOLE_STAR, month_ends, ratio
 from tillstar.sources.tables import read_star
 
 

@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from tillstar import storage
 from tillstar.functions.money import total
-from tillstar.operators.sketches import frequent_values
+from tillstar.operators.frames import union_all
+from tillstar.operators.skew import has_hot_key
 from tillstar.schema import CUSTOMERS, FACT, Table
 from tillstar.session import in_parallel
-from tillstar.sinks.catalog import create_database
+from tillstar.sinks.catalog import create_database, table_location
 from tillstar.star import Star
 
 LINES_PER_BUCKET = 20_000_000
-MIN_BUCKETS, MAX_BUCKETS = 4, 50_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 50_000
 
 _KEY = CUSTOMERS.key
-# Lines are partitioned by whether their customer alone would fill a bucket (1) or not (0).
+# Both tables are partitioned by whether the customer would swell a bucket (1) or not (0).
 _HEAVY = "heavy_customer"
 
 
@@ -29,8 +30,8 @@ class CustomerBuckets:
     """The two tables in a catalog database, bucketed alike by customer.
 
     A bucket is read by one task, so a customer with a large share of the lines, such as the guest account,
-    would hold up every join. Such customers, and the lines without one, are kept in a partition of their own
-    that is read in ordinary splits and joined by broadcast.
+    would hold up every join. Such customers are kept in a partition of their own that is read in ordinary
+    splits and joined by broadcast. There are at most four of them per bucket.
     """
 
     spark: SparkSession
@@ -42,59 +43,55 @@ class CustomerBuckets:
     def write(self, star: Star, folder: str, buckets: int | None = None) -> None:
         """Store both tables under `folder`, replacing earlier versions. Buckets are sized to the fact table."""
         buckets = buckets or min(max(math.ceil(star.fact.count() / LINES_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
-        # There are at most twice as many heavy customers as buckets, which bounds every broadcast of them.
-        frequent = frequent_values(star.fact, _KEY, share=1 / buckets, error=0.25 / buckets)
-        heavy = F.broadcast(storage.checkpoint(frequent))
+        is_heavy = has_hot_key(star.fact, [_KEY], partitions=buckets)
+        # A task writes one whole bucket, and so one file, besides its share of the heavy customers' lines.
+        task = F.pmod(F.when(is_heavy, F.spark_partition_id()).otherwise(F.hash(_KEY)), F.lit(buckets))
         create_database(self.spark, self.database, folder)
 
         def write_table(table: Table) -> None:
-            is_heavy = F.isnotnull("line_estimate") | F.isnull(_KEY)
-            rows = star.table(table).join(heavy, _KEY, "left")
-            # Each task gets whole buckets and so writes few files; rebalancing divides an oversized one.
-            arranged = (
-                rows.withColumns({_HEAVY: is_heavy.cast("int"), "bucket": F.pmod(F.hash(_KEY), F.lit(buckets))})
-                .hint("rebalance", _HEAVY, "bucket")
-                .select(*table.columns, _HEAVY)
-            )
-            writer = storage.parquet_writer(arranged).partitionBy(_HEAVY).bucketBy(buckets, _KEY).sortBy(_KEY)
-            writer.option("path", f"{folder}/{table.name}_by_customer").saveAsTable(self.name(table))
+            rows = star.table(table).select(*table.columns, is_heavy.cast("int").alias(_HEAVY))
+            writer = storage.parquet_writer(rows.repartitionById(buckets, task))
+            writer = writer.partitionBy(_HEAVY).bucketBy(buckets, _KEY).sortBy(_KEY)
+            writer.option("path", _path(folder, table)).saveAsTable(self.name(table))
 
         in_parallel(self.spark, write_table, [FACT, CUSTOMERS])
 
     def is_written(self, folder: str) -> bool:
         """Whether both tables were stored in full under `folder` and are in the catalog."""
         return all(
-            storage.is_complete(self.spark, f"{folder}/{table.name}_by_customer")
-            and self.spark.catalog.tableExists(self.name(table))
+            storage.is_complete(self.spark, _path(folder, table)) and self.spark.catalog.tableExists(self.name(table))
             for table in (FACT, CUSTOMERS)
         )
 
-    def _joined_parts(self) -> list[DataFrame]:
-        def part(table: Table, heavy: int) -> DataFrame:
-            return self.spark.table(self.name(table)).where(F.col(_HEAVY) == heavy).drop(_HEAVY)
-
-        return [
-            part(FACT, 0).join(part(CUSTOMERS, 0), _KEY, "left"),
-            part(FACT, 1).join(F.broadcast(part(CUSTOMERS, 1)), _KEY, "left"),
-        ]
-
     def lines(self) -> DataFrame:
         """Every fact line with its customer's name and segment; null where there is no such customer."""
-        ordinary, heavy = self._joined_parts()
-        return ordinary.unionByName(heavy)
+        return union_all(self._joined_parts())
 
     def segment_totals(self) -> DataFrame:
         """Customers, lines, sales and profit per segment. Lines without a known customer have no segment."""
-        amounts = [total(name).alias(name) for name in ("sales", "profit")]
-        ordinary, heavy = self._joined_parts()
-        # Hiding the heavy key in a struct keeps Spark from reading those lines bucket by bucket.
-        ordinary, heavy = (
-            lines.groupBy(key.alias("key"), "segment").agg(F.count(_KEY).alias("known"), F.count("*").alias("lines"), *amounts).drop("key")
-            for lines, key in ((ordinary, F.col(_KEY)), (heavy, F.struct(_KEY)))
-        )
-        return ordinary.unionByName(heavy).groupBy("segment").agg(
-            F.count_if(F.col("known") > 0).alias("customer_count"),
+        sums = F.count("*").alias("lines"), total("sales").alias("sales"), total("profit").alias("profit")
+        customers = union_all(lines.groupBy(_KEY, "segment").agg(*sums) for lines in self._joined_parts())
+        return customers.groupBy("segment").agg(
+            F.count(_KEY).alias("customer_count"),
             F.sum("lines").alias("line_count"),
             total("sales").alias("total_sales"),
             total("profit").alias("total_profit"),
         )
+
+    def _joined_parts(self) -> tuple[DataFrame, DataFrame]:
+        return (
+            self._ordinary(FACT).join(self._ordinary(CUSTOMERS), _KEY, "left"),
+            self._heavy(FACT).join(F.broadcast(self._heavy(CUSTOMERS)), _KEY, "left"),
+        )
+
+    def _ordinary(self, table: Table) -> DataFrame:
+        return self.spark.table(self.name(table)).where(F.col(_HEAVY) == 0).drop(_HEAVY)
+
+    def _heavy(self, table: Table) -> DataFrame:
+        # Through the catalog, Spark would read these rows bucket by bucket too.
+        files = self.spark.read.schema(self.spark.table(self.name(table)).schema)
+        return files.parquet(table_location(self.spark, self.name(table))).where(F.col(_HEAVY) == 1).drop(_HEAVY)
+
+
+def _path(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}_by_customer"

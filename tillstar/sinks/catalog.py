@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 from tillstar.schema import FACT, Table
@@ -16,6 +18,10 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(folder)}")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
+
+
 def recreate_table(spark: SparkSession, database: str, table: Table, path: str) -> None:
     """Drop a table and declare it anew over the files at `path`. It is external, so no files are deleted."""
     name = f"{database}.{table.name}"

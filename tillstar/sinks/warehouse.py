@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import storage
-from tillstar.errors import LoadFailed, LoadStopped, SourceUnavailable, TillstarError
+from tillstar.errors import InvalidRequest, LoadFailed, LoadStopped, SourceUnavailable, TillstarError
 from tillstar.operators.frames import as_table
 from tillstar.schema import STAR_TABLES, Table
 from tillstar.session import in_parallel
@@ -97,7 +97,7 @@ class Load:
 
     def __init__(self, warehouse: Warehouse, load_id: str, stop_after: str | None):
         if not re.fullmatch(_LOAD_ID, load_id):
-            raise ValueError(f"a load id takes letters, digits, '_', '.' and '-', unlike '{load_id}'")
+            raise InvalidRequest(f"a load id takes letters, digits, '_', '.' and '-', unlike '{load_id}'")
         history = warehouse.history()
         self.warehouse = warehouse
         self.load_id = load_id

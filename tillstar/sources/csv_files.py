@@ -12,7 +12,7 @@ from tillstar.functions.csv import split_fields, unquote
 from tillstar.functions.rows import computed_once
 from tillstar.functions.text import without_byte_order_mark
 from tillstar.operators.conforming import parse_staging_columns
-from tillstar.operators.lookup import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
 from tillstar.schema import CSV_LINES, STAGING_COLUMNS, Table, schema_of
 from tillstar.sources.tables import is_table_path, read_path
 
@@ -29,8 +29,6 @@ CSV_QUARANTINE = Table(
 
 # Exports may be compressed, as in sales.csv.gz.
 _FILE_NAMES = "*.{csv,CSV,txt}{,.gz,.bz2}"
-# The line offsets take three numbers per file split; this much holds those of some 400 TB of text.
-_MAX_OFFSET_BYTES = 256 * 2**20
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +59,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("scan_id"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
-    landed = storage.store(scanned, storage.scratch_folder(text.sparkSession, "csv_lines"))
+    landed = storage.materialize(scanned, "csv_lines")
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     lines_before = F.sum(GROUP_ROWS).over(in_file) - F.col(GROUP_ROWS)
     offsets = (
@@ -69,16 +67,16 @@ def _number_lines(text: DataFrame) -> DataFrame:
         .agg(F.min("scan_id").alias("first_id"), group_rows())
         .select("split", (lines_before + 1 - F.col("first_id")).alias("offset"), GROUP_ROWS)
     )
-    numbered = GroupLookup(offsets, ["split"], _MAX_OFFSET_BYTES).join(landed)
+    numbered = GroupLookup(offsets, ["split"]).join(landed)
     return numbered.select("file_name", (F.col("scan_id") + F.col("offset")).alias("line_no"), "line_text")
 
 
 def header_fields(lines: DataFrame) -> DataFrame:
-    """Per file with a well-quoted first line, its `headers` as written, less quotes and byte order mark."""
+    """Per file with a first line, its `headers` less quotes and byte order mark; null if empty or badly quoted."""
     text = without_byte_order_mark(F.col("line_text"))
     headers = F.transform(split_fields(text), lambda field: F.coalesce(unquote(field), F.lit("")))
-    first_lines = lines.where((F.col("line_no") == 1) & (text != ""))
-    return first_lines.select("file_name", headers.alias("headers")).where(F.isnotnull("headers"))
+    first_lines = lines.where(F.col("line_no") == 1)
+    return first_lines.select("file_name", computed_once(F.when(text != "", headers)).alias("headers"))
 
 
 def data_fields(lines: DataFrame) -> DataFrame:
@@ -88,20 +86,19 @@ def data_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Type every data line, and give those that cannot be loaded a `reason`. Works on streams too."""
-    fields = F.col("fields")
-    is_well_formed = fields.isNotNull() & (F.size(fields) == len(STAGING_COLUMNS))
+    """Type every data line. Those that cannot be loaded get a `reason` and keep their text. Works on streams too."""
+    texts = F.when(F.size("fields") == len(STAGING_COLUMNS), F.transform("fields", unquote))
     typed = parse_staging_columns(
-        data_fields(lines).withColumn("is_well_formed", is_well_formed),
-        [unquote(F.get(fields, position)) for position in range(len(STAGING_COLUMNS))],
-        keep=[*CSV_LINES.columns, "is_well_formed"],
+        data_fields(lines).withColumn("texts", texts), keep=[*CSV_LINES.columns, F.isnull("texts").alias("malformed")]
     )
-    reason = F.when(~F.col("is_well_formed"), "malformed").when(F.isnotnull("bad_column"), "bad_value")
+    reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("bad_column"), "bad_value")
     return typed.select(
-        *CSV_LINES.columns,
+        "file_name",
+        "line_no",
         *STAGING_COLUMNS,
         reason.alias("reason"),
-        F.when(F.col("is_well_formed"), F.col("bad_column")).alias("column_name"),
+        F.col("bad_column").alias("column_name"),
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
     )
 
 

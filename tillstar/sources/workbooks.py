@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, islice
 
@@ -16,11 +15,11 @@ from pyspark.sql.types import DateType, IntegerType, StringType
 from tillstar import storage
 from tillstar.errors import SourceUnavailable
 from tillstar.functions.text import column_name
-from tillstar.functions.values import parse_day_number, parse_value
+from tillstar.functions.values import parse_day_number
 from tillstar.operators.conforming import parse_staging_columns
 from tillstar.schema import STAGING_COLUMNS, TYPES, WORKBOOK_FILES, Table, schema_of
 from tillstar.sources.tables import is_table_path, read_path
-from tillstar.sources.xlsx import DAMAGE, Row, open_sheet
+from tillstar.sources.xlsx import DAMAGE, open_sheet
 
 DATA_SHEET = "Data"
 
@@ -30,20 +29,18 @@ WORKBOOK_QUARANTINE = Table(
     "rejected_workbook_rows", schema_of(**_ORIGIN, reason=StringType(), column_name=StringType())
 )
 
-# The day that a spreadsheet numbers 0, in the usual and in the 1904 date system.
-_DAY_ZERO = {False: dt.date(1899, 12, 30), True: dt.date(1904, 1, 1)}
 _DATE_COLUMNS = [name for name in STAGING_COLUMNS if TYPES[name] == DateType()]
 _ROWS_PER_BATCH = 10_000
 
-# A file gives one record with its `status` and `headers` and, if it is usable, one record per data row.
-# `<date column>_day_zero` is set where that cell is a number.
+# A file gives one record with its `status` and `headers` and, if it is usable, one record per data row with
+# the `texts` of the staging columns. `<date column>_day_zero` is set where that cell is a number.
 _RECORD = pa.schema(
     {
         "file_name": pa.string(),
         "status": pa.string(),
         "headers": pa.list_(pa.string()),
         "sheet_row": pa.int32(),
-        **{name: pa.string() for name in STAGING_COLUMNS},
+        "texts": pa.list_(pa.string()),
         **{f"{name}_day_zero": pa.date32() for name in _DATE_COLUMNS},
     }
 )
@@ -66,30 +63,25 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("path").alias("file_name"), "content")
 
 
-def _records(content: bytes, sheet: str, headers_only: bool) -> Iterator[dict]:
-    opened = open_sheet(content, sheet)
-    if opened is None:
+def _records(content: bytes, sheet_name: str, headers_only: bool) -> Iterator[dict]:
+    sheet = open_sheet(content, sheet_name)
+    if sheet is None:
         yield {"status": "no_data_sheet"}
         return
-    rows, from_1904 = opened
-    first: Row = next(rows, (1, {}))
-    header_cells, rows = (first[1], rows) if first[0] == 1 else ({}, chain([first], rows))
-    headers = {position: text for position, (text, _) in header_cells.items() if text}
+    first_rows = list(islice(sheet.rows, 1))
+    headers = {place: text for row in first_rows if row.number == 1 for place, text in row.texts.items() if text}
     positions = {column_name(text): position for position, text in headers.items()}
     status = "ok" if len(positions) == len(headers) else "header_clash"
     yield {"status": status, "headers": [headers.get(position) for position in range(max(headers, default=-1) + 1)]}
     if headers_only or status != "ok":
         return
 
-    wanted = {position: name for name, position in positions.items() if name in STAGING_COLUMNS}
-    for number, cells in rows:
-        found = {wanted[position]: cell for position, cell in cells.items() if position in wanted}
-        day_numbers = (name for name in _DATE_COLUMNS if name in found and found[name][1])
-        yield {
-            "sheet_row": number,
-            **{name: text for name, (text, _) in found.items()},
-            **{f"{name}_day_zero": _DAY_ZERO[from_1904] for name in day_numbers},
-        }
+    wanted = [positions.get(name) for name in STAGING_COLUMNS]
+    dates = {f"{name}_day_zero": positions.get(name) for name in _DATE_COLUMNS}
+    for row in chain(first_rows, sheet.rows):
+        if row.number > 1:
+            day_zeros = {name: sheet.day_zero for name, position in dates.items() if position in row.numeric}
+            yield {"sheet_row": row.number, "texts": list(map(row.texts.get, wanted)), **day_zeros}
 
 
 def _as_batches(file_name: str, records: Iterable[dict]) -> list[pa.RecordBatch]:
@@ -126,18 +118,16 @@ def parse_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
     Columns are matched by header. Pass the result to `accepted_rows`, `refused_rows` or `intake_audit`.
     """
 
-    def date_parser(name: str) -> Callable[[Column], Column]:
+    def cell_text(position: int, name: str) -> Column:
+        text = F.col("texts")[position]
+        if name not in _DATE_COLUMNS:
+            return text
         day_zero = F.col(f"{name}_day_zero")
-        return lambda text: F.when(day_zero.isNull(), parse_value(text, DateType())).otherwise(
-            parse_day_number(text, day_zero)
-        )
-
-    return parse_staging_columns(
-        _unpacked(files, sheet, headers_only=False),
-        [F.col(name) for name in STAGING_COLUMNS],
-        keep=["file_name", "status", "headers", "sheet_row"],
-        parsers={name: date_parser(name) for name in _DATE_COLUMNS},
-    )
+        return F.coalesce(F.when(day_zero.isNotNull(), parse_day_number(text, day_zero).cast("string")), text)
+
+    texts = F.array(*(cell_text(position, name) for position, name in enumerate(STAGING_COLUMNS)))
+    cells = _unpacked(files, sheet, headers_only=False).withColumn("texts", texts)
+    return parse_staging_columns(cells, keep=["file_name", "status", "headers", "sheet_row"])
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -2,103 +2,131 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
 import zlib
 from collections.abc import Iterator
-from xml.etree import ElementTree
+from typing import NamedTuple
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
-# A sheet row: its number and, per column position, the cell's text and whether it is stored as a number.
-Row = tuple[int, dict[int, tuple[str, bool]]]
-
 # What the zip and XML readers raise on a file that is cut short, encrypted or no workbook at all.
-DAMAGE = (BadZipFile, ElementTree.ParseError, zlib.error, EOFError, LookupError, OSError, RuntimeError, ValueError)
+DAMAGE = (BadZipFile, ParseError, zlib.error, EOFError, LookupError, OSError, RuntimeError, ValueError)
 
+# The limits of the file format.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
+_CHUNK_BYTES = 8192
+
+
+class Row(NamedTuple):
+    """A sheet row: its number, its cells' texts by column position, and the positions of the number cells."""
+
+    number: int
+    texts: dict[int, str]
+    numeric: set[int]
 
 
-def open_sheet(content: bytes, sheet_name: str) -> tuple[Iterator[Row], bool] | None:
-    """The sheet's rows that hold a value, and whether its dates count from 1904; None without such a sheet."""
+class Sheet(NamedTuple):
+    """The rows that hold a value, and the day that the workbook numbers 0."""
+
+    rows: Iterator[Row]
+    day_zero: dt.date
+
+
+def open_sheet(content: bytes, sheet_name: str) -> Sheet | None:
+    """The sheet of exactly this name, wherever it stands in the workbook; None if there is none."""
     archive = ZipFile(io.BytesIO(content))
-    book_part = _parts(archive, "", by="Type")["officeDocument"]
-    book = ElementTree.fromstring(archive.read(book_part))
+    book_part = _linked_parts(archive, "")["officeDocument"]
+    book = fromstring(archive.read(book_part))
     sheet = next((sheet for sheet in book.iterfind("{*}sheets/*") if sheet.get("name") == sheet_name), None)
     if sheet is None:
         return None
 
-    attributes = {_local_name(name): value for name, value in sheet.items()}
-    sheet_part = _parts(archive, book_part, by="Id")[attributes["id"]]
-    strings_part = _parts(archive, book_part, by="Type").get("sharedStrings")
-    strings = [_string(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
+    parts = _linked_parts(archive, book_part)
+    attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
+    shared = _children(archive, parts["sharedStrings"], "{*}sst") if "sharedStrings" in parts else []
+    rows = _rows(_children(archive, parts[attributes["id"]], "*/{*}sheetData"), list(map(_string, shared)))
     from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
-    return _rows(archive, sheet_part, strings), from_1904
-
+    return Sheet(rows, dt.date(1904, 1, 1) if from_1904 else dt.date(1899, 12, 30))
 
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
 
-
-def _parts(archive: ZipFile, source: str, by: str) -> dict[str, str]:
-    """The paths of the parts that the part `source` points to, by their id or the last word of their type."""
+def _linked_parts(archive: ZipFile, source: str) -> dict[str, str]:
+    """The paths of the parts that the part `source` points to, by their id and by the last word of their type."""
     folder, name = posixpath.split(source)
-    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
-    targets = {posixpath.basename(link.attrib[by]): link.attrib["Target"] for link in links}
-    return {key: posixpath.normpath(posixpath.join(folder, target)).lstrip("/") for key, target in targets.items()}
-
-
-def _elements(archive: ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, so that a large part is never held as a tree."""
-    suffix = "}" + name
+    parts = {}
+    for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
+        parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = path
+    return parts
+
+
+def _children(archive: ZipFile, part: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element, so that a large part is never held as a whole tree."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(parent_path):
+                # The last child may still be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{parent_path}/*")
 
 
-def _string(item: ElementTree.Element) -> str:
+def _string(item: Element) -> str:
     """A string of one or several runs, without its phonetic hints."""
-    pieces = (piece for child in item for piece in (child if child.tag.endswith("}r") else [child]))
-    text = "".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t"))
+    text = ""
+    for child in item:
+        for piece in child if child.tag.endswith("}r") else (child,):
+            if piece.text and piece.tag.endswith("}t"):
+                text += piece.text
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
-def _cell_text(cell: ElementTree.Element, kind: str, strings: list[str]) -> str | None:
+def _cell_text(cell: Element, kind: str, strings: list[str]) -> str | None:
     for child in cell:
-        if child.tag.endswith("}is"):
-            return _string(child)
-        if child.tag.endswith("}v") and child.text:
+        if child.text and child.tag.endswith("}v"):
+            if kind == "s":
+                return strings[int(child.text)]
             if kind == "b":
                 return "TRUE" if child.text == "1" else "FALSE"
-            if kind == "d":
-                return child.text.partition("T")[0]
-            return strings[int(child.text)] if kind == "s" else child.text
+            return child.text.partition("T")[0] if kind == "d" else child.text
+        if child.tag.endswith("}is"):
+            return _string(child)
     return None
 
 
-def _position(address: str) -> int:
-    """The column of a cell address, from 0: 'AB7' gives 27."""
+def _position(letters: str) -> int:
+    """The position of a column, from 0: 'AB' gives 27."""
     position = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         position = position * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= position <= 16_384:
-        raise ValueError(f"{address} is no cell address")
+    if not 1 <= position <= _MAX_COLUMNS:
+        raise ValueError(f"{letters} is no column")
     return position - 1
 
 
-def _rows(archive: ZipFile, part: str, strings: list[str]) -> Iterator[Row]:
+def _rows(elements: Iterator[Element], strings: list[str]) -> Iterator[Row]:
     # A row or cell without an address follows the one before it.
     number = 0
-    for row in _elements(archive, part, "row"):
-        number = int(row.get("r", number + 1))
-        cells, position = {}, -1
-        for cell in row:
+    for element in elements:
+        number = int(element.get("r", number + 1))
+        if not 1 <= number <= _MAX_ROWS:
+            raise ValueError(f"{number} is no row")
+        row, position = Row(number, {}, set()), -1
+        for cell in element:
             address, kind = cell.get("r"), cell.get("t", "n")
-            position = _position(address) if address else position + 1
+            position = _position(address.rstrip("0123456789")) if address else position + 1
             text = _cell_text(cell, kind, strings)
             if text is not None:
-                cells[position] = (text, kind == "n")
-        if cells:
-            yield number, cells
+                row.texts[position] = text
+                if kind == "n":
+                    row.numeric.add(position)
+        if row.texts:
+            yield row

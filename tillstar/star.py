@@ -8,6 +8,7 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import InvalidRequest
 from tillstar.schema import DIMENSION_OF, FACT, LINE_COLUMNS, STAR_TABLES, Table
 
 # Per column, the one value or the list of values that pass.
@@ -85,6 +86,6 @@ def missing_attributes(rows: DataFrame, columns: Iterable[str]) -> dict[Table, l
         if name in present:
             continue
         if name not in DIMENSION_OF:
-            raise ValueError(f"the star has no column '{name}'")
+            raise InvalidRequest(f"the star has no column '{name}'")
         missing.setdefault(DIMENSION_OF[name], []).append(name)
     return missing

@@ -54,6 +54,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Like `checkpoint`, but as a table: Spark knows its true size and reads only the columns it needs."""
+    return store(rows, scratch_folder(rows.sparkSession, label))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

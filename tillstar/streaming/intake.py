@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType
 from tillstar.functions.money import total
 from tillstar.functions.rows import any_null
 from tillstar.operators.cleaning import standardize
-from tillstar.operators.duplicates import drop_reentered
+from tillstar.operators.duplicates import mark_distinct, survivors
 from tillstar.schema import FEED, SALE_KEY, STAGING, STAGING_COLUMNS, Table, schema_of
 from tillstar.session import cached
 from tillstar.sources.csv_files import CSV_QUARANTINE, parse_csv_lines, refused_lines
@@ -58,7 +58,7 @@ class LineDeduplication(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.survivors = MergedTable(
-            spark, folder, SURVIVING_LINES, lambda rows: drop_reentered(rows).distinct(), key="order_id"
+            spark, folder, SURVIVING_LINES, lambda rows: survivors(mark_distinct(rows)), key="order_id"
         )
         self.deliveries = MergedTable(spark, folder, DELIVERED_SALES, lambda rows: rows.distinct(), key="feed_id")
 

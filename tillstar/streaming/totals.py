@@ -11,15 +11,18 @@ from pyspark.sql.types import DateType, DoubleType, LongType
 from tillstar.functions.rows import any_of, as_rows, record
 from tillstar.operators.checks import line_rules
 from tillstar.operators.measures import with_ratios, with_year_to_date
+from tillstar.operators.skew import GROUP_ROWS, GroupLookup
 from tillstar.schema import MONEY_TOTAL, Table, schema_of
 from tillstar.session import cached
-from tillstar.star import Star
+from tillstar.star import Star, missing_attributes
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.merges import VERSION, latest_deliveries
 from tillstar.streaming.tables import MergedTable
 
 # A delivery is late if it lands more than this many days after its order.
 LATE_AFTER_DAYS = 7
+# A stateful stream runs without adaptive execution, so a dimension too large to broadcast is salted this many ways.
+_JOIN_SLICES = 16
 
 _AMOUNTS = {"total_sales": MONEY_TOTAL, "total_profit": MONEY_TOTAL}
 _ARRIVAL_COUNTS = ("row_count", "delivery_count", "late_count", "missing_postal_count", "range_violation_count")
@@ -126,8 +129,10 @@ class LiveMeasures(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = self.star.add_attributes(stream, self.by)
-        added = increments(lines, self.by, "order_id", total_sales=F.col("sales"), total_profit=F.col("profit"))
+        for dimension, attributes in missing_attributes(stream, self.by).items():
+            labels = self.star.table(dimension).select(dimension.key, *attributes, F.lit(1).alias(GROUP_ROWS))
+            stream = GroupLookup(labels, [dimension.key], _JOIN_SLICES).join(stream).drop(GROUP_ROWS)
+        added = increments(stream, self.by, "order_id", total_sales=F.col("sales"), total_profit=F.col("profit"))
         return added.withColumnRenamed("new_members", "total_orders")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
