@@ -1,5 +1,7 @@
 """The command line, from CSV exports to reports."""
 
+import logging
+
 import pytest
 
 from tests.building import SHOP, line, write_csv
@@ -15,7 +17,8 @@ def run(spark, capsys):
         code = main([str(argument) for argument in arguments])
         return code, "".join(capsys.readouterr())
 
-    return run_command
+    yield run_command
+    logging.getLogger("tillstar").setLevel(logging.NOTSET)
 
 
 def test_a_warehouse_is_set_up_queried_and_refreshed(spark, run, tmp_path):
@@ -33,6 +36,8 @@ def test_a_warehouse_is_set_up_queried_and_refreshed(spark, run, tmp_path):
     code, printed = run("refresh", warehouse, "--strict")
     assert code == 1 and "range (1)" in printed
     assert "|6 " in run("sql", warehouse, "SELECT count(*) FROM fact_sales")[1]
+    code, printed = run("sql", warehouse, "SELECT colour FROM fact_sales")
+    assert code == 1 and "`colour` cannot be resolved" in printed
     assert run("refresh", warehouse)[0] == 0
     assert "|1 " in run("sql", warehouse, "SELECT count(*) FROM fact_sales")[1]
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from tests.building import text_column
-from tillstar.functions.csv import split_fields, unquote
+from tillstar.functions.csv import split_fields
 from tillstar.functions.money import from_ticks, rounded_percent, ticks
 from tillstar.functions.text import as_column_name, column_name, stored_length, title_case
-from tillstar.functions.values import parse_value, plain_forms
+from tillstar.functions.values import parse_value
 from tillstar.schema import MONEY
 
 
@@ -28,7 +28,7 @@ def test_title_case_starts_a_word_after_any_separator(spark):
         "3D printing": "3d Printing",
         "DESK&CRAFT": "Desk&Craft",
         "men's  ÉCLAIRS_x\ty": "Men'S  Éclairs_X\tY",
-        "Out-Of-Doors": "Out-Of-Doors",
+        "out - of- doors &-& co": "Out - Of- Doors &-& Co",
         "": "",
         None: None,
     }
@@ -92,12 +92,8 @@ def test_a_header_gets_the_same_column_name_in_python_and_in_spark(spark):
     ids=["int", "bigint", "money", "date", "text"],
 )
 def test_value_forms(spark, data_type, readable, unreadable):
-    def in_an_array(text):
-        return plain_forms(F.array(F.lit("other"), text), [StringType(), data_type])[1].try_cast(data_type)
-
     expected = readable | dict.fromkeys([*unreadable, None])
     assert applied(spark, lambda text: parse_value(text, data_type), expected) == expected
-    assert applied(spark, in_an_array, expected) == expected
 
 
 def read_fields(text):
@@ -118,9 +114,7 @@ def read_fields(text):
 def test_every_short_line_is_split_as_a_state_machine_would(spark):
     lines = ["".join(text) for length in range(6) for text in product('",a\\\r', repeat=length)]
     lines.append('"' + 'long ""text"", ' * 20_000 + '",end')
-    assert applied(spark, lambda text: F.transform(split_fields(text), unquote), lines) == {
-        text: read_fields(text) for text in lines
-    }
+    assert applied(spark, split_fields, lines) == {text: read_fields(text) for text in lines}
 
 
 def test_percentages_round_half_away_from_zero(spark):

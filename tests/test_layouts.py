@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -21,17 +22,17 @@ def file_columns(folder, *columns):
     return [list(zip(*table.to_pydict().values())) for table in tables if table.num_rows]
 
 
-def test_a_date_range_reads_only_its_years(spark, odd_dir, tmp_path):
+def test_a_date_range_reads_only_its_years(spark, odd_dir, warehouse):
     fact = read_table(spark, odd_dir, FACT)
     for _ in range(2):
-        write_table(FACT, fact, str(tmp_path))
-    stored = read_path(spark, str(tmp_path), FACT)
+        warehouse.replace(FACT, fact)
+    stored, folder = warehouse.table(FACT), Path(warehouse.locations()[FACT.name].removeprefix("file:"))
     assert_same_rows(stored.select(FACT.columns).collect(), fact.collect())
-    assert {path.name for path in tmp_path.glob("order_year=*")} == {f"order_year={y}" for y in range(2020, 2026)}
-    assert all(dates == sorted(dates) for dates in file_columns(tmp_path, "order_date", "ship_date"))
+    assert {path.name for path in folder.glob("order_year=*")} == {f"order_year={y}" for y in range(2020, 2026)}
+    assert all(dates == sorted(dates) for dates in file_columns(folder, "order_date", "ship_date"))
 
     # A read that opened the files of an earlier year would now fail.
-    for path in tmp_path.glob("order_year=202[012]/*.parquet"):
+    for path in folder.glob("order_year=202[012]/*.parquet"):
         path.write_bytes(b"damaged on purpose")
     winter = dt.date(2023, 11, 1), dt.date(2024, 2, 29)
     assert ordered_between(stored, *winter).count() == fact.where(F.col("order_date").between(*winter)).count() > 0
@@ -40,8 +41,8 @@ def test_a_date_range_reads_only_its_years(spark, odd_dir, tmp_path):
 def test_clustered_files_cover_ranges_that_do_not_overlap(spark, sample_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     products = read_table(spark, sample_dir, PRODUCTS)
-    write_table(PRODUCTS, products, str(tmp_path))
-    assert_same_rows(read_path(spark, str(tmp_path), PRODUCTS).collect(), products.collect())
+    write_table(PRODUCTS, products, str(tmp_path / "products"))
+    assert_same_rows(read_path(spark, str(tmp_path / "products"), PRODUCTS).collect(), products.collect())
     files = sorted(file_columns(tmp_path, "category", "sub_category", "product_id"))
     rows = [row for file in files for row in file]
     assert len(files) > 1 and rows == sorted(rows)

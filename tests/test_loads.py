@@ -93,7 +93,7 @@ def test_a_half_written_table_is_written_again(warehouse, tmp_path, odd_dir, ext
     warehouse.adopt(odd_dir)
     with pytest.raises(LoadStopped):
         loads.refresh_star(warehouse, extract, load_id="night", stop_after="fact")
-    [marker] = tmp_path.rglob(f"{FACT.name}/_SUCCESS")
+    [marker] = tmp_path.rglob(f"{FACT.name}/*/_SUCCESS")
     marker.unlink()
     loads.refresh_star(warehouse, extract, load_id="night")
     assert_same_tables(warehouse, uninterrupted)
@@ -174,6 +174,14 @@ def test_setting_up_declares_typed_tables_in_the_catalog(spark, tmp_path):
         assert values(spark.table(f"set_up.{name}"), "row_id") == [1, 2]
 
 
+def test_a_table_whose_files_belong_to_the_catalog_is_never_dropped(spark, tmp_path):
+    spark.sql("CREATE DATABASE occupied")
+    spark.range(3).write.saveAsTable(f"occupied.{STAGING.name}")
+    with pytest.raises(InvalidRequest, match="would delete its data"):
+        Warehouse(spark, str(tmp_path), database="occupied").replace(STAGING, frame(spark, [line(1)]))
+    assert spark.table(f"occupied.{STAGING.name}").count() == 3
+
+
 def test_the_workbook_load_stops_without_input_and_quarantines_unusable_files(warehouse, tmp_path):
     books = tmp_path / "books"
     with pytest.raises(SourceUnavailable):
@@ -182,6 +190,8 @@ def test_the_workbook_load_stops_without_input_and_quarantines_unusable_files(wa
     (books / "good.xlsx").write_bytes(workbook({"Data": sheet_of([line(1), line(2, quantity=0)])}))
     (books / "bad.xlsx").write_bytes(b"no workbook")
     assert loads.load_workbooks(warehouse, str(books)).collect() == [("Home Living", 1, 100, 10, 10.0)]
+    with pytest.raises(SourceUnavailable, match="sheet named 'Dtaa'"):
+        loads.load_workbooks(warehouse, str(books), sheet="Dtaa")
     assert values(warehouse.table(STAGING), "row_id") == [1, 2]
     assert values(warehouse.table(WORKBOOK_QUARANTINE), "reason") == ["unreadable"]
     assert values(warehouse.table(REJECTED_LINES), "reason") == ["range:quantity"]

@@ -102,10 +102,11 @@ def test_loss_risk_beats_simple_rules_on_held_out_lines(spark, tables):
 
 
 def test_scores_ignore_the_profit_and_need_no_loss_to_learn_from(spark, shop, tmp_path):
-    loss_risk.train(star_of(spark, [line(1), line(2)]), str(tmp_path))
+    model = str(tmp_path / "model")
+    loss_risk.train(star_of(spark, [line(1), line(2)]), model)
     reversed_profits = shop.with_fact(shop.fact.withColumn("profit", -F.col("profit")))
     scores, same_scores = (
-        values(loss_risk.score(star, str(tmp_path)), "row_id", "loss_probability") for star in (shop, reversed_profits)
+        values(loss_risk.score(star, model), "row_id", "loss_probability") for star in (shop, reversed_profits)
     )
     assert scores == same_scores and all(0 <= probability <= 1 for _, probability in scores)
 

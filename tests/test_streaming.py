@@ -30,16 +30,11 @@ INPUT_AND_SQL = {
 }
 
 
-def crash_after_storing(job):
-    """Make `job` die once its tables are written, but before its checkpoint knows."""
-    store = job.store
-
-    def store_and_crash(batch, batch_id):
-        store(batch, batch_id)
-        raise OSError("power cut")
-
-    job.store = store_and_crash
-    return job
+def forget_commit(folder, batch_id):
+    """Leave a job as a crash would that comes once a batch is stored, but before the checkpoint knows."""
+    commits = folder / "checkpoint" / "commits"
+    (commits / str(batch_id)).unlink()
+    (commits / f".{batch_id}.crc").unlink()
 
 
 @pytest.mark.parametrize("kind", INPUT_AND_SQL)
@@ -61,14 +56,24 @@ def test_shuffled_batches_with_a_crash_and_restarts_give_the_batch_result(spark,
     rows = Random(1).sample(odd_tables.tables()[table], k=len(odd_tables.tables()[table]))
     for number, arrivals in enumerate([rows[:-200], rows[-200:-50], rows[-50:]]):
         stream = read_stream(spark, add_file(tmp_path / "input", table, arrivals), table)
+        new_job().catch_up(stream)
         if number == 1:
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                crash_after_storing(new_job()).catch_up(stream)
-        else:
-            new_job().catch_up(stream)
+            forget_commit(tmp_path / "job", number)
     assert_matches_sql(new_job().catch_up(stream), sql, odd_dir)
 
 
+def test_a_crash_between_two_tables_is_made_good_on_restart(spark, odd_dir, tmp_path):
+    def power_cut(rows, batch_id):
+        raise OSError("power cut")
+
+    stream = read_stream(spark, table_path(odd_dir, FEED), FEED)
+    job = DailySales(spark, str(tmp_path))
+    job.days.merge = power_cut
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        job.catch_up(stream)
+    assert_matches_sql(DailySales(spark, str(tmp_path)).catch_up(stream), streams.STREAM_DAILY_SALES_SQL, odd_dir)
+
+
 def one_by_one(spark, folder, deliveries):
     for row in deliveries:
         add_file(folder, FEED, [row])

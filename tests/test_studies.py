@@ -7,6 +7,7 @@ import pytest
 from tests.building import SHOP, frame, line
 from tests.comparing import values
 from tests.odd_tables import dirty_lines
+from tillstar import storage
 from tillstar.plans import executive, exploration
 from tillstar.queries.studies import executive_findings
 
@@ -20,8 +21,8 @@ def test_the_frame_reports_what_was_loaded_and_removed(spark, caplog):
 
 def test_a_study_of_uncleaned_lines_stores_sections_that_agree(spark, tmp_path):
     report = exploration.explore(frame(spark, dirty_lines(seed=31, count=600)).drop("year"), str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == set(report)
-    stored = {name: spark.read.parquet(str(tmp_path / name)).toPandas() for name in report}
+    stored = {path.name: spark.read.parquet(str(path)).toPandas() for path in tmp_path.glob("*/*")}
+    assert set(stored) == set(report)
     assert not [name for name, section in stored.items() if section.empty]
 
     present = stored["column_profile"].set_index("column_name").non_null_count
@@ -37,7 +38,7 @@ def test_a_study_of_uncleaned_lines_stores_sections_that_agree(spark, tmp_path):
 
 def test_the_findings_name_the_right_subjects_with_their_figures(spark, shop, tmp_path):
     executive.write_findings(shop, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / executive.REPORT_NAME))
+    stored = spark.read.parquet(storage.current_version(spark, str(tmp_path)))
     figures = {row[:3]: row[3] for row in values(stored, "finding_no", "subject", "figure", "value")}
     expected = {
         (1, "Discounts above 20%", "deep_discount_margin"): -1085 / 5400,

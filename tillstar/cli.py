@@ -9,6 +9,8 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import TillstarError
@@ -151,18 +153,25 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1, after saying why, if its input is missing or refused or a load fails."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
+    # PySpark would print a mistake in a query a second time, with the JVM's stack.
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     try:
         result = args.command(build_session(), args)
-    except TillstarError as error:
-        print(f"tillstar: {error}", file=sys.stderr)
+        if result is not None:
+            _deliver(result, args)
+    except (TillstarError, AnalysisException) as error:
+        print(f"tillstar: {error.getMessage() if isinstance(error, AnalysisException) else error}", file=sys.stderr)
         return 1
-    if result is not None and args.output:
-        result.write.parquet(args.output)
-    elif result is not None:
-        result.show(args.rows, truncate=False)
     return 0

@@ -14,12 +14,15 @@ _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of `line`, still in their quotes; null if the line is badly quoted."""
+    """The texts of the fields of `line`; null if the line is badly quoted.
+
+    An unquoted empty field is null, and a quoted one is empty text.
+    """
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted_fields)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted_fields)
+    return F.transform(fields, _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field. An unquoted empty field is null, and a quoted one is empty text."""
+def _unquote(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).when(field != "", field)

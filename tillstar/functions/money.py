@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstar.functions.rows import as_column
 from tillstar.schema import MONEY, MONEY_TOTAL
 
 TICKS_PER_UNIT = 10**MONEY.scale
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def as_total(amount: Column | str) -> Column:
     """A summed amount in the type of all totals, with 0 for no amount."""
-    return F.coalesce(_column(amount), F.lit(0)).cast(MONEY_TOTAL)
+    return F.coalesce(as_column(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
 def total(amount: Column | str) -> Column:
@@ -26,17 +23,17 @@ def total(amount: Column | str) -> Column:
 
 def ticks(amount: Column | str) -> Column:
     """An amount as a whole number of its smallest steps, for exact and fast integer arithmetic."""
-    return (_column(amount) * F.lit(TICKS_PER_UNIT).cast("long")).cast("long")
+    return (as_column(amount) * F.lit(TICKS_PER_UNIT).cast("long")).cast("long")
 
 
 def from_ticks(steps: Column | str) -> Column:
     """The amount that a number of ticks stands for."""
-    return (_column(steps).cast("decimal(20,0)") / TICKS_PER_UNIT).cast(MONEY)
+    return (as_column(steps).cast("decimal(20,0)") / TICKS_PER_UNIT).cast(MONEY)
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The unrounded quotient; null when the divisor is 0."""
-    return F.try_divide(_column(dividend).cast("double"), _column(divisor).cast("double"))
+    return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))
 
 
 def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
@@ -54,6 +51,6 @@ def rounded_percent(part: Column | str, whole: Column | str) -> Column:
 
     Decimal division rounds once by itself, so the hundredths come from a whole-number division instead.
     """
-    part, whole = _column(part), _column(whole)
+    part, whole = as_column(part), as_column(whole)
     half_step = F.when(part < 0, -F.abs(whole)).otherwise(F.abs(whole))
     return F.when(whole != 0, whole_quotient(part * 20_000 + half_step, whole * 2) / 100)

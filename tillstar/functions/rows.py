@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

@@ -6,7 +6,7 @@ Spark's casts accept more than an export may hold ('NaN', '1f', '2025-1', tabs)
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,27 +22,15 @@ _MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
 
 def parse_value(text: Column, data_type: DataType) -> Column:
     """`text` as a value of `data_type`. Text stays as written; spaces around anything else don't matter."""
-    return text if isinstance(data_type, StringType) else _plain_form(data_type)(F.trim(text)).try_cast(data_type)
-
-
-def plain_forms(texts: Column, data_types: Sequence[DataType]) -> Column:
-    """An array of texts with each one ready for a cast to the type at its position, or null if it is unreadable.
-
-    This equals `parse_value` on each text, but states each form once instead of once per column. That keeps the
-    generated code of a wide table small enough for the JVM to compile, and halves the time per row.
-    """
-    positions: dict[Callable[[Column], Column], list[int]] = {}
-    for position, data_type in enumerate(data_types):
-        if not isinstance(data_type, StringType):
-            positions.setdefault(_plain_form(data_type), []).append(position)
-
-    def plain(text: Column, position: Column) -> Column:
-        result = text
-        for form, its_positions in positions.items():
-            result = F.when(position.isin(its_positions), form(F.trim(text))).otherwise(result)
-        return result
-
-    return F.transform(texts, plain)
+    if isinstance(data_type, StringType):
+        return text
+    if isinstance(data_type, DateType):
+        return _plain_date(F.trim(text)).try_cast(data_type)
+    if isinstance(data_type, DecimalType):
+        return _plain_number(F.trim(text)).try_cast(data_type)
+    if isinstance(data_type, IntegralType):
+        return _plain_whole_number(F.trim(text)).try_cast(data_type)
+    raise ValueError(f"no text form is defined for {data_type.simpleString()}")
 
 
 def parse_day_number(text: Column, day_zero: Column) -> Column:
@@ -52,32 +40,37 @@ def parse_day_number(text: Column, day_zero: Column) -> Column:
     return F.when((days >= first) & (days < last + 1), F.date_add(day_zero, F.floor(days).cast("int")))
 
 
-def _plain_form(data_type: DataType) -> Callable[[Column], Column]:
-    if isinstance(data_type, DateType):
-        return _plain_date
-    if isinstance(data_type, DecimalType):
-        return _plain_number
-    if isinstance(data_type, IntegralType):
-        return _plain_whole_number
-    raise ValueError(f"no text form is defined for {data_type.simpleString()}")
-
-
 def _plain_date(text: Column) -> Column:
     month_first = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
     return F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_MONTH_FIRST_DATE), month_first)
 
 
 def _plain_number(text: Column) -> Column:
-    # An extreme exponent is settled as a double, since exact rescaling would spell out all of its digits.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-40, "0").when(size < 1e40, text)
-    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(NUMBER), scientific)
+    return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(_rarely(_scientific_number, text))
 
 
 def _plain_whole_number(text: Column) -> Column:
-    """Accept '05401', '5401.0' and '5.401e3', but no value with a fraction, however small."""
+    digits = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), digits).otherwise(_rarely(_scientific_whole_number, text))
+
+
+def _rarely(form: Callable[[Column], Column], text: Column) -> Column:
+    """`form(text)` as a lambda, which Spark generates no code for.
+
+    With the rare forms inlined for every column, a row's generated method is too large for the JVM to compile.
+    """
+    return F.transform(F.array(text), form)[0]
+
+
+def _scientific_number(text: Column) -> Column:
+    # An extreme exponent is settled as a double, since exact rescaling would spell out all of its digits.
+    size = F.when(text.rlike(NUMBER), F.abs(text.try_cast("double")))
+    return F.when(size < 1e-40, "0").when(size < 1e40, text)
+
+
+def _scientific_whole_number(text: Column) -> Column:
+    """Accept '5.401e3', but no value with a fraction, however small."""
     whole, fraction, exponent = (F.regexp_extract(text, NUMBER, group) for group in (1, 2, 3))
     significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     has_no_fraction = (significant == 0) | (significant - F.length(whole) <= exponent.try_cast("double"))
-    spelled_out = _plain_number(text).try_cast("decimal(38,0)").cast("string")
-    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), F.substring_index(text, ".", 1)).when(has_no_fraction, spelled_out)
+    return F.when(has_no_fraction, _scientific_number(text).try_cast("decimal(38,0)").cast("string"))

@@ -15,7 +15,6 @@ from tillstar.functions.rows import record
 from tillstar.operators.frames import constant_rows
 from tillstar.star import Star
 
-MODEL_NAME = "loss_risk_model"
 FEATURES = ("discount", "discount_level", "category", "sub_category")
 
 # Hashing needs no vocabulary, so null and unseen values are scored like any other.
@@ -35,8 +34,8 @@ def _examples(star: Star) -> DataFrame:
     )
 
 
-def train(star: Star, folder: str) -> None:
-    """Fit a logistic regression on all lines of `star` and store it in `folder`.
+def train(star: Star, path: str) -> None:
+    """Fit a logistic regression on all lines of `star` and store it at the new `path`.
 
     Lines with equal features and outcome become one weighted row, so the fact table is read once and the
     iterations run on a few thousand rows.
@@ -50,10 +49,10 @@ def train(star: Star, folder: str) -> None:
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES),
         LogisticRegression(weightCol="count", regParam=_PENALTY, maxIter=_MAX_ITERATIONS),
     ]
-    Pipeline(stages=stages).fit(training).write().overwrite().save(f"{folder}/{MODEL_NAME}")
+    Pipeline(stages=stages).fit(training).save(path)
 
 
-def score(star: Star, folder: str) -> DataFrame:
-    """Each line's `loss_probability` under the model stored in `folder`, beside whether it was a loss."""
-    scored = PipelineModel.load(f"{folder}/{MODEL_NAME}").transform(_examples(star))
+def score(star: Star, path: str) -> DataFrame:
+    """Each line's `loss_probability` under the model stored at `path`, beside whether it was a loss."""
+    scored = PipelineModel.load(path).transform(_examples(star))
     return scored.select("row_id", "is_loss", vector_to_array(F.col("probability"))[1].alias("loss_probability"))

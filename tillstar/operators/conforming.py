@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampNTZTyp
 from tillstar.errors import DataRefused
 from tillstar.functions.rows import as_rows, record
 from tillstar.functions.text import column_name
-from tillstar.functions.values import parse_value, plain_forms
+from tillstar.functions.values import parse_value
 from tillstar.schema import HEADERS, STAGING, STAGING_COLUMNS, TYPES, WIDTHS
 
 _PARSED_COLUMNS = [name for name in STAGING_COLUMNS if name not in WIDTHS]
@@ -59,13 +59,9 @@ def parse_staging_columns(rows: DataFrame, keep: Sequence[str | Column]) -> Data
     Returns the `keep` columns, the staging columns and `bad_column`, which names the first column whose text
     is unreadable.
     """
-    texts, values = {}, {}
-    for position, name in enumerate(STAGING_COLUMNS):
-        texts[name] = F.col("texts")[position]
-        values[name] = F.col("plain")[position].try_cast(TYPES[name])
+    texts = {name: F.get("texts", position) for position, name in enumerate(STAGING_COLUMNS)}
+    values = record(**{name: parse_value(text, TYPES[name]) for name, text in texts.items()})
     unreadable = (F.when(texts[name].isNotNull() & F.isnull(name), name) for name in _PARSED_COLUMNS)
-    return (
-        rows.withColumn("plain", plain_forms(F.col("texts"), list(TYPES.values())))
-        .select("*", as_rows([record(**values)]))
-        .select(*keep, *STAGING_COLUMNS, F.coalesce(*unreadable).alias("bad_column"))
-    )
+    # Unfolding the values as a row keeps later filters from parsing them all over again.
+    typed = rows.withColumn("values", values).select("*", as_rows([F.col("values")]))
+    return typed.select(*keep, *STAGING_COLUMNS, F.coalesce(*unreadable).alias("bad_column"))

@@ -28,7 +28,8 @@ def dimension_rows(lines: DataFrame, dimension: Table, strict: bool = False) ->
         if conflicts:
             keys = ", ".join(repr(conflict.key_value) for conflict in conflicts)
             raise DataRefused(f"the extract has conflicting values for {dimension.key}, among them {keys}")
-    return keep_latest(described, dimension.key, ["row_id"]).drop("row_id")
+    variants = described.groupBy(dimension.columns).agg(F.max("row_id").alias("row_id"))
+    return keep_latest(variants, dimension.key, ["row_id"]).drop("row_id")
 
 
 def _pair_by_key(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:

@@ -8,31 +8,28 @@ from pyspark.sql import functions as F
 from tillstar import storage
 from tillstar.functions.lines import is_loss
 from tillstar.functions.money import ratio
-from tillstar.functions.rows import as_rows, record
+from tillstar.functions.rows import as_column, as_rows, record
 from tillstar.operators import findings, reports
 from tillstar.operators.frames import union_all
 from tillstar.session import in_parallel
 from tillstar.star import Star
 
-REPORT_NAME = "executive_findings"
-
 _RESULT_FIGURES = ("total_sales", "total_profit", "profit_margin", "mean_discount")
 
 
 def write_findings(star: Star, folder: str) -> DataFrame:
-    """Store the findings in `folder` and return them.
+    """Store the findings as the next version of `folder`, and return them.
 
     Each finding has a `finding_no`, a `topic`, and a `headline` for each `subject` it is about, such as a
     category or a state. There is one row per `figure` that supports a headline.
     """
     parts = [_discounts, _categories, _sub_categories, _seasons, _states, _shipping, _segments, _quantities]
-    report = union_all(in_parallel(star.fact.sparkSession, lambda part: storage.checkpoint(part(star)), parts))
-    return storage.store(report.hint("rebalance"), f"{folder}/{REPORT_NAME}")
+    spark = star.fact.sparkSession
+    report = union_all(in_parallel(spark, lambda part: storage.checkpoint(part(star)), parts))
+    return storage.store(report.hint("rebalance"), storage.next_version(spark, folder))
 
 
-def _finding(
-    number: int, topic: str, rows: DataFrame, subject: str, headline: Column, *figures: str
-) -> DataFrame:
+def _finding(number: int, topic: str, rows: DataFrame, subject: str, headline: Column, *figures: str) -> DataFrame:
     return rows.select(
         F.lit(number).alias("finding_no"),
         F.lit(topic).alias("topic"),
@@ -44,12 +41,11 @@ def _finding(
 
 def _say(template: str, *values: Column | str) -> Column:
     """A sentence with the values filled in; 'n/a' stands for one that is undefined."""
-    columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    return F.format_string(template, *(F.coalesce(column.cast("string"), F.lit("n/a")) for column in columns))
+    return F.format_string(template, *(F.coalesce(as_column(value).cast("string"), F.lit("n/a")) for value in values))
 
 
-def _percent(name: str) -> Column:
-    return F.concat(F.format_number(F.col(name) * 100, 1), F.lit("%"))
+def _percent(share: Column | str) -> Column:
+    return F.concat(F.format_number(as_column(share) * 100, 1), F.lit("%"))
 
 
 def _amount(name: str) -> Column:
@@ -154,21 +150,25 @@ def _shipping(star: Star) -> DataFrame:
 
 
 def _segments(star: Star) -> DataFrame:
+    uplift = F.col("order_value_uplift")
+    side = F.when(uplift > 0, "above").otherwise("below")
+    comparison = _say(", %s %s that of the largest segment", _percent(F.abs(uplift)), side)
     headline = _say(
-        "%s brings %s of the sales; its order value of %s differs by %s from that of the largest segment.",
+        "%s brings %s of the sales, at an order value of %s%s.",
         "segment",
         _percent("sales_share"),
         _amount("average_order_value"),
-        _percent("order_value_uplift"),
+        F.when(uplift != 0, comparison).otherwise(""),
     )
     figures = ("sales_share", "average_order_value", "order_value_uplift")
     return _finding(9, "customer segments", findings.segment_profile(star), "segment", headline, *figures)
 
 
 def _quantities(star: Star) -> DataFrame:
+    lines = _say("Lines with a quantity %s", F.translate("band", "_", " "))
     headline = _say(
-        "Lines in the quantity band '%s' have a median of %s units and a margin of %s.",
-        "band",
+        "%s have a median of %s units and a margin of %s.",
+        F.when(F.col("band") == "all", "All lines").otherwise(lines),
         F.format_number("median_quantity", 1),
         _percent("profit_margin"),
     )

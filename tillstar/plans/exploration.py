@@ -81,12 +81,17 @@ def prepare_frame(lines: DataFrame) -> AnalysisFrame:
 
 
 def explore(source: Star | DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write the whole study of a star, or of flat order lines, to `folder`. Returns the stored tables by name."""
+    """Write the whole study of a star, or of flat order lines, as the next version of `folder`.
+
+    Returns the stored tables by name.
+    """
     frame = prepare_frame(source.lines() if isinstance(source, Star) else source)
     spark = frame.lines.sparkSession
+    path = storage.next_version(spark, folder)
+    log.info("writing the study to %s", path)
 
     def write(sections: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        stored = in_parallel(spark, lambda name: storage.store(sections[name](), f"{folder}/{name}"), sections)
+        stored = in_parallel(spark, lambda name: storage.store(sections[name](), f"{path}/{name}"), sections)
         return dict(zip(sections, stored))
 
     report = write({name: partial(section, frame.lines) for name, section in LINE_SECTIONS.items()})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillstar import storage
-from tillstar.errors import DataRefused
+from tillstar.errors import DataRefused, SourceUnavailable
 from tillstar.operators import reports
 from tillstar.operators.cleaning import clean
 from tillstar.operators.dimensions import dimension_rows, upsert
@@ -21,7 +21,7 @@ from tillstar.plans.staging import store_csv, store_workbooks
 from tillstar.schema import DIMENSIONS, FACT, STAGING_COLUMNS, Table, schema_of
 from tillstar.sinks.buckets import CustomerBuckets
 from tillstar.sinks.warehouse import Load, Warehouse
-from tillstar.sources.workbooks import DATA_SHEET
+from tillstar.sources.workbooks import DATA_SHEET, NO_DATA_SHEET
 from tillstar.star import Star
 
 SCREENED_LINES = Table("screened_lines", schema_of(STAGING_COLUMNS, reason=StringType()))
@@ -72,12 +72,14 @@ def set_up_from_csv(warehouse: Warehouse, path: str, strict: bool = False, load_
     return reports.category_financials(star)
 
 
-def load_workbooks(
-    warehouse: Warehouse, path: str, sheet: str = DATA_SHEET, load_id: str | None = None
-) -> DataFrame:
+def load_workbooks(warehouse: Warehouse, path: str, sheet: str = DATA_SHEET, load_id: str | None = None) -> DataFrame:
     """Stage workbooks, refresh the star from them, and return the verification report of the stored tables."""
     load = warehouse.begin(load_id)
-    star = _load_star(load, store_workbooks(load, path, sheet), accumulate=True)
+    staging, refused = store_workbooks(load, path, sheet)
+    # A mistyped sheet name must not empty the fact table.
+    if staging.isEmpty() and not refused.where(F.col("reason") == NO_DATA_SHEET).isEmpty():
+        raise SourceUnavailable(f"no workbook in {path} has rows on a sheet named '{sheet}'")
+    star = _load_star(load, staging, accumulate=True)
     _lay_out_for_joins(load, star)
     return reports.load_verification(star)
 

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from functools import cache
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillstar.errors import DataRefused
 from tillstar.operators.cleaning import clean
 from tillstar.operators.conforming import conform_types, normalize_columns
-from tillstar.operators.duplicates import mark_reentered, survivors
+from tillstar.operators.duplicates import mark_reentered
 from tillstar.operators.frames import empty_table
 from tillstar.schema import SALE_KEY, STAGING, STAR_TABLES, Table, schema_of
-from tillstar.session import cached
+from tillstar.sinks.layouts import Split
 from tillstar.sinks.warehouse import Load, Warehouse
 from tillstar.sources import csv_files, workbooks
 
-Transform = Callable[[DataFrame], DataFrame]
-
 REENTERED_LINES = Table("reentered_lines", schema_of(["row_id", *SALE_KEY], kept_row_id=LongType()))
 
 
@@ -54,48 +47,33 @@ def clean_staging(warehouse: Warehouse) -> DataFrame:
 
 def deduplicate_staging(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Move the re-entered lines out of staging. Returns the stored survivors and the list of removed lines."""
-    marked = mark_reentered(warehouse.table(STAGING))
-    removed = marked.where(F.isnotnull("kept_row_id"))
-    stored = warehouse.replace_all({STAGING: survivors(marked), REENTERED_LINES: removed})
-    return stored[STAGING], stored[REENTERED_LINES]
+    load = warehouse.begin()
+    split = Split(STAGING, REENTERED_LINES, marker="kept_row_id")
+    survivors, removed = load.store_split(split, lambda: mark_reentered(warehouse.table(STAGING)))
+    load.publish()
+    return survivors, removed
 
 
 def store_csv(load: Load, path: str, strict: bool = False) -> DataFrame:
-    """The step of a load that stages CSV exports."""
+    """The step of a load that stages CSV exports and quarantines their bad lines."""
 
     def parse() -> DataFrame:
         return csv_files.parse_csv_lines(csv_files.read_csv_lines(load.warehouse.spark, path))
 
     with load.step("stage"):
-        quarantine = csv_files.CSV_QUARANTINE
-        return _store_parsed(load, parse, csv_files.accepted_lines, csv_files.refused_lines, quarantine, strict)
+        staging, refused = load.store_split(Split(STAGING, csv_files.CSV_QUARANTINE), parse)
+        if strict and not refused.isEmpty():
+            first = refused.orderBy("file_name", "line_no").first()
+            raise DataRefused(f"{refused.count()} lines cannot be loaded; the first is {first.asDict()}")
+    return staging
 
 
-def store_workbooks(load: Load, path: str, sheet: str = workbooks.DATA_SHEET, table: Table = STAGING) -> DataFrame:
-    """The step of a load that stores the rows of workbooks in `table`."""
+def store_workbooks(load: Load, path: str, sheet: str, table: Table = STAGING) -> tuple[DataFrame, DataFrame]:
+    """The step of a load that reads workbooks. Returns their rows in `table`, and the bad files and rows."""
 
     def parse() -> DataFrame:
-        return workbooks.parse_workbooks(workbooks.read_workbook_files(load.warehouse.spark, path), sheet)
+        files = workbooks.read_workbook_files(load.warehouse.spark, path)
+        return workbooks.judged_rows(workbooks.parse_workbooks(files, sheet))
 
     with load.step("stage"):
-        quarantine = workbooks.WORKBOOK_QUARANTINE
-        return _store_parsed(load, parse, workbooks.accepted_rows, workbooks.refused_rows, quarantine, table=table)
-
-
-def _store_parsed(
-    load: Load,
-    parse: Callable[[], DataFrame],
-    accepted: Transform,
-    refused: Transform,
-    quarantine: Table,
-    strict: bool = False,
-    table: Table = STAGING,
-) -> DataFrame:
-    """Parse the input once for both of its tables, and not at all if an earlier run stored them."""
-    with ExitStack() as resources:
-        parsed = cache(lambda: resources.enter_context(cached(parse())))
-        refusals = load.store(quarantine, lambda: refused(parsed()))
-        first = refusals.orderBy(quarantine.columns).first() if strict else None
-        if first:
-            raise DataRefused(f"{refusals.count()} lines cannot be loaded; the first is {first.asDict()}")
-        return load.store(table, lambda: accepted(parsed()))
+        return load.store_split(Split(table, workbooks.WORKBOOK_QUARANTINE), parse)

@@ -59,7 +59,7 @@ GROUP BY file_name, column_no, header_text
 def read_workbooks(spark: SparkSession, data_dir: str, sheet: str = workbooks.DATA_SHEET) -> DataFrame:
     """The typed rows of one sheet of every workbook. Unusable files and unreadable rows are quarantined."""
     load = scratch_warehouse(spark, data_dir).begin()
-    rows = store_workbooks(load, table_path(data_dir, WORKBOOK_FILES), sheet, workbooks.WORKBOOK_ROWS)
+    rows, _ = store_workbooks(load, table_path(data_dir, WORKBOOK_FILES), sheet, workbooks.WORKBOOK_ROWS)
     load.publish()
     return rows
 

@@ -22,8 +22,9 @@ from tillstar.star import Star
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the joined star as CSV files under report headers, and read them back."""
-    path = export.export_report(read_star(spark, data_dir), storage.scratch_folder(spark, "export"))
-    return export.read_report(spark, path)
+    folder = storage.scratch_folder(spark, "export")
+    export.export_report(read_star(spark, data_dir), folder)
+    return export.read_report(spark, folder)
 
 
 EXPORT_REPORT_CSV_SQL = f"SELECT {LINE_LIST} FROM {WHOLE_STAR}"

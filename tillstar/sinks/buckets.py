@@ -14,7 +14,7 @@ from tillstar.operators.frames import union_all
 from tillstar.operators.skew import has_hot_key
 from tillstar.schema import CUSTOMERS, FACT, Table
 from tillstar.session import in_parallel
-from tillstar.sinks.catalog import create_database, table_location
+from tillstar.sinks.catalog import create_database, drop_table, table_location
 from tillstar.star import Star
 
 LINES_PER_BUCKET = 20_000_000
@@ -50,16 +50,18 @@ class CustomerBuckets:
 
         def write_table(table: Table) -> None:
             rows = star.table(table).select(*table.columns, is_heavy.cast("int").alias(_HEAVY))
-            writer = storage.parquet_writer(rows.repartitionById(buckets, task))
+            writer = storage.writer(rows.repartitionById(buckets, task))
             writer = writer.partitionBy(_HEAVY).bucketBy(buckets, _KEY).sortBy(_KEY)
-            writer.option("path", _path(folder, table)).saveAsTable(self.name(table))
+            drop_table(self.spark, self.name(table))
+            writer.saveAsTable(self.name(table), path=storage.next_version(self.spark, _folder(folder, table)))
 
         in_parallel(self.spark, write_table, [FACT, CUSTOMERS])
 
     def is_written(self, folder: str) -> bool:
         """Whether both tables were stored in full under `folder` and are in the catalog."""
         return all(
-            storage.is_complete(self.spark, _path(folder, table)) and self.spark.catalog.tableExists(self.name(table))
+            storage.current_version(self.spark, _folder(folder, table))
+            and self.spark.catalog.tableExists(self.name(table))
             for table in (FACT, CUSTOMERS)
         )
 
@@ -93,5 +95,5 @@ class CustomerBuckets:
         return files.parquet(table_location(self.spark, self.name(table))).where(F.col(_HEAVY) == 1).drop(_HEAVY)
 
 
-def _path(folder: str, table: Table) -> str:
+def _folder(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}_by_customer"

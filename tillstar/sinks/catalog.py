@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
-from tillstar.schema import FACT, Table
+from tillstar.errors import InvalidRequest
+from tillstar.schema import Table
 from tillstar.sinks.layouts import YEAR_COLUMN
+from tillstar.sources.tables import read_path
 
 
 def _text(value: str) -> str:
@@ -15,6 +18,8 @@ def _text(value: str) -> str:
 
 
 def create_database(spark: SparkSession, database: str, folder: str) -> None:
+    if not re.fullmatch(r"\w+", database):
+        raise InvalidRequest(f"a database name takes letters, digits and '_', unlike '{database}'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(folder)}")
 
 
@@ -22,11 +27,21 @@ def table_location(spark: SparkSession, name: str) -> str:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
 
 
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog, if it is there, and leave its files."""
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise InvalidRequest(f"{name} is not an external table, so dropping it would delete its data")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def recreate_table(spark: SparkSession, database: str, table: Table, path: str) -> None:
-    """Drop a table and declare it anew over the files at `path`. It is external, so no files are deleted."""
+    """Drop a table and declare it anew, with its types, over the files at `path`."""
     name = f"{database}.{table.name}"
-    partitions = f"PARTITIONED BY ({YEAR_COLUMN} INT)" if table is FACT else ""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    is_by_year = YEAR_COLUMN in read_path(spark, path, table).columns
+    partitions = f"PARTITIONED BY ({YEAR_COLUMN} INT)" if is_by_year else ""
+    drop_table(spark, name)
     spark.sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {partitions} LOCATION {_text(path)}")
-    if partitions:
+    if is_by_year:
         spark.catalog.recoverPartitions(name)

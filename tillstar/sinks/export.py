@@ -6,29 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillstar import storage
+from tillstar.errors import SourceUnavailable
 from tillstar.operators.conforming import display_headers, normalize_columns
 from tillstar.schema import HEADERS, LINE_COLUMNS, TYPES
 from tillstar.star import Star
 
-EXPORT_NAME = "sales_report"
-
 # Quoting as in RFC 4180. Spark's default would treat a backslash as an escape.
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "lineSep": "\n", "dateFormat": "yyyy-MM-dd"}
+# A spreadsheet can open a file of this many lines. So can one task, which has to: texts may hold line breaks.
+_LINES_PER_FILE = 1_000_000
 
 
 def export_report(star: Star, folder: str) -> str:
-    """Write the lines that match all three dimensions, replacing any earlier export, and return their path.
+    """Export the lines that match all three dimensions, and return the path of the files.
 
-    The files get a subfolder of their own, so nothing else in `folder` is touched.
+    They are a new version of `folder`, which replaces any earlier export at the moment it is complete.
     """
-    path = f"{folder}/{EXPORT_NAME}"
-    writer = display_headers(star.lines()).write.mode("overwrite")
+    path = storage.next_version(star.fact.sparkSession, folder)
+    writer = storage.writer(display_headers(star.lines())).option("maxRecordsPerFile", _LINES_PER_FILE)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
     return path
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """An export with its column names and types restored. Other headers or a damaged line fail the job."""
+def read_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The current export, with column names and types restored. Other headers or a damaged line fail the job."""
+    path = storage.current_version(spark, folder)
+    if path is None:
+        raise SourceUnavailable(f"{folder} holds no complete export")
     schema = StructType([StructField(HEADERS[name], TYPES[name]) for name in LINE_COLUMNS])
     # Spark reads quoted empty text as null unless null is spelled some other way, here in one that never occurs.
     strict = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": storage.unique_name("null")}

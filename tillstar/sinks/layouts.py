@@ -1,21 +1,44 @@
-"""File layouts that do for Parquet tables what indexes do in a database: filters read little of them."""
+"""How tables lie in files. Sorted layouts do for Parquet what indexes do in a database: filters read little."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar import storage
 from tillstar.functions.lines import order_year
 from tillstar.schema import FACT, LOCATIONS, PRODUCTS, Table
 
 YEAR_COLUMN = "order_year"
+TABLE_COLUMN = "table_name"
 
 # The columns that dashboards filter each dimension by, coarsest first.
 FILTER_COLUMNS = {PRODUCTS: ("category", "sub_category"), LOCATIONS: ("region", "state")}
 
 
+@dataclass(frozen=True)
+class Split:
+    """Two tables that are written in one pass, as the two partitions of one folder.
+
+    Rows with a value in the column `marker` are set aside, and the others are kept.
+    """
+
+    kept: Table
+    set_aside: Table
+    marker: str = "reason"
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """The columns of both tables, and the name of each row's table to partition by."""
+        table = F.when(F.isnull(self.marker), self.kept.name).otherwise(self.set_aside.name)
+        return rows.select(*dict.fromkeys(self.kept.columns + self.set_aside.columns), table.alias(TABLE_COLUMN))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        storage.writer(self.route(rows)).partitionBy(TABLE_COLUMN).save(path)
+
+
 def write_by_order_date(fact: DataFrame, path: str) -> None:
     """Write one folder per order year, in which each file covers a short run of days.
 
@@ -23,7 +46,7 @@ def write_by_order_date(fact: DataFrame, path: str) -> None:
     """
     order = (YEAR_COLUMN, "order_date", "ship_date", FACT.key)
     rows = fact.withColumn(YEAR_COLUMN, order_year()).repartitionByRange(*order).sortWithinPartitions(*order)
-    storage.parquet_writer(rows).partitionBy(YEAR_COLUMN).save(path)
+    storage.writer(rows).partitionBy(YEAR_COLUMN).save(path)
 
 
 def write_clustered(rows: DataFrame, path: str, columns: Sequence[str], key: str) -> None:
@@ -31,7 +54,7 @@ def write_clustered(rows: DataFrame, path: str, columns: Sequence[str], key: str
 
     The unique `key` ends the range key, so a value that most rows share is still divided among tasks.
     """
-    storage.parquet_writer(rows.repartitionByRange(*columns, key).sortWithinPartitions(*columns, key)).save(path)
+    storage.writer(rows.repartitionByRange(*columns, key).sortWithinPartitions(*columns, key)).save(path)
 
 
 def write_table(table: Table, rows: DataFrame, path: str) -> None:
@@ -41,4 +64,4 @@ def write_table(table: Table, rows: DataFrame, path: str) -> None:
     elif table in FILTER_COLUMNS:
         write_clustered(rows, path, FILTER_COLUMNS[table], table.key)
     else:
-        storage.parquet_writer(rows).save(path)
+        storage.writer(rows).save(path)

@@ -25,7 +25,7 @@ from tillstar.operators.frames import as_table
 from tillstar.schema import STAR_TABLES, Table
 from tillstar.session import in_parallel
 from tillstar.sinks.catalog import create_database, recreate_table
-from tillstar.sinks.layouts import write_table
+from tillstar.sinks.layouts import TABLE_COLUMN, Split, write_table
 from tillstar.sources.tables import read_path, table_path
 from tillstar.star import Star
 
@@ -88,8 +88,10 @@ class Warehouse:
 
     def adopt(self, folder: str, tables: Iterable[Table] = STAR_TABLES) -> None:
         """Make existing Parquet tables the current ones. They are neither copied nor ever changed."""
-        paths = {table.name: storage.require(self.spark, table_path(folder, table)) for table in tables}
-        self.begin().publish({name: storage.absolute(self.spark, path) for name, path in paths.items()})
+        load = self.begin()
+        for table in tables:
+            load.include(table, storage.absolute(self.spark, table_path(folder, table)))
+        load.publish()
 
 
 class Load:
@@ -106,7 +108,7 @@ class Load:
         # The number is part of the folder, so a load that another one overtook starts over on the newer tables.
         self._number = history.index(load_id) + 1 if self._is_published else len(history) + 1
         self.folder = f"{warehouse.root}/loads/{self._number:08}-{load_id}"
-        self._tables: list[Table] = []
+        self._paths: dict[Table, str] = {}
 
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
@@ -122,40 +124,60 @@ class Load:
         if name == self._stop_after and not self._is_published:
             raise LoadStopped(self.load_id, name)
 
-    def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}"
-
-    def has(self, *tables: Table) -> bool:
-        """Whether this load, in this run or an earlier one, has written the tables in full."""
-        return all(storage.is_complete(self.warehouse.spark, self.path(table)) for table in tables)
-
     def store(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
         """Write a table in its declared types and layout, unless that is done, and return the stored copy."""
-        if not self.has(table):
-            if self._is_published:
-                raise TillstarError(f"load '{self.load_id}' was published without {table.name}; use a new id")
-            write_table(table, as_table(rows(), table), self.path(table))
-        self._tables.append(table)
-        return read_path(self.warehouse.spark, self.path(table), table)
+        path = self._write_once(table.name, lambda path: write_table(table, as_table(rows(), table), path))
+        return self.include(table, path)
+
+    def store_split(self, split: Split, rows: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """`store` both tables of `split` in one pass over `rows`. Returns the kept rows and those set aside."""
+        folder = self._write_once(split.kept.name, lambda path: split.write(rows(), path))
+
+        def stored(table: Table) -> DataFrame:
+            path = f"{folder}/{TABLE_COLUMN}={table.name}"
+            # Spark leaves out a partition without rows.
+            storage.make_folder(self.warehouse.spark, path)
+            return self.include(table, path)
+
+        return stored(split.kept), stored(split.set_aside)
 
     def store_all(self, tables: Sequence[Table], rows_of: Callable[[Table], DataFrame]) -> dict[Table, DataFrame]:
         """`store` several tables at the same time."""
         stored = in_parallel(self.warehouse.spark, lambda table: self.store(table, partial(rows_of, table)), tables)
         return dict(zip(tables, stored))
 
-    def publish(self, adopted: dict[str, str] | None = None) -> None:
-        """Make the stored tables current in one step. Tables that this load did not store stay as they are."""
+    def include(self, table: Table, path: str) -> DataFrame:
+        """Publish the table at `path` with this load, and return its rows."""
+        self._paths[table] = path
+        rows = read_path(self.warehouse.spark, path, table)
+        if log.isEnabledFor(logging.INFO):
+            log.info("load '%s': %s has %d rows", self.load_id, table.name, rows.count())
+        return rows
+
+    def publish(self) -> None:
+        """Make this load's tables current in one step. All other tables stay as they are."""
         warehouse, spark = self.warehouse, self.warehouse.spark
         locations = warehouse.locations()
         if not self._is_published:
             if len(warehouse.history()) + 1 != self._number:
                 raise TillstarError(f"another load was published while '{self.load_id}' ran; run it again")
-            locations |= (adopted or {}) | {table.name: self.path(table) for table in self._tables}
+            locations |= {table.name: path for table, path in self._paths.items()}
             listing = warehouse.listing_path(self._number, self.load_id)
             storage.create_text(spark, listing, json.dumps(locations, indent=2))
             self._is_published = True
         if warehouse.database:
             create_database(spark, warehouse.database, warehouse.root)
-            for table in self._tables:
-                if locations[table.name] == self.path(table):
-                    recreate_table(spark, warehouse.database, table, self.path(table))
+            for table, path in self._paths.items():
+                if locations[table.name] == path:
+                    recreate_table(spark, warehouse.database, table, path)
+
+    def _write_once(self, name: str, write: Callable[[str], None]) -> str:
+        """The path of the finished output `name`. It is written now unless an earlier run of this load did so."""
+        spark, folder = self.warehouse.spark, f"{self.folder}/{name}"
+        path = storage.current_version(spark, folder)
+        if path is None:
+            if self._is_published:
+                raise TillstarError(f"load '{self.load_id}' was published without {name}; use a new id")
+            path = storage.next_version(spark, folder)
+            write(path)
+        return path

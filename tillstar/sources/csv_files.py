@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType
 
 from tillstar import storage
 from tillstar.errors import SourceUnavailable
-from tillstar.functions.csv import split_fields, unquote
+from tillstar.functions.csv import split_fields
 from tillstar.functions.rows import computed_once
 from tillstar.functions.text import without_byte_order_mark
 from tillstar.operators.conforming import parse_staging_columns
@@ -74,30 +74,28 @@ def _number_lines(text: DataFrame) -> DataFrame:
 def header_fields(lines: DataFrame) -> DataFrame:
     """Per file with a first line, its `headers` less quotes and byte order mark; null if empty or badly quoted."""
     text = without_byte_order_mark(F.col("line_text"))
-    headers = F.transform(split_fields(text), lambda field: F.coalesce(unquote(field), F.lit("")))
+    headers = F.transform(split_fields(text), lambda field: F.coalesce(field, F.lit("")))
     first_lines = lines.where(F.col("line_no") == 1)
     return first_lines.select("file_name", computed_once(F.when(text != "", headers)).alias("headers"))
 
 
 def data_fields(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor empty, with their `fields`; null where badly quoted."""
+    """The lines that are neither a header nor empty, with the `texts` of their fields; null where badly quoted."""
     data_lines = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    return data_lines.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+    return data_lines.withColumn("texts", split_fields(F.col("line_text")))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Type every data line. Those that cannot be loaded get a `reason` and keep their text. Works on streams too."""
-    texts = F.when(F.size("fields") == len(STAGING_COLUMNS), F.transform("fields", unquote))
-    typed = parse_staging_columns(
-        data_fields(lines).withColumn("texts", texts), keep=[*CSV_LINES.columns, F.isnull("texts").alias("malformed")]
-    )
+    is_malformed = ~F.array_size("texts").eqNullSafe(len(STAGING_COLUMNS))
+    typed = parse_staging_columns(data_fields(lines), keep=[*CSV_LINES.columns, is_malformed.alias("malformed")])
     reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("bad_column"), "bad_value")
     return typed.select(
         "file_name",
         "line_no",
         *STAGING_COLUMNS,
         reason.alias("reason"),
-        F.col("bad_column").alias("column_name"),
+        F.when(~F.col("malformed"), F.col("bad_column")).alias("column_name"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
     )
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import SourceUnavailable
-from tillstar.functions.csv import unquote
 from tillstar.functions.values import INTEGER, NUMBER
 from tillstar.sources.csv_files import data_fields, header_fields
 
@@ -15,7 +14,7 @@ INFERRED_TYPES = {"integer": "long", "double": "double", "string": "string"}
 
 
 def _value(field: Column) -> Column:
-    return F.when(field != '""', unquote(field))
+    return F.when(field != "", field)
 
 
 def _narrowest_type(value: Column) -> Column:
@@ -34,7 +33,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     value = _value(F.col("field"))
     columns = (
         data_fields(lines)
-        .select("file_name", F.size("fields").alias("width"), F.posexplode("fields").alias("position", "field"))
+        .select("file_name", F.size("texts").alias("width"), F.posexplode_outer("texts").alias("position", "field"))
         .groupBy("file_name", "width", "position")
         .agg(F.max(_narrowest_type(value)).alias("type_no"), F.count(value).alias("values"))
     )
@@ -58,9 +57,9 @@ def read_inferred(lines: DataFrame, file_name: str) -> DataFrame:
         raise SourceUnavailable(f"{file_name} has no readable header")
 
     def typed(position: int, inferred_type: str) -> Column:
-        value = _value(F.col("fields")[position])
+        value = _value(F.col("texts")[position])
         return value if inferred_type == "string" else F.trim(value).try_cast(INFERRED_TYPES[inferred_type])
 
-    rows = data_fields(own_lines).where(F.size("fields") == len(columns))
+    rows = data_fields(own_lines).where(F.size("texts") == len(columns))
     values = rows.select(*(typed(column.column_no - 1, column.inferred_type) for column in columns))
     return values.toDF(*(column.header_text for column in columns))

@@ -22,6 +22,7 @@ from tillstar.sources.tables import is_table_path, read_path
 from tillstar.sources.xlsx import DAMAGE, open_sheet
 
 DATA_SHEET = "Data"
+NO_DATA_SHEET = "no_data_sheet"
 
 _ORIGIN = {"file_name": StringType(), "sheet_row": IntegerType()}
 WORKBOOK_ROWS = Table("workbook_rows", schema_of(**_ORIGIN, **TYPES))
@@ -66,7 +67,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
 def _records(content: bytes, sheet_name: str, headers_only: bool) -> Iterator[dict]:
     sheet = open_sheet(content, sheet_name)
     if sheet is None:
-        yield {"status": "no_data_sheet"}
+        yield {"status": NO_DATA_SHEET}
         return
     first_rows = list(islice(sheet.rows, 1))
     headers = {place: text for row in first_rows if row.number == 1 for place, text in row.texts.items() if text}
@@ -130,17 +131,20 @@ def parse_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
     return parse_staging_columns(cells, keep=["file_name", "status", "headers", "sheet_row"])
 
 
+def judged_rows(parsed: DataFrame) -> DataFrame:
+    """The data rows and, without a `sheet_row`, the unusable workbooks. What cannot be loaded has a `reason`."""
+    status = F.col("status")
+    reason = F.when(F.isnotnull("bad_column"), "bad_value").otherwise(status)
+    return parsed.where(~status.eqNullSafe("ok")).withColumns({"reason": reason, "column_name": F.col("bad_column")})
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The data rows whose values are all readable, with their `file_name` and `sheet_row`."""
-    readable = parsed.where(F.isnotnull("sheet_row") & F.isnull("bad_column"))
-    return readable.select(WORKBOOK_ROWS.columns)
+    return judged_rows(parsed).where(F.isnull("reason")).select(WORKBOOK_ROWS.columns)
 
 
 def refused_rows(parsed: DataFrame) -> DataFrame:
-    """The unreadable rows and, without a `sheet_row`, the unusable workbooks, each with its `reason`."""
-    reason = F.when(F.isnotnull("bad_column"), "bad_value").when(F.col("status") != "ok", F.col("status"))
-    refusals = parsed.select("file_name", "sheet_row", reason, "bad_column").toDF(*WORKBOOK_QUARANTINE.columns)
-    return refusals.where(F.isnotnull("reason"))
+    return judged_rows(parsed).where(F.isnotnull("reason")).select(WORKBOOK_QUARANTINE.columns)
 
 
 def intake_audit(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The cluster's shared scratch folder, and file operations that work on any Hadoop file system."""
+"""The cluster's shared scratch folder, and file operations that work on any Hadoop file system.
+
+Nothing is written over. Output that replaces earlier output goes into the next numbered version of its folder,
+so a write that fails leaves the last good one in place.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,15 @@ import tempfile
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillstar.errors import SourceUnavailable, TillstarError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_VERSION_NAME = re.compile(r"version-(\d{6})")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach. Only a local session may go without naming one."""
@@ -42,24 +49,47 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a table's files and leaves the marker that `is_complete` looks for."""
-    writer = rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Like `checkpoint`, but as a table: Spark knows its true size and reads only the columns it needs."""
+    return store(rows, scratch_folder(rows.sparkSession, label))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as a Parquet table and return the stored copy."""
-    parquet_writer(rows).save(path)
+    """Write `rows` as a new Parquet table and return the stored copy."""
+    writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Like `checkpoint`, but as a table: Spark knows its true size and reads only the columns it needs."""
-    return store(rows, scratch_folder(rows.sparkSession, label))
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer, of Parquet unless told otherwise, that leaves the marker that `is_complete` looks for."""
+    return rows.write.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the table at `path` ran to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path at which to write what replaces the content of `folder`."""
+    return _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
 
 
-def _resolve(spark: SparkSession, path: str):
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last version of `folder` that was written to its end, if any."""
+    paths = (_version_path(folder, number) for number in reversed(_version_numbers(spark, folder)))
+    return next((path for path in paths if is_complete(spark, path)), None)
+
+
+def _version_path(folder: str, number: int) -> str:
+    return f"{folder}/version-{number:06}"
+
+
+def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return [int(name[1]) for name in map(_VERSION_NAME.fullmatch, list_names(spark, folder)) if name]
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -87,11 +117,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write of the table at `path` ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, sorted; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -105,6 +130,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself wrote earlier in this run."""
     files, location = _resolve(spark, path)

@@ -4,42 +4,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructType
 
 from tillstar.functions.money import total
 from tillstar.functions.rows import any_null
 from tillstar.operators.cleaning import standardize
 from tillstar.operators.duplicates import mark_distinct, survivors
-from tillstar.schema import FEED, SALE_KEY, STAGING, STAGING_COLUMNS, Table, schema_of
-from tillstar.session import cached
-from tillstar.sources.csv_files import CSV_QUARANTINE, parse_csv_lines, refused_lines
-from tillstar.streaming.job import StreamJob
-from tillstar.streaming.tables import LogTable, MergedTable
+from tillstar.schema import FEED, SALE_KEY, STAGING, Table, schema_of
+from tillstar.sinks.layouts import TABLE_COLUMN, Split
+from tillstar.sources.csv_files import CSV_QUARANTINE, parse_csv_lines
+from tillstar.streaming.job import MergingJob, StreamJob
+from tillstar.streaming.tables import MergedTable
 
-STAGED_CSV_LINES = Table(STAGING.name, schema_of(STAGING_COLUMNS, file_name=StringType(), line_no=LongType()))
 SURVIVING_LINES = Table("surviving_lines", FEED.schema)
 DELIVERED_SALES = Table("delivered_sales", schema_of(SALE_KEY, feed_id=LongType()))
 
 
 class CsvIntake(StreamJob):
-    """Appends each data line of arriving CSV exports to staging or, with a reason, to a quarantine."""
+    """Appends each data line of arriving CSV exports to staging or, with a reason, to a quarantine.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.staging = LogTable(spark, folder, STAGED_CSV_LINES)
-        self.quarantine = LogTable(spark, folder, CSV_QUARANTINE)
+    Both tables are partitions of one file sink, so a batch is committed to the two together.
+    """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_csv_lines(stream)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        lines = Split(STAGING, CSV_QUARANTINE).route(parse_csv_lines(stream))
+        return lines.writeStream.format("parquet").partitionBy(TABLE_COLUMN).option("path", self._path)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
-            self.staging.append(parsed.where(F.isnull("reason")), batch_id)
-            self.quarantine.append(refused_lines(parsed), batch_id)
+    def staging(self) -> DataFrame:
+        """The accepted lines, each with the place it came from."""
+        return self._read(STAGING).select("file_name", "line_no", *STAGING.columns)
+
+    def quarantine(self) -> DataFrame:
+        return self._read(CSV_QUARANTINE).select(CSV_QUARANTINE.columns)
+
+    @property
+    def _path(self) -> str:
+        return f"{self.folder}/tables"
+
+    def _read(self, table: Table) -> DataFrame:
+        schema = StructType([*STAGING.schema, *CSV_QUARANTINE.schema]).add(TABLE_COLUMN, "string")
+        return self.spark.read.schema(schema).parquet(self._path).where(F.col(TABLE_COLUMN) == table.name)
 
     def result(self) -> DataFrame:
         """Per file, its accepted and rejected lines and the money on the accepted ones."""
-        lines = self.staging.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        lines = self.staging().unionByName(self.quarantine(), allowMissingColumns=True)
         return lines.groupBy("file_name").agg(
             F.count_if(F.isnull("reason")).alias("accepted_lines"),
             F.count("reason").alias("rejected_lines"),
@@ -48,7 +57,7 @@ class CsvIntake(StreamJob):
         )
 
 
-class LineDeduplication(StreamJob):
+class LineDeduplication(MergingJob):
     """Keeps, of each sale on a feed, only the deliveries with its lowest row id, however late that comes.
 
     A delivery with a null among the compared columns cannot be a duplicate and is passed on to `survivors`
@@ -66,9 +75,8 @@ class LineDeduplication(StreamJob):
         return standardize(stream, "customer_id", "product_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            self.survivors.merge(lines, batch_id)
-            self.deliveries.merge(_comparable(lines), batch_id)
+        self.survivors.merge(batch, batch_id)
+        self.deliveries.merge(_comparable(batch), batch_id)
 
     def result(self) -> DataFrame:
         """Per sale, the row id that was kept, and how many deliveries came and were dropped."""

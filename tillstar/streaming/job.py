@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar import storage
 from tillstar.schema import Table
@@ -59,12 +59,8 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one prepared batch to the tables. After a crash, the last batch comes again."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's transformation of `stream`, and its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -72,12 +68,27 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '1 minute'; without one, stop when the input is used up."""
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _defaults(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all input that has arrived so far, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+
+class MergingJob(StreamJob):
+    """A job that merges each batch into its tables."""
+
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one prepared batch. After a crash, the last batch comes again."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.store)

@@ -12,8 +12,7 @@ from tillstar.operators.checks import first_broken, line_rules
 from tillstar.operators.cleaning import standardize
 from tillstar.operators.duplicates import keep_latest
 from tillstar.schema import CUSTOMERS, FACT, FEED, Table
-from tillstar.session import cached
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import MergingJob
 from tillstar.streaming.tables import MergedTable
 
 # Deliveries are ordered by these columns. They are null on standing rows, which any delivery overwrites.
@@ -28,7 +27,7 @@ def latest_deliveries(spark: SparkSession, folder: str, table: Table, seed: str
     return MergedTable(spark, folder, versioned, partial(keep_latest, key=table.key, version=VERSION), table.key, seed)
 
 
-class CustomerUpsert(StreamJob):
+class CustomerUpsert(MergingJob):
     """Overwrites each customer's name and segment with those of their latest complete delivery.
 
     `standing` is the path of the dimension to start from.
@@ -49,7 +48,7 @@ class CustomerUpsert(StreamJob):
         return self.customers.read().select(*CUSTOMERS.columns, F.col("feed_id").alias("last_feed_id"))
 
 
-class FactMerge(StreamJob):
+class FactMerge(MergingJob):
     """Inserts new lines into the fact table and replaces corrected ones, by row id.
 
     `standing` is the path of the fact table to start from. A delivery that lacks a required value or breaks a
@@ -67,9 +66,8 @@ class FactMerge(StreamJob):
         return standardize(stream, *optional, "postal_code").withColumn("reason", first_broken(rules))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as deliveries:
-            self.fact.merge(deliveries.where(F.isnull("reason")), batch_id)
-            self.quarantine.merge(deliveries.where(F.isnotnull("reason")), batch_id)
+        self.fact.merge(batch.where(F.isnull("reason")), batch_id)
+        self.quarantine.merge(batch.where(F.isnotnull("reason")), batch_id)
 
     def result(self) -> DataFrame:
         return self.fact.read().select(FACT.columns)

@@ -1,4 +1,4 @@
-"""Parquet tables that a stream writes batch by batch. A batch that is replayed changes nothing."""
+"""A Parquet table that a stream merges into, batch by batch. A batch that is replayed changes nothing."""
 
 from __future__ import annotations
 
@@ -16,30 +16,7 @@ from tillstar.operators.frames import as_table, empty_table, union_all
 from tillstar.schema import Table
 from tillstar.sources.tables import read_path
 
-_LAYER_NAME = re.compile(r"layer-(\d+)-(\d+)")
-
-
-@dataclass
-class LogTable:
-    """A table that only grows, by one folder per batch."""
-
-    spark: SparkSession
-    folder: str
-    table: Table
-
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.table.name}"
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        path = f"{self.path}/batch_id={batch_id}"
-        if not storage.is_complete(self.spark, path):
-            storage.parquet_writer(rows.select(self.table.columns)).save(path)
-
-    def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            return empty_table(self.spark, self.table)
-        return read_path(self.spark, self.path, self.table).select(self.table.columns)
+_LAYER_NAME = re.compile(r"layer-(\d+)-(\d+)_\w+")
 
 
 class _Layer(NamedTuple):
@@ -87,10 +64,11 @@ class MergedTable:
             rows.write.format("noop").mode("overwrite").save()
             return
         absorbed = self._due_for_merging(layers)
-        path = f"{self.path}/layer-{absorbed[-1].first if absorbed else version}-{version}"
+        name = storage.unique_name(f"layer-{absorbed[-1].first if absorbed else version}-{version}")
+        path = f"{self.path}/{name}"
         stored = self._read_layers(absorbed)
         merged = self.combine(stored.unionByName(rows, allowMissingColumns=True).select(self.table.columns))
-        storage.parquet_writer(as_table(merged, self.table)).save(path)
+        storage.writer(as_table(merged, self.table)).save(path)
         self._written.add(path)
         self._retire([layer.path for layer in absorbed if layer.path in self._written])
 
@@ -100,7 +78,7 @@ class MergedTable:
         if len(layers) < 2:
             return self._read_layers(layers)
         oldest, changes = self._read_layers(layers[-1:]), self._read_layers(layers[:-1])
-        changed_keys = changes.select(F.col(self.key).alias("changed_key"))
+        changed_keys = changes.select(F.col(self.key).alias("changed_key")).distinct()
         is_changed = F.col(self.key).eqNullSafe(F.col("changed_key"))
         merged = self.combine(oldest.join(changed_keys, is_changed, "left_semi").unionByName(changes))
         return oldest.join(changed_keys, is_changed, "left_anti").unionByName(as_table(merged, self.table))

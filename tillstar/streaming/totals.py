@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tillstar.operators.skew import GROUP_ROWS, GroupLookup
 from tillstar.schema import MONEY_TOTAL, Table, schema_of
 from tillstar.session import cached
 from tillstar.star import Star, missing_attributes
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import MergingJob
 from tillstar.streaming.merges import VERSION, latest_deliveries
 from tillstar.streaming.tables import MergedTable
 
@@ -25,14 +25,16 @@ LATE_AFTER_DAYS = 7
 _JOIN_SLICES = 16
 
 _AMOUNTS = {"total_sales": MONEY_TOTAL, "total_profit": MONEY_TOTAL}
-_ARRIVAL_COUNTS = ("row_count", "delivery_count", "late_count", "missing_postal_count", "range_violation_count")
+_ARRIVAL_COUNTS = dict.fromkeys(
+    ["row_count", "delivery_count", "late_count", "missing_postal_count", "range_violation_count"], LongType()
+)
 
 COUNTED_LINES = Table("counted_lines", schema_of(["row_id", "order_date", "sales", "profit"]), key="row_id")
 DAILY_SALES = Table("daily_sales", schema_of(["order_date"], line_count=LongType(), **_AMOUNTS, sales_ytd=MONEY_TOTAL))
-DAILY_ARRIVALS = Table("daily_arrivals", schema_of(landed_date=DateType(), **dict.fromkeys(_ARRIVAL_COUNTS, LongType())))
+DAILY_ARRIVALS = Table("daily_arrivals", schema_of(landed_date=DateType(), **_ARRIVAL_COUNTS))
 
 
-def _add_up(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _add_up(rows: DataFrame, by: Sequence[str], columns: Iterable[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in columns))
 
 
@@ -56,7 +58,7 @@ def increments(stream: DataFrame, by: Sequence[str], member: str, **sums: Column
     )
 
 
-class DailySales(StreamJob):
+class DailySales(MergingJob):
     """Sales per order date and since 1 January, in which only the latest delivery of each line counts."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,7 +91,7 @@ class DailySales(StreamJob):
         return self.days.read()
 
 
-class ArrivalQuality(StreamJob):
+class ArrivalQuality(MergingJob):
     """Per day of landing: rows, distinct deliveries, and those that are late, lack a postal code or break a range."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -116,7 +118,7 @@ class ArrivalQuality(StreamJob):
         return self.days.read()
 
 
-class LiveMeasures(StreamJob):
+class LiveMeasures(MergingJob):
     """The dashboard's headline measures per group of `by`, from a stream of fact lines and fixed dimensions."""
 
     def __init__(self, spark: SparkSession, folder: str, star: Star, by: Sequence[str] = ("region", "category")):
