@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -68,6 +69,11 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().rsplit("== Initial Plan ==", 1)[0]
 
 
+def sql_of(query: Callable) -> str | None:
+    """The SQL that stands beside a query, if SQL can state it."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     """`result` has the columns, types and rows that DuckDB gets for `sql` over the tables in `folder`."""
     with duckdb_over(folder) as connection:

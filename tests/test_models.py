@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.building import frame, line, star_of
 from tests.comparing import assert_same_rows, pandas_of, values
 from tillstar.models import clusters, forecast, loss_risk, regression
-from tillstar.operators import skew
 from tillstar.operators.identity import product_groups
 from tillstar.queries import modelling
 from tillstar.queries.sql_parts import WITH_PRODUCTS
@@ -133,9 +132,9 @@ def test_the_forecast_does_not_see_its_own_year(spark, odd_dir):
     assert all(0 <= row.forecast_sales < float("inf") for row in with_year)
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 5000], ids=["broadcast", "salted"])
-def test_a_long_chain_and_a_very_common_name_are_each_one_group(spark, monkeypatch, max_broadcast_bytes):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+@pytest.mark.parametrize("threshold", ["10m", "5k"], ids=["broadcast", "salted"])
+def test_a_long_chain_and_a_very_common_name_are_each_one_group(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     pairs = [(f"chain-{n:03}", f"link {n + step}") for n in range(200) for step in (0, 1)]
     pairs += [(f"same-{n:04}", " Widget") for n in range(3000)]
     pairs += [("alone", "Unique"), ("nameless", " "), ("unknown", None), (None, "Widget"), ("", "link 1")]

@@ -1,13 +1,11 @@
 """Every query that SQL can state gives what DuckDB gives, on sample tables, awkward ones and empty ones."""
 
-import inspect
-
 import pytest
 
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, sql_of
 from tillstar.queries.catalog import QUERIES
 
-SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+SQL = {name: sql_of(query) for name, query in QUERIES.items()}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, values
-from tillstar.operators import skew
+from tests.odd_tables import HOT_SALE
+from tillstar import storage
 from tillstar.operators.duplicates import keep_first, mark_distinct, mark_reentered
-from tillstar.operators.skew import GroupLookup, group_rows, split_hot_keys
+from tillstar.operators.skew import lookup_join, split_hot_keys
+from tillstar.schema import SALE_KEY, STAGING
+from tillstar.sources.tables import read_star, read_table
 
 ROWS = 30_000
 
@@ -18,9 +21,9 @@ def skewed(spark, hot_key="'hot'", hot_row_id="id"):
     )
 
 
-def largest_task_share(rows):
+def largest_task_share(rows, of=ROWS):
     sizes = values(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*rows.columns))), "count(1)")
-    return max(sizes) / ROWS
+    return max(sizes) / of
 
 
 @pytest.fixture(autouse=True)
@@ -34,6 +37,11 @@ def test_only_the_hot_key_is_set_aside(spark):
     assert ordinary.count() == ROWS * 2 / 3
 
 
+def test_the_awkward_tables_take_the_way_of_hot_keys(spark, odd_dir):
+    _, hot = split_hot_keys(read_table(spark, odd_dir, STAGING), SALE_KEY)
+    assert HOT_SALE["order_id"] in values(hot, "order_id")
+
+
 def test_without_a_hot_key_marking_is_one_shuffle(spark):
     plan = plan_of(mark_distinct(skewed(spark, hot_key="string(-id)"), ["key"]))
     assert plan.count("Exchange") == 1 and "Union" not in plan
@@ -57,15 +65,25 @@ def test_keep_first_drops_repeats_before_the_shuffle(spark):
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.parametrize("min_slices", [1, 4])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_summary_too_large_to_broadcast_is_salted(spark, monkeypatch, how, min_slices):
-    rows = skewed(spark).withColumn("key", F.nullif("key", F.lit("5")))
-    lookup = GroupLookup(rows.groupBy("key").agg(group_rows()).where("group_rows > 2"), ["key"], min_slices)
-    broadcast = lookup.join(rows, how)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
-    salted = lookup.join(rows, how)
-    assert "SortMergeJoin" in plan_of(salted) and "SortMergeJoin" not in plan_of(broadcast)
-    assert salted.columns == broadcast.columns
+@pytest.mark.parametrize("unique_column", ["row_id", None])
+@pytest.mark.parametrize(
+    ("how", "hot_key"), [("inner", "'hot'"), ("left_semi", "'hot'"), ("left", "NULL"), ("left_anti", "'unknown'")]
+)
+def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, configure, how, hot_key, unique_column):
+    rows = skewed(spark, hot_key)
+    table = storage.materialize(skewed(spark).groupBy("key").count().where("count > 2"))
+    broadcast = lookup_join(rows, table, ["key"], how)
+    assert "BroadcastHashJoin" in plan_of(broadcast)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    salted = lookup_join(rows, table, ["key"], how, unique_column=unique_column)
+    assert "Broadcast" not in plan_of(salted) and salted.columns == broadcast.columns
     assert_same_rows(salted.collect(), broadcast.collect())
     assert largest_task_share(salted) < 0.25
+
+
+def test_a_window_after_the_star_join_does_not_inherit_its_hot_key(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    lines = read_star(spark, odd_dir).lines()
+    assert largest_task_share(lines, of=lines.count()) < 0.25
+    assert "hashpartitioning(order_id" in plan_of(keep_first(lines))
+    assert "EqualTo(quantity,3)" in plan_of(lines.where("quantity = 3"))

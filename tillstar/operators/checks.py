@@ -7,11 +7,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar import storage
 from tillstar.functions.money import total
 from tillstar.functions.rows import any_of, as_rows, record
 from tillstar.functions.text import stored_length
 from tillstar.operators.frames import union_all
-from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import lookup_join
 from tillstar.schema import DIMENSIONS, LINE_COLUMNS, WIDTHS, Table
 from tillstar.star import Star
 
@@ -69,9 +70,9 @@ def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:
     """
     # Inside a struct, a null key joins like any other value.
     keyed = rows.withColumn("_key", F.struct(key))
-    counts = keyed.groupBy("_key").agg(group_rows())
-    offenders = counts.where((F.col(GROUP_ROWS) > 1) | F.col("_key")[key].isNull())
-    variants = GroupLookup(offenders, ["_key"]).join(keyed, "left_semi").groupBy(rows.columns).count()
+    counts = keyed.groupBy("_key").count()
+    offenders = storage.materialize(counts.where((F.col("count") > 1) | F.col("_key")[key].isNull()))
+    variants = lookup_join(keyed, offenders, ["_key"], "left_semi").groupBy(rows.columns).count()
     return variants.groupBy(F.col(key).cast("string").alias("key_value")).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("variant_count")
     )

@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar import storage
 from tillstar.functions.lines import is_loss
 from tillstar.functions.money import TICKS_PER_UNIT, ticks, whole_quotient
 from tillstar.functions.rows import as_rows, record
 from tillstar.operators.frames import metric_values
-from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import lookup_join
 
 MONEY_METRICS = ("sales", "profit")
 BINS = 50
@@ -110,16 +111,12 @@ def density_curves(
         F.min(value).alias("low"),
         ((F.max(value) - F.min(value)) / (points - 1)).alias("step"),
         (F.stddev(value) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-        group_rows(),
     )
-    shape = [name for name in shapes.columns if name != GROUP_ROWS]
 
     cell = value if exact else F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)
     masses = (
-        GroupLookup(shapes, curve)
-        .join(values)
-        .where(step > 0)
-        .groupBy(*shape, cell.alias("cell"))
+        lookup_join(values, storage.materialize(shapes.where(step > 0)), curve)
+        .groupBy(*shapes.columns, cell.alias("cell"))
         .agg(F.avg(value - low).alias("offset"), F.count("*").alias("weight"))
     )
 
@@ -131,7 +128,7 @@ def density_curves(
     distance = (point_no * step - offset) / bandwidth
     sums = (
         masses.withColumn("point_no", F.explode(F.sequence(first, last)))
-        .groupBy(*shape, "point_no")
+        .groupBy(*shapes.columns, "point_no")
         .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("kernel_sum"))
     )
 

@@ -15,7 +15,6 @@ from tillstar.operators.frames import union_all
 from tillstar.operators.quartiles import first_rank, quartile
 from tillstar.operators.reports import AMOUNTS, least_profitable
 from tillstar.operators.totals import totals
-from tillstar.schema import LOCATIONS
 from tillstar.star import Star
 
 # Discounts beyond this are the promotions that tend to lose money.
@@ -107,8 +106,7 @@ def loss_drilldown(star: Star, states: int = 5, sub_categories: int = 3) -> Data
     The states are picked first, so only their lines are joined to the products.
     """
     worst = least_profitable(star, "state", states).select("state", F.col("total_profit").alias("state_profit"))
-    places = star.table(LOCATIONS).select(LOCATIONS.key, "state")
-    lines = star.fact.join(places, LOCATIONS.key).join(F.broadcast(worst), "state")
+    lines = star.add_attributes(star.fact, ["state"]).join(F.broadcast(worst), "state")
     groups = totals(
         star.with_fact(lines),
         ["state", "state_profit", "sub_category"],

@@ -11,7 +11,7 @@ from tillstar import storage
 from tillstar.functions.rows import as_rows, record
 from tillstar.operators.cleaning import standardize
 from tillstar.operators.frames import union_all
-from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import lookup_join
 
 
 def product_groups(*sources: DataFrame) -> DataFrame:
@@ -23,17 +23,17 @@ def product_groups(*sources: DataFrame) -> DataFrame:
     pairs = storage.materialize(named.where((F.col("product_id") != "") & (F.col("product_name") != "")).distinct())
 
     # Linking each id to the lowest id of its name connects a name's ids without forming all their pairs.
-    names = pairs.groupBy("product_name").agg(F.min("product_id").alias("neighbour"), group_rows())
-    links = GroupLookup(names.where(F.col(GROUP_ROWS) > 1), ["product_name"]).join(pairs)
+    names = pairs.groupBy("product_name").agg(F.min("product_id").alias("neighbour"), F.count("*").alias("ids"))
+    links = lookup_join(pairs, storage.materialize(names.where(F.col("ids") > 1)), ["product_name"])
     members = storage.materialize(connected_components(links.select(F.col("product_id").alias("node"), "neighbour")))
 
-    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), group_rows())
-    grouped = GroupLookup(groups, ["component"]).join(members).withColumnRenamed("node", "product_id")
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    grouped = lookup_join(members, storage.materialize(groups), ["component"]).withColumnRenamed("node", "product_id")
     products = pairs.select("product_id").distinct()
     return products.join(grouped, "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
-        F.coalesce(GROUP_ROWS, F.lit(1)).alias("group_size"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -54,15 +54,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         if merges and links.isEmpty():
             break
         lowest = F.min(F.least(_ranked(node, pass_no), _ranked(neighbour, pass_no)))["id"]
-        merge = GroupLookup(links.groupBy("node").agg(lowest.alias("component"), group_rows()), ["node"])
-        merges.append(merge.summary.select("node", "component"))
+        merge = storage.materialize(links.groupBy("node").agg(lowest.alias("component")))
+        merges.append(merge)
         # Each join moves one end of the links and turns them around.
-        for _ in range(2):
-            links = merge.join(links).select(neighbour.alias("node"), F.col("component").alias("neighbour"))
+        turned = neighbour.alias("node"), F.col("component").alias("neighbour")
+        half_moved = lookup_join(links, merge, ["node"]).select(*turned)
+        links = lookup_join(half_moved, merge, ["node"], probed=links).select(*turned)
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.join(labels.toDF("component", "final"), "component", "left")
+        followed = lookup_join(earlier, labels.toDF("component", "final"), ["component"], "left")
         labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

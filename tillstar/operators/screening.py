@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar import storage
 from tillstar.functions.money import total
 from tillstar.functions.rows import any_of, as_rows, record
 from tillstar.operators.checks import first_broken, line_rules
 from tillstar.operators.cleaning import standardize
 from tillstar.operators.duplicates import drop_reentered, mark_distinct, survivors
 from tillstar.operators.frames import constant_rows
-from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import lookup_join
 from tillstar.schema import CUSTOMERS, LOCATIONS, STAGING_COLUMNS
 
 SHARED_ROW_ID = "shared_row_id"
@@ -34,10 +35,10 @@ def screen(staging: DataFrame) -> DataFrame:
 def split_loadable(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide screened lines into those to load, unique by row id, and the rejected ones with their reason."""
     sound = screened.where(F.isnull("reason"))
-    shared_ids = GroupLookup(sound.groupBy("row_id").agg(group_rows()).where(F.col(GROUP_ROWS) > 1), ["row_id"])
-    reason = F.coalesce("reason", F.when(F.isnotnull(GROUP_ROWS), SHARED_ROW_ID))
-    rejected = shared_ids.join(screened, "left").withColumn("reason", reason).where(F.isnotnull("reason"))
-    return shared_ids.join(sound, "left_anti").drop("reason"), rejected.select(screened.columns)
+    shared_ids = storage.materialize(sound.groupBy("row_id").count().where(F.col("count") > 1))
+    reason = F.coalesce("reason", F.when(F.isnotnull("count"), SHARED_ROW_ID))
+    judged = lookup_join(screened, shared_ids, ["row_id"], "left").withColumn("reason", reason).drop("count")
+    return judged.where(F.isnull("reason")).drop("reason"), judged.where(F.isnotnull("reason"))
 
 
 def reconcile(staging: DataFrame) -> DataFrame:

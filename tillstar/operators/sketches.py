@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar import storage
 from tillstar.functions.rows import record
 from tillstar.operators.quartiles import BOX_METRICS, QUARTILES
-from tillstar.operators.skew import GROUP_ROWS, GroupLookup
+from tillstar.operators.skew import lookup_join
 from tillstar.operators.totals import with_calendar
 from tillstar.star import Star
 
@@ -104,14 +105,12 @@ def stratified_sample(lines: DataFrame, by: str, size: int = 2000, seed: int = 0
         .count()
         .withColumn("_needed", F.when(lines_below < size, F.col("_magnitude")))
         .groupBy(by)
-        .agg(F.max("_needed").alias("_cut_off"), F.sum(count).alias(GROUP_ROWS))
+        .agg(F.max("_needed").alias("_cut_off"), F.greatest(F.sum(count) / size, F.lit(1.0)).alias("weight"))
     )
-    weight = F.col(GROUP_ROWS) / F.least(F.col(GROUP_ROWS), F.lit(size))
     return (
-        GroupLookup(cut_offs, [by])
-        .join(drawn)
+        lookup_join(drawn, storage.materialize(cut_offs), [by])
         .where(F.col("_magnitude") <= F.col("_cut_off"))
         .withColumn("_place", F.row_number().over(Window.partitionBy(by).orderBy("_ticket", "row_id")))
         .where(F.col("_place") <= size)
-        .select(*lines.columns, weight.alias("weight"))
+        .select(*lines.columns, "weight")
     )

@@ -1,38 +1,34 @@
 """Working per key when a single key may hold a large share of all rows.
 
-Aggregations need no help, since Spark combines a key's rows before it shuffles them. Neither do joins of two
-tables, whose oversized partitions adaptive execution splits. That leaves two cases:
+Aggregations need no help, since Spark combines a key's rows before it shuffles them. Windows and joins do:
 
 - A window puts each key into one task. `split_hot_keys` sets aside the keys that are too large for that.
-- A join against an aggregate of the same key cannot be split by Spark. `GroupLookup` does it instead.
+- So does a join that cannot broadcast. Adaptive execution splits some such tasks, but not when the next step
+  reuses the partitioning, nor when a hot key's rows compress well. `lookup_join` salts the hot keys instead.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import storage
-from tillstar.functions.rows import any_null
 
-GROUP_ROWS = "group_rows"
-
-# A summary is broadcast only if it was measured to be no larger than this.
-MAX_BROADCAST_BYTES = 64 * 2**20
-# A shuffled group is cut into slices of at most this share of the rows, so fewer groups than this are cut.
-MAX_SLICES = 10_000
-
-_BYTES_PER_FIELD = 8
 # A key is hot if it alone would fill a quarter of an average shuffle partition.
 _HOT_KEYS_PER_PARTITION = 4
 _PROBED_SHARE = 0.01
 # Fewer probed rows than this say little about a key, and stand for too few rows to hold up a task.
 _MIN_PROBED_ROWS = 10
+# A stream cannot be probed, so each of its keys is salted this many ways.
+_STREAM_SALTS = 16
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column:
+def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
     """The condition that a row's key would swell its task if `rows` were shuffled into `partitions` by key.
 
     The sizes of the keys are estimated from a probe, as Spark does for range partitioning. The probe only
@@ -40,9 +36,9 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column
     partition, so one row per hot key can always be broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    most_keys = _HOT_KEYS_PER_PARTITION * partitions
-    probe = rows.sample(_PROBED_SHARE, seed=0).rollup(key_hash).count().where(F.col("count") >= _MIN_PROBED_ROWS)
-    sizes = dict(probe.orderBy(F.desc("count")).take(most_keys + 1))
+    most_keys = _HOT_KEYS_PER_PARTITION * (partitions or _shuffle_partitions(rows))
+    probe = rows.sample(fraction=_PROBED_SHARE, seed=0).rollup(key_hash).count()
+    sizes = dict(probe.where(F.col("count") >= _MIN_PROBED_ROWS).orderBy(F.desc("count")).take(most_keys + 1))
     # The rollup reports all keys together under a null hash.
     probed_rows = sizes.pop(None, 0)
     return key_hash.isin([hashed for hashed, size in sizes.items() if size * most_keys >= probed_rows])
@@ -50,47 +46,50 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide `rows` into those that the session's shuffles can spread by key, and those of the few hot keys."""
-    is_hot = has_hot_key(rows, keys, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_hot = has_hot_key(rows, keys)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def group_rows() -> Column:
-    """The aggregate that every `GroupLookup` summary has to include."""
-    return F.count("*").alias(GROUP_ROWS)
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    probed: DataFrame | None = None,
+    unique_column: str | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join of `rows` to a stored `table` that has one row per key.
 
+    A table whose files are under the session's threshold is left to Spark to broadcast. For a larger one, the
+    rows of hot keys are spread over all tasks, and only those keys' rows of the table are repeated.
 
-class GroupLookup:
-    """A summary with one row per key, stored in the shared folder and measured on the way.
-
-    A summary that proves small is broadcast, and the rows that it is joined to stay where they are. A larger
-    one is joined by a shuffle in which each group is salted in proportion to its `group_rows`, and at least
-    `min_slices` ways.
+    Hot keys are looked for in `probed`, if `rows` come from there and are costly to compute. Their rows are
+    spread by input partition, or more evenly by a `unique_column`. Either is the same when a task is run again.
     """
-
-    def __init__(self, summary: DataFrame, keys: Sequence[str], min_slices: int = 1):
-        text_bytes = F.octet_length(F.concat_ws("", *(name for name, kind in summary.dtypes if kind == "string")))
-        row_bytes = text_bytes + _BYTES_PER_FIELD * (len(summary.columns) + 1)
-        measured = Observation()
-        self.summary = storage.checkpoint(
-            summary.observe(measured, F.sum(row_bytes).alias("bytes"), F.sum(GROUP_ROWS).alias("rows"))
-        )
-        self._keys = list(keys)
-        self._min_slices = min_slices
-        self._bytes, self._rows = (measured.get.get(name) or 0 for name in ("bytes", "rows"))
-
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` joined to the summary by an inner, left, semi or anti join. A null key matches nothing."""
-        if self._bytes <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self.summary), self._keys, how)
-        return self._salted_join(rows, how)
-
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        fewest = F.lit(self._min_slices)
-        slices = F.greatest(F.ceil(F.col(GROUP_ROWS) / max(self._rows / MAX_SLICES, 1)).cast("int"), fewest)
-        big_groups = self.summary.select(*self._keys, slices.alias("_slices")).where(F.col("_slices") > fewest)
-        # The input partition spreads even identical rows and, unlike a random salt, is the same on a retry.
-        origin = F.spark_partition_id()
-        salt = F.when(any_null(self._keys), origin).otherwise(origin % F.coalesce("_slices", fewest))
-        salted_rows = rows.join(F.broadcast(big_groups), self._keys, "left").withColumn("_salt", salt)
-        salted_summary = self.summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return salted_rows.join(salted_summary.hint("merge"), [*self._keys, "_salt"], how).drop("_slices", "_salt")
+    if _fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    if rows.isStreaming:
+        # Spark's size estimate ignores the repeated rows, so it must not broadcast them.
+        salts, table = F.lit(_STREAM_SALTS), table.hint("merge")
+    else:
+        salts = F.when(has_hot_key(rows if probed is None else probed, keys), _shuffle_partitions(rows)).otherwise(1)
+    # Equal keys have equal hashes only within one type.
+    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
+    spread = F.hash(unique_column) if unique_column else F.spark_partition_id()
+    salted_rows = rows.withColumn("_salt", F.pmod(spread, salts))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    spark = table.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    sizes = (storage.size_in_bytes(spark, unquote(path)) for path in table.inputFiles())
+    return all(so_far <= threshold for so_far in accumulate(sizes, initial=0))

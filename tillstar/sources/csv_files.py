@@ -12,7 +12,7 @@ from tillstar.functions.csv import split_fields
 from tillstar.functions.rows import computed_once
 from tillstar.functions.text import without_byte_order_mark
 from tillstar.operators.conforming import parse_staging_columns
-from tillstar.operators.skew import GROUP_ROWS, GroupLookup, group_rows
+from tillstar.operators.skew import lookup_join
 from tillstar.schema import CSV_LINES, STAGING_COLUMNS, Table, schema_of
 from tillstar.sources.tables import is_table_path, read_path
 
@@ -61,13 +61,13 @@ def _number_lines(text: DataFrame) -> DataFrame:
     )
     landed = storage.materialize(scanned, "csv_lines")
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    lines_before = F.sum(GROUP_ROWS).over(in_file) - F.col(GROUP_ROWS)
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
     offsets = (
         landed.groupBy("file_name", "split_start", "split")
-        .agg(F.min("scan_id").alias("first_id"), group_rows())
-        .select("split", (lines_before + 1 - F.col("first_id")).alias("offset"), GROUP_ROWS)
+        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
+        .select("split", (lines_before + 1 - F.col("first_id")).alias("offset"))
     )
-    numbered = GroupLookup(offsets, ["split"]).join(landed)
+    numbered = lookup_join(landed, storage.materialize(offsets), ["split"])
     return numbered.select("file_name", (F.col("scan_id") + F.col("offset")).alias("line_no"), "line_text")
 
 

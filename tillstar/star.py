@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import InvalidRequest
+from tillstar.operators.skew import lookup_join
 from tillstar.schema import DIMENSION_OF, FACT, LINE_COLUMNS, STAR_TABLES, Table
 
 # Per column, the one value or the list of values that pass.
@@ -19,13 +20,14 @@ class Star:
     """The four tables of a star, each opened when it is first used.
 
     Spark keeps an inner join even when nothing reads its columns, so every method here joins only the
-    dimensions that it needs. The joins carry no hint: customers and products grow with the business, and
-    Spark broadcasts a dimension only while it is under the session's size threshold. Beyond that both sides
-    are plain shuffles, in which adaptive execution splits the partitions of hot keys.
+    dimensions that it needs. Customers and products grow with the business, so a dimension is broadcast only
+    while it is under the session's size threshold. Beyond that the join shuffles, with hot keys salted.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, open_table: Callable[[Table], DataFrame], origin: Star | None = None):
         self.table = cache(open_table)
+        # The stored star that this one was derived from, whose hot keys are cheap to find.
+        self._origin = origin or self
 
     @classmethod
     def of(cls, fact: DataFrame, customers: DataFrame, locations: DataFrame, products: DataFrame) -> Star:
@@ -42,12 +44,12 @@ class Star:
 
     def with_fact(self, fact: DataFrame) -> Star:
         """The same dimensions around other fact lines."""
-        return Star(lambda table: fact if table is FACT else self.table(table))
+        return Star(lambda table: fact if table is FACT else self.table(table), self._origin)
 
     def add_attributes(self, rows: DataFrame, columns: Iterable[str], how: str = "inner") -> DataFrame:
         """Look up those of `columns` that `rows` lack. An inner join drops null and unknown keys."""
         for dimension, attributes in missing_attributes(rows, columns).items():
-            rows = rows.join(self.table(dimension).select(dimension.key, *attributes), dimension.key, how)
+            rows = self._join(rows, self.table(dimension).select(dimension.key, *attributes), dimension.key, how)
         return rows
 
     def lines(self, *columns: str, how: str = "inner") -> DataFrame:
@@ -64,7 +66,7 @@ class Star:
 
         fact = reduce(restrict, [name for name in filters if name in self.fact.columns], self.fact)
         for dimension, attributes in missing_attributes(fact, filters).items():
-            fact = fact.join(reduce(restrict, attributes, self.table(dimension)), dimension.key, "left_semi")
+            fact = self._join(fact, reduce(restrict, attributes, self.table(dimension)), dimension.key, "left_semi")
         return self.with_fact(fact.select(self.fact.columns))
 
     def register_views(self) -> None:
@@ -77,6 +79,12 @@ class Star:
         self.register_views()
         return self.fact.sparkSession.sql(text)
 
+    def _join(self, rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
+        if FACT.key not in rows.columns:
+            # These are no longer single lines but their sums, among which no key is hot.
+            return rows.join(dimension, key, how)
+        return lookup_join(rows, dimension, [key], how, probed=self._origin.fact, unique_column=FACT.key)
+
 
 def missing_attributes(rows: DataFrame, columns: Iterable[str]) -> dict[Table, list[str]]:
     """Those of `columns` that `rows` lack, by the dimension that holds them."""
