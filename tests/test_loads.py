@@ -173,6 +173,10 @@ def test_setting_up_declares_typed_tables_in_the_catalog(spark, tmp_path):
     for name in ("staging_sales", "fact_sales", "fact_sales_by_customer"):
         assert values(spark.table(f"set_up.{name}"), "row_id") == [1, 2]
 
+    loads.refresh_star(warehouse, frame(spark, [line(3)]))
+    for name in ("fact_sales", "fact_sales_by_customer"):
+        assert values(spark.table(f"set_up.{name}"), "row_id") == [3]
+
 
 def test_a_table_whose_files_belong_to_the_catalog_is_never_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE occupied")

@@ -80,9 +80,10 @@ def test_clusters_are_settled_and_tighter_than_bands_of_spending(spark, tables):
     assert ((points - centres[labels]) ** 2).sum() <= banded
 
 
-def test_five_distinct_customers_fill_five_clusters(spark):
-    lines = [line(number, customer_id=f"C-{number}", sales=min(number, 4)) for number in range(60)]
-    assert set(values(clusters.cluster_customers(star_of(spark, lines)), "cluster_no")) == set(range(5))
+@pytest.mark.parametrize("kinds", [1, 3, 5])
+def test_a_few_kinds_of_customer_each_get_their_own_cluster(spark, kinds):
+    lines = [line(number, customer_id=f"C-{number}", sales=min(number, kinds - 1)) for number in range(60)]
+    assert set(values(clusters.cluster_customers(star_of(spark, lines)), "cluster_no")) == set(range(kinds))
 
 
 def area_under_curve(scores, outcomes):

@@ -1,5 +1,6 @@
 """Streams give the same result for any arrival order, batch size or restart."""
 
+import os
 from functools import partial
 from random import Random
 
@@ -101,6 +102,15 @@ def test_a_refused_delivery_changes_nothing_and_is_quarantined_once(spark, tmp_p
     assert values(job.quarantine.read(), "feed_id", "reason") == [(2, "range:quantity")]
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken_in(spark, tmp_path):
+    job = CustomerUpsert(spark, str(tmp_path / "job"))
+    stream = one_by_one(spark, tmp_path / "feed", [delivery(1, "2025-01-01", 1)])
+    job.catch_up(stream)
+    add_file(tmp_path / "feed", FEED, [delivery(2, "2020-01-01", 2, customer_id="C-2")])
+    os.utime(max((tmp_path / "feed").iterdir()), (1, 1))
+    assert values(job.catch_up(stream), "customer_id") == ["C-1", "C-2"]
+
+
 def test_a_running_job_moves_a_corrected_line_to_its_new_day(spark, tmp_path):
     feed = add_file(tmp_path / "feed", FEED, [delivery(1, "2025-01-01", 1, order_date="2024-12-31")])
     job = DailySales(spark, str(tmp_path / "job"))

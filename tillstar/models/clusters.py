@@ -51,6 +51,8 @@ def cluster_customers(star: Star, clusters: int = 5, seed: int = 0) -> DataFrame
         initSteps=_SEEDING_STEPS,
         tol=_SETTLED,
         maxIter=_MAX_ITERATIONS,
+        # The default solver fails if there are fewer distinct points than clusters.
+        solver="row",
         predictionCol="cluster_no",
     )
     return k_means.fit(points).transform(points).drop("features")

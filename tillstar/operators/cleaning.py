@@ -14,6 +14,7 @@ from tillstar.operators.duplicates import drop_reentered
 from tillstar.operators.frames import constant_rows
 from tillstar.schema import TYPES
 
+# The code under which lines without one are filed.
 UNKNOWN_POSTAL_CODE = 99999
 
 

@@ -19,8 +19,8 @@ from tillstar.star import Star
 _DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of m slots overcounts by at most this many times the number of lines, over m.
 _FREQUENT_ITEMS_ERROR = 3.5
-# The sketches of the input partitions are merged in this many groups first, so that no task gets them all.
-_MERGING_TASKS = 500
+# One task merges the sketches of all partitions of a group, so their number is kept from growing with the data.
+_MAX_SKETCHES = 10_000
 
 
 def approximate_quartiles(
@@ -40,7 +40,7 @@ def approximate_quartiles(
             max_value=F.max(value),
         )
 
-    groups = lines.groupBy(*by).agg(F.array(*map(summary, metrics)).alias("summaries"))
+    groups = lines.coalesce(_MAX_SKETCHES).groupBy(*by).agg(F.array(*map(summary, metrics)).alias("summaries"))
     return groups.select(*by, F.inline("summaries"))
 
 
@@ -55,7 +55,7 @@ def approximate_order_counts(star: Star, by: Sequence[str]) -> DataFrame:
         # The sketch would skip empty text, so it is given the hash of each id.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _DISTINCT_SKETCH_BITS)
 
-    lines = star.add_attributes(with_calendar(star.fact, by), by)
+    lines = star.add_attributes(with_calendar(star.fact, by), by).coalesce(_MAX_SKETCHES)
     finest = lines.groupBy(*by).agg(
         F.count("*").alias("line_count"), *(sketch(column).alias(name) for name, column in counted.items())
     )
@@ -74,15 +74,12 @@ def frequent_values(lines: DataFrame, column: str, share: float = 0.005, error:
     listed_share = share - error
     slots = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most = math.ceil(1 / (listed_share - error))
-    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(max(slots, most)))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(max(slots, most)))
+    candidates = F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(max(slots, most)))
     return (
         lines.where(F.isnotnull(column))
-        .groupBy(F.spark_partition_id() % _MERGING_TASKS)
-        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
-        .groupBy(F.lit("all"))
-        .agg(merged.alias("sketch"), F.sum("lines").alias("lines"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))), "lines")
+        .coalesce(_MAX_SKETCHES)
+        .agg(candidates.alias("candidates"), F.count("*").alias("lines"))
+        .select(F.inline("candidates"), "lines")
         .where(F.col("count") >= F.col("lines") * listed_share)
         .select(F.col("item").alias(column), F.col("count").alias("line_estimate"))
     )

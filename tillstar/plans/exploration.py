@@ -17,6 +17,7 @@ from tillstar.operators.correlation import correlation_matrix
 from tillstar.operators.duplicates import keep_first
 from tillstar.operators.frames import constant_rows, melt_totals, union_all, with_line_metrics
 from tillstar.operators.quartiles import box_stats
+from tillstar.schema import FACT
 from tillstar.session import in_parallel
 from tillstar.star import Star
 
@@ -64,13 +65,26 @@ class AnalysisFrame:
         }
 
 
-def prepare_frame(lines: DataFrame) -> AnalysisFrame:
-    """Prepare flat order lines, from `Star.lines` or any fallback source, for analysis.
+def _one_line_per_sale(star: Star) -> DataFrame:
+    """`keep_first` of the joined star, without shuffling its attributes.
+
+    The lines of a sale share their customer and product, so only the location can drop some of them.
+    """
+    located = star.lines(*FACT.columns, "region").select(FACT.columns)
+    return star.with_fact(keep_first(located)).lines()
+
+
+def prepare_frame(source: Star | DataFrame) -> AnalysisFrame:
+    """Prepare the lines of a star, or flat order lines from any fallback source, for analysis.
 
     The frame is stored in the shared folder, so that its joins run once and each figure reads only the
     columns it needs.
     """
-    frame = storage.materialize(with_line_metrics(keep_first(lines)), "analysis_frame")
+    if isinstance(source, Star):
+        lines, sales = source.lines(), _one_line_per_sale(source)
+    else:
+        lines, sales = source, keep_first(source)
+    frame = storage.materialize(with_line_metrics(sales), "analysis_frame")
     prepared = AnalysisFrame(frame, *in_parallel(lines.sparkSession, lambda rows: rows.count(), [lines, frame]))
     log.info(
         "analysis frame: %(lines_loaded)d lines loaded, %(duplicates_removed)d duplicates removed, "
@@ -85,7 +99,7 @@ def explore(source: Star | DataFrame, folder: str) -> dict[str, DataFrame]:
 
     Returns the stored tables by name.
     """
-    frame = prepare_frame(source.lines() if isinstance(source, Star) else source)
+    frame = prepare_frame(source)
     spark = frame.lines.sparkSession
     path = storage.next_version(spark, folder)
     log.info("writing the study to %s", path)

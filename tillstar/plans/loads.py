@@ -1,7 +1,8 @@
 """Loading the star: from an extract, from CSV exports or from workbooks.
 
 Every load runs the steps 'validate', 'dimensions', 'fact' and 'publish'. Those that start from files run
-'stage' first and 'join layout' last. Give a load an id to be able to take it up again after a failure.
+'stage' first, and in a warehouse with a catalog 'join layout' comes last. Give a load an id to be able to take
+it up again after a failure.
 """
 
 from __future__ import annotations
@@ -67,8 +68,7 @@ def load_strictly(warehouse: Warehouse, staging: DataFrame, load_id: str | None
 def set_up_from_csv(warehouse: Warehouse, path: str, strict: bool = False, load_id: str | None = None) -> DataFrame:
     """Recreate staging and the star from CSV exports, and return the category report of the stored tables."""
     load = warehouse.begin(load_id)
-    star = _load_star(load, store_csv(load, path, strict), accumulate=False)
-    _lay_out_for_joins(load, star)
+    star = _load_star(load, store_csv(load, path, strict), accumulate=False, bucketed=True)
     return reports.category_financials(star)
 
 
@@ -79,9 +79,7 @@ def load_workbooks(warehouse: Warehouse, path: str, sheet: str = DATA_SHEET, loa
     # A mistyped sheet name must not empty the fact table.
     if staging.isEmpty() and not refused.where(F.col("reason") == NO_DATA_SHEET).isEmpty():
         raise SourceUnavailable(f"no workbook in {path} has rows on a sheet named '{sheet}'")
-    star = _load_star(load, staging, accumulate=True)
-    _lay_out_for_joins(load, star)
-    return reports.load_verification(star)
+    return reports.load_verification(_load_star(load, staging, accumulate=True, bucketed=True))
 
 
 def upsert_dimension(warehouse: Warehouse, staging: DataFrame, dimension: Table, strict: bool = False) -> DataFrame:
@@ -103,7 +101,7 @@ def _standing(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.table(table) if table.name in warehouse.locations() else empty_table(warehouse.spark, table)
 
 
-def _load_star(load: Load, staging: DataFrame, accumulate: bool) -> Star:
+def _load_star(load: Load, staging: DataFrame, accumulate: bool, bucketed: bool = False) -> Star:
     warehouse = load.warehouse
     with load.step("validate"):
         loadable, rejected = split_loadable(load.store(SCREENED_LINES, lambda: screen(staging)))
@@ -119,14 +117,16 @@ def _load_star(load: Load, staging: DataFrame, accumulate: bool) -> Star:
         fact = load.store(FACT, lambda: loadable)
     with load.step("publish"):
         load.publish()
-    return Star.of(fact, *dimensions.values())
-
-
-def _lay_out_for_joins(load: Load, star: Star) -> None:
-    """Like an index, the bucketed copy is built after the load. It needs a catalog to record its buckets."""
-    warehouse = load.warehouse
+    star = Star.of(fact, *dimensions.values())
+    # Buckets are recorded in the catalog. A load that is run again after a later one must leave them alone.
     if warehouse.database and warehouse.history()[-1] == load.load_id:
-        buckets = CustomerBuckets(warehouse.spark, warehouse.database)
         with load.step("join layout"):
-            if not buckets.is_written(load.folder):
-                buckets.write(star, load.folder)
+            _lay_out_for_joins(load, star, create=bucketed)
+    return star
+
+
+def _lay_out_for_joins(load: Load, star: Star, create: bool) -> None:
+    """Like an index, the bucketed copy is built after the load, and kept up by every load once it exists."""
+    buckets = CustomerBuckets(load.warehouse.spark, load.warehouse.database)
+    if (create or buckets.exists()) and not buckets.is_written(load.folder):
+        buckets.write(star, load.folder)

@@ -140,8 +140,8 @@ CORRELATION_MATRIX_SQL = f"""
 WITH numbers AS (
     SELECT *, ship_date - order_date AS shipping_days, {ratio("profit", "sales")} AS profit_margin FROM fact_sales)
 """ + " UNION ALL ".join(
-    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count({a} + {b}) AS pair_count, nullif(corr({a}, {b}), 'NaN') AS r "
-    "FROM numbers"
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, count({a}::DOUBLE + {b}) AS pair_count, "
+    f"nullif(corr({a}, {b}), 'NaN') AS r FROM numbers"
     for a, b in product(correlation.NUMERIC_COLUMNS, repeat=2)
 )
 

@@ -12,7 +12,7 @@ from tillstar.sources.tables import read_star
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined star with shipping days and line margin, and one line per sale."""
-    return exploration.prepare_frame(read_star(spark, data_dir).lines()).lines
+    return exploration.prepare_frame(read_star(spark, data_dir)).lines
 
 
 ANALYSIS_FRAME_SQL = f"""

@@ -57,6 +57,9 @@ class CustomerBuckets:
 
         in_parallel(self.spark, write_table, [FACT, CUSTOMERS])
 
+    def exists(self) -> bool:
+        return any(self.spark.catalog.tableExists(self.name(table)) for table in (FACT, CUSTOMERS))
+
     def is_written(self, folder: str) -> bool:
         """Whether both tables were stored in full under `folder` and are in the catalog."""
         return all(

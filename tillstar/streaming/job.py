@@ -31,7 +31,9 @@ def read_stream(spark: SparkSession, path: str, table: Table, batch_bytes: int =
         # A file source takes a folder or a pattern, but not the plain name of a file.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default, Spark skips a file that lands more than a week after it was written.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
 @contextmanager
