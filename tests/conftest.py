@@ -18,9 +18,11 @@ from tillstar.sinks.warehouse import Warehouse
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in which a failed task is tried once more, as it would be on a cluster."""
     folder = tmp_path_factory.mktemp("session")
+    jvm_options = f"-Dderby.system.home={folder} -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": jvm_options,
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,8 @@ from tests.building import line, star_of
 from tests.comparing import assert_same_rows, values
 from tillstar.errors import InvalidRequest
 from tillstar.operators import findings, reports
-from tillstar.operators.measures import TIME_MEASURES, cube, evaluate
+from tillstar.operators.cube import cube
+from tillstar.operators.measures import TIME_MEASURES, evaluate
 
 NOVEMBER, DECEMBER = dt.date(2022, 11, 30), dt.date(2022, 12, 31)
 JANUARY, FEBRUARY, MARCH = dt.date(2023, 1, 31), dt.date(2023, 2, 28), dt.date(2023, 3, 31)

@@ -11,7 +11,7 @@ from tests.odd_tables import workbook_lines
 from tillstar.errors import SourceUnavailable
 from tillstar.queries import intake
 from tillstar.schema import CSV_LINES, WORKBOOK_FILES
-from tillstar.sources.workbooks import accepted_rows, intake_audit, parse_workbooks, read_workbook_files, refused_rows
+from tillstar.sources.workbooks import accepted_rows, intake_audit, judged_rows, parse_workbooks, read_workbook_files
 from tillstar.sources.xlsx import open_sheet
 
 
@@ -79,7 +79,8 @@ def test_bad_files_and_rows_are_set_aside_with_a_reason(spark):
     assert_same_rows(intake_audit(result).collect(), usable + [(*file, None, None, None) for file in unusable.items()])
     bad_rows = [("rows", n, "bad_value", name) for n, name in [(3, "quantity"), (4, "ship_date"), (5, "ship_date")]]
     bad_files = [(name, None, reason, None) for name, reason in unusable.items()]
-    assert_same_rows(refused_rows(result).collect(), bad_rows + bad_files)
+    refused = judged_rows(result).select("file_name", "sheet_row", "reason", "column_name").dropna(subset="reason")
+    assert_same_rows(refused.collect(), bad_rows + bad_files)
 
 
 def test_rare_kinds_of_cell():

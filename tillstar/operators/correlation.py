@@ -1,4 +1,8 @@
-"""Pearson correlations in which each pair of columns uses all the lines that have both values."""
+"""Pearson correlations in which each pair of columns uses all the lines that have both values.
+
+One pass takes the moments of each set of lines that lack the same columns. A pair then pools the sets that
+have both of its columns, which is far cheaper than tracking every pair on every line.
+"""
 
 from __future__ import annotations
 
@@ -14,51 +18,59 @@ NUMERIC_COLUMNS = ("sales", "quantity", "discount", "profit", "shipping_days", "
 
 
 def correlation_matrix(lines: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """One row per ordered pair of `columns`: its `pair_count` and `r`, null if either column is constant.
+    """One row per ordered pair of `columns`: its `pair_count` and `r`, null if either column is constant."""
+    names = F.explode(F.lit(list(columns)))
+    every_pair = lines.sparkSession.range(1).select(names.alias("col_a")).withColumn("col_b", names)
+    found = _pool(_by_pair(_moments(lines, columns), columns))
+    return every_pair.join(found, ["col_a", "col_b"], "left").fillna(0, "pair_count")
+
 
-    One pass takes the moments of each set of lines that lack the same columns. A pair then pools the sets
-    that have both of its columns, which is far cheaper than tracking every pair on every line.
-    """
+def _covariance_name(a: str, b: str) -> str:
+    return ":".join(sorted((a, b)))
+
+
+def _moments(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per set of lines: their number `n`, each column's mean and extremes, and all variances and covariances."""
     values = lines.select(*(F.col(name).cast("double") for name in columns))
-    gaps = sum(F.isnull(name).cast("long") * 2**place for place, name in enumerate(columns))
-    moments = values.groupBy(gaps).agg(
+    missing_columns = sum(F.isnull(name).cast("long") * 2**bit for bit, name in enumerate(columns))
+    return values.groupBy(missing_columns).agg(
         F.count("*").alias("n"),
         *(record(mean=F.sum(name) / F.count("*"), low=F.min(name), high=F.max(name)).alias(name) for name in columns),
-        *(F.var_pop(name).alias(f"{name}:{name}") for name in columns),
-        *(F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in combinations(sorted(columns), 2)),
-    )
-    pairs = as_rows(
-        record(col_a=a, col_b=b, a=F.col(a), b=F.col(b), **_spreads(a, b)) for a, b in product(columns, repeat=2)
+        *(F.var_pop(name).alias(_covariance_name(name, name)) for name in columns),
+        *(F.covar_pop(a, b).alias(_covariance_name(a, b)) for a, b in combinations(columns, 2)),
     )
-    has_both = F.isnotnull("a.mean") & F.isnotnull("b.mean")
-    n = F.when(has_both, F.col("n"))
 
-    pair = Window.partitionBy("col_a", "col_b")
-    shifts = {
-        f"{side}_shift": F.col(side)["mean"] - F.sum(n * F.col(side)["mean"]).over(pair) / F.sum(n).over(pair)
-        for side in "ab"
-    }
+
+def _by_pair(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per pair and set that has both columns: their summaries `a` and `b`, and `aa`, `bb` and `ab`."""
+
+    def pair(a: str, b: str) -> Column:
+        aa, bb, ab = (F.col(_covariance_name(*names)) for names in ((a, a), (b, b), (a, b)))
+        return record(col_a=a, col_b=b, a=F.col(a), b=F.col(b), aa=aa, bb=bb, ab=ab)
+
+    pairs = moments.select("n", as_rows(pair(a, b) for a, b in product(columns, repeat=2)))
+    return pairs.where(F.isnotnull("a.mean") & F.isnotnull("b.mean"))
+
+
+def _pool(sets: DataFrame) -> DataFrame:
+    """Combine the sets of each pair. A set adds its own covariance, and that of its means about the overall ones."""
+    n, pair = F.col("n"), Window.partitionBy("col_a", "col_b")
+
+    def shift(side: str) -> Column:
+        mean = F.col(f"{side}.mean")
+        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
 
     def pooled(x: str, y: str) -> Column:
         return F.sum(n * (F.col(x + y) + F.col(f"{x}_shift") * F.col(f"{y}_shift")))
 
     def varies(side: str) -> Column:
         # Rounding can leave a constant column a tiny variance, but never two different extremes.
-        return F.min(F.when(has_both, F.col(side)["low"])) < F.max(F.when(has_both, F.col(side)["high"]))
+        return F.min(f"{side}.low") < F.max(f"{side}.high")
 
     r = F.try_divide(pooled("a", "b"), F.sqrt(pooled("a", "a") * pooled("b", "b")))
     within_range = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    found = (
-        moments.select("n", pairs)
-        .withColumns(shifts)
+    return (
+        sets.withColumns({"a_shift": shift("a"), "b_shift": shift("b")})
         .groupBy("col_a", "col_b")
         .agg(F.sum(n).alias("pair_count"), F.when(varies("a") & varies("b"), within_range).alias("r"))
     )
-    names = F.explode(F.lit(list(columns)))
-    every_pair = lines.sparkSession.range(1).select(names.alias("col_a")).withColumn("col_b", names)
-    return every_pair.join(found, ["col_a", "col_b"], "left").fillna(0, "pair_count")
-
-
-def _spreads(a: str, b: str) -> dict[str, Column]:
-    """The two variances and the covariance of a pair within one set of lines."""
-    return {"aa": F.col(f"{a}:{a}"), "bb": F.col(f"{b}:{b}"), "ab": F.col(":".join(sorted((a, b))))}

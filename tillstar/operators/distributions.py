@@ -113,29 +113,30 @@ def density_curves(
         (F.stddev(value) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
     )
 
-    cell = value if exact else F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)
+    cell = value - low if exact else F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)
     masses = (
         lookup_join(values, storage.materialize(shapes.where(step > 0)), curve)
         .groupBy(*shapes.columns, cell.alias("cell"))
         .agg(F.avg(value - low).alias("offset"), F.count("*").alias("weight"))
     )
 
-    offset, point_no = F.col("offset"), F.col("point_no")
-    # The mass at the low end visits every point, so that a point far from all values still gets its row.
-    reach = F.when(F.col("cell") == (low if exact else 0), step * points).otherwise(bandwidth * _KERNEL_REACH)
-    first = F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int")
-    last = F.least(F.ceil((offset + reach) / step), F.lit(points - 1)).cast("int")
-    distance = (point_no * step - offset) / bandwidth
-    sums = (
-        masses.withColumn("point_no", F.explode(F.sequence(first, last)))
-        .groupBy(*shapes.columns, "point_no")
-        .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("kernel_sum"))
-    )
-
-    height = F.col("kernel_sum") / (bandwidth * math.sqrt(2 * math.pi)) * (step * (points - 1) / bins)
-    return sums.select(
+    height = F.sum("term") / (bandwidth * math.sqrt(2 * math.pi)) * (step * (points - 1) / bins)
+    heights = _kernel_terms(masses, points).groupBy(*shapes.columns, "point_no").agg(height.alias("height"))
+    return heights.select(
         *curve,
         "point_no",
-        (low + point_no * step).alias("x"),
-        F.when(height < _NEGLIGIBLE_HEIGHT, 0.0).otherwise(height).alias("height"),
+        (low + F.col("point_no") * step).alias("x"),
+        F.when(F.col("height") < _NEGLIGIBLE_HEIGHT, 0.0).otherwise(F.col("height")).alias("height"),
     )
+
+
+def _kernel_terms(masses: DataFrame, points: int) -> DataFrame:
+    """The Gaussian `term` that each mass, at its `offset` from the low end, adds to each point within its reach."""
+    offset, step, bandwidth = F.col("offset"), F.col("step"), F.col("bandwidth")
+    # The mass at the low end visits every point, so that a point far from all values still gets its row.
+    reach = F.when(F.col("cell") == 0, step * points).otherwise(bandwidth * _KERNEL_REACH)
+    first = F.greatest(F.floor((offset - reach) / step), F.lit(0)).cast("int")
+    last = F.least(F.ceil((offset + reach) / step), F.lit(points - 1)).cast("int")
+    distance = (F.col("point_no") * step - offset) / bandwidth
+    visits = masses.withColumn("point_no", F.explode(F.sequence(first, last)))
+    return visits.withColumn("term", F.col("weight") * F.exp(-distance * distance / 2))

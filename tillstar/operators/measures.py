@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tillstar.errors import InvalidRequest
-from tillstar.functions.money import as_total, ratio_or_zero, total
+from tillstar.functions.money import ratio_or_zero
 from tillstar.functions.rows import record
 from tillstar.operators.frames import ordered_between
+from tillstar.operators.series import fill_months, with_previous_month, with_year_to_date
 from tillstar.operators.totals import totals, with_calendar
 from tillstar.star import Filters, Star
 
@@ -56,6 +56,14 @@ def evaluate(
     return _visible_periods(series, period, date_filters, since, until).select(*by, *measures)
 
 
+def with_ratios(groups: DataFrame) -> DataFrame:
+    """Add `profit_margin` and, where orders were counted, `average_order_value`. Both are ratios of sums."""
+    ratios = {"profit_margin": ratio_or_zero("total_profit", "total_sales")}
+    if "total_orders" in groups.columns:
+        ratios["average_order_value"] = ratio_or_zero("total_sales", "total_orders")
+    return groups.withColumns(ratios)
+
+
 def _periods_from(period: str) -> tuple[str, ...]:
     """`period` and the coarser periods that follow from it."""
     periods = ("order_date", "month_end", "order_year")
@@ -89,87 +97,3 @@ def _visible_periods(
         series = series.where(first_day <= until)
     labelled = series.withColumns({"order_year": F.year(last_day), "month_end": F.last_day(last_day)})
     return Star.flat(labelled).slice(filters).fact
-
-
-def fill_months(monthly: DataFrame, keys: Sequence[str], span: Column | None = None) -> DataFrame:
-    """Give each series of monthly totals a row for every month, with 0 in the numbers of the added rows.
-
-    A series covers `span`, a struct of a `first` and a `last` day, or else its own first through last month.
-    Each row brings forth the empty months that follow it, so the totals are computed only once.
-    """
-    month = F.col("month_end")
-    in_order = Window.partitionBy(*keys).orderBy(month)
-    first, last = (month, month) if span is None else (span["first"], span["last"])
-    bounds = {
-        "_from": F.when(F.lag(month).over(in_order).isNull(), first).otherwise(month),
-        "_through": F.coalesce(F.add_months(F.lead(month).over(in_order), -1), last),
-    }
-    months = F.sequence(F.trunc("_from", "month"), F.trunc("_through", "month"), F.expr("INTERVAL 1 MONTH"))
-    filled_month = F.last_day("_month")
-    values = (
-        F.when(filled_month == month, F.col(field.name))
-        .otherwise(F.lit(0 if isinstance(field.dataType, NumericType) else None).cast(field.dataType))
-        .alias(field.name)
-        for field in monthly.schema
-        if field.name not in (*keys, "month_end")
-    )
-    spread = monthly.withColumns(bounds).withColumn("_month", F.explode(months))
-    return spread.select(*keys, *values, filled_month.alias("month_end"))
-
-
-def with_ratios(groups: DataFrame) -> DataFrame:
-    """Add `profit_margin` and, where orders were counted, `average_order_value`. Both are ratios of sums."""
-    ratios = {"profit_margin": ratio_or_zero("total_profit", "total_sales")}
-    if "total_orders" in groups.columns:
-        ratios["average_order_value"] = ratio_or_zero("total_sales", "total_orders")
-    return groups.withColumns(ratios)
-
-
-def with_year_to_date(series: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
-    """Add `sales_ytd` to totals by day or month. A window holds at most the 366 rows of one year."""
-    year_so_far = Window.partitionBy(*keys, F.year(period)).orderBy(period)
-    return series.withColumn("sales_ytd", as_total(F.sum("total_sales").over(year_so_far)))
-
-
-def with_previous_month(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `sales_previous_month` and `sales_growth_mom` to monthly totals that have no gaps."""
-    previous = F.col("sales_previous_month")
-    in_order = Window.partitionBy(*keys).orderBy("month_end")
-    lagged = series.withColumn("sales_previous_month", F.lag("total_sales").over(in_order))
-    return lagged.withColumn("sales_growth_mom", ratio_or_zero(F.col("total_sales") - previous, previous))
-
-
-def cube(star: Star, by: Sequence[str]) -> DataFrame:
-    """The headline measures for every subset of `by`, with null in the columns outside the subset.
-
-    A line that does not match a dimension is missing only from the subsets that use that dimension.
-
-    A plain cube with a distinct count shuffles every order once per subset. But orders that touch the same
-    finest cells count in the same groups, so they are counted together first, and only the few distinct sets of
-    cells are expanded. However many lines an order has, its set is smaller than the result.
-    """
-    lines = star.add_attributes(with_calendar(star.fact, by), by, how="left")
-    amounts = [total(name).alias(name) for name in ("sales", "profit")]
-    cell_amounts = lines.groupBy(*by).agg(F.array(F.struct(*by)).alias("cells"), *amounts).drop(*by)
-    order_cells = lines.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*by))).alias("cells"))
-    order_counts = order_cells.groupBy("cells").agg(F.count("order_id").alias("orders"))
-    shares = _once_per_group(cell_amounts.unionByName(order_counts, allowMissingColumns=True), by)
-    groups = shares.groupBy(*by).agg(
-        total("sales").alias("total_sales"),
-        total("profit").alias("total_profit"),
-        F.sum("orders").alias("total_orders"),
-    )
-    return with_ratios(groups)
-
-
-def _once_per_group(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Repeat each row once for every group or subtotal that any of its `cells` belongs to."""
-
-    def subtotals(name: str) -> Column:
-        return F.transform("cells", lambda cell: cell.withField(name, F.lit(None)))
-
-    for name in by:
-        rows = rows.withColumn("cells", F.concat("cells", subtotals(name)))
-    # Spark's array_distinct would compare every pair of structs.
-    groups = F.filter("cells", lambda cell, place: ~cell.eqNullSafe(F.get("cells", place - 1)))
-    return rows.withColumn("cells", F.sort_array("cells")).select("*", F.inline(groups)).drop("cells")

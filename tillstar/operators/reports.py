@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.lines import month_end
 from tillstar.functions.money import ratio, rounded_percent, total
 from tillstar.operators.frames import melt_totals, top
-from tillstar.operators.measures import fill_months
+from tillstar.operators.series import fill_months
 from tillstar.operators.totals import totals
 from tillstar.star import Star
 

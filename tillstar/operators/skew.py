@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import storage
@@ -24,8 +24,10 @@ _HOT_KEYS_PER_PARTITION = 4
 _PROBED_SHARE = 0.01
 # Fewer probed rows than this say little about a key, and stand for too few rows to hold up a task.
 _MIN_PROBED_ROWS = 10
-# A stream cannot be probed, so each of its keys is salted this many ways.
-_STREAM_SALTS = 16
+# A stream cannot be probed, so all of its keys are salted, at most this many ways.
+_MAX_STREAM_SALTS = 16
+# The stored bytes of a table that one task can safely unpack into a hash map.
+_MAX_HASHED_BYTES = 8 * 2**20
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
@@ -36,7 +38,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = N
     partition, so one row per hot key can always be broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    most_keys = _HOT_KEYS_PER_PARTITION * (partitions or _shuffle_partitions(rows))
+    most_keys = _HOT_KEYS_PER_PARTITION * (partitions or _shuffle_partitions(rows.sparkSession))
     probe = rows.sample(fraction=_PROBED_SHARE, seed=0).rollup(key_hash).count()
     sizes = dict(probe.where(F.col("count") >= _MIN_PROBED_ROWS).orderBy(F.desc("count")).take(most_keys + 1))
     # The rollup reports all keys together under a null hash.
@@ -67,29 +69,39 @@ def lookup_join(
     Hot keys are looked for in `probed`, if `rows` come from there and are costly to compute. Their rows are
     spread by input partition, or more evenly by a `unique_column`. Either is the same when a task is run again.
     """
-    if _fits_broadcast(table):
+    spark = rows.sparkSession
+    if _is_at_most(table, _broadcast_threshold(spark)):
         return rows.join(table, list(keys), how)
+
+    partitions = _shuffle_partitions(spark)
     if rows.isStreaming:
-        # Spark's size estimate ignores the repeated rows, so it must not broadcast them.
-        salts, table = F.lit(_STREAM_SALTS), table.hint("merge")
+        is_hot, salts = F.lit(True), min(max(partitions // 2, 1), _MAX_STREAM_SALTS)
+        share_per_task = salts / partitions
     else:
-        salts = F.when(has_hot_key(rows if probed is None else probed, keys), _shuffle_partitions(rows)).otherwise(1)
+        is_hot, salts = has_hot_key(rows if probed is None else probed, keys), partitions
+        share_per_task = 1 / partitions
+    # If a task can hold its share of the table, the rows need not be sorted.
+    strategy = "shuffle_hash" if _is_at_most(table, _MAX_HASHED_BYTES / share_per_task) else "merge"
     # Equal keys have equal hashes only within one type.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
     spread = F.hash(unique_column) if unique_column else F.spark_partition_id()
-    salted_rows = rows.withColumn("_salt", F.pmod(spread, salts))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    salted_rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted_rows.join(salted_table.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    spark = table.sparkSession
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    threshold = int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-    sizes = (storage.size_in_bytes(spark, unquote(path)) for path in table.inputFiles())
-    return all(so_far <= threshold for so_far in accumulate(sizes, initial=0))
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _is_at_most(table: DataFrame, limit: float) -> bool:
+    """Whether the files behind `table` hold at most `limit` bytes. Counting stops at the limit."""
+    sizes = (storage.size_in_bytes(table.sparkSession, unquote(path)) for path in table.inputFiles())
+    return all(so_far <= limit for so_far in accumulate(sizes, initial=0))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ from tillstar.star import Star, missing_attributes
 CALENDAR = {"order_year": order_year, "month_end": month_end}
 
 
+class _Total(NamedTuple):
+    """A value of each line, and an aggregate that combines such values and partial results alike."""
+
+    of_line: Column
+    combine: Callable[[Column], Column]
+
+
 def with_calendar(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add those calendar columns that are among `columns` and not stored with the lines."""
     wanted = [name for name in CALENDAR if name in columns and name not in lines.columns]
@@ -28,27 +36,27 @@ def totals(star: Star, by: Sequence[str], count_orders: bool = False, **sums: Co
     line. Spark skips whichever of these the caller does not select. Lines that do not match a dimension
     named in `by` drop out.
     """
-    parts = {
-        "line_count": (F.lit(1), lambda part: F.coalesce(F.sum(part), F.lit(0))),
-        "total_sales": (F.col("sales"), total),
-        "total_profit": (F.col("profit"), total),
-        "first_order_date": (F.col("order_date"), F.min),
-        "last_order_date": (F.col("order_date"), F.max),
-        **{name: (value, F.sum) for name, value in sums.items()},
+    wanted = {
+        "line_count": _Total(F.lit(1), lambda lines: F.coalesce(F.sum(lines), F.lit(0))),
+        "total_sales": _Total(F.col("sales"), total),
+        "total_profit": _Total(F.col("profit"), total),
+        "first_order_date": _Total(F.col("order_date"), F.min),
+        "last_order_date": _Total(F.col("order_date"), F.max),
+        **{name: _Total(value, F.sum) for name, value in sums.items()},
     }
-    aggregates = [combine(value).alias(name) for name, (value, combine) in parts.items()]
-    if count_orders:
-        aggregates.append(F.count_distinct("order_id").alias("total_orders"))
+    aggregates = [part.combine(part.of_line).alias(name) for name, part in wanted.items()]
 
     rows = with_calendar(star.fact, by)
     own_columns = [name for name in by if name in rows.columns]
     # A dimension whose key is in the grouping only labels the groups, and is joined to the result.
-    grouping = {table: names for table, names in missing_attributes(rows, by).items() if table.key not in by}
-    if len(grouping) == 1 and not count_orders:
-        # Sums add up, so the join sees one row per key and no hot key at all. Distinct orders do not.
-        rows = rows.groupBy(*own_columns, *(table.key for table in grouping)).agg(*aggregates)
-        aggregates = [combine(name).alias(name) for name, (_, combine) in parts.items()]
+    to_join = {table: names for table, names in missing_attributes(rows, by).items() if table.key not in by}
+    if count_orders:
+        aggregates.append(F.count_distinct("order_id").alias("total_orders"))
+    elif len(to_join) == 1:
+        # Sums add up, so the join can be given one row per key instead of all lines. Distinct orders do not.
+        rows = rows.groupBy(*own_columns, *(table.key for table in to_join)).agg(*aggregates)
+        aggregates = [part.combine(F.col(name)).alias(name) for name, part in wanted.items()]
 
-    attributes = [name for names in grouping.values() for name in names]
+    attributes = [name for names in to_join.values() for name in names]
     groups = star.add_attributes(rows, attributes).groupBy(*own_columns, *attributes).agg(*aggregates)
     return star.add_attributes(groups, by)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import measures
+from tillstar.operators.cube import cube
 from tillstar.queries.sql_parts import (
     FACT_LIST,
     HEADLINE_MEASURES,
@@ -106,7 +107,7 @@ WHERE segment IN ('Trade', 'Institution') AND category = 'Gadgets'
 
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures for every combination of year, segment, region and category, with all subtotals."""
-    return measures.cube(read_star(spark, data_dir), ["order_year", "segment", "region", "category"])
+    return cube(read_star(spark, data_dir), ["order_year", "segment", "region", "category"])
 
 
 MEASURE_CUBE_SQL = f"""

@@ -116,7 +116,7 @@ def workbook_headers(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
 def parse_workbooks(files: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
     """One row per workbook with its `status`, and one typed row per data row of each usable workbook.
 
-    Columns are matched by header. Pass the result to `accepted_rows`, `refused_rows` or `intake_audit`.
+    Columns are matched by header. Pass the result to `judged_rows`, `accepted_rows` or `intake_audit`.
     """
 
     def cell_text(position: int, name: str) -> Column:
@@ -143,10 +143,6 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
     return judged_rows(parsed).where(F.isnull("reason")).select(WORKBOOK_ROWS.columns)
 
 
-def refused_rows(parsed: DataFrame) -> DataFrame:
-    return judged_rows(parsed).where(F.isnotnull("reason")).select(WORKBOOK_QUARANTINE.columns)
-
-
 def intake_audit(parsed: DataFrame) -> DataFrame:
     """Per workbook, its `status` and, if that is 'ok', its numbers of headers, data rows and bad rows."""
     status = F.max("status")

@@ -10,7 +10,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType
 
 from tillstar.functions.rows import any_of, as_rows, record
 from tillstar.operators.checks import line_rules
-from tillstar.operators.measures import with_ratios, with_year_to_date
+from tillstar.operators.measures import with_ratios
+from tillstar.operators.series import with_year_to_date
 from tillstar.schema import MONEY_TOTAL, Table, schema_of
 from tillstar.session import cached
 from tillstar.star import Star
