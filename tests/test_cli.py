@@ -4,9 +4,10 @@ import logging
 
 import pytest
 
-from tests.building import SHOP, line, write_csv
+from tests.building import SHOP, add_file, delivery, frame, line, write_csv
 from tests.comparing import values
 from tillstar.cli import main
+from tillstar.schema import FACT, FEED
 
 
 @pytest.fixture
@@ -33,6 +34,7 @@ def test_a_warehouse_is_set_up_queried_and_refreshed(spark, run, tmp_path):
 
     second = write_csv(tmp_path / "second" / "sales.csv", [line(8), line(9, quantity=0)])
     assert "2 lines staged" in run("stage", warehouse, second)[1]
+    assert "|range            |1 " in run("check", warehouse)[1]
     code, printed = run("refresh", warehouse, "--strict")
     assert code == 1 and "range (1)" in printed
     assert "|6 " in run("sql", warehouse, "SELECT count(*) FROM fact_sales")[1]
@@ -42,6 +44,13 @@ def test_a_warehouse_is_set_up_queried_and_refreshed(spark, run, tmp_path):
     assert "|1 " in run("sql", warehouse, "SELECT count(*) FROM fact_sales")[1]
 
 
+def test_a_stream_starts_from_the_warehouse(spark, run, warehouse, tmp_path):
+    warehouse.replace(FACT, frame(spark, [line(1), line(2)]))
+    feed = add_file(tmp_path / "feed", FEED, [delivery(1, "2025-01-01", 2, sales=7), delivery(2, "2025-01-01", 3)])
+    run("stream", "fact", warehouse.root, feed, tmp_path / "live", "--output", tmp_path / "result")
+    assert values(spark.read.parquet(str(tmp_path / "result")), "row_id", "sales") == [(1, 100), (2, 7), (3, 100)]
+
+
 def test_missing_input_is_reported_without_a_traceback(run, tmp_path):
     code, printed = run("explore", tmp_path / "warehouse", tmp_path / "study", "--csv", tmp_path / "exports")
     assert code == 1 and "no source of order lines is available" in printed and "Traceback" not in printed

@@ -26,7 +26,7 @@ def test_a_date_range_reads_only_its_years(spark, odd_dir, warehouse):
     fact = read_table(spark, odd_dir, FACT)
     for _ in range(2):
         warehouse.replace(FACT, fact)
-    stored, folder = warehouse.table(FACT), Path(warehouse.locations()[FACT.name].removeprefix("file:"))
+    stored, folder = warehouse.table(FACT), Path(warehouse.location(FACT).removeprefix("file:"))
     assert_same_rows(stored.select(FACT.columns).collect(), fact.collect())
     assert {path.name for path in folder.glob("order_year=*")} == {f"order_year={y}" for y in range(2020, 2026)}
     assert all(dates == sorted(dates) for dates in file_columns(folder, "order_date", "ship_date"))

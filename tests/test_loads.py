@@ -126,6 +126,17 @@ def test_a_load_that_was_overtaken_is_not_published(spark, warehouse):
     assert values(warehouse.table(STAGING), "row_id") == [2]
 
 
+def test_a_warehouse_can_be_moved_and_its_old_listings_removed(spark, warehouse, tmp_path):
+    for row_id in (1, 2):
+        warehouse.replace(STAGING, frame(spark, [line(row_id)]))
+    folder = (tmp_path / "warehouse").rename(tmp_path / "moved")
+    min(folder.glob("published/*.json")).unlink()
+    moved = Warehouse(spark, str(folder))
+    assert values(moved.table(STAGING), "row_id") == [2]
+    moved.replace(STAGING, frame(spark, [line(3)]))
+    assert values(moved.table(STAGING), "row_id") == [3]
+
+
 def test_a_load_id_cannot_leave_the_warehouse(warehouse):
     with pytest.raises(InvalidRequest):
         warehouse.begin("../elsewhere")

@@ -12,7 +12,7 @@ from tests.building import add_file, delivery, frame, line
 from tests.comparing import assert_matches_sql, values
 from tillstar.operators.duplicates import keep_latest
 from tillstar.queries import streams
-from tillstar.schema import CSV_LINES, CUSTOMERS, FACT, FEED, Table, schema_of
+from tillstar.schema import CUSTOMERS, FACT, FEED, Table, schema_of
 from tillstar.sources.tables import read_star, table_path
 from tillstar.streaming.intake import CsvIntake, LineDeduplication
 from tillstar.streaming.job import read_stream
@@ -20,14 +20,14 @@ from tillstar.streaming.merges import CustomerUpsert, FactMerge
 from tillstar.streaming.tables import MergedTable
 from tillstar.streaming.totals import ArrivalQuality, DailySales, LiveMeasures
 
-INPUT_AND_SQL = {
-    CsvIntake: (CSV_LINES, streams.STREAM_CSV_INTAKE_SQL),
-    LineDeduplication: (FEED, streams.STREAM_DEDUP_LINES_SQL),
-    CustomerUpsert: (FEED, streams.STREAM_CUSTOMER_UPSERT_SQL),
-    FactMerge: (FEED, streams.STREAM_FACT_MERGE_SQL),
-    DailySales: (FEED, streams.STREAM_DAILY_SALES_SQL),
-    ArrivalQuality: (FEED, streams.STREAM_ARRIVAL_QUALITY_SQL),
-    LiveMeasures: (FACT, streams.STREAM_DASHBOARD_MEASURES_SQL),
+SQL = {
+    CsvIntake: streams.STREAM_CSV_INTAKE_SQL,
+    LineDeduplication: streams.STREAM_DEDUP_LINES_SQL,
+    CustomerUpsert: streams.STREAM_CUSTOMER_UPSERT_SQL,
+    FactMerge: streams.STREAM_FACT_MERGE_SQL,
+    DailySales: streams.STREAM_DAILY_SALES_SQL,
+    ArrivalQuality: streams.STREAM_ARRIVAL_QUALITY_SQL,
+    LiveMeasures: streams.STREAM_DASHBOARD_MEASURES_SQL,
 }
 
 
@@ -38,9 +38,9 @@ def forget_commit(folder, batch_id):
     (commits / f".{batch_id}.crc").unlink()
 
 
-@pytest.mark.parametrize("kind", INPUT_AND_SQL)
+@pytest.mark.parametrize("kind", SQL)
 def test_shuffled_batches_with_a_crash_and_restarts_give_the_batch_result(spark, odd_dir, tmp_path, kind):
-    table, sql = INPUT_AND_SQL[kind]
+    table, sql = kind.source, SQL[kind]
     standing = {
         CustomerUpsert: [table_path(odd_dir, CUSTOMERS)],
         FactMerge: [table_path(odd_dir, FACT)],

@@ -15,26 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import TillstarError
 from tillstar.operators import measures, reports
+from tillstar.operators.screening import gate_report
 from tillstar.plans import executive, exploration, loads, staging
 from tillstar.queries.catalog import QUERIES
-from tillstar.schema import STAGING
+from tillstar.schema import CUSTOMERS, FACT, STAGING
 from tillstar.session import build_session
 from tillstar.sinks.export import export_report
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources import fallback
 from tillstar.sources.database import Database, upload_star
 from tillstar.sources.workbooks import DATA_SHEET
+from tillstar.streaming.intake import CsvIntake, LineDeduplication
+from tillstar.streaming.job import StreamJob, read_stream
+from tillstar.streaming.merges import CustomerUpsert, FactMerge
+from tillstar.streaming.totals import ArrivalQuality, DailySales, LiveMeasures
 
 # A password on the command line would show in the process list.
 PASSWORD_VARIABLE = "TILLSTAR_DATABASE_PASSWORD"
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_STREAM_JOBS: dict[str, Callable[[Warehouse, str], StreamJob]] = {
+    "csv-intake": lambda standing, folder: CsvIntake(standing.spark, folder),
+    "dedup-lines": lambda standing, folder: LineDeduplication(standing.spark, folder),
+    "customers": lambda standing, folder: CustomerUpsert(standing.spark, folder, standing.location(CUSTOMERS)),
+    "fact": lambda standing, folder: FactMerge(standing.spark, folder, standing.location(FACT)),
+    "daily-sales": lambda standing, folder: DailySales(standing.spark, folder),
+    "arrival-quality": lambda standing, folder: ArrivalQuality(standing.spark, folder),
+    "measures": lambda standing, folder: LiveMeasures(standing.spark, folder, standing.star()),
+}
+
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, getattr(args, "catalog", None))
 
 
+def _database(args: Namespace) -> Database:
+    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
+
+
 def _setup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recreate staging and the star from CSV exports."""
     return loads.set_up_from_csv(_warehouse(spark, args), args.csv, args.strict, args.load_id)
@@ -50,6 +69,11 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
     print(f"{staging.stage_csv(_warehouse(spark, args), args.csv, args.strict).count()} lines staged")
 
 
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the staging table's violations of each constraint, without loading anything."""
+    return gate_report(_warehouse(spark, args).table(STAGING))
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the staging table into the dimensions and replace the fact table with it."""
     warehouse = _warehouse(spark, args)
@@ -71,8 +95,10 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the exploratory study of the star or, if there is none, of the files given as a fallback."""
+    """Store the exploratory study of the star or, if there is none, of the first fallback that is available."""
     sources = [fallback.star_source(_warehouse(spark, args).star())]
+    if args.url:
+        sources.append(fallback.database_source(spark, _database(args)))
     if args.csv:
         sources.append(fallback.csv_source(spark, args.csv))
     if args.workbooks:
@@ -94,7 +120,14 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _upload(spark: SparkSession, args: Namespace) -> None:
     """Replace the four star tables in a SQL database."""
-    upload_star(_warehouse(spark, args).star(), Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE)))
+    upload_star(_warehouse(spark, args).star(), _database(args))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep live tables current from Parquet files as they land, starting from the warehouse's star."""
+    job = _STREAM_JOBS[args.job](_warehouse(spark, args), args.folder)
+    job.start(read_stream(spark, args.feed, job.source), args.every).awaitTermination()
+    return job.result()
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -111,10 +144,14 @@ _ARGUMENTS = {
     "url": {"help": "the database's JDBC address"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "tables": {"help": "a folder of tables named <table>.parquet"},
+    "job": {"choices": _STREAM_JOBS},
+    "feed": {"help": "the folder in which Parquet files land"},
+    "--every": {"help": "keep running, at an interval such as '1 minute', instead of stopping when caught up"},
     "--strict": {"action": "store_true", "help": "load nothing if any line is refused"},
     "--load-id": {"help": "a name under which a failed load can be taken up again"},
     "--catalog": {"metavar": "DATABASE", "help": "also declare the tables in this catalog database"},
     "--sheet": {"default": DATA_SHEET, "help": "the sheet to read (default: %(default)s)"},
+    "--url": {"help": "the JDBC address of a database with the star, to fall back on"},
     "--csv": {"help": "CSV exports to fall back on"},
     "--workbooks": {"help": "workbooks to fall back on"},
     "--user": {"help": f"the database user; the password is read from ${PASSWORD_VARIABLE}"},
@@ -131,13 +168,15 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "setup": (_setup, "warehouse csv --strict --load-id --catalog --rows --output"),
     "load-workbooks": (_load_workbooks, "warehouse workbooks --sheet --load-id --catalog --rows --output"),
     "stage": (_stage, "warehouse csv --strict --catalog"),
+    "check": (_check, "warehouse --rows --output"),
     "refresh": (_refresh, "warehouse --strict --load-id --catalog --rows --output"),
     "measures": (_measures, "warehouse --show --by --where --since --until --rows --output"),
     "sql": (_sql, "warehouse text --rows --output"),
-    "explore": (_explore, "warehouse folder --csv --workbooks --rows --output"),
+    "explore": (_explore, "warehouse folder --url --user --csv --workbooks --rows --output"),
     "findings": (_findings, "warehouse folder --rows --output"),
     "export": (_export, "warehouse folder"),
     "upload": (_upload, "warehouse url --user"),
+    "stream": (_stream, "job warehouse feed folder --every --rows --output"),
     "query": (_query, "name tables --rows --output"),
 }
 

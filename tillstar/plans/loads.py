@@ -119,7 +119,7 @@ def _load_star(load: Load, staging: DataFrame, accumulate: bool, bucketed: bool
         load.publish()
     star = Star.of(fact, *dimensions.values())
     # Buckets are recorded in the catalog. A load that is run again after a later one must leave them alone.
-    if warehouse.database and warehouse.history()[-1] == load.load_id:
+    if warehouse.database and not load.is_overtaken():
         with load.step("join layout"):
             _lay_out_for_joins(load, star, create=bucketed)
     return star

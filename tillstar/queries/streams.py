@@ -13,7 +13,7 @@ from tillstar.queries.sql_parts import (
     WITH_LOCATIONS,
     total,
 )
-from tillstar.schema import CSV_LINES, CUSTOMERS, FACT, FEED, Table
+from tillstar.schema import CUSTOMERS, FACT
 from tillstar.sources.tables import read_star, table_path
 from tillstar.storage import scratch_folder
 from tillstar.streaming.intake import CsvIntake, LineDeduplication
@@ -33,13 +33,13 @@ def _is_latest(key: str) -> str:
     return f"row_number() OVER (PARTITION BY {key} ORDER BY landed_at DESC, feed_id DESC) = 1"
 
 
-def _catch_up(job: StreamJob, data_dir: str, table: Table) -> DataFrame:
-    return job.catch_up(read_stream(job.spark, table_path(data_dir, table), table))
+def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(read_stream(job.spark, table_path(data_dir, job.source), job.source))
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving CSV lines into staging exactly once, and total the stored lines per file."""
-    return _catch_up(CsvIntake(spark, scratch_folder(spark, "csv_intake")), data_dir, CSV_LINES)
+    return _catch_up(CsvIntake(spark, scratch_folder(spark, "csv_intake")), data_dir)
 
 
 STREAM_CSV_INTAKE_SQL = f"""
@@ -52,7 +52,7 @@ FROM checked GROUP BY file_name
 
 def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-entered lines from the feed, and say per sale which row id was kept."""
-    return _catch_up(LineDeduplication(spark, scratch_folder(spark, "deduplication")), data_dir, FEED)
+    return _catch_up(LineDeduplication(spark, scratch_folder(spark, "deduplication")), data_dir)
 
 
 STREAM_DEDUP_LINES_SQL = f"""
@@ -69,7 +69,7 @@ FROM compared GROUP BY ALL
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer dimension current from the feed, and return it."""
     job = CustomerUpsert(spark, scratch_folder(spark, "customers"), table_path(data_dir, CUSTOMERS))
-    return _catch_up(job, data_dir, FEED)
+    return _catch_up(job, data_dir)
 
 
 STREAM_CUSTOMER_UPSERT_SQL = f"""
@@ -84,7 +84,7 @@ FROM latest UNION ALL SELECT *, NULL FROM dim_customers ANTI JOIN latest USING (
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected lines into the fact table, and return it."""
     job = FactMerge(spark, scratch_folder(spark, "fact"), table_path(data_dir, FACT))
-    return _catch_up(job, data_dir, FEED)
+    return _catch_up(job, data_dir)
 
 
 STREAM_FACT_MERGE_SQL = f"""
@@ -99,7 +99,7 @@ FROM latest UNION ALL FROM fact_sales ANTI JOIN latest USING (row_id)
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live daily and year-to-date sales that take in late lines and corrections."""
-    return _catch_up(DailySales(spark, scratch_folder(spark, "daily_sales")), data_dir, FEED)
+    return _catch_up(DailySales(spark, scratch_folder(spark, "daily_sales")), data_dir)
 
 
 STREAM_DAILY_SALES_SQL = f"""
@@ -114,7 +114,7 @@ FROM latest GROUP BY order_date
 
 def stream_arrival_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed day by day: repeated deliveries, late lines, missing postal codes and broken ranges."""
-    return _catch_up(ArrivalQuality(spark, scratch_folder(spark, "arrivals")), data_dir, FEED)
+    return _catch_up(ArrivalQuality(spark, scratch_folder(spark, "arrivals")), data_dir)
 
 
 STREAM_ARRIVAL_QUALITY_SQL = f"""
@@ -129,7 +129,7 @@ FROM staging_feed GROUP BY landed_date
 def stream_dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline measures per region and category, updated as fact lines arrive."""
     job = LiveMeasures(spark, scratch_folder(spark, "measures"), read_star(spark, data_dir))
-    return _catch_up(job, data_dir, FACT)
+    return _catch_up(job, data_dir)
 
 
 STREAM_DASHBOARD_MEASURES_SQL = f"""

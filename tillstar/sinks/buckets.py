@@ -20,6 +20,7 @@ from tillstar.star import Star
 LINES_PER_BUCKET = 20_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 50_000
 
+_TABLES = (FACT, CUSTOMERS)
 _KEY = CUSTOMERS.key
 # Both tables are partitioned by whether the customer would swell a bucket (1) or not (0).
 _HEAVY = "heavy_customer"
@@ -47,25 +48,27 @@ class CustomerBuckets:
         # A task writes one whole bucket, and so one file, besides its share of the heavy customers' lines.
         task = F.pmod(F.when(is_heavy, F.spark_partition_id()).otherwise(F.hash(_KEY)), F.lit(buckets))
         create_database(self.spark, self.database, folder)
+        # Tables of two versions may disagree on who is heavy, so they must never be joined.
+        for table in _TABLES:
+            drop_table(self.spark, self.name(table))
 
         def write_table(table: Table) -> None:
             rows = star.table(table).select(*table.columns, is_heavy.cast("int").alias(_HEAVY))
             writer = storage.writer(rows.repartitionById(buckets, task))
             writer = writer.partitionBy(_HEAVY).bucketBy(buckets, _KEY).sortBy(_KEY)
-            drop_table(self.spark, self.name(table))
             writer.saveAsTable(self.name(table), path=storage.next_version(self.spark, _folder(folder, table)))
 
-        in_parallel(self.spark, write_table, [FACT, CUSTOMERS])
+        in_parallel(self.spark, write_table, _TABLES)
 
     def exists(self) -> bool:
-        return any(self.spark.catalog.tableExists(self.name(table)) for table in (FACT, CUSTOMERS))
+        return any(self.spark.catalog.tableExists(self.name(table)) for table in _TABLES)
 
     def is_written(self, folder: str) -> bool:
         """Whether both tables were stored in full under `folder` and are in the catalog."""
         return all(
             storage.current_version(self.spark, _folder(folder, table))
             and self.spark.catalog.tableExists(self.name(table))
-            for table in (FACT, CUSTOMERS)
+            for table in _TABLES
         )
 
     def lines(self) -> DataFrame:

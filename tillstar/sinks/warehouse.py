@@ -43,33 +43,38 @@ class Warehouse:
         self.root = storage.absolute(spark, root)
         self.database = database
 
-    def history(self) -> list[str]:
-        """The ids of the published loads, oldest first."""
+    def history(self) -> dict[str, int]:
+        """The number of each published load by its id, oldest first."""
         names = map(_PUBLISHED_NAME.fullmatch, storage.list_names(self.spark, f"{self.root}/published"))
-        return [name[2] for name in names if name]
+        return {name[2]: int(name[1]) for name in names if name}
 
     def locations(self) -> dict[str, str]:
         """The path of each current table, by name."""
         history = self.history()
         if not history:
             return {}
-        return json.loads(storage.read_text(self.spark, self.listing_path(len(history), history[-1])))
+        load_id, number = history.popitem()
+        listing = json.loads(storage.read_text(self.spark, self.listing_path(number, load_id)))
+        return {name: path if ":/" in path else f"{self.root}/{path}" for name, path in listing.items()}
 
     def listing_path(self, number: int, load_id: str) -> str:
         return f"{self.root}/published/{number:08}-{load_id}.json"
 
+    def location(self, table: Table) -> str:
+        return self._find(table, self.locations())
+
     def table(self, table: Table) -> DataFrame:
-        return self._open(table, self.locations())
+        return read_path(self.spark, self.location(table), table)
 
     def star(self) -> Star:
         """The current star. It stays as it is, whatever is published later."""
         locations = self.locations()
-        return Star(lambda table: self._open(table, locations))
+        return Star(lambda table: read_path(self.spark, self._find(table, locations), table))
 
-    def _open(self, table: Table, locations: dict[str, str]) -> DataFrame:
+    def _find(self, table: Table, locations: dict[str, str]) -> str:
         if table.name not in locations:
             raise SourceUnavailable(f"the warehouse at {self.root} has no table {table.name}")
-        return read_path(self.spark, locations[table.name], table)
+        return locations[table.name]
 
     def begin(self, load_id: str | None = None, stop_after: str | None = None) -> Load:
         """Start a load, or take up the one of this id again. It pauses after the step named `stop_after`."""
@@ -106,7 +111,7 @@ class Load:
         self._stop_after = stop_after
         self._is_published = load_id in history
         # The number is part of the folder, so a load that another one overtook starts over on the newer tables.
-        self._number = history.index(load_id) + 1 if self._is_published else len(history) + 1
+        self._number = history.get(load_id) or max(history.values(), default=0) + 1
         self.folder = f"{warehouse.root}/loads/{self._number:08}-{load_id}"
         self._paths: dict[Table, str] = {}
 
@@ -159,11 +164,12 @@ class Load:
         warehouse, spark = self.warehouse, self.warehouse.spark
         locations = warehouse.locations()
         if not self._is_published:
-            if len(warehouse.history()) + 1 != self._number:
+            if self.is_overtaken():
                 raise TillstarError(f"another load was published while '{self.load_id}' ran; run it again")
             locations |= {table.name: path for table, path in self._paths.items()}
-            listing = warehouse.listing_path(self._number, self.load_id)
-            storage.create_text(spark, listing, json.dumps(locations, indent=2))
+            # Paths inside the warehouse are listed from its root, so that it can be moved or copied.
+            listing = {name: path.removeprefix(f"{warehouse.root}/") for name, path in locations.items()}
+            storage.create_text(spark, warehouse.listing_path(self._number, self.load_id), json.dumps(listing))
             self._is_published = True
         if warehouse.database:
             create_database(spark, warehouse.database, warehouse.root)
@@ -171,6 +177,11 @@ class Load:
                 if locations[table.name] == path:
                     recreate_table(spark, warehouse.database, table, path)
 
+    def is_overtaken(self) -> bool:
+        """Whether another load was published after this one began."""
+        history = self.warehouse.history()
+        return any(number >= self._number for load_id, number in history.items() if load_id != self.load_id)
+
     def _write_once(self, name: str, write: Callable[[str], None]) -> str:
         """The path of the finished output `name`. It is written now unless an earlier run of this load did so."""
         spark, folder = self.warehouse.spark, f"{self.folder}/{name}"

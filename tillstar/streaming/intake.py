@@ -11,7 +11,7 @@ from tillstar.functions.money import total
 from tillstar.functions.rows import any_null
 from tillstar.operators.cleaning import standardize
 from tillstar.operators.duplicates import mark_distinct, survivors
-from tillstar.schema import FEED, SALE_KEY, STAGING, Table, schema_of
+from tillstar.schema import CSV_LINES, FEED, SALE_KEY, STAGING, Table, schema_of
 from tillstar.sinks.layouts import TABLE_COLUMN, Split
 from tillstar.sources.csv_files import CSV_QUARANTINE, parse_csv_lines
 from tillstar.streaming.job import MergingJob, StreamJob
@@ -27,6 +27,8 @@ class CsvIntake(StreamJob):
     Both tables are partitions of one file sink, so a batch is committed to the two together.
     """
 
+    source = CSV_LINES
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = Split(STAGING, CSV_QUARANTINE).route(parse_csv_lines(stream))
         return lines.writeStream.format("parquet").partitionBy(TABLE_COLUMN).option("path", self._path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar import storage
-from tillstar.schema import Table
+from tillstar.schema import FEED, Table
 
 # A backlog is worked off in batches of at most this size.
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -56,6 +56,9 @@ class StreamJob(ABC):
     on where it was and neither loses nor doubles a row.
     """
 
+    # The kind of rows that the job takes in.
+    source: Table = FEED
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

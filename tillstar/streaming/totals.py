@@ -12,7 +12,7 @@ from tillstar.functions.rows import any_of, as_rows, record
 from tillstar.operators.checks import line_rules
 from tillstar.operators.measures import with_ratios
 from tillstar.operators.series import with_year_to_date
-from tillstar.schema import MONEY_TOTAL, Table, schema_of
+from tillstar.schema import FACT, MONEY_TOTAL, Table, schema_of
 from tillstar.session import cached
 from tillstar.star import Star
 from tillstar.streaming.job import MergingJob
@@ -119,6 +119,8 @@ class ArrivalQuality(MergingJob):
 class LiveMeasures(MergingJob):
     """The dashboard's headline measures per group of `by`, from a stream of fact lines and fixed dimensions."""
 
+    source = FACT
+
     def __init__(self, spark: SparkSession, folder: str, star: Star, by: Sequence[str] = ("region", "category")):
         super().__init__(spark, folder)
         self.star, self.by = star, by
