@@ -81,6 +81,13 @@ def test_a_table_too_large_to_broadcast_is_joined_with_salt(spark, configure, ho
     assert largest_task_share(salted) < 0.25
 
 
+def test_a_table_of_many_files_is_measured_too(spark, configure, tmp_path):
+    table = storage.store(skewed(spark, hot_key="string(-id)").select("row_id"), str(tmp_path / "100% many files"))
+    assert "_salt" not in plan_of(lookup_join(skewed(spark, hot_row_id="0"), table, ["row_id"]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    assert "_salt" in plan_of(lookup_join(skewed(spark, hot_row_id="0"), table, ["row_id"]))
+
+
 def test_a_window_after_the_star_join_does_not_inherit_its_hot_key(spark, odd_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     lines = read_star(spark, odd_dir).lines()

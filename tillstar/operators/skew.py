@@ -9,9 +9,9 @@ Aggregations need no help, since Spark combines a key's rows before it shuffles
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Sequence
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,8 @@ _MIN_PROBED_ROWS = 10
 _MAX_STREAM_SALTS = 16
 # The stored bytes of a table that one task can safely unpack into a hash map.
 _MAX_HASHED_BYTES = 8 * 2**20
+# More files than this are measured by their folders, which takes one request each.
+_MAX_FILES_TO_MEASURE = 16
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
@@ -69,8 +71,8 @@ def lookup_join(
     Hot keys are looked for in `probed`, if `rows` come from there and are costly to compute. Their rows are
     spread by input partition, or more evenly by a `unique_column`. Either is the same when a task is run again.
     """
-    spark = rows.sparkSession
-    if _is_at_most(table, _broadcast_threshold(spark)):
+    spark, table_bytes = rows.sparkSession, _stored_bytes(table)
+    if table_bytes <= _broadcast_threshold(spark):
         return rows.join(table, list(keys), how)
 
     partitions = _shuffle_partitions(spark)
@@ -81,7 +83,7 @@ def lookup_join(
         is_hot, salts = has_hot_key(rows if probed is None else probed, keys), partitions
         share_per_task = 1 / partitions
     # If a task can hold its share of the table, the rows need not be sorted.
-    strategy = "shuffle_hash" if _is_at_most(table, _MAX_HASHED_BYTES / share_per_task) else "merge"
+    strategy = "shuffle_hash" if table_bytes * share_per_task <= _MAX_HASHED_BYTES else "merge"
     # Equal keys have equal hashes only within one type.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
     spread = F.hash(unique_column) if unique_column else F.spark_partition_id()
@@ -101,7 +103,8 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _is_at_most(table: DataFrame, limit: float) -> bool:
-    """Whether the files behind `table` hold at most `limit` bytes. Counting stops at the limit."""
-    sizes = (storage.size_in_bytes(table.sparkSession, unquote(path)) for path in table.inputFiles())
-    return all(so_far <= limit for so_far in accumulate(sizes, initial=0))
+def _stored_bytes(table: DataFrame) -> int:
+    """An upper bound on the size of the files behind `table`."""
+    files = [unquote(path) for path in table.inputFiles()]
+    paths = files if len(files) <= _MAX_FILES_TO_MEASURE else set(map(posixpath.dirname, files))
+    return sum(storage.size_in_bytes(table.sparkSession, path) for path in paths)

@@ -41,8 +41,8 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(
         storage.require(spark, path), lineSep="\n", pathGlobFilter=_FILE_NAMES, recursiveFileLookup=True
     )
-    if not text.inputFiles():
-        raise SourceUnavailable(f"{path} holds no CSV files")
+    if text.isEmpty():
+        raise SourceUnavailable(f"{path} holds no CSV exports")
     return _number_lines(text)
 
 

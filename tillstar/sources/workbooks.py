@@ -32,6 +32,7 @@ WORKBOOK_QUARANTINE = Table(
 
 _DATE_COLUMNS = [name for name in STAGING_COLUMNS if TYPES[name] == DateType()]
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_SPLIT = 128 * 2**20
 
 # A file gives one record with its `status` and `headers` and, if it is usable, one record per data row with
 # the `texts` of the staging columns. `<date column>_day_zero` is set where that cell is a number.
@@ -54,12 +55,13 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table_path(path):
         archive = read_path(spark, path, WORKBOOK_FILES)
-        # Unpacking costs far more than moving the bytes, so an archive of few files is spread over all cores.
+        # Unpacking costs far more than moving the bytes, so a small archive is spread over all cores.
         cores = spark.sparkContext.defaultParallelism
-        return archive.repartition(cores, "file_name") if len(archive.inputFiles()) < cores else archive
+        is_small = storage.size_in_bytes(spark, path) < cores * _BYTES_PER_SPLIT
+        return archive.repartition(cores, "file_name") if is_small else archive
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
     files = reader.load(storage.require(spark, path))
-    if not files.inputFiles():
+    if files.isEmpty():
         raise SourceUnavailable(f"{path} holds no workbooks")
     return files.select(F.col("path").alias("file_name"), "content")
 
