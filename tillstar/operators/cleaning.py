@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.rows import as_rows, record
+from tillstar.functions.rows import record
 from tillstar.functions.text import title_case
 from tillstar.operators.duplicates import drop_reentered
 from tillstar.operators.frames import constant_rows
@@ -60,14 +60,15 @@ def audit_rules(staging: DataFrame) -> DataFrame:
     The values are counted first, so a rule runs once per spelling instead of once per line.
     """
     before, after = F.col("before"), F.col("after")
-    values = as_rows(record(column_name=name, before=F.col(name).cast("string")) for name in RULES)
+    texts = staging.select(*(F.col(name).cast("string") for name in RULES))
+    values = texts.unpivot([], list(RULES), "column_name", "before")
     standard = F.coalesce(
         *(
             F.when(F.col("column_name") == name, rule.apply(before.try_cast(TYPES[name])).cast("string"))
             for name, rule in RULES.items()
         )
     )
-    spellings = staging.select(values).groupBy("column_name", "before").count().withColumn("after", standard)
+    spellings = values.groupBy("column_name", "before").count().withColumn("after", standard)
     effects = spellings.groupBy("column_name").agg(
         F.sum(F.when(~before.eqNullSafe(after), F.col("count"))).alias("changed_lines"),
         F.count(before).alias("distinct_before"),

@@ -41,8 +41,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(
         storage.require(spark, path), lineSep="\n", pathGlobFilter=_FILE_NAMES, recursiveFileLookup=True
     )
-    if text.isEmpty():
-        raise SourceUnavailable(f"{path} holds no CSV exports")
+    # Fetching the names of many files is slow, so that is done only if there is no line at all.
+    if text.isEmpty() and not text.inputFiles():
+        raise SourceUnavailable(f"{path} holds no CSV files")
     return _number_lines(text)
 
 

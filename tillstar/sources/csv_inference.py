@@ -21,7 +21,9 @@ def _narrowest_type(value: Column) -> Column:
     """The position in `INFERRED_TYPES` of the first type that holds `value`."""
     text = F.trim(value)
     is_integer = text.rlike(INTEGER) & text.try_cast("long").isNotNull()
-    return F.when(text.rlike(NUMBER), F.when(is_integer, 0).otherwise(1)).when(value.isNotNull(), 2)
+    # Signs and digits sort before the colon and letters after it, which spares most text the patterns.
+    is_number = (text < ":") & text.rlike(NUMBER)
+    return F.when(is_number, F.when(is_integer, 0).otherwise(1)).when(value.isNotNull(), 2)
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:

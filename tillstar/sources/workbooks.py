@@ -61,7 +61,7 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
         return archive.repartition(cores, "file_name") if is_small else archive
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
     files = reader.load(storage.require(spark, path))
-    if files.isEmpty():
+    if files.isEmpty() and not files.inputFiles():
         raise SourceUnavailable(f"{path} holds no workbooks")
     return files.select(F.col("path").alias("file_name"), "content")
 
