@@ -186,7 +186,7 @@ def judge(measured: DataFrame, calibration: DataFrame, stratum: str = "lang") ->
     broken = F.map_keys(F.map_filter(excess, lambda _, steps: steps > 0))
     return (
         lookup_join(keyed, own, ["_stratum"], "left")
-        .withColumn("_cutoffs", F.coalesce("_cutoffs", pooled))
+        .withColumn("_cutoffs", F.coalesce("_cutoffs", pooled, F.create_map()))
         .withColumn("broken_rules", broken)
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         .drop("_stratum", "_cutoffs")
