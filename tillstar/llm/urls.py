@@ -45,7 +45,7 @@ class TreeSettings:
     bands: int = 5
     # Whatever follows this many segments of a path is one last segment.
     depth: int = 6
-    # How many labels the host's share of bad pages is worth for a template, and the overall share for a host.
+    # How many labels the host's share of bad pages is worth for a template, and the usual share for a host.
     smoothing: float = 5.0
     # A template is blocked from this smoothed share of bad pages on.
     min_purity: float = 0.7
@@ -128,16 +128,20 @@ def _branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _with_purity(shapes: DataFrame, smoothing: float) -> DataFrame:
-    """Each template's share of bad pages, drawn towards that of its host, which is drawn towards the overall one."""
+    """Each template's share of bad pages, drawn towards that of its host, which is drawn towards the usual one.
+
+    In the usual share each host counts once, so one huge spam site casts no doubt on the others.
+    """
 
     def smoothed(prefix: str, prior: Column) -> Column:
         return F.try_divide(F.col(f"{prefix}bad") + smoothing * prior, F.col(f"{prefix}labelled") + smoothing)
 
-    overall = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled") + smoothing)).first()[0] or 0.0
+    hosts, host_share = _sums(shapes, "host", prefix="host_"), F.try_divide("host_bad", "host_labelled")
+    usual = hosts.agg(F.try_divide(F.sum(host_share), F.count(host_share) + smoothing)).first()[0] or 0.0
     purities = (
         _sums(shapes, "host", "template")
-        .join(_sums(shapes, "host", prefix="host_"), "host")
-        .select("template", smoothed("", smoothed("host_", F.lit(overall))).alias("purity"))
+        .join(hosts, "host")
+        .select("template", smoothed("", smoothed("host_", F.lit(usual))).alias("purity"))
     )
     rated = lookup_join(shapes.drop(*_COUNTS), materialize(purities, "url_purities"), ["template"])
     return materialize(rated, "url_templates")
