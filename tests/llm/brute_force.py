@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
@@ -18,6 +19,10 @@ def lower_words(text: str | None) -> list[str]:
     return words((text or "").encode().lower().decode())
 
 
+def letter_runs(text: str | None) -> list[str]:
+    return "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in (text or "").lower()).split()
+
+
 def is_held_out(doc_id: int, folds: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % folds == 0
 
@@ -46,14 +51,15 @@ def mix_targets(sizes: Mapping, weights: Mapping, budget: float, max_repeats: in
     targets, left = {source: 0.0 for source in sizes if not weights.get(source)}, budget * sum(sizes.values())
     while sharing := [source for source in sizes if source not in targets]:
         shares = {source: left * weights[source] / sum(weights[other] for other in sharing) for source in sharing}
-        full = {source: max_repeats * sizes[source] for source in sharing if shares[source] > max_repeats * sizes[source]}
+        limits = {source: max_repeats * sizes[source] for source in sharing}
+        full = {source: limit for source, limit in limits.items() if shares[source] > limit}
         targets |= full or shares
         left -= sum(full.values())
     return targets
 
 
 def overlaps(document: str | None, item: str | None, window: int = 13, agreeing: int = 11, shortest: int = 6) -> bool:
-    own, other = (re.findall(r"[^\W_]+", (text or "").lower()) for text in (document, item))
+    own, other = letter_runs(document), letter_runs(item)
     places = defaultdict(list)
     for place, word in enumerate(other):
         places[word].append(place)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_MAX_REPEATS = 2
 
+_LOWER_CASE = f"translate({{}}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_WORDS = f"regexp_extract_all(coalesce(text, ''), '{columns.WORD}')"
+_LOWER_WORDS = f"regexp_extract_all(coalesce({_LOWER_CASE.format('text')}, ''), '{columns.WORD}')"
+
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes the cutoffs that the labels certify for its language."""
@@ -50,6 +55,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(measured, calibration).select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
+QUALITY_COUNTS_SQL = f"""
+WITH parts AS (
+    SELECT doc_id, {_WORDS} AS words, len(regexp_extract_all(coalesce(text, ''), '{quality.SYMBOL}')) AS n_symbols,
+        [line FOR line IN split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{columns.WORD}')] AS lines
+    FROM documents),
+places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
+windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS phrase
+    FROM places WINDOW own AS (PARTITION BY doc_id ORDER BY place)),
+twins AS (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+repeats AS (SELECT doc_id, count(DISTINCT place + range) AS covered FROM twins, range(3) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM parts LEFT JOIN repeats USING (doc_id)
+"""
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by dictionaries from the four fifths that are not held out."""
     documents, held_out = tables.read(spark, data_dir, "documents"), columns.held_out(CLASSIFIER_FOLDS)
@@ -81,6 +104,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages.withColumn("is_bad", urls.is_thin("html")), URL_RULES)
 
 
+URL_RULE_MATCHES_SQL = f"""
+WITH rules(verdict, rule_host, rule_path) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+found AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS of FROM pages),
+parsed AS (SELECT page_id, {_LOWER_CASE.format("of.host")} AS host, of.path AS path FROM found)
+SELECT page_id, host, path, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule
+FROM parsed LEFT JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+GROUP BY ALL
+"""
+
+
 def mix_plan(measured: DataFrame) -> DataFrame:
     """The production mix: one and a half times the corpus, by weights of 3, 1 and 2, with no text over twice."""
     return mixing.plan_mix(measured, mixing.weights_in_turn(MIX_WEIGHTS), [MIX_BUDGET], MIX_MAX_REPEATS)
@@ -112,3 +145,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, which share 80% of their word pairs, and whether it is the one kept."""
     documents = tables.read(spark, data_dir, "documents")
     return near_duplicates.find_groups(documents, near_duplicates.Similarity(shingle_words=2))
+
+
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE texts AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', unnest(words[:greatest(len(words) - 1, 1)]), unnest(words[2:])) AS shingle
+    FROM texts),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT one.doc_id, other.doc_id AS partner FROM sized one JOIN sized other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 80 * (one.n_shingles + other.n_shingles - count(*))),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, n_shingles, min(origin) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
