@@ -123,6 +123,18 @@ def test_the_forecast_holds_up_against_repeating_last_year(spark, request, folde
     assert (months.forecast_sales - actual).abs().sum() <= 1.1 * (before - actual).abs().sum()
 
 
+def test_every_earlier_year_is_learned_from(spark):
+    def total(sales_by_year):
+        days = {f"{year:04}-{month:02}-01": sales for year, sales in sales_by_year.items() for month in range(1, 13)}
+        star = star_of(spark, [line(n, order_date=day, sales=sales) for n, (day, sales) in enumerate(days.items())])
+        return sum(values(forecast.forecast_monthly_sales(star, 2024), "forecast_sales"))
+
+    recent = {2019: 120, 2020: 100, 2021: 150, 2022: 140, 2023: 170}
+    assert total({2018: 10, **recent}) > total(recent) > total({2018: 900, **recent})
+    assert total({2018: 100, 2019: 100}) == pytest.approx(forecast.MODEL_WEIGHT * 1200)
+    assert total({1: 1, 2: 9000}) < float("inf")
+
+
 def test_the_forecast_does_not_see_its_own_year(spark, odd_dir):
     star = read_star(spark, odd_dir)
     with_year, without_year = (

@@ -10,7 +10,10 @@ from tillstar.functions.money import as_total, ratio_or_zero
 from tillstar.operators.totals import totals
 from tillstar.star import Star
 
-HISTORY_YEARS = 3
+# Each year counts this much, compared with the one after it.
+YEARLY_DECAY = 0.8
+# Growing a year's sales to the forecast year multiplies or divides them by at most this, however old the year is.
+MAX_GROWTH = 1000.0
 # The forecast blends the model with last year's sales, which damps the growth and keeps a group's own seasons.
 MODEL_WEIGHT = 0.6
 
@@ -18,10 +21,10 @@ MODEL_WEIGHT = 0.6
 def forecast_monthly_sales(star: Star, year: int, label: str = "category") -> DataFrame:
     """Per group and month of `year`: `forecast_sales` beside `actual_sales` and `sales_year_before`.
 
-    Only earlier years are learned from. Each recent year is grown to `year` at the business's usual rate,
-    and the median of those gives a typical year per group. Its total is spread over the months in the
-    seasonal shape of all groups together. Medians keep a freak month, or one without any trade, from
-    bending the forecast.
+    All earlier years are learned from, and no others. Each is grown to `year` at the business's usual rate, and
+    the median of those, in which recent years weigh more, gives a typical year per group. Its total is spread over
+    the months in the seasonal shape of all groups together. Medians keep a freak month, or one without any trade,
+    from bending the forecast.
 
     The lines are read once; everything else works on one row per group and month.
     """
@@ -39,7 +42,7 @@ def forecast_monthly_sales(star: Star, year: int, label: str = "category") -> Da
     )
     months = F.explode(F.sequence(F.lit(1), F.lit(12)))
     calendar = monthly.where(years_ago > 0).select(label).distinct().withColumn("month", months)
-    modelled = _seasonal_model(monthly.where(years_ago.between(1, HISTORY_YEARS)), calendar, label)
+    modelled = _seasonal_model(monthly.where(years_ago > 0), calendar, label)
 
     before = as_total("before")
     blend = MODEL_WEIGHT * F.coalesce("modelled", F.lit(0.0)) + (1 - MODEL_WEIGHT) * before
@@ -56,29 +59,31 @@ def forecast_monthly_sales(star: Star, year: int, label: str = "category") -> Da
     )
 
 
+def _recent_median(value: Column | str) -> Column:
+    """A median in which a row's weight falls with its `years_ago`, but never to nothing."""
+    return F.percentile(value, 0.5, F.ceil(1000 * F.pow(F.lit(YEARLY_DECAY), "years_ago")))
+
+
 def _yearly_growth(business: DataFrame) -> Column:
-    """The median factor per year by which a month's sales exceed those of the same month in earlier years."""
-    same_month = Window.partitionBy("month").orderBy("years_ago")
-    log_sales, years_ago = F.log("business_sales"), F.col("years_ago")
-    slopes = (
-        (log_sales - F.lead(log_sales, gap).over(same_month)) / (F.lead(years_ago, gap).over(same_month) - years_ago)
-        for gap in range(1, HISTORY_YEARS)
-    )
-    observed = business.select(F.array(*slopes).alias("slopes")).select(F.explode("slopes").alias("slope"))
-    return observed.agg(F.exp(F.coalesce(F.median("slope"), F.lit(0.0)))).scalar()
+    """The median factor per year by which a month's sales exceed those of the same month in any earlier year."""
+    later = business.toDF("later_years_ago", "month", "later_sales")
+    pairs = business.join(later, "month").where(F.col("later_years_ago") < F.col("years_ago"))
+    slope = (F.log("later_sales") - F.log("business_sales")) / (F.col("years_ago") - F.col("later_years_ago"))
+    return pairs.agg(F.exp(F.coalesce(_recent_median(slope), F.lit(0.0)))).scalar()
 
 
 def _seasonal_model(history: DataFrame, calendar: DataFrame, label: str) -> DataFrame:
     """The `modelled` sales of each group and month."""
     business = history.groupBy("years_ago", "month").agg(F.sum("total_sales").alias("business_sales"))
-    grown = as_total("total_sales") * F.pow(_yearly_growth(business), "years_ago")
+    growth = F.pow(_yearly_growth(business), "years_ago")
+    grown = as_total("total_sales") * F.least(F.greatest(growth, F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
     # A month in which the business traded and a group did not counts as 0 for that group.
     typical_year = (
         calendar.join(business, "month")
         .join(history, [label, "years_ago", "month"], "left")
         .withColumn("grown", grown)
         .groupBy(label, "month")
-        .agg(F.median("grown").alias("typical"))
+        .agg(_recent_median("grown").alias("typical"))
     )
 
     def typical_total(*by: str) -> Column:
