@@ -5,13 +5,14 @@ from __future__ import annotations
 import inspect
 import io
 import math
-from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -69,6 +70,19 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue().rsplit("== Initial Plan ==", 1)[0]
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter[str]]:
+    """Counts, once the block has ended, the rows that its jobs have 'read' from tables and 'shuffled'."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def sql_of(query: Callable) -> str | None:
     """The SQL that stands beside a query, if SQL can state it."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

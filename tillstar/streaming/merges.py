@@ -21,10 +21,13 @@ VERSION = ("landed_at", "feed_id")
 REFUSED_DELIVERIES = Table("refused_deliveries", StructType([*FEED.schema, StructField("reason", StringType())]))
 
 
-def latest_deliveries(spark: SparkSession, folder: str, table: Table, seed: str | None = None) -> MergedTable:
+def latest_deliveries(
+    spark: SparkSession, folder: str, table: Table, seed: str | None = None, ordered: bool = False
+) -> MergedTable:
     """A stored `table` that holds the latest delivery of each key, and says which delivery that was."""
     versioned = Table(table.name, StructType([*table.schema, *(FEED.schema[name] for name in VERSION)]))
-    return MergedTable(spark, folder, versioned, partial(keep_latest, key=table.key, version=VERSION), table.key, seed)
+    latest = partial(keep_latest, key=table.key, version=VERSION)
+    return MergedTable(spark, folder, versioned, latest, table.key, seed, ordered)
 
 
 class CustomerUpsert(MergingJob):

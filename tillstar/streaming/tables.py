@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar import storage
@@ -17,6 +18,8 @@ from tillstar.schema import Table
 from tillstar.sources.tables import read_path
 
 _LAYER_NAME = re.compile(r"layer-(\d+)-(\d+)_\w+")
+_ORDERED_PAGE_ROWS = 2000
+_MAX_KEY_RANGES = 128
 
 
 class _Layer(NamedTuple):
@@ -38,6 +41,9 @@ class MergedTable:
     While the table is small, or has no `key`, each batch writes it anew, merged in full. A large table is not
     rewritten for a small batch: recent changes gather in a layer above it, and a layer is merged into the
     next once it has grown to half its size. A row is thus rewritten a logarithmic number of times.
+
+    The layers of a table that is `ordered` by a whole-number key are written in that order, so that `rows_before`
+    reads only the Parquet pages in which the wanted keys can lie.
     """
 
     spark: SparkSession
@@ -46,6 +52,7 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     key: str | None = None
     seed: str | None = None
+    ordered: bool = False
     small_bytes: int = 64 * 2**20
     # Replaced layers stay this long for the readers that are still on them.
     keep_seconds: float = 3600
@@ -68,7 +75,7 @@ class MergedTable:
         path = f"{self.path}/{name}"
         stored = self._read_layers(absorbed)
         merged = self.combine(stored.unionByName(rows, allowMissingColumns=True).select(self.table.columns))
-        storage.writer(as_table(merged, self.table)).save(path)
+        self._write(as_table(merged, self.table), path)
         self._written.add(path)
         self._retire([layer.path for layer in absorbed if layer.path in self._written])
 
@@ -85,9 +92,19 @@ class MergedTable:
 
     def rows_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows that the given keys had before a batch."""
-        rows = self._read_layers(self._layers(through=batch_id))
+        layers = self._layers(through=batch_id)
+        rows = self._read_layers(layers)
+        if layers and self.ordered:
+            rows = rows.where(_in_any_range(self.key, _covering_ranges(keys, self.key)))
         return self.combine(rows.join(keys.select(self.key), self.key, "left_semi"))
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.ordered:
+            in_order = rows.repartitionByRange(self.key).sortWithinPartitions(self.key)
+            storage.writer(in_order).option("parquet.page.row.count.limit", _ORDERED_PAGE_ROWS).save(path)
+        else:
+            storage.writer(rows).save(path)
+
     def _read_layers(self, layers: list[_Layer]) -> DataFrame:
         frames = [read_path(self.spark, layer.path, self.table).select(self.table.columns) for layer in layers]
         return union_all(frames) if frames else empty_table(self.spark, self.table)
@@ -123,3 +140,26 @@ class MergedTable:
             self._written.remove(path)
             del self._replaced_at[path]
         self._replaced_at |= dict.fromkeys(paths, now)
+
+
+def _covering_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all keys of `rows` and leave out the widest gaps between them.
+
+    The keys are grouped in cells that are fine enough to show those gaps, yet few enough to collect.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return []
+    cell = F.floor(F.col(key) / max((high - low) / (100 * _MAX_KEY_RANGES), 1.0))
+    cells = sorted(row[1:] for row in rows.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    after_widest_gaps = sorted(range(1, len(cells)), key=lambda place: cells[place - 1][1] - cells[place][0])
+    cuts = [0, *sorted(after_widest_gaps[: _MAX_KEY_RANGES - 1]), len(cells)]
+    return [(cells[start][0], cells[end - 1][1]) for start, end in pairwise(cuts)]
+
+
+def _in_any_range(key: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """The condition as a balanced tree, since Spark and Parquet both walk it by recursion."""
+    if len(ranges) < 2:
+        return F.col(key).between(*ranges[0]) if ranges else F.lit(False)
+    half = len(ranges) // 2
+    return _in_any_range(key, ranges[:half]) | _in_any_range(key, ranges[half:])

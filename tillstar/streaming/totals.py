@@ -57,11 +57,14 @@ def increments(stream: DataFrame, by: Sequence[str], member: str, **sums: Column
 
 
 class DailySales(MergingJob):
-    """Sales per order date and since 1 January, in which only the latest delivery of each line counts."""
+    """Sales per order date and since 1 January, in which only the latest delivery of each line counts.
+
+    The counted lines are stored in the order of their row ids, and a batch reads only the ranges that it touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = latest_deliveries(spark, folder, COUNTED_LINES)
+        self.lines = latest_deliveries(spark, folder, COUNTED_LINES, ordered=True)
         self.days = MergedTable(spark, folder, DAILY_SALES, self._combine_days)
 
     @staticmethod
