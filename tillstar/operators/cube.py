@@ -23,11 +23,15 @@ def cube(star: Star, by: Sequence[str]) -> DataFrame:
     cells are expanded. However many lines an order has, its set is smaller than the result.
     """
     lines = star.add_attributes(with_calendar(star.fact, by), by, how="left")
-    amounts = [total(name).alias(name) for name in ("sales", "profit")]
-    cell_amounts = lines.groupBy(*by).agg(F.array(F.struct(*by)).alias("cells"), *amounts).drop(*by)
-    order_cells = lines.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct(*by))).alias("cells"))
-    order_counts = order_cells.groupBy("cells").agg(F.count("order_id").alias("orders"))
-    shares = _once_per_group(cell_amounts.unionByName(order_counts, allowMissingColumns=True), by)
+    # One pass over the joined lines gives each order's cells, and each cell's amounts.
+    is_order = F.grouping("order_id") == 0
+    parts = lines.withColumn("cell", F.struct(*by)).groupingSets([["order_id"], list(by)], "order_id", *by)
+    parts = parts.agg(
+        F.sort_array(F.collect_set("cell")).alias("cells"),
+        *(F.when(~is_order, F.sum(name)).alias(name) for name in ("sales", "profit")),
+    )
+    amounts = (total(name).alias(name) for name in ("sales", "profit"))
+    shares = _once_per_group(parts.groupBy("cells").agg(F.count("order_id").alias("orders"), *amounts), by)
     groups = shares.groupBy(*by).agg(
         total("sales").alias("total_sales"),
         total("profit").alias("total_profit"),

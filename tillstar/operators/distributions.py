@@ -19,6 +19,7 @@ MONEY_METRICS = ("sales", "profit")
 BINS = 50
 CURVE_POINTS = 200
 
+_MOMENTS = {"min": F.min, "max": F.max, "count": F.count, "stddev": F.stddev}
 # Beyond this many bandwidths a Gaussian term is below 1e-42, which no number of lines makes visible.
 _KERNEL_REACH = 14
 # Lower heights are reported as 0.
@@ -27,18 +28,27 @@ _NEGLIGIBLE_HEIGHT = 1e-9
 _CELLS_PER_BANDWIDTH = 64
 
 
-def _with_axes(rows: DataFrame, lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Add `axes` to `rows`: each metric's `low` end and `span` over `lines`, in ticks.
+def moments_of(lines: DataFrame, metrics: Sequence[str] = MONEY_METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, each metric's `_min`, `_max`, `_count` and `_stddev`.
+
+    Every figure of this module needs a pass for them, unless it is given these `moments`.
+    """
+    aggregates = (moment(name).alias(f"{name}_{label}") for name in metrics for label, moment in _MOMENTS.items())
+    return lines.groupBy(*by).agg(*aggregates)
+
+
+def _with_axes(rows: DataFrame, moments: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Add `axes` to `rows`: each metric's `low` end and `span`, in ticks.
 
     The axis of a constant metric is widened by half a unit each way.
     """
 
     def axis(name: str) -> Column:
-        low, high = ticks(F.min(name)), ticks(F.max(name))
+        low, high = ticks(f"{name}_min"), ticks(f"{name}_max")
         padding = F.when(low == high, TICKS_PER_UNIT // 2).otherwise(0)
         return record(low=low - padding, span=high - low + 2 * padding)
 
-    return rows.withColumn("axes", lines.agg(record(**{name: axis(name) for name in metrics})).scalar())
+    return rows.withColumn("axes", moments.select(record(**{name: axis(name) for name in metrics})).scalar())
 
 
 def _bin_no(name: str, bins: int) -> Column:
@@ -48,16 +58,19 @@ def _bin_no(name: str, bins: int) -> Column:
     return F.when(F.isnotnull(name), F.least(position, F.lit(bins - 1))).cast("int")
 
 
-def histograms(lines: DataFrame, metrics: Sequence[str] = MONEY_METRICS, bins: int = BINS) -> DataFrame:
+def histograms(
+    lines: DataFrame, metrics: Sequence[str] = MONEY_METRICS, bins: int = BINS, moments: DataFrame | None = None
+) -> DataFrame:
     """Per metric, the number of lines in each of `bins` equal bins, empty ones included."""
+    moments = moments or moments_of(lines, metrics)
     binned = as_rows(record(metric=name, bin_no=_bin_no(name, bins)) for name in metrics)
-    counts = _with_axes(lines, lines, metrics).select(binned).groupBy("metric", "bin_no").count()
+    counts = _with_axes(lines, moments, metrics).select(binned).groupBy("metric", "bin_no").count()
 
     def edge(number: Column) -> Column:
         return (F.col("axis.low") * bins + number * F.col("axis.span")) / (bins * TICKS_PER_UNIT)
 
     every_bin = (
-        _with_axes(lines.sparkSession.range(bins, numPartitions=1), lines, metrics)
+        _with_axes(lines.sparkSession.range(bins, numPartitions=1), moments, metrics)
         .select(
             as_rows(record(metric=name, axis=F.col("axes")[name]) for name in metrics),
             F.col("id").cast("int").alias("bin_no"),
@@ -73,21 +86,23 @@ def histograms(lines: DataFrame, metrics: Sequence[str] = MONEY_METRICS, bins: i
     )
 
 
-def scatter_grid(lines: DataFrame, by: Sequence[str], binned: Sequence[str], bins: int = BINS) -> DataFrame:
+def scatter_grid(
+    lines: DataFrame, by: Sequence[str], binned: Sequence[str], bins: int = BINS, moments: DataFrame | None = None
+) -> DataFrame:
     """A scatter plot as counts of lines and of losses per cell. All groups of `by` share the binned axes."""
     cell = [*by, *(_bin_no(name, bins).alias(f"{name}_bin") for name in binned)]
-    cells = _with_axes(lines, lines, binned).groupBy(cell)
+    cells = _with_axes(lines, moments or moments_of(lines, binned), binned).groupBy(cell)
     return cells.agg(F.count("*").alias("line_count"), F.count_if(is_loss()).alias("loss_count"))
 
 
-def sales_profit_grid(lines: DataFrame, bins: int = BINS) -> DataFrame:
+def sales_profit_grid(lines: DataFrame, bins: int = BINS, moments: DataFrame | None = None) -> DataFrame:
     """Sales against profit by category: do larger lines earn more?"""
-    return scatter_grid(lines, ["category"], ["sales", "profit"], bins)
+    return scatter_grid(lines, ["category"], ["sales", "profit"], bins, moments)
 
 
-def discount_profit_grid(lines: DataFrame, bins: int = BINS) -> DataFrame:
+def discount_profit_grid(lines: DataFrame, bins: int = BINS, moments: DataFrame | None = None) -> DataFrame:
     """Each discount against profit by category: where do promotions turn into losses?"""
-    return scatter_grid(lines, ["category", "discount"], ["profit"], bins)
+    return scatter_grid(lines, ["category", "discount"], ["profit"], bins, moments)
 
 
 def density_curves(
@@ -97,6 +112,7 @@ def density_curves(
     exact: bool = True,
     points: int = CURVE_POINTS,
     bins: int = BINS,
+    moments: DataFrame | None = None,
 ) -> DataFrame:
     """Gaussian density curves with Scott's bandwidth, scaled to overlay a histogram of `bins` bins.
 
@@ -107,12 +123,12 @@ def density_curves(
     curve = [*by, "metric"]
     value, low, step, bandwidth = F.col("value"), F.col("low"), F.col("step"), F.col("bandwidth")
     values = metric_values(lines, metrics, by).withColumn("value", value.cast("double"))
-    shapes = values.groupBy(*curve).agg(
-        F.min(value).alias("low"),
-        ((F.max(value) - F.min(value)) / (points - 1)).alias("step"),
-        (F.stddev(value) * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-    )
 
+    def shape(name: str) -> Column:
+        least, greatest, count, deviation = (F.col(f"{name}_{label}").cast("double") for label in _MOMENTS)
+        return record(metric=name, low=least, step=(greatest - least) / (points - 1), bandwidth=deviation * count**-0.2)
+
+    shapes = (moments or moments_of(lines, metrics, by)).select(*by, as_rows(map(shape, metrics)))
     cell = value - low if exact else F.floor((value - low) / bandwidth * _CELLS_PER_BANDWIDTH)
     masses = (
         lookup_join(values, storage.materialize(shapes.where(step > 0)), curve)

@@ -77,6 +77,14 @@ def keep_first(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     return numbered.where(F.col("_place") == 1).drop("_place")
 
 
+def keep_first_counted(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
+    """`keep_first`, with each sale's `line_count`. A sale's lines are combined before the shuffle."""
+    others = ["row_id", *(name for name in lines.columns if name not in (*keys, "row_id"))]
+    nulls_last = F.struct(*(part for name in others for part in (F.isnull(name), name)))
+    sales = lines.groupBy(*keys).agg(F.min(nulls_last).alias("_first"), F.count("*").alias("line_count"))
+    return sales.select(*keys, "_first.*", "line_count").select(*lines.columns, "line_count")
+
+
 def keep_latest(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest `version` columns. Null is lowest; the other columns settle ties."""
     others = [name for name in rows.columns if name not in (key, *version)]

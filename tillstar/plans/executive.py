@@ -11,9 +11,11 @@ from tillstar.functions.money import ratio
 from tillstar.functions.rows import as_column, as_rows, record
 from tillstar.operators import findings, reports
 from tillstar.operators.frames import union_all
+from tillstar.operators.totals import totals
 from tillstar.session import in_parallel
 from tillstar.star import Star
 
+_SUMS = ("line_count", "total_sales", "total_profit", "discounts")
 _RESULT_FIGURES = ("total_sales", "total_profit", "profit_margin", "mean_discount")
 
 
@@ -23,7 +25,7 @@ def write_findings(star: Star, folder: str) -> DataFrame:
     Each finding has a `finding_no`, a `topic`, and a `headline` for each `subject` it is about, such as a
     category or a state. There is one row per `figure` that supports a headline.
     """
-    parts = [_discounts, _categories, _sub_categories, _seasons, _states, _shipping, _segments, _quantities]
+    parts = [_discounts, _products, _seasons, _states, _shipping, _segments, _quantities]
     spark = star.fact.sparkSession
     report = union_all(in_parallel(spark, lambda part: storage.checkpoint(part(star)), parts))
     return storage.store(report.hint("rebalance"), storage.next_version(spark, folder))
@@ -52,9 +54,15 @@ def _amount(name: str) -> Column:
     return F.format_number(name, 0)
 
 
-def _results(star: Star, label: str) -> DataFrame:
-    margin = ratio("total_profit", "total_sales")
-    return findings.discounted_totals(star, label).withColumn("profit_margin", margin)
+def _sums(star: Star, *by: str) -> DataFrame:
+    return storage.checkpoint(totals(star, by, discounts=F.col("discount")).select(*by, *_SUMS))
+
+
+def _results(sums: DataFrame, label: str) -> DataFrame:
+    groups = sums.groupBy(label).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    return groups.withColumns(
+        {"profit_margin": ratio("total_profit", "total_sales"), "mean_discount": ratio("discounts", "line_count")}
+    )
 
 
 def _discounts(star: Star) -> DataFrame:
@@ -86,8 +94,13 @@ def _discounts(star: Star) -> DataFrame:
     return _finding(1, "discounts and profit", rows, "subject", headline, *figures)
 
 
-def _categories(star: Star) -> DataFrame:
-    categories = storage.checkpoint(_results(star, "category"))
+def _products(star: Star) -> DataFrame:
+    sums = _sums(star, "category", "sub_category")
+    worst = _least_profitable(4, "least profitable sub-categories", _results(sums, "sub_category"), "sub_category")
+    return _categories(_results(sums, "category")).unionByName(worst)
+
+
+def _categories(categories: DataFrame) -> DataFrame:
     weakest = categories.orderBy(F.asc_nulls_last("profit_margin"), "category").limit(1)
     strongest = categories.orderBy(F.desc("total_profit"), "category").limit(1)
     margin = _percent("profit_margin")
@@ -110,10 +123,6 @@ def _least_profitable(number: int, topic: str, results: DataFrame, label: str) -
     return _finding(number, topic, worst, label, headline, *_RESULT_FIGURES)
 
 
-def _sub_categories(star: Star) -> DataFrame:
-    return _least_profitable(4, "least profitable sub-categories", _results(star, "sub_category"), "sub_category")
-
-
 def _seasons(star: Star) -> DataFrame:
     holidays = findings.seasonality(star).where(F.col("period_name") == "NovDec")
     headline = _say("November and December brought %s of the sales of %s.", _percent("sales_share"), "order_year")
@@ -121,7 +130,7 @@ def _seasons(star: Star) -> DataFrame:
 
 
 def _states(star: Star) -> DataFrame:
-    states = storage.checkpoint(_results(star, "state"))
+    states = _results(_sums(star, "state"), "state")
     leaders = reports.with_ranks(states).orderBy("sales_rank", "state").limit(2)
     headline = _say(
         "%s ranks %s in sales with %s, and %s in profit with %s.",

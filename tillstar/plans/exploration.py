@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import storage
+from tillstar.functions.lines import shipping_days
+from tillstar.functions.money import total
 from tillstar.functions.rows import record
 from tillstar.operators import distributions, profiling, reports
 from tillstar.operators.correlation import correlation_matrix
-from tillstar.operators.duplicates import keep_first
+from tillstar.operators.duplicates import keep_first, keep_first_counted
 from tillstar.operators.frames import constant_rows, melt_totals, union_all, with_line_metrics
 from tillstar.operators.quartiles import box_stats
-from tillstar.schema import FACT
+from tillstar.schema import FACT, LINE_COLUMNS, LOCATIONS
 from tillstar.session import in_parallel
 from tillstar.star import Star
 
@@ -26,14 +28,17 @@ log = logging.getLogger(__name__)
 # The tables of a report that need the single lines.
 LINE_SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "box_stats": box_stats,
-    "density_curves": distributions.density_curves,
     "correlation_matrix": correlation_matrix,
     "column_profile": profiling.column_profile,
     "monthly_detail": reports.monthly_detail,
+    "top_product": lambda lines: reports.best_selling(Star.flat(lines), "product_name"),
+}
+# Those that also need the extremes and the spread of sales and profit.
+SCALED_SECTIONS: dict[str, Callable[..., DataFrame]] = {
+    "density_curves": distributions.density_curves,
     "histograms": distributions.histograms,
     "sales_profit_grid": distributions.sales_profit_grid,
     "discount_profit_grid": distributions.discount_profit_grid,
-    "top_product": lambda lines: reports.best_selling(Star.flat(lines), "product_name"),
 }
 # The tables that follow from the far smaller 'monthly_detail'.
 SUMMARY_SECTIONS: dict[str, Callable[[Star], DataFrame]] = {
@@ -66,12 +71,12 @@ class AnalysisFrame:
 
 
 def _one_line_per_sale(star: Star) -> DataFrame:
-    """`keep_first` of the joined star, without shuffling its attributes.
+    """`keep_first_counted` of the joined star, with one join per dimension and no names in the shuffle by sale.
 
     The lines of a sale share their customer and product, so only the location can drop some of them.
     """
-    located = star.lines(*FACT.columns, "region").select(FACT.columns)
-    return star.with_fact(keep_first(located)).lines()
+    sales = keep_first_counted(star.lines(*FACT.columns, *LOCATIONS.attributes))
+    return star.with_fact(sales).lines(*LINE_COLUMNS, "line_count")
 
 
 def prepare_frame(source: Star | DataFrame) -> AnalysisFrame:
@@ -80,12 +85,10 @@ def prepare_frame(source: Star | DataFrame) -> AnalysisFrame:
     The frame is stored in the shared folder, so that its joins run once and each figure reads only the
     columns it needs.
     """
-    if isinstance(source, Star):
-        lines, sales = source.lines(), _one_line_per_sale(source)
-    else:
-        lines, sales = source, keep_first(source)
+    sales = _one_line_per_sale(source) if isinstance(source, Star) else keep_first_counted(source)
     frame = storage.materialize(with_line_metrics(sales), "analysis_frame")
-    prepared = AnalysisFrame(frame, *in_parallel(lines.sparkSession, lambda rows: rows.count(), [lines, frame]))
+    lines_loaded, row_count = frame.agg(F.sum("line_count"), F.count("*")).first()
+    prepared = AnalysisFrame(frame.drop("line_count"), lines_loaded or 0, row_count)
     log.info(
         "analysis frame: %(lines_loaded)d lines loaded, %(duplicates_removed)d duplicates removed, "
         "final shape %(row_count)d x %(column_count)d",
@@ -108,7 +111,11 @@ def explore(source: Star | DataFrame, folder: str) -> dict[str, DataFrame]:
         stored = in_parallel(spark, lambda name: storage.store(sections[name](), f"{path}/{name}"), sections)
         return dict(zip(sections, stored))
 
-    report = write({name: partial(section, frame.lines) for name, section in LINE_SECTIONS.items()})
+    moments = storage.checkpoint(distributions.moments_of(frame.lines))
+    report = write(
+        {name: partial(section, frame.lines) for name, section in LINE_SECTIONS.items()}
+        | {name: partial(section, frame.lines, moments=moments) for name, section in SCALED_SECTIONS.items()}
+    )
     detail = Star.flat(report["monthly_detail"])
     derived = {
         **{name: partial(section, detail) for name, section in SUMMARY_SECTIONS.items()},
@@ -118,6 +125,25 @@ def explore(source: Star | DataFrame, folder: str) -> dict[str, DataFrame]:
     return report | write(derived)
 
 
+def product_summary(lines: DataFrame) -> DataFrame:
+    """Per category and product name of flat order lines: those read and removed, and the totals of those kept."""
+    product = ["category", "product_name"]
+    kept = keep_first(lines).select(*product, "sales", "profit", shipping_days().alias("days"))
+    read = lines.select(*product, F.lit(True).alias("as_read"))
+    lines_read = F.count("as_read")
+    return (
+        kept.unionByName(read, allowMissingColumns=True)
+        .groupBy(product)
+        .agg(
+            lines_read.alias("lines_read"),
+            (lines_read - F.count_if(F.isnull("as_read"))).alias("duplicates_removed"),
+            total("sales").alias("total_sales"),
+            total("profit").alias("total_profit"),
+            F.avg("days").alias("mean_shipping_days"),
+        )
+    )
+
+
 def summed_sections(report: dict[str, DataFrame]) -> DataFrame:
     """The sales and profit sections of a study in one long table of `section_name`, `label` and `metric`."""
 
