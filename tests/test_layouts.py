@@ -5,12 +5,14 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, values
 from tests.odd_tables import HOT_SALE
 from tillstar.operators.frames import ordered_between
-from tillstar.schema import FACT, PRODUCTS
+from tillstar.schema import CUSTOMERS, FACT, PRODUCTS
 from tillstar.sinks.buckets import CustomerBuckets
 from tillstar.sinks.layouts import write_table
 from tillstar.sources.tables import read_path, read_star, read_table
@@ -67,3 +69,18 @@ def test_bucketed_tables_join_without_a_shuffle_or_a_hot_bucket(spark, odd_dir,
     ordinary_part, heavy_part = plan.split("Union")[1].rsplit("Bucketed: true", 1)
     assert "SortMergeJoin" in ordinary_part and "Exchange" not in ordinary_part
     assert re.findall(r"hashpartitioning.*\n\W*(\w+)", heavy_part) == ["HashAggregate"]
+
+
+def test_a_rewrite_that_fails_midway_leaves_the_old_bucketed_tables(spark, shop, tmp_path):
+    buckets, old, new = CustomerBuckets(spark, "rewritten"), str(tmp_path / "the old"), str(tmp_path / "the new")
+    buckets.write(shop, old)
+    expected = buckets.lines().collect()
+    failing = shop.fact.withColumn("ship_mode", F.raise_error("unreadable block").cast("string"))
+    with pytest.raises(PySparkException, match="unreadable block"):
+        buckets.write(shop.with_fact(failing), new)
+    assert buckets.is_written(old) and not buckets.is_written(new)
+    assert_same_rows(buckets.lines().collect(), expected)
+    assert spark.table(buckets.name(FACT)).join(spark.table(buckets.name(CUSTOMERS)), "customer_id").count() == 6
+
+    buckets.write(shop.with_fact(shop.fact.where("row_id = 1")), new)
+    assert buckets.is_written(new) and values(buckets.lines(), "row_id") == [1]

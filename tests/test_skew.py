@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, plan_of, values
 from tests.odd_tables import HOT_SALE
 from tillstar import storage
+from tillstar.operators import skew
 from tillstar.operators.duplicates import keep_first, mark_distinct, mark_reentered
 from tillstar.operators.skew import lookup_join, split_hot_keys
 from tillstar.schema import SALE_KEY, STAGING
@@ -94,3 +95,19 @@ def test_a_window_after_the_star_join_does_not_inherit_its_hot_key(spark, odd_di
     assert largest_task_share(lines, of=lines.count()) < 0.25
     assert "hashpartitioning(order_id" in plan_of(keep_first(lines))
     assert "EqualTo(quantity,3)" in plan_of(lines.where("quantity = 3"))
+
+
+def test_a_table_of_unknown_size_is_salted(spark):
+    in_memory = storage.checkpoint(skewed(spark).groupBy("key").count())
+    assert largest_task_share(lookup_join(skewed(spark), in_memory, ["key"], unique_column="row_id")) < 0.25
+    assert "_salt" in plan_of(lookup_join(skewed(spark), in_memory, ["key"]))
+
+
+def test_a_star_and_its_slices_probe_each_key_once(spark, odd_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    probed, probe = [], skew.has_hot_key
+    monkeypatch.setattr(skew, "has_hot_key", lambda rows, keys: probed.extend(keys) or probe(rows, keys))
+    star = read_star(spark, odd_dir)
+    star.lines()
+    star.slice({"segment": "Trade", "region": "Coast"}).lines()
+    assert sorted(probed) == ["customer_id", "postal_code", "product_id"]

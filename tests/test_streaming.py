@@ -6,13 +6,14 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.building import add_file, delivery, frame, line
-from tests.comparing import assert_matches_sql, values
+from tests.comparing import assert_matches_sql, rows_moved, values
 from tillstar.operators.duplicates import keep_latest
 from tillstar.queries import streams
-from tillstar.schema import CUSTOMERS, FACT, FEED, Table, schema_of
+from tillstar.schema import CUSTOMERS, FACT, FEED, PRODUCTS, Table, schema_of
 from tillstar.sources.tables import read_star, table_path
 from tillstar.streaming.intake import CsvIntake, LineDeduplication
 from tillstar.streaming.job import read_stream
@@ -126,6 +127,34 @@ def test_a_running_job_moves_a_corrected_line_to_its_new_day(spark, tmp_path):
     assert job.result().collect() == [(correction["order_date"], 1, 70, 10, 70)]
 
 
+def test_a_stream_repeats_only_the_hot_rows_of_a_large_dimension(spark, odd_dir, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    star = read_star(spark, odd_dir)
+    stream = read_stream(spark, add_file(tmp_path / "lines", FACT, [line(1, **odd_tables.HOT_SALE)]), FACT)
+    joined = star.add_attributes(stream, ["category"])
+    with rows_moved(spark) as moved:
+        writer = joined.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+    copies_of_the_hot_product = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert moved["shuffled"] == star.table(PRODUCTS).count() + copies_of_the_hot_product
+
+
+def test_a_small_batch_of_daily_sales_reads_a_small_part_of_the_stored_lines(spark, tmp_path):
+    def deliveries(row_ids, feed_id, sales):
+        row = delivery(feed_id, "2025-01-01", None, sales=sales)
+        constants = {name: F.lit(value).cast(FEED.schema[name].dataType) for name, value in row.items()}
+        return job.prepare(row_ids.withColumns(constants | {"row_id": F.col("id")}))
+
+    job, stored = DailySales(spark, str(tmp_path)), 400_000
+    job.lines.small_bytes = 0
+    job.store(deliveries(spark.range(stored), 1, sales=1), batch_id=0)
+    corrections_and_new_lines = spark.range(7, stored, 100_000).union(spark.range(stored, stored + 500))
+    with rows_moved(spark) as moved:
+        job.store(deliveries(corrections_and_new_lines, 2, sales=3), batch_id=1)
+    assert values(job.result(), "line_count", "total_sales") == [(stored + 500, stored + 4 * 2 + 500 * 3)]
+    assert moved["read"] < stored / 10
+
+
 VERSIONS = Table("versions", schema_of(["row_id", "quantity"]))
 
 

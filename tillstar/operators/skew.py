@@ -9,9 +9,11 @@ Aggregations need no help, since Spark combines a key's rows before it shuffles
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 from collections.abc import Sequence
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +26,6 @@ _HOT_KEYS_PER_PARTITION = 4
 _PROBED_SHARE = 0.01
 # Fewer probed rows than this say little about a key, and stand for too few rows to hold up a task.
 _MIN_PROBED_ROWS = 10
-# A stream cannot be probed, so all of its keys are salted, at most this many ways.
-_MAX_STREAM_SALTS = 16
 # The stored bytes of a table that one task can safely unpack into a hash map.
 _MAX_HASHED_BYTES = 8 * 2**20
 # More files than this are measured by their folders, which takes one request each.
@@ -48,6 +48,21 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = N
     return key_hash.isin([hashed for hashed, size in sizes.items() if size * most_keys >= probed_rows])
 
 
+class HotKeys:
+    """The hot keys of one table, probed once per key however many joins and threads ask."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        self._found: dict[tuple[str, ...], Column] = {}
+        self._lock = Lock()
+
+    def of(self, *keys: str) -> Column:
+        with self._lock:
+            if keys not in self._found:
+                self._found[keys] = has_hot_key(self._rows, keys)
+            return self._found[keys]
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide `rows` into those that the session's shuffles can spread by key, and those of the few hot keys."""
     is_hot = has_hot_key(rows, keys)
@@ -60,30 +75,26 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    probed: DataFrame | None = None,
+    probed: DataFrame | HotKeys | None = None,
     unique_column: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a stored `table` that has one row per key.
 
-    A table whose files are under the session's threshold is left to Spark to broadcast. For a larger one, the
-    rows of hot keys are spread over all tasks, and only those keys' rows of the table are repeated.
+    A table whose files are under the session's threshold is left to Spark to broadcast. For a larger one, or one
+    without files, the rows of hot keys are spread over all tasks, and only those keys' rows of the table are repeated.
 
-    Hot keys are looked for in `probed`, if `rows` come from there and are costly to compute. Their rows are
-    spread by input partition, or more evenly by a `unique_column`. Either is the same when a task is run again.
+    Hot keys are looked for in `probed`, if `rows` come from there and are costly to compute. A stream cannot be
+    probed, and needs a stored table with similar keys in its place. The rows of hot keys are spread by input
+    partition, or more evenly by a `unique_column`. Either is the same when a task is run again.
     """
     spark, table_bytes = rows.sparkSession, _stored_bytes(table)
     if table_bytes <= _broadcast_threshold(spark):
         return rows.join(table, list(keys), how)
 
-    partitions = _shuffle_partitions(spark)
-    if rows.isStreaming:
-        is_hot, salts = F.lit(True), min(max(partitions // 2, 1), _MAX_STREAM_SALTS)
-        share_per_task = salts / partitions
-    else:
-        is_hot, salts = has_hot_key(rows if probed is None else probed, keys), partitions
-        share_per_task = 1 / partitions
+    salts = _shuffle_partitions(spark)
+    is_hot = (probed if isinstance(probed, HotKeys) else HotKeys(rows if probed is None else probed)).of(*keys)
     # If a task can hold its share of the table, the rows need not be sorted.
-    strategy = "shuffle_hash" if table_bytes * share_per_task <= _MAX_HASHED_BYTES else "merge"
+    strategy = "shuffle_hash" if table_bytes / salts <= _MAX_HASHED_BYTES else "merge"
     # Equal keys have equal hashes only within one type.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
     spread = F.hash(unique_column) if unique_column else F.spark_partition_id()
@@ -103,8 +114,10 @@ def _broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
-def _stored_bytes(table: DataFrame) -> int:
-    """An upper bound on the size of the files behind `table`."""
+def _stored_bytes(table: DataFrame) -> float:
+    """An upper bound on the size of the files behind `table`. Without files, it may be of any size."""
     files = [unquote(path) for path in table.inputFiles()]
+    if not files:
+        return math.inf
     paths = files if len(files) <= _MAX_FILES_TO_MEASURE else set(map(posixpath.dirname, files))
     return sum(storage.size_in_bytes(table.sparkSession, path) for path in paths)

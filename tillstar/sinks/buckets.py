@@ -14,7 +14,7 @@ from tillstar.operators.frames import union_all
 from tillstar.operators.skew import has_hot_key
 from tillstar.schema import CUSTOMERS, FACT, Table
 from tillstar.session import in_parallel
-from tillstar.sinks.catalog import create_database, drop_table, table_location
+from tillstar.sinks import catalog
 from tillstar.star import Star
 
 LINES_PER_BUCKET = 20_000_000
@@ -42,34 +42,41 @@ class CustomerBuckets:
         return f"{self.database}.{table.name}_by_customer"
 
     def write(self, star: Star, folder: str, buckets: int | None = None) -> None:
-        """Store both tables under `folder`, replacing earlier versions. Buckets are sized to the fact table."""
+        """Store both tables under `folder`, with buckets sized to the fact table.
+
+        They replace the earlier tables only once both are complete. Until then, and if the write fails, those serve.
+        """
         buckets = buckets or min(max(math.ceil(star.fact.count() / LINES_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
         is_heavy = has_hot_key(star.fact, [_KEY], partitions=buckets)
         # A task writes one whole bucket, and so one file, besides its share of the heavy customers' lines.
         task = F.pmod(F.when(is_heavy, F.spark_partition_id()).otherwise(F.hash(_KEY)), F.lit(buckets))
-        create_database(self.spark, self.database, folder)
-        # Tables of two versions may disagree on who is heavy, so they must never be joined.
-        for table in _TABLES:
-            drop_table(self.spark, self.name(table))
+        catalog.create_database(self.spark, self.database, folder)
+        number = self._current_number() + 1
 
         def write_table(table: Table) -> None:
+            name = catalog.numbered(self.name(table), number)
+            catalog.drop_table(self.spark, name)
             rows = star.table(table).select(*table.columns, is_heavy.cast("int").alias(_HEAVY))
             writer = storage.writer(rows.repartitionById(buckets, task))
             writer = writer.partitionBy(_HEAVY).bucketBy(buckets, _KEY).sortBy(_KEY)
-            writer.saveAsTable(self.name(table), path=storage.next_version(self.spark, _folder(folder, table)))
+            writer.saveAsTable(name, path=storage.next_version(self.spark, _folder(folder, table)))
 
         in_parallel(self.spark, write_table, _TABLES)
+        for table in _TABLES:
+            catalog.switch(self.spark, self.name(table), number)
 
     def exists(self) -> bool:
         return any(self.spark.catalog.tableExists(self.name(table)) for table in _TABLES)
 
     def is_written(self, folder: str) -> bool:
-        """Whether both tables were stored in full under `folder` and are in the catalog."""
-        return all(
-            storage.current_version(self.spark, _folder(folder, table))
-            and self.spark.catalog.tableExists(self.name(table))
-            for table in _TABLES
-        )
+        """Whether both names stand for tables that were stored under `folder`."""
+
+        def lies_there(table: Table) -> bool:
+            number = catalog.current_number(self.spark, self.name(table))
+            stored = storage.current_version(self.spark, _folder(folder, table))
+            return bool(number and stored) and self._location(table, number) == storage.absolute(self.spark, stored)
+
+        return all(map(lies_there, _TABLES))
 
     def lines(self) -> DataFrame:
         """Every fact line with its customer's name and segment; null where there is no such customer."""
@@ -86,19 +93,23 @@ class CustomerBuckets:
             total("profit").alias("total_profit"),
         )
 
-    def _joined_parts(self) -> tuple[DataFrame, DataFrame]:
-        return (
-            self._ordinary(FACT).join(self._ordinary(CUSTOMERS), _KEY, "left"),
-            self._heavy(FACT).join(F.broadcast(self._heavy(CUSTOMERS)), _KEY, "left"),
-        )
+    def _current_number(self) -> int:
+        return catalog.current_number(self.spark, self.name(FACT))
 
-    def _ordinary(self, table: Table) -> DataFrame:
-        return self.spark.table(self.name(table)).where(F.col(_HEAVY) == 0).drop(_HEAVY)
-
-    def _heavy(self, table: Table) -> DataFrame:
-        # Through the catalog, Spark would read these rows bucket by bucket too.
-        files = self.spark.read.schema(self.spark.table(self.name(table)).schema)
-        return files.parquet(table_location(self.spark, self.name(table))).where(F.col(_HEAVY) == 1).drop(_HEAVY)
+    def _joined_parts(self) -> tuple[DataFrame, DataFrame]:
+        # Tables of two numbers may disagree on who is heavy, so the number is looked up once for both.
+        number = self._current_number()
+        (lines, heavy_lines), (customers, heavy_customers) = (self._parts(table, number) for table in _TABLES)
+        return lines.join(customers, _KEY, "left"), heavy_lines.join(F.broadcast(heavy_customers), _KEY, "left")
+
+    def _parts(self, table: Table, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary customers, by bucket, and those of the heavy ones, straight from their files."""
+        bucketed = self.spark.table(catalog.numbered(self.name(table), number))
+        files = self.spark.read.schema(bucketed.schema).parquet(self._location(table, number))
+        return bucketed.where(F.col(_HEAVY) == 0).drop(_HEAVY), files.where(F.col(_HEAVY) == 1).drop(_HEAVY)
+
+    def _location(self, table: Table, number: int) -> str:
+        return catalog.table_location(self.spark, catalog.numbered(self.name(table), number))
 
 
 def _folder(folder: str, table: Table) -> str:

@@ -1,4 +1,8 @@
-"""Typed catalog tables over stored folders, for SQL clients and dashboards."""
+"""Typed catalog tables over stored folders, for SQL clients and dashboards.
+
+A name that readers use is a view of a numbered table, such as `fact_sales__7`. The next table is declared in full
+beside it, and then one statement points the view there, so a reader never finds the name absent or its table empty.
+"""
 
 from __future__ import annotations
 
@@ -23,8 +27,22 @@ def create_database(spark: SparkSession, database: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_text(folder)}")
 
 
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
 def table_location(spark: SparkSession, name: str) -> str:
-    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
+    return _describe(spark, name)["location"]
+
+
+def numbered(name: str, number: int) -> str:
+    return f"{name}__{number}"
+
+
+def current_number(spark: SparkSession, name: str) -> int:
+    """The number of the table that `name` shows; 0 if it is no such view."""
+    shown = spark.catalog.tableExists(name) and re.search(r"__(\d+)$", _describe(spark, name).get("view_text", ""))
+    return int(shown[1]) if shown else 0
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -36,12 +54,27 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE {name}")
 
 
-def recreate_table(spark: SparkSession, database: str, table: Table, path: str) -> None:
-    """Drop a table and declare it anew, with its types, over the files at `path`."""
+def switch(spark: SparkSession, name: str, number: int) -> None:
+    """Let `name` show its table of this number. The one before it stays declared, for queries that are under way."""
+    definition = f"VIEW {name} AS SELECT * FROM {numbered(name, number)}"
+    if current_number(spark, name):
+        spark.sql(f"ALTER {definition}")
+        drop_table(spark, numbered(name, max(number - 2, 0)))
+    else:
+        drop_table(spark, name)
+        spark.sql(f"CREATE {definition}")
+
+
+def declare_table(spark: SparkSession, database: str, table: Table, path: str) -> None:
+    """Let a table's name in `database` stand for the files at `path`, with the table's types."""
     name = f"{database}.{table.name}"
+    number = current_number(spark, name) + 1
+    target = numbered(name, number)
     is_by_year = YEAR_COLUMN in read_path(spark, path, table).columns
     partitions = f"PARTITIONED BY ({YEAR_COLUMN} INT)" if is_by_year else ""
-    drop_table(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {partitions} LOCATION {_text(path)}")
+    # An earlier attempt may have come as far as declaring it.
+    drop_table(spark, target)
+    spark.sql(f"CREATE TABLE {target} ({table.schema.toDDL()}) USING parquet {partitions} LOCATION {_text(path)}")
     if is_by_year:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(target)
+    switch(spark, name, number)

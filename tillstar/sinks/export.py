@@ -23,11 +23,16 @@ def export_report(star: Star, folder: str) -> str:
     They are a new version of `folder`, which replaces any earlier export at the moment it is complete.
     """
     path = storage.next_version(star.fact.sparkSession, folder)
-    writer = storage.writer(display_headers(star.lines())).option("maxRecordsPerFile", _LINES_PER_FILE)
-    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+    write_csv(display_headers(star.lines()), path)
     return path
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files in which padding, empty text and line breaks survive."""
+    writer = storage.writer(rows).option("maxRecordsPerFile", _LINES_PER_FILE)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT)
+
+
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The current export, with column names and types restored. Other headers or a damaged line fail the job."""
     path = storage.current_version(spark, folder)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar import storage
 from tillstar.functions.lines import order_year
@@ -30,10 +31,16 @@ class Split:
     set_aside: Table
     marker: str = "reason"
 
+    @property
+    def both(self) -> Table:
+        """The columns that the files of either table hold."""
+        fields = {field.name: field for field in (*self.kept.schema, *self.set_aside.schema)}
+        return Table(self.kept.name, StructType(list(fields.values())))
+
     def route(self, rows: DataFrame) -> DataFrame:
         """The columns of both tables, and the name of each row's table to partition by."""
         table = F.when(F.isnull(self.marker), self.kept.name).otherwise(self.set_aside.name)
-        return rows.select(*dict.fromkeys(self.kept.columns + self.set_aside.columns), table.alias(TABLE_COLUMN))
+        return rows.select(*self.both.columns, table.alias(TABLE_COLUMN))
 
     def write(self, rows: DataFrame, path: str) -> None:
         storage.writer(self.route(rows)).partitionBy(TABLE_COLUMN).save(path)

@@ -24,7 +24,8 @@ from tillstar.errors import InvalidRequest, LoadFailed, LoadStopped, SourceUnava
 from tillstar.operators.frames import as_table
 from tillstar.schema import STAR_TABLES, Table
 from tillstar.session import in_parallel
-from tillstar.sinks.catalog import create_database, recreate_table
+from tillstar.sinks import views
+from tillstar.sinks.catalog import create_database, declare_table
 from tillstar.sinks.layouts import TABLE_COLUMN, Split, write_table
 from tillstar.sources.tables import read_path, table_path
 from tillstar.star import Star
@@ -66,10 +67,20 @@ class Warehouse:
     def table(self, table: Table) -> DataFrame:
         return read_path(self.spark, self.location(table), table)
 
-    def star(self) -> Star:
-        """The current star. It stays as it is, whatever is published later."""
-        locations = self.locations()
-        return Star(lambda table: read_path(self.spark, self._find(table, locations), table))
+    def star(self, locations: dict[str, str] | None = None) -> Star:
+        """The current star, or that at `locations`. Later loads change its SQL views, but not its tables."""
+        locations = locations or self.locations()
+
+        def open_table(table: Table) -> DataFrame:
+            return read_path(self.spark, self._find(table, locations), table)
+
+        return Star(open_table, register_live=self.register_views)
+
+    def register_views(self) -> SparkSession:
+        """Make the current star available to SQL by name. Each load that this session publishes renews the views."""
+        star = self.star()
+        views.show(self.spark, {table: star.table(table) for table in STAR_TABLES}, self.root)
+        return self.spark
 
     def _find(self, table: Table, locations: dict[str, str]) -> str:
         if table.name not in locations:
@@ -151,6 +162,15 @@ class Load:
         stored = in_parallel(self.warehouse.spark, lambda table: self.store(table, partial(rows_of, table)), tables)
         return dict(zip(tables, stored))
 
+    def location(self, table: Table) -> str:
+        """Where this load has stored `table`."""
+        return self._paths[table]
+
+    def leave_out(self, *tables: Table) -> None:
+        """Do not publish tables that were stored only for later steps of this load."""
+        for table in tables:
+            del self._paths[table]
+
     def include(self, table: Table, path: str) -> DataFrame:
         """Publish the table at `path` with this load, and return its rows."""
         self._paths[table] = path
@@ -173,9 +193,10 @@ class Load:
             self._is_published = True
         if warehouse.database:
             create_database(spark, warehouse.database, warehouse.root)
-            for table, path in self._paths.items():
-                if locations[table.name] == path:
-                    recreate_table(spark, warehouse.database, table, path)
+            current = [(table, path) for table, path in self._paths.items() if locations[table.name] == path]
+            in_parallel(spark, lambda stored: declare_table(spark, warehouse.database, *stored), current)
+        if views.are_of(spark, warehouse.root):
+            warehouse.register_views()
 
     def is_overtaken(self) -> bool:
         """Whether another load was published after this one began."""

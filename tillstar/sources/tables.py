@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar import storage
-from tillstar.schema import Table
+from tillstar.schema import STAR_TABLES, Table
+from tillstar.session import in_parallel
+from tillstar.sinks import views
 from tillstar.star import Star
 
 TABLE_SUFFIX = ".parquet"
@@ -29,4 +31,12 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    return Star(lambda table: read_table(spark, folder, table))
+    def register_live() -> SparkSession:
+        tables = {table: read_table(spark, folder, table) for table in STAR_TABLES}
+        without_files = {table: rows for table, rows in tables.items() if not rows.inputFiles()}
+        views.show(spark, without_files)
+        with_files = tables.keys() - without_files.keys()
+        in_parallel(spark, lambda table: views.follow_files(spark, table, table_path(folder, table)), with_files)
+        return spark
+
+    return Star(lambda table: read_table(spark, folder, table), register_live=register_live)

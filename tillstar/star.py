@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import InvalidRequest
-from tillstar.operators.skew import lookup_join
+from tillstar.operators.skew import HotKeys, lookup_join
 from tillstar.schema import DIMENSION_OF, FACT, LINE_COLUMNS, STAR_TABLES, Table
+from tillstar.sinks import views
 
 # Per column, the one value or the list of values that pass.
 Filters = Mapping[str, object]
@@ -22,12 +23,20 @@ class Star:
     Spark keeps an inner join even when nothing reads its columns, so every method here joins only the
     dimensions that it needs. Customers and products grow with the business, so a dimension is broadcast only
     while it is under the session's size threshold. Beyond that the join shuffles, with hot keys salted.
+
+    A stored star is given `register_live`, which registers views of its place of storage and returns the session.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame], origin: Star | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        origin: Star | None = None,
+        register_live: Callable[[], SparkSession] | None = None,
+    ):
         self.table = cache(open_table)
         # The stored star that this one was derived from, whose hot keys are cheap to find.
         self._origin = origin or self
+        self._register_live = register_live
 
     @classmethod
     def of(cls, fact: DataFrame, customers: DataFrame, locations: DataFrame, products: DataFrame) -> Star:
@@ -69,21 +78,29 @@ class Star:
             fact = self._join(fact, reduce(restrict, attributes, self.table(dimension)), dimension.key, "left_semi")
         return self.with_fact(fact.select(self.fact.columns))
 
-    def register_views(self) -> None:
-        """Make the four tables available to SQL by name. The views copy nothing."""
-        for table in STAR_TABLES:
-            self.table(table).createOrReplaceTempView(table.name)
+    def register_views(self) -> SparkSession:
+        """Make the four tables available to SQL by name, in the session that is returned. The views copy nothing.
+
+        Those of a stored star are live: they show later loads of its warehouse, or files added to its folder.
+        """
+        if self._register_live:
+            return self._register_live()
+        views.show(self.fact.sparkSession, {table: self.table(table) for table in STAR_TABLES})
+        return self.fact.sparkSession
 
     def sql(self, text: str) -> DataFrame:
-        """Answer any SQL over fact_sales, dim_customers, dim_locations and dim_products."""
-        self.register_views()
-        return self.fact.sparkSession.sql(text)
+        """Answer any SQL over the current fact_sales, dim_customers, dim_locations and dim_products."""
+        return self.register_views().sql(text)
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys(self.fact)
 
     def _join(self, rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
         if FACT.key not in rows.columns:
             # These are no longer single lines but their sums, among which no key is hot.
             return rows.join(dimension, key, how)
-        return lookup_join(rows, dimension, [key], how, probed=self._origin.fact, unique_column=FACT.key)
+        return lookup_join(rows, dimension, [key], how, probed=self._origin._hot_keys, unique_column=FACT.key)
 
 
 def missing_attributes(rows: DataFrame, columns: Iterable[str]) -> dict[Table, list[str]]:
