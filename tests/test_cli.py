@@ -44,6 +44,19 @@ def test_a_warehouse_is_set_up_queried_and_refreshed(spark, run, tmp_path):
     assert "|1 " in run("sql", warehouse, "SELECT count(*) FROM fact_sales")[1]
 
 
+def test_empty_tables_are_made_only_on_request(run, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    code, printed = run("create-tables", warehouse)
+    assert code == 0 and "decimal(12,4)" in printed
+    assert "|0 " in run("sql", warehouse, "SELECT count(*) FROM fact_sales")[1]
+    code, printed = run("refresh", warehouse)
+    assert code == 1 and "no line remains" in printed
+    assert run("refresh", warehouse, "--allow-empty")[0] == 0
+
+    (tmp_path / "notes").write_text('Product Name,Row ID\n"two\nlines",1\n')
+    assert "1 lines staged" in run("stage", warehouse, tmp_path / "notes", "--by-header", "--line-breaks")[1]
+
+
 def test_a_stream_starts_from_the_warehouse(spark, run, warehouse, tmp_path):
     warehouse.replace(FACT, frame(spark, [line(1), line(2)]))
     feed = add_file(tmp_path / "feed", FEED, [delivery(1, "2025-01-01", 2, sales=7), delivery(2, "2025-01-01", 3)])

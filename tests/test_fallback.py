@@ -2,12 +2,15 @@
 
 import pytest
 
-from tests.building import frame, line, sheet_of, workbook, write_csv
+from tests.building import SHOP, frame, line, sheet_of, star_of, workbook, write_csv
 from tests.comparing import assert_holds, assert_same_rows, duckdb_over
 from tests.odd_tables import workbook_lines
 from tillstar.errors import SourceUnavailable
+from tillstar.plans.exploration import product_summary
 from tillstar.queries.intake import source_fallback
 from tillstar.queries.sql_parts import PARSED_LINES, WHOLE_STAR
+from tillstar.sinks.export import export_report
+from tillstar.sources.csv_files import CsvLayout
 from tillstar.sources.database import Database
 from tillstar.sources.fallback import Source, csv_source, database_source, first_available, star_source, workbook_source
 
@@ -36,6 +39,19 @@ def test_each_source_is_used_only_if_the_better_ones_are_missing(spark, warehous
     assert from_star.dtypes == from_csv.dtypes == from_workbook.dtypes == frame(spark, []).drop("year").dtypes
 
 
+def test_the_own_export_gives_the_lines_of_the_star_and_what_is_refused_is_reported(spark, tmp_path, caplog):
+    lamp = {"product_id": "P-9", "product_name": 'Lamp,\n12" '}
+    lines = [*SHOP, line(8, **lamp, ship_date="2023-02-28"), line(9, **lamp, order_id="O-8"), line(10, **lamp)]
+    export_report(star_of(spark, lines), str(tmp_path))
+    _, whole = first_available([csv_source(spark, str(tmp_path), CsvLayout(by_header=True, line_breaks=True))])
+    assert_holds(whole, lines)
+    assert ("Home Living", lamp["product_name"], 3, 1, 200, 20, 1.5) in product_summary(whole).collect()
+    assert not caplog.text
+
+    assert_holds(first_available([csv_source(spark, str(tmp_path))])[1], SHOP)
+    assert "6 lines or files cannot be read" in caplog.text
+
+
 def test_an_error_other_than_absence_is_not_hidden(shop):
     with pytest.raises(ZeroDivisionError):
         first_available([Source("faulty", lambda: 1 / 0), star_source(shop)])

@@ -1,5 +1,6 @@
 """Loading the star: what is stored, what is rejected, and what happens when a load stops or fails."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.building import frame, line, sheet_of, workbook, write_csv, write_tables
-from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows, values
+from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows, plan_of, values
 from tests.odd_tables import dirty_lines, workbook_lines
+from tillstar import storage
 from tillstar.errors import DataRefused, InvalidRequest, LoadFailed, LoadStopped, SourceUnavailable, TillstarError
 from tillstar.operators.checks import foreign_key_violations
 from tillstar.plans import loads, staging
@@ -16,7 +18,7 @@ from tillstar.plans.loads import REJECTED_LINES
 from tillstar.queries.loading import workbooks_to_star
 from tillstar.queries.reporting import LOAD_VERIFICATION_SQL
 from tillstar.queries.sql_parts import FACT_LIST, latest_rows, load_stages
-from tillstar.schema import CUSTOMERS, FACT, LOCATIONS, PRODUCTS, STAGING, STAR_TABLES
+from tillstar.schema import CUSTOMERS, FACT, LOCATIONS, PRODUCTS, STAGING, STAR_TABLES, WORKBOOK_FILES
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.workbooks import WORKBOOK_QUARANTINE
 
@@ -47,6 +49,15 @@ def test_a_build_loads_sound_lines_and_quarantines_the_others(spark, warehouse):
     ]
 
 
+def test_a_load_joins_its_lines_on_the_row_id_once(spark, warehouse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, writer = [], storage.writer
+    monkeypatch.setattr(storage, "writer", lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    star = loads.refresh_star(warehouse, frame(spark, [line(1), line(2), line(2, quantity=3)]))
+    assert values(star.fact, "row_id") == [1]
+    assert len(re.findall(r"Join \[row_id", "".join(plans))) == 1
+
+
 def test_a_refresh_accumulates_dimensions_and_replaces_the_fact_table(spark, warehouse):
     loads.refresh_star(warehouse, frame(spark, [line(1), line(2, customer_id="C-2")]))
     before = warehouse.star()
@@ -189,6 +200,34 @@ def test_setting_up_declares_typed_tables_in_the_catalog(spark, tmp_path):
         assert values(spark.table(f"set_up.{name}"), "row_id") == [3]
 
 
+def test_a_reset_empties_the_five_tables_and_no_other(spark, warehouse):
+    assert set(values(staging.reset_tables(warehouse), "rows_before", "rows_after")) == {(0, 0)}
+    loads.refresh_star(warehouse, frame(spark, [line(1), line(2), line(3, quantity=0)]))
+    columns = staging.reset_tables(warehouse).collect()
+    assert len(columns) == 46 and ("fact_sales", "discount", 11, "decimal(5,2)", 2, 0) in columns
+    assert values(warehouse.table(REJECTED_LINES), "row_id") == [3]
+
+
+def test_readers_of_the_catalog_have_a_full_fact_table_at_every_moment_of_a_publish(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), database="always_there")
+    warehouse.replace(FACT, frame(spark, [line(1)]))
+    seen, run = [], spark.sql
+
+    def run_and_read(statement):
+        result = run(statement)
+        seen.append(values(spark.table("always_there.fact_sales"), "row_id"))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    for row_id in (2, 3):
+        warehouse.replace(FACT, frame(spark, [line(row_id)]))
+    assert seen == sorted(seen) and set(map(tuple, seen)) == {(1,), (2,), (3,)}
+    assert values(run("SHOW TABLES IN always_there LIKE 'fact_sales__*'"), "tableName") == [
+        "fact_sales__2",
+        "fact_sales__3",
+    ]
+
+
 def test_a_table_whose_files_belong_to_the_catalog_is_never_dropped(spark, tmp_path):
     spark.sql("CREATE DATABASE occupied")
     spark.range(3).write.saveAsTable(f"occupied.{STAGING.name}")
@@ -205,13 +244,49 @@ def test_the_workbook_load_stops_without_input_and_quarantines_unusable_files(wa
     (books / "good.xlsx").write_bytes(workbook({"Data": sheet_of([line(1), line(2, quantity=0)])}))
     (books / "bad.xlsx").write_bytes(b"no workbook")
     assert loads.load_workbooks(warehouse, str(books)).collect() == [("Home Living", 1, 100, 10, 10.0)]
-    with pytest.raises(SourceUnavailable, match="sheet named 'Dtaa'"):
+    with pytest.raises(DataRefused, match="no line remains"):
         loads.load_workbooks(warehouse, str(books), sheet="Dtaa")
     assert values(warehouse.table(STAGING), "row_id") == [1, 2]
     assert values(warehouse.table(WORKBOOK_QUARANTINE), "reason") == ["unreadable"]
     assert values(warehouse.table(REJECTED_LINES), "reason") == ["range:quantity"]
 
 
+# The damage is made up for the test.
+UNLOADABLE_WORKBOOKS = {
+    "header only": workbook({"Data": sheet_of([])}),
+    "no_data_sheet": workbook({"Other": sheet_of([line(2)])}),
+    "unreadable": b"no workbook",
+    "bad_value": workbook({"Data": sheet_of([line(2, quantity="many")])}),
+}
+
+
+def offered(spark, books):
+    return frame(spark, [{"file_name": name, "content": content} for name, content in books.items()], WORKBOOK_FILES)
+
+
+def test_a_load_without_lines_is_refused_unless_that_is_allowed(spark, warehouse):
+    loads.refresh_star(warehouse, frame(spark, [line(1)]))
+    standing = warehouse.locations()
+    with pytest.raises(DataRefused, match="no line remains"):
+        loads.refresh_star(warehouse, frame(spark, [line(2, quantity=0)]))
+    with pytest.raises(DataRefused, match="no line remains"):
+        loads.load_workbooks(warehouse, offered(spark, UNLOADABLE_WORKBOOKS))
+    assert warehouse.locations() == standing
+    assert loads.load_workbooks(warehouse, offered(spark, UNLOADABLE_WORKBOOKS), allow_empty=True).collect() == []
+    assert values(warehouse.table(WORKBOOK_QUARANTINE), "reason") == ["bad_value", "no_data_sheet", "unreadable"]
+    assert (warehouse.table(FACT).count(), warehouse.table(CUSTOMERS).count()) == (0, 1)
+
+
+def test_a_strict_workbook_load_names_each_unsound_file_and_changes_nothing(spark, warehouse):
+    sound = {"good": workbook({"Data": sheet_of([line(1), line(5, quantity=0)])})}
+    loads.load_workbooks(warehouse, offered(spark, sound), strict=True)
+    standing = warehouse.locations()
+    with pytest.raises(loads.UnsoundWorkbooks, match=r"bad_value \(bad_value\), no_data_sheet .*unreadable") as refusal:
+        loads.load_workbooks(warehouse, offered(spark, sound | UNLOADABLE_WORKBOOKS), strict=True)
+    assert values(refusal.value.report, "file_name") == ["bad_value", "no_data_sheet", "unreadable"]
+    assert warehouse.locations() == standing and values(warehouse.table(FACT), "row_id") == [1]
+
+
 def test_loading_workbooks_equals_loading_their_lines_in_sql(spark, odd_dir, tmp_path):
     lines = [row for rows in workbook_lines().values() for row in rows]
     star = f"fact_sales AS (SELECT {FACT_LIST} FROM loaded), dim_products AS {latest_rows(PRODUCTS, 'loaded')}"

@@ -23,6 +23,7 @@ from tillstar.session import build_session
 from tillstar.sinks.export import export_report
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources import fallback
+from tillstar.sources.csv_files import CsvLayout
 from tillstar.sources.database import Database, upload_star
 from tillstar.sources.workbooks import DATA_SHEET
 from tillstar.streaming.intake import CsvIntake, LineDeduplication
@@ -54,19 +55,31 @@ def _database(args: Namespace) -> Database:
     return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
 
 
+def _layout(args: Namespace) -> CsvLayout:
+    return CsvLayout(args.by_header, args.line_breaks)
+
+
+def _create_tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set up or reset a warehouse: replace staging and the four star tables with typed, empty ones."""
+    return staging.reset_tables(_warehouse(spark, args))
+
+
 def _setup(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recreate staging and the star from CSV exports."""
-    return loads.set_up_from_csv(_warehouse(spark, args), args.csv, args.strict, args.load_id)
+    options = {"layout": _layout(args), "allow_empty": args.allow_empty}
+    return loads.set_up_from_csv(_warehouse(spark, args), args.csv, args.strict, args.load_id, **options)
 
 
 def _load_workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage workbooks and refresh the star from them."""
-    return loads.load_workbooks(_warehouse(spark, args), args.workbooks, args.sheet, args.load_id)
+    options = {"strict": args.strict, "allow_empty": args.allow_empty}
+    return loads.load_workbooks(_warehouse(spark, args), args.workbooks, args.sheet, args.load_id, **options)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
     """Replace the staging table with the lines of CSV exports."""
-    print(f"{staging.stage_csv(_warehouse(spark, args), args.csv, args.strict).count()} lines staged")
+    staged = staging.stage_csv(_warehouse(spark, args), args.csv, args.strict, _layout(args))
+    print(f"{staged.count()} lines staged")
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,7 +91,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the staging table into the dimensions and replace the fact table with it."""
     warehouse = _warehouse(spark, args)
     load = loads.load_strictly if args.strict else loads.refresh_star
-    load(warehouse, warehouse.table(STAGING), args.load_id)
+    load(warehouse, warehouse.table(STAGING), args.load_id, allow_empty=args.allow_empty)
     return reports.load_verification(warehouse.star())
 
 
@@ -100,7 +113,7 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.url:
         sources.append(fallback.database_source(spark, _database(args)))
     if args.csv:
-        sources.append(fallback.csv_source(spark, args.csv))
+        sources.append(fallback.csv_source(spark, args.csv, CsvLayout(by_header=True, line_breaks=args.line_breaks)))
     if args.workbooks:
         sources.append(fallback.workbook_source(spark, args.workbooks))
     _, lines = fallback.first_available(sources)
@@ -147,7 +160,10 @@ _ARGUMENTS = {
     "job": {"choices": _STREAM_JOBS},
     "feed": {"help": "the folder in which Parquet files land"},
     "--every": {"help": "keep running, at an interval such as '1 minute', instead of stopping when caught up"},
-    "--strict": {"action": "store_true", "help": "load nothing if any line is refused"},
+    "--strict": {"action": "store_true", "help": "load nothing if any line or file is refused"},
+    "--allow-empty": {"action": "store_true", "help": "replace the fact table even if no line remains to be loaded"},
+    "--by-header": {"action": "store_true", "help": "match CSV fields by each file's header instead of by position"},
+    "--line-breaks": {"action": "store_true", "help": "let quoted CSV fields hold line breaks"},
     "--load-id": {"help": "a name under which a failed load can be taken up again"},
     "--catalog": {"metavar": "DATABASE", "help": "also declare the tables in this catalog database"},
     "--sheet": {"default": DATA_SHEET, "help": "the sheet to read (default: %(default)s)"},
@@ -164,15 +180,17 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of printing it"},
 }
 
+_LOAD_OPTIONS = "--strict --allow-empty --load-id --catalog --rows --output"
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "setup": (_setup, "warehouse csv --strict --load-id --catalog --rows --output"),
-    "load-workbooks": (_load_workbooks, "warehouse workbooks --sheet --load-id --catalog --rows --output"),
-    "stage": (_stage, "warehouse csv --strict --catalog"),
+    "create-tables": (_create_tables, "warehouse --catalog --rows --output"),
+    "setup": (_setup, f"warehouse csv --by-header --line-breaks {_LOAD_OPTIONS}"),
+    "load-workbooks": (_load_workbooks, f"warehouse workbooks --sheet {_LOAD_OPTIONS}"),
+    "stage": (_stage, "warehouse csv --by-header --line-breaks --strict --catalog"),
     "check": (_check, "warehouse --rows --output"),
-    "refresh": (_refresh, "warehouse --strict --load-id --catalog --rows --output"),
+    "refresh": (_refresh, f"warehouse {_LOAD_OPTIONS}"),
     "measures": (_measures, "warehouse --show --by --where --since --until --rows --output"),
     "sql": (_sql, "warehouse text --rows --output"),
-    "explore": (_explore, "warehouse folder --url --user --csv --workbooks --rows --output"),
+    "explore": (_explore, "warehouse folder --url --user --csv --line-breaks --workbooks --rows --output"),
     "findings": (_findings, "warehouse folder --rows --output"),
     "export": (_export, "warehouse folder"),
     "upload": (_upload, "warehouse url --user"),

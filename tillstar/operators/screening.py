@@ -32,13 +32,12 @@ def screen(staging: DataFrame) -> DataFrame:
     return survivors(_judged_lines(staging))
 
 
-def split_loadable(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide screened lines into those to load, unique by row id, and the rejected ones with their reason."""
+def reject_shared_ids(screened: DataFrame) -> DataFrame:
+    """Give a `reason` also to the sound lines that share a row id. The lines left without one can be loaded."""
     sound = screened.where(F.isnull("reason"))
     shared_ids = storage.materialize(sound.groupBy("row_id").count().where(F.col("count") > 1))
     reason = F.coalesce("reason", F.when(F.isnotnull("count"), SHARED_ROW_ID))
-    judged = lookup_join(screened, shared_ids, ["row_id"], "left").withColumn("reason", reason).drop("count")
-    return judged.where(F.isnull("reason")).drop("reason"), judged.where(F.isnotnull("reason"))
+    return lookup_join(screened, shared_ids, ["row_id"], "left").withColumn("reason", reason).drop("count")
 
 
 def reconcile(staging: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 Every load runs the steps 'validate', 'dimensions', 'fact' and 'publish'. Those that start from files run
 'stage' first, and in a warehouse with a catalog 'join layout' comes last. Give a load an id to be able to take
 it up again after a failure.
+
+A load replaces the fact table. So one that would leave it without a line is refused, whatever the cause, unless it is
+told to `allow_empty`. A refused load changes nothing that readers see.
 """
 
 from __future__ import annotations
@@ -12,22 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillstar import storage
-from tillstar.errors import DataRefused, SourceUnavailable
+from tillstar.errors import DataRefused
 from tillstar.operators import reports
 from tillstar.operators.cleaning import clean
 from tillstar.operators.dimensions import dimension_rows, upsert
 from tillstar.operators.frames import empty_table
-from tillstar.operators.screening import gate_report, screen, split_loadable
+from tillstar.operators.screening import gate_report, reject_shared_ids, screen
 from tillstar.plans.staging import store_csv, store_workbooks
-from tillstar.schema import DIMENSIONS, FACT, STAGING_COLUMNS, Table, schema_of
+from tillstar.schema import DIMENSIONS, FACT, STAGING_COLUMNS, STAR_TABLES, Table, schema_of
 from tillstar.sinks.buckets import CustomerBuckets
+from tillstar.sinks.layouts import Split
 from tillstar.sinks.warehouse import Load, Warehouse
-from tillstar.sources.workbooks import DATA_SHEET, NO_DATA_SHEET
+from tillstar.sources.csv_files import CsvLayout
+from tillstar.sources.workbooks import DATA_SHEET
 from tillstar.star import Star
 
 SCREENED_LINES = Table("screened_lines", schema_of(STAGING_COLUMNS, reason=StringType()))
+LOADABLE_LINES = Table("loadable_lines", schema_of(STAGING_COLUMNS))
 REJECTED_LINES = Table("rejected_lines", SCREENED_LINES.schema)
 
+_WORKBOOKS_NAMED = 20
+
 
 class ConstraintsBroken(DataRefused):
     """A strict load refused its extract. `report` has the violations of every rule."""
@@ -38,21 +46,44 @@ class ConstraintsBroken(DataRefused):
         self.report = report
 
 
+class UnsoundWorkbooks(DataRefused):
+    """A strict load refused its workbooks. `report` has each unsound one's `file_name` and `reason`."""
+
+    def __init__(self, report: DataFrame):
+        first = report.orderBy("file_name").take(_WORKBOOKS_NAMED + 1)
+        names = ", ".join(f"{row.file_name} ({row.reason})" for row in first[:_WORKBOOKS_NAMED])
+        others = " and others" if len(first) > _WORKBOOKS_NAMED else ""
+        super().__init__(f"nothing was loaded, because these workbooks are unsound: {names}{others}")
+        self.report = report
+
+
 def build_star(
-    warehouse: Warehouse, staging: DataFrame, load_id: str | None = None, stop_after: str | None = None
+    warehouse: Warehouse,
+    staging: DataFrame,
+    load_id: str | None = None,
+    stop_after: str | None = None,
+    *,
+    allow_empty: bool = False,
 ) -> Star:
     """Replace all four tables with a star that holds only what the extract describes."""
-    return _load_star(warehouse.begin(load_id, stop_after), staging, accumulate=False)
+    return _load_star(warehouse.begin(load_id, stop_after), staging, allow_empty, accumulate=False)
 
 
 def refresh_star(
-    warehouse: Warehouse, staging: DataFrame, load_id: str | None = None, stop_after: str | None = None
+    warehouse: Warehouse,
+    staging: DataFrame,
+    load_id: str | None = None,
+    stop_after: str | None = None,
+    *,
+    allow_empty: bool = False,
 ) -> Star:
     """Merge the extract into the standing dimensions and replace the fact table with its lines."""
-    return _load_star(warehouse.begin(load_id, stop_after), staging, accumulate=True)
+    return _load_star(warehouse.begin(load_id, stop_after), staging, allow_empty, accumulate=True)
 
 
-def load_strictly(warehouse: Warehouse, staging: DataFrame, load_id: str | None = None) -> DataFrame:
+def load_strictly(
+    warehouse: Warehouse, staging: DataFrame, load_id: str | None = None, *, allow_empty: bool = False
+) -> DataFrame:
     """Refresh the star only if the cleaned extract breaks no constraint, and return the report of the checks.
 
     Otherwise raise `ConstraintsBroken` before anything is written to the warehouse.
@@ -61,25 +92,44 @@ def load_strictly(warehouse: Warehouse, staging: DataFrame, load_id: str | None
     violations = {rule.rule_name: rule.violations for rule in report.where(F.col("violations") > 0).collect()}
     if violations:
         raise ConstraintsBroken(report, violations)
-    refresh_star(warehouse, staging, load_id)
+    refresh_star(warehouse, staging, load_id, allow_empty=allow_empty)
     return report
 
 
-def set_up_from_csv(warehouse: Warehouse, path: str, strict: bool = False, load_id: str | None = None) -> DataFrame:
+def set_up_from_csv(
+    warehouse: Warehouse,
+    path: str,
+    strict: bool = False,
+    load_id: str | None = None,
+    *,
+    layout: CsvLayout = CsvLayout(),
+    allow_empty: bool = False,
+) -> DataFrame:
     """Recreate staging and the star from CSV exports, and return the category report of the stored tables."""
     load = warehouse.begin(load_id)
-    star = _load_star(load, store_csv(load, path, strict), accumulate=False, bucketed=True)
+    star = _load_star(load, store_csv(load, path, strict, layout), allow_empty, accumulate=False, bucketed=True)
     return reports.category_financials(star)
 
 
-def load_workbooks(warehouse: Warehouse, path: str, sheet: str = DATA_SHEET, load_id: str | None = None) -> DataFrame:
-    """Stage workbooks, refresh the star from them, and return the verification report of the stored tables."""
+def load_workbooks(
+    warehouse: Warehouse,
+    workbooks: str | DataFrame,
+    sheet: str = DATA_SHEET,
+    load_id: str | None = None,
+    *,
+    strict: bool = False,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Stage workbooks, refresh the star from them, and return the verification report of the stored tables.
+
+    `workbooks` is their path, or rows of `file_name` and `content`. Unusable files and rows with unreadable values
+    are quarantined. With `strict`, any of them raises `UnsoundWorkbooks` instead.
+    """
     load = warehouse.begin(load_id)
-    staging, refused = store_workbooks(load, path, sheet)
-    # A mistyped sheet name must not empty the fact table.
-    if staging.isEmpty() and not refused.where(F.col("reason") == NO_DATA_SHEET).isEmpty():
-        raise SourceUnavailable(f"no workbook in {path} has rows on a sheet named '{sheet}'")
-    return reports.load_verification(_load_star(load, staging, accumulate=True, bucketed=True))
+    staging, refused = store_workbooks(load, workbooks, sheet)
+    if strict and not refused.isEmpty():
+        raise UnsoundWorkbooks(refused.select("file_name", "reason").distinct())
+    return reports.load_verification(_load_star(load, staging, allow_empty, accumulate=True, bucketed=True))
 
 
 def upsert_dimension(warehouse: Warehouse, staging: DataFrame, dimension: Table, strict: bool = False) -> DataFrame:
@@ -101,23 +151,26 @@ def _standing(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.table(table) if table.name in warehouse.locations() else empty_table(warehouse.spark, table)
 
 
-def _load_star(load: Load, staging: DataFrame, accumulate: bool, bucketed: bool = False) -> Star:
+def _load_star(load: Load, staging: DataFrame, allow_empty: bool, accumulate: bool, bucketed: bool = False) -> Star:
     warehouse = load.warehouse
     with load.step("validate"):
-        loadable, rejected = split_loadable(load.store(SCREENED_LINES, lambda: screen(staging)))
-        load.store(REJECTED_LINES, lambda: rejected)
+        screened = load.store(SCREENED_LINES, lambda: screen(staging))
+        loadable, _ = load.store_split(Split(LOADABLE_LINES, REJECTED_LINES), lambda: reject_shared_ids(screened))
+        load.leave_out(SCREENED_LINES, LOADABLE_LINES)
+        if not allow_empty and loadable.isEmpty():
+            raise DataRefused(f"nothing was loaded, because no line remains; what was set aside is in {load.folder}")
 
     def rows_of(dimension: Table) -> DataFrame:
         incoming = dimension_rows(loadable, dimension)
         return upsert(_standing(warehouse, dimension), incoming, dimension) if accumulate else incoming
 
     with load.step("dimensions"):
-        dimensions = load.store_all(DIMENSIONS, rows_of)
+        load.store_all(DIMENSIONS, rows_of)
     with load.step("fact"):
-        fact = load.store(FACT, lambda: loadable)
+        load.store(FACT, lambda: loadable)
     with load.step("publish"):
         load.publish()
-    star = Star.of(fact, *dimensions.values())
+    star = warehouse.star({table.name: load.location(table) for table in STAR_TABLES})
     # Buckets are recorded in the catalog. A load that is run again after a later one must leave them alone.
     if warehouse.database and not load.is_overtaken():
         with load.step("join layout"):

@@ -3,39 +3,67 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tillstar.errors import DataRefused
+from tillstar.functions.rows import record
 from tillstar.operators.cleaning import clean
 from tillstar.operators.conforming import conform_types, normalize_columns
 from tillstar.operators.duplicates import mark_reentered
-from tillstar.operators.frames import empty_table
+from tillstar.operators.frames import constant_rows, empty_table
+from tillstar.operators.skew import lookup_join
 from tillstar.schema import SALE_KEY, STAGING, STAR_TABLES, Table, schema_of
+from tillstar.session import in_parallel
 from tillstar.sinks.layouts import Split
 from tillstar.sinks.warehouse import Load, Warehouse
-from tillstar.sources import csv_files, workbooks
+from tillstar.sources import csv_files, text_files, workbooks
+from tillstar.sources.csv_files import CSV_QUARANTINE, CsvLayout
+from tillstar.sources.tables import is_table_path, read_path
 
 REENTERED_LINES = Table("reentered_lines", schema_of(["row_id", *SALE_KEY], kept_row_id=LongType()))
 
+_UNPARSED_LINES = Table("unparsed_lines", StructType([*CSV_QUARANTINE.schema, *text_files.POSITION]))
+_LINES_AFTER_FIRST = Table("lines_after_first", STAGING.schema)
+
 
 def create_tables(warehouse: Warehouse) -> None:
     """Start afresh: replace staging and the four star tables with typed, empty ones."""
     warehouse.replace_all({table: empty_table(warehouse.spark, table) for table in (STAGING, *STAR_TABLES)})
 
 
+def reset_tables(warehouse: Warehouse) -> DataFrame:
+    """`create_tables`, and return each stored column with its type and its table's rows before and after."""
+
+    def row_counts() -> list[int]:
+        stored = warehouse.locations()
+        return in_parallel(spark, lambda table: warehouse.table(table).count() if table.name in stored else 0, tables)
+
+    spark, tables = warehouse.spark, (STAGING, *STAR_TABLES)
+    before = row_counts()
+    create_tables(warehouse)
+    columns = (
+        record(table_name=table.name, column_name=name, column_no=number, data_type=kind, was=was, now=now)
+        for table, was, now in zip(tables, before, row_counts())
+        for number, (name, kind) in enumerate(warehouse.table(table).dtypes, start=1)
+    )
+    counts = {"rows_before": F.col("was").cast("long"), "rows_after": F.col("now").cast("long")}
+    return constant_rows(spark, columns).withColumns(counts).drop("was", "now")
+
+
 def stage_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Replace staging with rows from any reader, whose headers are normalized and whose values are typed."""
     return warehouse.replace(STAGING, conform_types(normalize_columns(rows)))
 
 
-def stage_csv(warehouse: Warehouse, path: str, strict: bool = False) -> DataFrame:
+def stage_csv(warehouse: Warehouse, path: str, strict: bool = False, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Replace staging with the lines of CSV exports, and return the stored table.
 
-    Lines that cannot be read go to a quarantine table. With `strict`, one such line fails the job instead,
+    Lines and files that cannot be read go to a quarantine table. With `strict`, one of them fails the job instead,
     and staging stays as it was.
     """
     load = warehouse.begin()
-    staging = store_csv(load, path, strict)
+    staging = store_csv(load, path, strict, layout)
     load.publish()
     return staging
 
@@ -54,25 +82,52 @@ def deduplicate_staging(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return survivors, removed
 
 
-def store_csv(load: Load, path: str, strict: bool = False) -> DataFrame:
+def store_csv(load: Load, path: str, strict: bool = False, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """The step of a load that stages CSV exports and quarantines their bad lines."""
-
-    def parse() -> DataFrame:
-        return csv_files.parse_csv_lines(csv_files.read_csv_lines(load.warehouse.spark, path))
-
+    spark = load.warehouse.spark
     with load.step("stage"):
-        staging, refused = load.store_split(Split(STAGING, csv_files.CSV_QUARANTINE), parse)
+        if layout == CsvLayout() and not is_table_path(path):
+            staging, refused = _store_in_one_scan(load, path)
+        else:
+            split = Split(STAGING, CSV_QUARANTINE)
+            staging, refused = load.store_split(split, lambda: csv_files.read_records(spark, path, layout))
         if strict and not refused.isEmpty():
-            first = refused.orderBy("file_name", "line_no").first()
-            raise DataRefused(f"{refused.count()} lines cannot be loaded; the first is {first.asDict()}")
+            raise DataRefused(f"nothing was loaded, because {csv_files.describe_refusals(refused)}")
     return staging
 
 
-def store_workbooks(load: Load, path: str, sheet: str, table: Table = STAGING) -> tuple[DataFrame, DataFrame]:
+def _store_in_one_scan(load: Load, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the files as they are scanned, so that an accepted line is neither copied as text nor joined.
+
+    A header does not parse, and is set aside with the bad lines. Only those lines are numbered, afterwards. Should a
+    file's first line parse after all, it is taken out of staging again, since it stands in the header's place.
+    """
+    spark = load.warehouse.spark
+    split = Split(STAGING, _UNPARSED_LINES)
+    staging, unparsed = load.store_split(split, lambda: csv_files.parse_scan(text_files.scan(spark, path)))
+    accepted = read_path(spark, load.location(STAGING), split.both)
+    splits = text_files.split_offsets(accepted.unionByName(unparsed, allowMissingColumns=True))
+
+    def refused_lines() -> DataFrame:
+        refused = csv_files.data_lines(text_files.with_line_numbers(unparsed, splits))
+        return refused.unionByName(csv_files.skipped_files(spark, path), allowMissingColumns=True)
+
+    first_lines = text_files.first_lines(splits)
+    if not first_lines.join(unparsed, first_lines.columns, "left_anti").isEmpty():
+        load.store(_LINES_AFTER_FIRST, lambda: lookup_join(accepted, first_lines, first_lines.columns, "left_anti"))
+        staging = load.include(STAGING, load.location(_LINES_AFTER_FIRST))
+        load.leave_out(_LINES_AFTER_FIRST)
+    load.leave_out(_UNPARSED_LINES)
+    return staging, load.store(CSV_QUARANTINE, refused_lines)
+
+
+def store_workbooks(
+    load: Load, source: str | DataFrame, sheet: str, table: Table = STAGING
+) -> tuple[DataFrame, DataFrame]:
     """The step of a load that reads workbooks. Returns their rows in `table`, and the bad files and rows."""
 
     def parse() -> DataFrame:
-        files = workbooks.read_workbook_files(load.warehouse.spark, path)
+        files = workbooks.read_workbook_files(load.warehouse.spark, source) if isinstance(source, str) else source
         return workbooks.judged_rows(workbooks.parse_workbooks(files, sheet))
 
     with load.step("stage"):

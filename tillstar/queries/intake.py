@@ -89,7 +89,7 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         source_name, lines = fallback.first_available(
             [
                 fallback.star_source(read_star(spark, star_dir)),
-                fallback.csv_source(spark, table_path(csv_dir, CSV_LINES)),
+                fallback.csv_source(spark, table_path(csv_dir, CSV_LINES), csv_files.CsvLayout(by_header=False)),
                 fallback.workbook_source(spark, table_path(data_dir, WORKBOOK_FILES)),
             ]
         )

@@ -10,6 +10,7 @@ from tillstar.errors import LoadStopped
 from tillstar.operators import dimensions, screening
 from tillstar.operators.cleaning import clean
 from tillstar.plans import loads
+from tillstar.plans.staging import reset_tables
 from tillstar.queries.sql_parts import (
     AMOUNTS,
     FACT_LIST,
@@ -38,10 +39,26 @@ from tillstar.sources.tables import read_star, read_table, table_path
 log = logging.getLogger(__name__)
 
 
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset a filled warehouse to five typed, empty tables, and describe each of their columns."""
+    return reset_tables(scratch_warehouse(spark, data_dir, STAGING, *STAR_TABLES, catalog=True))
+
+
+CREATE_TABLES_SQL = "UNION ALL".join(
+    f"""
+SELECT '{table.name}' AS table_name, column_name, (row_number() OVER ())::INT AS column_no,
+    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type,
+    (SELECT count(*) FROM {table.name}) AS rows_before, 0::BIGINT AS rows_after
+FROM (DESCRIBE {table.name})
+"""
+    for table in (STAGING, *STAR_TABLES)
+)
+
+
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new star from the staging table, and return its stored tables joined."""
     warehouse = scratch_warehouse(spark, data_dir, catalog=True)
-    return loads.build_star(warehouse, read_table(spark, data_dir, STAGING)).lines()
+    return loads.build_star(warehouse, read_table(spark, data_dir, STAGING), allow_empty=True).lines()
 
 
 BUILD_STAR_SQL = f"""
@@ -55,7 +72,8 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging table onto the standing star, and count what changed in each stored table."""
     warehouse = scratch_warehouse(spark, data_dir, *STAR_TABLES)
     standing = warehouse.star()
-    return dimensions.compare_stars(standing, loads.refresh_star(warehouse, read_table(spark, data_dir, STAGING)))
+    refreshed = loads.refresh_star(warehouse, read_table(spark, data_dir, STAGING), allow_empty=True)
+    return dimensions.compare_stars(standing, refreshed)
 
 
 def _refreshed(table: Table) -> str:
@@ -81,10 +99,10 @@ def resume_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir, *STAR_TABLES)
     staging = read_table(spark, data_dir, STAGING)
     try:
-        loads.refresh_star(warehouse, staging, load_id="drill", stop_after="dimensions")
+        loads.refresh_star(warehouse, staging, load_id="drill", stop_after="dimensions", allow_empty=True)
     except LoadStopped as stop:
         log.info("%s; the previous star is still the current one", stop)
-    loads.refresh_star(warehouse, staging, load_id="drill")
+    loads.refresh_star(warehouse, staging, load_id="drill", allow_empty=True)
     return warehouse.table(FACT).select(FACT.columns)
 
 
@@ -93,8 +111,9 @@ RESUME_STAR_REFRESH_SQL = f"WITH {load_stages()} SELECT {FACT_LIST} FROM loaded"
 
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging table only if it breaks no constraint, and return the violations per rule."""
+    warehouse = scratch_warehouse(spark, data_dir)
     try:
-        return loads.load_strictly(scratch_warehouse(spark, data_dir), read_table(spark, data_dir, STAGING))
+        return loads.load_strictly(warehouse, read_table(spark, data_dir, STAGING), allow_empty=True)
     except loads.ConstraintsBroken as refusal:
         log.info("%s", refusal)
         return refusal.report
@@ -118,7 +137,7 @@ SELECT *, max(violations) OVER () = 0 AS load_allowed FROM counts
 def workbooks_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the workbooks onto the standing dimensions, and verify the stored star by category."""
     warehouse = scratch_warehouse(spark, data_dir, *DIMENSIONS, catalog=True)
-    return loads.load_workbooks(warehouse, table_path(data_dir, WORKBOOK_FILES))
+    return loads.load_workbooks(warehouse, table_path(data_dir, WORKBOOK_FILES), allow_empty=True)
 
 
 def _upsert(spark: SparkSession, data_dir: str, dimension: Table, strict: bool) -> DataFrame:

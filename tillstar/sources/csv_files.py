@@ -1,19 +1,21 @@
-"""Reading CSV exports into the staging columns, by position and line by line."""
+"""Reading CSV exports into the staging columns: by position and line by line, unless a `CsvLayout` says otherwise."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from tillstar import storage
-from tillstar.errors import SourceUnavailable
 from tillstar.functions.csv import split_fields
 from tillstar.functions.rows import computed_once
-from tillstar.functions.text import without_byte_order_mark
+from tillstar.functions.text import as_column_name, without_byte_order_mark
 from tillstar.operators.conforming import parse_staging_columns
 from tillstar.operators.skew import lookup_join
 from tillstar.schema import CSV_LINES, STAGING_COLUMNS, Table, schema_of
+from tillstar.sources import text_files
 from tillstar.sources.tables import is_table_path, read_path
 
 CSV_QUARANTINE = Table(
@@ -27,49 +29,89 @@ CSV_QUARANTINE = Table(
     ),
 )
 
-# Exports may be compressed, as in sales.csv.gz.
-_FILE_NAMES = "*.{csv,CSV,txt}{,.gz,.bz2}"
+# Lines are ranked within blocks of this many, so that no window holds a whole file.
+_LINES_PER_BLOCK = 100_000
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """How to read a folder's files. Either option costs a stored copy of their lines and a join."""
+
+    # Match each file's fields to the staging columns by its own header. Unknown ones are ignored, absent ones null.
+    by_header: bool = False
+    # Let a quoted field hold line breaks, in records of up to `max_record_lines` lines.
+    line_breaks: bool = False
+    max_record_lines: int = 1000
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """CSV exports as rows of `file_name`, `line_no` and `line_text`.
+def read_records(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """Every data record at `path` as `parse_csv_lines` returns it, and a row with a `reason` for each skipped file."""
+    lines = read_csv_lines(spark, path, layout)
+    parsed = _parse_by_header(lines) if layout.by_header else parse_csv_lines(lines)
+    return parsed if is_table_path(path) else parsed.unionByName(skipped_files(spark, path), allowMissingColumns=True)
 
-    `path` is a CSV file, a folder of them, or a Parquet table in which their lines were archived.
+
+def read_csv_lines(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """CSV exports as rows of `file_name`, `line_no` and `line_text`. A record of several lines has its first number.
+
+    `path` is a file, a folder of files of any name, or a Parquet table in which their lines were archived.
     """
     if is_table_path(path):
-        return read_path(spark, path, CSV_LINES)
-    text = spark.read.text(
-        storage.require(spark, path), lineSep="\n", pathGlobFilter=_FILE_NAMES, recursiveFileLookup=True
-    )
-    # Fetching the names of many files is slow, so that is done only if there is no line at all.
-    if text.isEmpty() and not text.inputFiles():
-        raise SourceUnavailable(f"{path} holds no CSV files")
-    return _number_lines(text)
+        lines = read_path(spark, path, CSV_LINES)
+    else:
+        scanned = storage.materialize(text_files.scan(spark, path), "csv_lines")
+        lines = text_files.with_line_numbers(scanned, text_files.split_offsets(scanned)).select(CSV_LINES.columns)
+    if layout.line_breaks:
+        lines = _join_continued_lines(lines, layout.max_record_lines)
+    return lines if is_table_path(path) else _without_carriage_return(lines)
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines without sorting them, while a large file is still read by many tasks.
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """A row for the quarantine for each workbook, hidden file and hidden folder under `path`."""
+    names = F.lit(text_files.unread_paths(spark, path)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(names).alias("file_name"), F.lit("skipped").alias("reason"))
 
-    Lines get consecutive ids as they are scanned, and each split's ids are shifted by the lines before it.
-    The scan is stored first, so that counting and numbering see the same files, splits and ids.
+
+def _without_carriage_return(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+
+def _join_continued_lines(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Make one row of the lines of each record that has line breaks inside quotes. No other line is regrouped.
+
+    Lines that are not well quoted even together stay apart, so a stray quote does not take sound lines with it.
     """
-    scanned = text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+    continued, key = _continued_lines(lines, max_lines), ["file_name", "line_no"]
+    records = (
+        lookup_join(lines, continued, key)
+        .groupBy("file_name", "first_line")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("pieces"))
     )
-    landed = storage.materialize(scanned, "csv_lines")
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    lines_before = F.sum("lines").over(in_file) - F.col("lines")
-    offsets = (
-        landed.groupBy("file_name", "split_start", "split")
-        .agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
-        .select("split", (lines_before + 1 - F.col("first_id")).alias("offset"))
+    whole = F.struct(F.col("first_line").alias("line_no"), F.array_join("pieces.line_text", "\n").alias("line_text"))
+    pieces = F.when(split_fields(whole.line_text).isNotNull(), F.array(whole)).otherwise(F.col("pieces"))
+    joined = storage.materialize(records.select("file_name", F.inline(pieces)), "csv_records")
+    return lookup_join(lines, continued, key, "left_anti").unionByName(joined)
+
+
+def _continued_lines(lines: DataFrame, max_lines: int) -> DataFrame:
+    """The `first_line` of each line that is part of a longer record.
+
+    A line with an odd number of quotes either opens such a record or closes it, and in a file the two take turns.
+    """
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block")
+    uneven = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select("file_name", "line_no", block)
+    earlier = F.sum("count").over(Window.partitionBy("file_name").orderBy("block")) - F.col("count")
+    blocks = uneven.groupBy("file_name", "block").count().withColumn("earlier", earlier)
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("file_name", "block").orderBy("line_no"))
+    spans = (
+        uneven.join(blocks, ["file_name", "block"])
+        .withColumn("record", F.ceil(rank / 2))
+        .groupBy("file_name", "record")
+        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        .where(F.col("last_line") - F.col("first_line") < max_lines)
     )
-    numbered = lookup_join(landed, storage.materialize(offsets), ["split"])
-    return numbered.select("file_name", (F.col("scan_id") + F.col("offset")).alias("line_no"), "line_text")
+    numbers = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
+    return storage.materialize(spans.select("file_name", numbers, "first_line"), "continued_lines")
 
 
 def header_fields(lines: DataFrame) -> DataFrame:
@@ -80,24 +122,63 @@ def header_fields(lines: DataFrame) -> DataFrame:
     return first_lines.select("file_name", computed_once(F.when(text != "", headers)).alias("headers"))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor empty."""
+    return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+
+
 def data_fields(lines: DataFrame) -> DataFrame:
-    """The lines that are neither a header nor empty, with the `texts` of their fields; null where badly quoted."""
-    data_lines = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    return data_lines.withColumn("texts", split_fields(F.col("line_text")))
+    """The data lines with the `texts` of their fields; null where badly quoted."""
+    return data_lines(lines).withColumn("texts", split_fields(F.col("line_text")))
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Type every data line. Those that cannot be loaded get a `reason` and keep their text. Works on streams too."""
-    is_malformed = ~F.array_size("texts").eqNullSafe(len(STAGING_COLUMNS))
-    typed = parse_staging_columns(data_fields(lines), keep=[*CSV_LINES.columns, is_malformed.alias("malformed")])
-    reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("bad_column"), "bad_value")
+    return _parse(data_fields(lines).withColumn("fault", _malformed(len(STAGING_COLUMNS))))
+
+
+def parse_scan(scanned: DataFrame) -> DataFrame:
+    """`parse_csv_lines` for lines that have a position but no number yet. Headers and empty lines get a reason too."""
+    lines = _without_carriage_return(scanned).withColumn("texts", split_fields(F.col("line_text")))
+    unnumbered = lines.withColumns({"line_no": F.lit(None).cast("long"), "fault": _malformed(len(STAGING_COLUMNS))})
+    return _parse(unnumbered, *text_files.POSITION.fieldNames())
+
+
+def _parse_by_header(lines: DataFrame) -> DataFrame:
+    """A file's lines are refused for a 'bad_header' if that names no staging column, or one of them twice."""
+    names = F.col("names")
+    known = F.filter(names, lambda name: name.isin(*STAGING_COLUMNS))
+    places = F.transform(F.lit(list(STAGING_COLUMNS)), lambda name: F.array_position(names, name).cast("int") - 1)
+    headers = (
+        header_fields(lines)
+        .select("file_name", computed_once(F.transform("headers", as_column_name)).alias("names"))
+        .where((F.size(known) > 0) & (known == F.array_distinct(known)))
+        .select("file_name", F.size(names).alias("width"), places.alias("places"))
+    )
+    records = lookup_join(data_lines(lines), storage.materialize(headers, "csv_headers"), ["file_name"], "left")
+    return _parse(
+        records.withColumn("texts", computed_once(split_fields(F.col("line_text"))))
+        .withColumn("fault", F.when(F.isnull("width"), "bad_header").otherwise(_malformed(F.col("width"))))
+        .withColumn("texts", computed_once(F.transform("places", lambda place: F.get("texts", place))))
+    )
+
+
+def _malformed(width: Column | int) -> Column:
+    return F.when(~F.array_size("texts").eqNullSafe(width), "malformed")
+
+
+def _parse(records: DataFrame, *keep: str) -> DataFrame:
+    """Type the `texts` of each record. A `fault` in its form goes before any unreadable value."""
+    typed = parse_staging_columns(records, keep=[*CSV_LINES.columns, "fault", *keep])
+    reason = F.coalesce("fault", F.when(F.isnotnull("bad_column"), "bad_value"))
     return typed.select(
         "file_name",
         "line_no",
         *STAGING_COLUMNS,
         reason.alias("reason"),
-        F.when(~F.col("malformed"), F.col("bad_column")).alias("column_name"),
+        F.when(F.isnull("fault"), F.col("bad_column")).alias("column_name"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+        *keep,
     )
 
 
@@ -107,3 +188,8 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(CSV_QUARANTINE.columns)
+
+
+def describe_refusals(refused: DataFrame) -> str:
+    first = refused.orderBy("file_name", "line_no").first()
+    return f"{refused.count()} lines or files cannot be read; the first is {first.asDict()}"

@@ -8,10 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar import storage
 from tillstar.errors import SourceUnavailable
 from tillstar.operators.conforming import conform_types
 from tillstar.schema import LINE_COLUMNS, schema_of
-from tillstar.sources.csv_files import accepted_lines, parse_csv_lines, read_csv_lines
+from tillstar.sources.csv_files import CsvLayout, accepted_lines, describe_refusals, read_records, refused_lines
 from tillstar.sources.database import Database, read_star_lines
 from tillstar.sources.workbooks import DATA_SHEET, accepted_rows, parse_workbooks, read_workbook_files
 from tillstar.star import Star
@@ -35,9 +36,18 @@ def database_source(spark: SparkSession, database: Database) -> Source:
     return Source("database", lambda: read_star_lines(spark, database))
 
 
-def csv_source(spark: SparkSession, path: str) -> Source:
-    """The readable lines of CSV exports, uncleaned."""
-    return Source("csv", lambda: accepted_lines(parse_csv_lines(read_csv_lines(spark, path))))
+def csv_source(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(by_header=True)) -> Source:
+    """The readable lines of CSV exports, uncleaned. A warning says how many others there are, and where to see them."""
+
+    def open_exports() -> DataFrame:
+        folder = storage.scratch_folder(spark, "csv_records")
+        records = storage.store(read_records(spark, path, layout), folder)
+        refused = refused_lines(records)
+        if not refused.isEmpty():
+            log.warning("in %s, %s. All of them have a reason in %s", path, describe_refusals(refused), folder)
+        return accepted_lines(records)
+
+    return Source("csv", open_exports)
 
 
 def workbook_source(spark: SparkSession, path: str, sheet: str = DATA_SHEET) -> Source:

@@ -22,7 +22,6 @@ from tillstar.sources.tables import is_table_path, read_path
 from tillstar.sources.xlsx import DAMAGE, open_sheet
 
 DATA_SHEET = "Data"
-NO_DATA_SHEET = "no_data_sheet"
 
 _ORIGIN = {"file_name": StringType(), "sheet_row": IntegerType()}
 WORKBOOK_ROWS = Table("workbook_rows", schema_of(**_ORIGIN, **TYPES))
@@ -51,7 +50,8 @@ _RECORD = pa.schema(
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """Workbooks as rows of `file_name` and `content`.
 
-    `path` is an .xlsx file, a folder of them, or a Parquet table in which they were archived.
+    `path` is an .xlsx file, a folder of them, or a Parquet table in which they were archived. A folder's other files
+    are listed without content, so that they are reported as unreadable instead of being passed over.
     """
     if is_table_path(path):
         archive = read_path(spark, path, WORKBOOK_FILES)
@@ -59,17 +59,18 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
         cores = spark.sparkContext.defaultParallelism
         is_small = storage.size_in_bytes(spark, path) < cores * _BYTES_PER_SPLIT
         return archive.repartition(cores, "file_name") if is_small else archive
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    files = reader.load(storage.require(spark, path))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    others = reader.load(storage.require(spark, path)).where(~F.col("path").rlike(r"(?i)\.xlsx$"))
+    files = reader.option("pathGlobFilter", "*.[xX][lL][sS][xX]").load(path)
     if files.isEmpty() and not files.inputFiles():
         raise SourceUnavailable(f"{path} holds no workbooks")
-    return files.select(F.col("path").alias("file_name"), "content")
+    return files.select("path", "content").union(others.select("path", F.lit(b""))).toDF(*WORKBOOK_FILES.columns)
 
 
 def _records(content: bytes, sheet_name: str, headers_only: bool) -> Iterator[dict]:
     sheet = open_sheet(content, sheet_name)
     if sheet is None:
-        yield {"status": NO_DATA_SHEET}
+        yield {"status": "no_data_sheet"}
         return
     first_rows = list(islice(sheet.rows, 1))
     headers = {place: text for row in first_rows if row.number == 1 for place, text in row.texts.items() if text}
