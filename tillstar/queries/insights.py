@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators import findings
+from tillstar.operators import baskets, findings, timelines
 from tillstar.queries.sql_parts import AMOUNTS, MARGIN, WITH_CUSTOMERS, WITH_LOCATIONS, WITH_PRODUCTS, ratio, total
 from tillstar.sources.tables import read_star
 
@@ -189,3 +189,57 @@ SELECT band, count(*) AS line_count, avg(quantity) AS mean_quantity, median(quan
     {AMOUNTS}, {MARGIN} AS profit_margin
 FROM (SELECT *, unnest(['all', if(quantity <= 5, 'up_to_5', 'above_5')]) AS band FROM fact_sales) GROUP BY band
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share at least two orders, with confidence and lift, as candidates for bundles."""
+    return baskets.bought_together(read_star(spark, data_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+    FROM (SELECT DISTINCT order_id, product_id FROM fact_sales WHERE product_id IS NOT NULL))
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
+    a.orders AS orders_a, b.orders AS orders_b,
+    count(*) / a.orders AS confidence_a, count(*) / b.orders AS confidence_b,
+    count(*) * (SELECT count(DISTINCT order_id) FROM items) / (a.orders * b.orders) AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+GROUP BY a.product_id, b.product_id, a.orders, b.orders HAVING count(*) > 1
+"""
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new customers over time: how many order in each later month, and what they bring in."""
+    return timelines.customer_cohorts(read_star(spark, data_dir))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH lines AS (
+    SELECT *, last_day(min(order_date) OVER (PARTITION BY customer_id)) AS cohort_month,
+        date_diff('month', cohort_month, order_date)::INT AS months_since
+    FROM fact_sales WHERE customer_id IS NOT NULL),
+cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY 1),
+calendar AS (
+    SELECT *, unnest(generate_series(date_diff('month', cohort_month, last_order)))::INT AS months_since
+    FROM cohorts, (SELECT max(order_date) AS last_order FROM fact_sales))
+SELECT cohort_month, months_since, cohort_size, count(DISTINCT customer_id) AS active_customers, {AMOUNTS},
+    active_customers / cohort_size AS retention_rate
+FROM calendar LEFT JOIN lines USING (cohort_month, months_since) GROUP BY 1, 2, 3
+"""
+
+
+def shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and sales that wait to ship at the end of each day, per ship mode, to staff the warehouse."""
+    return timelines.shipping_backlog(read_star(spark, data_dir))
+
+
+SHIPPING_BACKLOG_SQL = f"""
+WITH lines AS (FROM fact_sales WHERE ship_date >= order_date),
+days AS (SELECT unnest(generate_series(min(order_date), max(ship_date), INTERVAL 1 DAY))::DATE AS today FROM lines),
+calendar AS (SELECT DISTINCT ship_mode AS mode, today FROM (SELECT DISTINCT ship_mode FROM lines), days)
+SELECT mode AS ship_mode, today AS backlog_date, count(*) FILTER (order_date = today) AS lines_ordered,
+    count(*) FILTER (ship_date = today) AS lines_shipped, count(*) FILTER (ship_date > today) AS open_lines,
+    {total("if(ship_date > today, sales, 0)")} AS open_sales
+FROM calendar LEFT JOIN lines ON mode = ship_mode AND today BETWEEN order_date AND ship_date GROUP BY mode, today
+"""
