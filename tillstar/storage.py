@@ -125,6 +125,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths at any depth under `folder` whose names match a glob `pattern`. Only matches leave the JVM."""
+    found, level = [], re.sub(r"[][{}*?\\]", r"\\\g<0>", folder.rstrip("/"))
+
+    def matches(glob: str) -> list[JavaObject]:
+        files, location = _resolve(spark, glob)
+        return files.globStatus(location) or []
+
+    while matches(f"{level}/*"):
+        found += [status.getPath().toString() for status in matches(f"{level}/{pattern}")]
+        level += "/*"
+    return sorted(set(found))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     files, location = _resolve(spark, path)
     return files.getContentSummary(location).getLength()
