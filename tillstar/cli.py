@@ -20,6 +20,7 @@ from tillstar.plans import executive, exploration, loads, staging
 from tillstar.queries.catalog import QUERIES
 from tillstar.schema import CUSTOMERS, FACT, STAGING
 from tillstar.session import build_session
+from tillstar.sinks.database_star import publish_star
 from tillstar.sinks.export import export_report
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources import fallback
@@ -136,6 +137,11 @@ def _upload(spark: SparkSession, args: Namespace) -> None:
     upload_star(_warehouse(spark, args).star(), _database(args))
 
 
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the star to a SQL database with keys, constraints and indexes, all or nothing."""
+    return publish_star(_warehouse(spark, args), _database(args))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep live tables current from Parquet files as they land, starting from the warehouse's star."""
     job = _STREAM_JOBS[args.job](_warehouse(spark, args), args.folder)
@@ -194,6 +200,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "findings": (_findings, "warehouse folder --rows --output"),
     "export": (_export, "warehouse folder"),
     "upload": (_upload, "warehouse url --user"),
+    "publish": (_publish, "warehouse url --user --rows --output"),
     "stream": (_stream, "job warehouse feed folder --every --rows --output"),
     "query": (_query, "name tables --rows --output"),
 }
