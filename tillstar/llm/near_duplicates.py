@@ -19,14 +19,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import InvalidRequest
 from tillstar.llm import batches, selection
 from tillstar.llm.components import connected_components
 from tillstar.llm.minhash import CirculantMinHash, merge_similar, shingle_sets
-from tillstar.operators.skew import lookup_join
+from tillstar.operators.skew import lookup_join, split_hot_keys
 from tillstar.storage import materialize
 
 
@@ -62,8 +62,8 @@ def find_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     sketches = materialize(_sketch(texts, similarity), "sketches")
     originals, copy_links = _collapse_copies(sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)))
     circles = _circles(originals, similarity)
-    candidates = materialize(selection.only(texts, circles).distinct(), "candidate_texts")
-    parents = connected_components(copy_links.unionByName(_links_within_tiles(circles, candidates, similarity)))
+    candidates = _candidates(texts, circles)
+    parents = connected_components(copy_links.unionByName(_link(candidates, similarity)))
     further_links = _links_across_tiles(circles, parents, candidates, similarity)
     if further_links is not None and not further_links.isEmpty():
         parents = connected_components(parents.unionByName(further_links))
@@ -96,25 +96,30 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
-def _first_of_several(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """The lowest `doc_id`, as `name`, of each `key` that different documents share."""
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("last"))
-    return materialize(ends.where(F.col(name) < F.col("last")).drop("last"), name)
-
-
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first sketch of each distinct shingle set, and the links of all others to it."""
-    firsts = _first_of_several(sketches, "digest", "original")
-    marked = lookup_join(sketches, firsts, ["digest"], "left", unique_column="doc_id")
-    is_copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
-    return marked.where(~is_copy), marked.where(is_copy).select("doc_id", "original").toDF("node", "parent")
+    firsts = sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max("doc_id").alias("last_copy"),
+        *(F.any_value(name).alias(name) for name in ("n_shingles", "buckets")),
+    )
+    originals = materialize(firsts, "originals")
+    copied = originals.where(F.col("doc_id") < F.col("last_copy")).select("digest", F.col("doc_id").alias("parent"))
+    links = lookup_join(sketches.select("doc_id", "digest"), copied, ["digest"], unique_column="doc_id")
+    return originals, links.select(F.col("doc_id").alias("node"), "parent")
 
 
 def _circles(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per `leader` and `doc_id` in its circle, with the share of a tile, or `load`, that the document fills."""
-    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / similarity.tile_documents))
+    """One row per `leader` and `doc_id` in its circle, with the share of a tile, or `load`, that the document fills.
+
+    The entries of the buckets are shuffled once. Those of the few hot buckets stay put, and are sent their leaders.
+    """
     entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    led = lookup_join(entries, _first_of_several(entries, "bucket", "leader"), ["bucket"], unique_column="doc_id")
+    ordinary, hot = split_hot_keys(entries, ["bucket"])
+    bucket, lowest = Window.partitionBy("bucket"), F.min("doc_id")
+    led = ordinary.withColumn("leader", F.when(F.count("*").over(bucket) > 1, lowest.over(bucket))).dropna()
+    led = led.unionByName(hot.join(F.broadcast(hot.groupBy("bucket").agg(lowest.alias("leader"))), "bucket"))
+    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / similarity.tile_documents))
     members = materialize(led.groupBy("leader", "doc_id").agg(F.max(load).alias("load")), "members")
     sized = lookup_join(members, _tiles_needed(members, "tiles"), ["leader"], unique_column="doc_id")
     return materialize(sized, "circles")
@@ -132,14 +137,22 @@ def _every_tile(tiles: str) -> Column:
     return F.sequence(F.lit(0), F.col(tiles) - 1)
 
 
-def _links_within_tiles(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _seats(tiles: Column) -> Column:
+    """The `leader` and `tile` of a document's `tiles` in all its circles. It has at most one circle per band."""
+    in_circle = F.transform(tiles, lambda tile: F.struct("leader", tile.alias("tile")))
+    return F.flatten(F.collect_list(in_circle)).alias("seats")
+
+
+def _candidates(texts: DataFrame, circles: DataFrame) -> DataFrame:
+    """Store the distinct `texts` of each document in a circle, usually one, with its `seats` in the tiles."""
     tiles = F.when(F.col("doc_id") == F.col("leader"), _every_tile("tiles")).otherwise(_own_tile("tiles"))
-    seats = circles.select("leader", "doc_id", F.col("doc_id").alias("component_id"), tiles.alias("tile_numbers"))
-    return _link(seats, texts, similarity)
+    seats = circles.groupBy("doc_id").agg(_seats(tiles), (F.max("tiles") > 1).alias("in_divided_circle"))
+    own_texts = selection.only(texts, circles).groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+    return materialize(own_texts.join(seats, "doc_id").withColumn("component_id", F.col("doc_id")), "candidates")
 
 
 def _links_across_tiles(
-    circles: DataFrame, parents: DataFrame, texts: DataFrame, similarity: Similarity
+    circles: DataFrame, parents: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame | None:
     """The links between components that the strays of divided circles add, or None if no circle was divided."""
     divided = circles.where(F.col("tiles") > 1)
@@ -159,11 +172,13 @@ def _links_across_tiles(
 
     as_host = meetings(_own_tile("tiles"), _every_tile("shifts"))
     as_visitor = meetings(_every_tile("tiles"), _own_tile("shifts"))
-    numbers = F.when(is_stray, F.array_union(as_host, as_visitor)).otherwise(as_host).alias("tile_numbers")
-    return materialize(_link(members.select("leader", "doc_id", "component_id", numbers), texts, similarity), "links")
+    seats = _seats(F.when(is_stray, F.array_union(as_host, as_visitor)).otherwise(as_host))
+    texts = candidates.where("in_divided_circle").select("doc_id", "texts")
+    seated = members.groupBy("doc_id", "component_id").agg(seats).join(texts, "doc_id")
+    return materialize(_link(seated, similarity), "further_links")
 
 
-def _link(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _link(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the documents of each tile on their full sets, and link each component to the lowest that it joins."""
 
     def link(tile: pa.Table) -> pa.Table:
@@ -173,8 +188,7 @@ def _link(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         nodes, firsts = np.unique(before[before != after], return_index=True)
         return pa.table({"node": nodes, "parent": after[before != after][firsts]})
 
-    seated = seats.join(texts, "doc_id")
-    tiles = seated.select("leader", F.explode("tile_numbers").alias("tile"), "component_id", "text")
+    tiles = seated.withColumn("text", F.explode("texts")).select(F.inline("seats"), "component_id", "text")
     return tiles.groupBy("leader", "tile").applyInArrow(link, "node long, parent long")
 
 
