@@ -8,7 +8,8 @@ No step lists the pairs of a bucket:
 3. A circle's texts go to one task, which links them exactly and returns a spanning forest. A large circle is dealt
    into tiles of bounded size, each with the leader.
 4. That leaves open the pairs across tiles that are not yet in one component. One of such a pair lies outside the
-   circle's largest component, so only those strays are then compared with every tile of their circle.
+   circle's largest component. Such a stray is ruled out if too many of its shingles are its own alone, and only the
+   remaining ones are compared with every tile of their circle.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ from tillstar.llm.minhash import CirculantMinHash, merge_similar, shingle_sets
 from tillstar.operators.skew import lookup_join, split_hot_keys
 from tillstar.storage import materialize
 
+# A circle is dealt into more tiles than this only if they would not fit into memory otherwise.
+_TILES_FOR_BALANCE = 32
+# In a tile, a document takes up the room of this many shingles besides its own.
+_DOCUMENT_OVERHEAD = 100
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -40,7 +46,7 @@ class Similarity:
     bands: int = 40
     rows: int = 6
     seed: int = 0
-    # A tile holds about this many documents or this many shingles. They change the plan and no result.
+    # A circle of more than `tile_documents` is shared among tasks, and a tile holds no more than about `tile_shingles`.
     tile_documents: int = 256
     tile_shingles: int = 1_000_000
 
@@ -110,7 +116,7 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _circles(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per `leader` and `doc_id` in its circle, with the share of a tile, or `load`, that the document fills.
+    """One row per `leader` and `doc_id` in its circle, with its `n_shingles` and the circle's number of `tiles`.
 
     The entries of the buckets are shuffled once. Those of the few hot buckets stay put, and are sent their leaders.
     """
@@ -119,14 +125,23 @@ def _circles(originals: DataFrame, similarity: Similarity) -> DataFrame:
     bucket, lowest = Window.partitionBy("bucket"), F.min("doc_id")
     led = ordinary.withColumn("leader", F.when(F.count("*").over(bucket) > 1, lowest.over(bucket))).dropna()
     led = led.unionByName(hot.join(F.broadcast(hot.groupBy("bucket").agg(lowest.alias("leader"))), "bucket"))
-    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / similarity.tile_documents))
-    members = materialize(led.groupBy("leader", "doc_id").agg(F.max(load).alias("load")), "members")
-    sized = lookup_join(members, _tiles_needed(members, "tiles"), ["leader"], unique_column="doc_id")
-    return materialize(sized, "circles")
+    members = materialize(led.select("leader", "doc_id", "n_shingles").distinct(), "members")
+    return materialize(_per_circle(members, _tiles(similarity).alias("tiles")), "circles")
+
+
+def _per_circle(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add aggregates over its circle to each member. A window would put a large circle into one task."""
+    circles = materialize(members.groupBy("leader").agg(*aggregates), "circle_totals")
+    return lookup_join(members, circles, ["leader"], unique_column="doc_id")
+
+
+def _tiles_to_hold(similarity: Similarity, chosen: Column) -> Column:
+    return F.ceil(F.sum(F.when(chosen, F.col("n_shingles") + _DOCUMENT_OVERHEAD)) / similarity.tile_shingles)
 
 
-def _tiles_needed(members: DataFrame, name: str) -> DataFrame:
-    return materialize(members.groupBy("leader").agg(F.ceil(F.sum("load")).alias(name)), name)
+def _tiles(similarity: Similarity) -> Column:
+    for_balance = F.least(F.ceil(F.count("*") / similarity.tile_documents), F.lit(_TILES_FOR_BALANCE))
+    return F.greatest(for_balance, _tiles_to_hold(similarity, F.lit(True)))
 
 
 def _own_tile(tiles: str) -> Column:
@@ -158,12 +173,12 @@ def _links_across_tiles(
     divided = circles.where(F.col("tiles") > 1)
     if divided.isEmpty():
         return None
-    members = materialize(_with_component(divided, parents), "divided_circles")
-    sizes = members.groupBy("leader", "component_id").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "component_id")).component_id.alias("largest"))
-    members = lookup_join(members, materialize(largest, "largest"), ["leader"], unique_column="doc_id")
-    is_stray = F.col("component_id") != F.col("largest")
-    members = lookup_join(members, _tiles_needed(members.where(is_stray), "shifts"), ["leader"], unique_column="doc_id")
+    texts = candidates.where("in_divided_circle").select("doc_id", "texts")
+    members = _per_circle(
+        _undecided(_with_component(divided, parents), texts, similarity),
+        _tiles(similarity).alias("tiles"),
+        _tiles_to_hold(similarity, F.col("is_stray")).alias("shifts"),
+    ).dropna(subset="shifts")
 
     # The strays visit the tiles in shifts of bounded size. Each pair of a tile and a shift is one unit of work.
     def meetings(tiles: Column, shifts: Column) -> Column:
@@ -172,12 +187,56 @@ def _links_across_tiles(
 
     as_host = meetings(_own_tile("tiles"), _every_tile("shifts"))
     as_visitor = meetings(_every_tile("tiles"), _own_tile("shifts"))
-    seats = _seats(F.when(is_stray, F.array_union(as_host, as_visitor)).otherwise(as_host))
-    texts = candidates.where("in_divided_circle").select("doc_id", "texts")
+    seats = _seats(F.when(F.col("is_stray"), F.array_union(as_host, as_visitor)).otherwise(as_host))
     seated = members.groupBy("doc_id", "component_id").agg(seats).join(texts, "doc_id")
     return materialize(_link(seated, similarity), "further_links")
 
 
+def _undecided(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of divided circles that might be linked to another, and whether each `is_stray`.
+
+    Circles with the same largest component become one, led by that component, so that a stray is tried only once.
+    """
+    members = materialize(members.join(_own_shingles(texts, similarity), "doc_id", "left"), "divided_circles")
+    sizes = members.groupBy("leader", "component_id").agg(F.count("*").alias("n"), F.min("n_shingles").alias("least"))
+    circles = sizes.groupBy("leader").agg(
+        F.max(F.struct("n", "component_id")).component_id.alias("largest"), F.min("least").alias("least")
+    )
+    # At best, a partner has all the shingles that are not the member's own, and as few others as the circle allows.
+    shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
+    union = F.col("n_shingles") + F.greatest(F.col("least") - shared, F.lit(0))
+    is_stray = (F.col("component_id") != F.col("largest")).alias("is_stray")
+    undecided = (
+        lookup_join(members, materialize(circles, "largest"), ["leader"], unique_column="doc_id")
+        .where(100 * shared >= similarity.min_percent * union)
+        .select(F.col("largest").alias("leader"), "doc_id", "n_shingles", "component_id", is_stray)
+    )
+    return materialize(undecided.distinct(), "undecided")
+
+
+def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per `doc_id` with a single text, the number `n_own` of its shingles that no other of the `texts` has."""
+
+    def list_shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches.slices(rows, "text"):
+            sets = list(shingle_sets(batch["text"], similarity.shingle_words))
+            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            counts = shingles.view(np.int64), batch["owner"].take(owners[firsts]), holders
+            yield pa.record_batch(list(counts), ["shingle", "owner", "holders"])
+
+    owner = F.when(F.size("texts") == 1, F.col("doc_id")).alias("owner")
+    return (
+        texts.select(owner, F.explode("texts").alias("text"))
+        .mapInArrow(list_shingles, "shingle long, owner long, holders long")
+        .groupBy("shingle")
+        .agg(F.min("owner").alias("doc_id"), F.sum("holders").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_own"))
+    )
+
+
 def _link(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the documents of each tile on their full sets, and link each component to the lowest that it joins."""
 
