@@ -71,11 +71,12 @@ class CirculantMinHash:
         return _fold([np.arange(1, self._bands + 1, dtype=np.uint64), *by_row]).view(np.int64)
 
 
-def merge_similar(sets: Sequence[np.ndarray], groups: np.ndarray, min_percent: int) -> np.ndarray:
+def merge_similar(sets: Sequence[np.ndarray], groups: np.ndarray, min_percent: int, visitors: int = 0) -> np.ndarray:
     """Merge the `groups` of any two sets whose Jaccard similarity is `min_percent` or more, under the lowest label.
 
     A pair is not intersected if it is already in one group, or if either set shares too few shingles with all the
     others together. So neither a crowd of near copies nor texts with a common passage cost an intersection per pair.
+    The last `visitors` sets are compared only with those before them, and not with each other.
     """
     sizes = np.array([len(shingles) for shingles in sets])
     _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -87,7 +88,7 @@ def merge_similar(sets: Sequence[np.ndarray], groups: np.ndarray, min_percent: i
 
     groups, held_by = groups.copy(), np.full(len(holders), -1)
     for one in range(1, len(sets)):
-        others = np.flatnonzero(groups[:one] != groups[one])
+        others = np.flatnonzero(groups[: min(one, len(sets) - visitors)] != groups[one])
         others = others[similar(np.minimum(shared_sizes[one], shared_sizes[others]), one, others)]
         if len(others):
             held_by[shared[one]] = one

@@ -14,7 +14,7 @@ No step lists the pairs of a bucket:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -152,9 +152,9 @@ def _every_tile(tiles: str) -> Column:
     return F.sequence(F.lit(0), F.col(tiles) - 1)
 
 
-def _seats(tiles: Column) -> Column:
-    """The `leader` and `tile` of a document's `tiles` in all its circles. It has at most one circle per band."""
-    in_circle = F.transform(tiles, lambda tile: F.struct("leader", tile.alias("tile")))
+def _seats(tiles: Column, visits: Callable[[Column], Column] = lambda _: F.lit(False)) -> Column:
+    """A document's `tiles` in all its circles, at most one circle per band, and whether it only `visits` each."""
+    in_circle = F.transform(tiles, lambda tile: F.struct("leader", tile.alias("tile"), visits(tile).alias("visits")))
     return F.flatten(F.collect_list(in_circle)).alias("seats")
 
 
@@ -187,7 +187,8 @@ def _links_across_tiles(
 
     as_host = meetings(_own_tile("tiles"), _every_tile("shifts"))
     as_visitor = meetings(_every_tile("tiles"), _own_tile("shifts"))
-    seats = _seats(F.when(F.col("is_stray"), F.array_union(as_host, as_visitor)).otherwise(as_host))
+    attended = F.when(F.col("is_stray"), F.array_union(as_host, as_visitor)).otherwise(as_host)
+    seats = _seats(attended, visits=lambda meeting: F.floor(meeting / F.col("shifts")) != _own_tile("tiles")[0])
     seated = members.groupBy("doc_id", "component_id").agg(seats).join(texts, "doc_id")
     return materialize(_link(seated, similarity), "further_links")
 
@@ -241,9 +242,11 @@ def _link(seated: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the documents of each tile on their full sets, and link each component to the lowest that it joins."""
 
     def link(tile: pa.Table) -> pa.Table:
-        sets = list(shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words))
+        tile = tile.sort_by("visits")
+        parts = batches.slices(tile.to_batches(), "text")
+        sets = [shingles for part in parts for shingles in shingle_sets(part["text"], similarity.shingle_words)]
         before = tile["component_id"].to_numpy()
-        after = merge_similar(sets, before, similarity.min_percent)
+        after = merge_similar(sets, before, similarity.min_percent, visitors=tile["visits"].to_numpy().sum())
         nodes, firsts = np.unique(before[before != after], return_index=True)
         return pa.table({"node": nodes, "parent": after[before != after][firsts]})
 
