@@ -29,6 +29,7 @@ END = "\n"
 # Added to the count of every token, and of one more that stands for all unseen ones.
 PSEUDO_COUNT = 0.1
 
+_CLASSES_PER_DOUBLING = 8
 _SYMBOL = np.dtype("<u2")
 # Training cuts texts into segments, which bounds the memory of the backward pass. Scoring takes them whole.
 _SEGMENT_TOKENS = 256
@@ -110,10 +111,16 @@ def count_tokens(texts: DataFrame, settings: ModelSettings) -> Vocabulary:
 
     partial = texts.select("text").mapInArrow(count, "token string, count long")
     counts = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")), "token_counts")
-    total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    listed = counts.orderBy(F.desc("count"), "token").limit(settings.max_listed).toArrow().combine_chunks()
-    frequent = int((listed["count"].to_numpy() >= settings.min_symbol_count).sum())
-    return Vocabulary(counts, total or 0, distinct, listed, min(frequent, settings.max_symbols))
+    # The tokens are taken in whole classes of similar count, which a small histogram finds without sorting them.
+    count_class = F.floor(_CLASSES_PER_DOUBLING * F.log2("count"))
+    histogram = sorted(counts.groupBy(count_class).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+    classes, sizes, totals = np.array(histogram, dtype=np.int64).reshape(-1, 3).T
+    reached = np.cumsum(sizes)
+    listed = counts.where(count_class.isin(classes[reached <= settings.max_listed].tolist())).toArrow()
+    listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
+    frequent = (listed["count"].to_numpy() >= settings.min_symbol_count).sum()
+    symbols = min(frequent, reached[reached <= settings.max_symbols].max(initial=0))
+    return Vocabulary(counts, int(totals.sum()), int(sizes.sum()), listed, int(symbols))
 
 
 def encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
