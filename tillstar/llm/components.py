@@ -14,9 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest node of a component gets no row, nor does one that is linked only to itself or to null.
 
-    Each round gives every node its smallest neighbour as parent, hands its other links to that parent, and lets every
-    link skip one generation. The links never become more, and a path shrinks by a constant factor per round. Every
-    round is stored, so a lost executor repeats part of one round at most.
+    Each step gives every node its smallest neighbour as parent, hands its other links to that parent, and lets every
+    link skip one generation. The links never become more, and a path shrinks by a constant factor per step. Every
+    step is stored, so a lost executor repeats part of one step at most.
     """
     edges = _downward(links, F.col("node"), F.col("parent"), moved=F.lit(True))
     while not edges.where("moved").isEmpty():
@@ -35,6 +35,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downward(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
-    """Each link once, from the higher `node` to the `lower`, with whether the last round `moved` it."""
+    """Each link once, from the higher `node` to the `lower`, with whether the last step `moved` it."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")
     return materialize(links.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved")), "edges")
