@@ -21,7 +21,9 @@ from tillstar.operators.skew import lookup_join
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
 _CACHE_SCHEMA = "content_digest binary, n_tokens long"
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+# Any white space but a single space.
+_ODD_SPACING = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 # Texts that a tokenizer counts differently word by word if it keeps white space or merges across it.
 _SPACING_PROBES = ["one of the  two\tthree\n\nfour ", " It's 12 , isn't it ?\r\n", "é ́x\x0b\x0cy", " "]
 
@@ -61,7 +63,7 @@ class Vocabulary:
     def normalize(self, text: Column | str) -> Column:
         """One spelling for texts that are sure to have the same count."""
         text = F.make_valid_utf8(columns.or_empty(text))
-        return F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")) if self.by_word else text
+        return F.trim(F.regexp_replace(text, _ODD_SPACING, " ")) if self.by_word else text
 
     def counter(self) -> Callable[[pa.Array], list[int]]:
         """A function from texts to their numbers of tokens, with nothing added, cut off or padded."""
