@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import InvalidRequest
 from tillstar.llm import columns
+from tillstar.operators.skew import lookup_join
 from tillstar.storage import materialize
 
 # How much of a text is escaped, from the least to the most.
@@ -146,28 +147,15 @@ def audit(turns: DataFrame, template: Template = Template(), turns_per_part: int
     the unescaped text under the loss spans. A digest cannot be put together from pieces, so a conversation of several
     parts, and only such a one, is brought into one row for it.
     """
-    formatted = F.col("formatted")
-    masked = F.transform("loss_spans", lambda span: template.unescape(formatted.substr(span.start + 1, span["length"])))
-    lines = F.transform("parsed", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    parts = (
-        format_conversations(turns, template, turns_per_part)
-        .withColumn("parsed", template.parse(formatted))
-        .select(
-            "conv_id",
-            "part",
-            F.size("parsed").cast("long").alias("n_turns"),
-            F.concat_ws("", lines).alias("turns_text"),
-            F.concat_ws("", masked).alias("loss_text"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-            "n_escaped",
-            "round_trip_ok",
-        )
-    )
-    later_turns = turns.where(~_part(turns_per_part).eqNullSafe(0))
-    divided = materialize(later_turns.select(F.col("conv_id").alias("divided_id")).distinct(), "divided_conversations")
-    is_divided = F.col("conv_id").eqNullSafe(F.col("divided_id"))
-    whole = parts.join(divided, is_divided, "left_anti").drop("part")
-    return whole.unionByName(_join_parts(parts.join(divided, is_divided, "left_semi"))).select(
+    keyed = turns.withColumn("conv_key", columns.group_key("conv_id"))
+    later_turns = keyed.where(~_part(turns_per_part).eqNullSafe(0))
+    divided = materialize(later_turns.select("conv_key").distinct(), "divided_conversations")
+
+    def parts(how: str) -> DataFrame:
+        chosen = lookup_join(keyed, divided, ["conv_key"], how, unique_column="turn")
+        return _read_back(format_conversations(chosen, template, turns_per_part), template)
+
+    return parts("left_anti").drop("part").unionByName(_join_parts(parts("left_semi"))).select(
         "conv_id",
         "n_turns",
         F.sha2("turns_text", 256).alias("turns_sha256"),
@@ -179,6 +167,22 @@ def audit(turns: DataFrame, template: Template = Template(), turns_per_part: int
     )
 
 
+def _read_back(parts: DataFrame, template: Template) -> DataFrame:
+    formatted = F.col("formatted")
+    masked = F.transform("loss_spans", lambda span: template.unescape(formatted.substr(span.start + 1, span["length"])))
+    lines = F.transform("parsed", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return parts.withColumn("parsed", template.parse(formatted)).select(
+        "conv_id",
+        "part",
+        F.size("parsed").cast("long").alias("n_turns"),
+        F.concat_ws("", lines).alias("turns_text"),
+        F.concat_ws("", masked).alias("loss_text"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        "n_escaped",
+        "round_trip_ok",
+    )
+
+
 def _join_parts(parts: DataFrame) -> DataFrame:
     def in_order(name: str) -> Column:
         return F.concat_ws("", F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))[name])
