@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import InvalidRequest
+from tillstar.functions.rows import record
 from tillstar.llm import columns
 from tillstar.operators.skew import lookup_join
 from tillstar.storage import materialize
@@ -52,11 +53,11 @@ def measure(documents: DataFrame) -> DataFrame:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
         }
-        return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
+        return record(**{name: value.cast("long") for name, value in values.items()})
 
-    record = columns.bind(columns.words(text), lambda words: columns.bind(lines, lambda bound: counts(words, bound)))
+    fields = columns.bind(columns.words(text), lambda words: columns.bind(lines, lambda bound: counts(words, bound)))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    measured = columns.with_fields(documents, record)
+    measured = columns.with_fields(documents, fields)
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
 
@@ -157,20 +158,20 @@ def _tolerated_rejections(strata: DataFrame, risk: float, level: float) -> DataF
     Each term follows from the one before it. Terms over twelve standard deviations from the mean are too small to
     change a sum of doubles, so the work grows only with the square root of `n_good`.
     """
-    trials, k = F.col("n_good"), F.col("k")
+    trials = F.col("n_good")
     mean, reach = trials * risk, 12 * F.sqrt(trials * risk) + 50
-    outcomes = F.sequence(F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials))
-    whole = Window.partitionBy("stratum_key")
-    so_far = whole.orderBy("k")
-    log_ratio = F.when(k > 0, F.log((trials - k + 1) / k * risk / (1 - risk))).otherwise(0.0)
-    return (
-        strata.withColumn("k", F.explode(outcomes))
-        .withColumn("log_mass", F.sum(log_ratio).over(so_far))
-        .withColumn("mass", F.exp(F.col("log_mass") - F.max("log_mass").over(whole)))
-        .withColumn("p_value", F.sum("mass").over(so_far) / F.sum("mass").over(whole))
-        .groupBy("stratum_key", "n_good")
-        .agg(F.max(F.when(F.col("p_value") <= level, k)).alias("tolerated"))
-    )
+    first, last = F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials)
+
+    def add_up(limit: Column) -> Column:
+        """The `tail` of all terms, as a multiple of the first, and the last `k` at which it was within `limit`."""
+
+        def add(state: Column, k: Column) -> Column:
+            tail, next_term = state.tail + state.term, state.term * (trials - k) / (k + 1) * risk / (1 - risk)
+            return record(term=next_term, tail=tail, k=F.when(tail <= limit, k).otherwise(state.k))
+
+        return F.aggregate(F.sequence(first, last), record(term=1.0, tail=0.0, k=F.lit(None).cast("long")), add)
+
+    return strata.withColumn("tolerated", columns.bind(level * add_up(F.lit(0.0)).tail, add_up).k)
 
 
 def judge(measured: DataFrame, calibration: DataFrame, stratum: str = "lang") -> DataFrame:
