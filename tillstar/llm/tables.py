@@ -14,6 +14,13 @@ COLUMNS = {
     "conversations": ("conv_id", "turn", "role", "text"),
 }
 
+_BYTES_PER_SPLIT = 128 * 2**20
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(storage.require(spark, f"{folder}/{table}.parquet")).select(*COLUMNS[table])
+    """The table's own columns. Documents in one small file, which would keep one core busy, are dealt out to all."""
+    path = storage.require(spark, f"{folder}/{table}.parquet")
+    rows = spark.read.parquet(path).select(*COLUMNS[table])
+    if table == "documents" and storage.is_file(spark, path) and storage.size_in_bytes(spark, path) < _BYTES_PER_SPLIT:
+        return rows.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return rows
