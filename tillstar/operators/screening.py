@@ -32,10 +32,13 @@ def screen(staging: DataFrame) -> DataFrame:
     return survivors(_judged_lines(staging))
 
 
-def reject_shared_ids(screened: DataFrame) -> DataFrame:
+def shared_row_ids(screened: DataFrame) -> DataFrame:
+    """The row ids that several sound lines have, as a stored table."""
+    return storage.materialize(screened.where(F.isnull("reason")).groupBy("row_id").count().where(F.col("count") > 1))
+
+
+def reject_shared_ids(screened: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """Give a `reason` also to the sound lines that share a row id. The lines left without one can be loaded."""
-    sound = screened.where(F.isnull("reason"))
-    shared_ids = storage.materialize(sound.groupBy("row_id").count().where(F.col("count") > 1))
     reason = F.coalesce("reason", F.when(F.isnotnull("count"), SHARED_ROW_ID))
     return lookup_join(screened, shared_ids, ["row_id"], "left").withColumn("reason", reason).drop("count")
 

@@ -103,6 +103,11 @@ def lookup_join(
     return salted_rows.join(salted_table.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether `lookup_join` would join `table` without a shuffle."""
+    return _stored_bytes(table) <= _broadcast_threshold(table.sparkSession)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

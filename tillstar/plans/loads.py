@@ -20,7 +20,8 @@ from tillstar.operators import reports
 from tillstar.operators.cleaning import clean
 from tillstar.operators.dimensions import dimension_rows, upsert
 from tillstar.operators.frames import empty_table
-from tillstar.operators.screening import gate_report, reject_shared_ids, screen
+from tillstar.operators.screening import gate_report, reject_shared_ids, screen, shared_row_ids
+from tillstar.operators.skew import fits_broadcast
 from tillstar.plans.staging import store_csv, store_workbooks
 from tillstar.schema import DIMENSIONS, FACT, STAGING_COLUMNS, STAR_TABLES, Table, schema_of
 from tillstar.sinks.buckets import CustomerBuckets
@@ -151,12 +152,27 @@ def _standing(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.table(table) if table.name in warehouse.locations() else empty_table(warehouse.spark, table)
 
 
+def _loadable_lines(load: Load, staging: DataFrame) -> DataFrame:
+    """Store the rejected lines and return the others, which the dimensions and the fact table all read.
+
+    If finding them takes a shuffle, it is done once and they are stored. A broadcast costs less than that copy.
+    """
+    screened = load.store(SCREENED_LINES, lambda: screen(staging))
+    load.leave_out(SCREENED_LINES)
+    shared_ids = shared_row_ids(screened)
+    judged = reject_shared_ids(screened, shared_ids)
+    if fits_broadcast(shared_ids):
+        load.store(REJECTED_LINES, lambda: judged.where(F.isnotnull("reason")))
+        return judged.where(F.isnull("reason"))
+    loadable, _ = load.store_split(Split(LOADABLE_LINES, REJECTED_LINES), lambda: judged)
+    load.leave_out(LOADABLE_LINES)
+    return loadable
+
+
 def _load_star(load: Load, staging: DataFrame, allow_empty: bool, accumulate: bool, bucketed: bool = False) -> Star:
     warehouse = load.warehouse
     with load.step("validate"):
-        screened = load.store(SCREENED_LINES, lambda: screen(staging))
-        loadable, _ = load.store_split(Split(LOADABLE_LINES, REJECTED_LINES), lambda: reject_shared_ids(screened))
-        load.leave_out(SCREENED_LINES, LOADABLE_LINES)
+        loadable = _loadable_lines(load, staging)
         if not allow_empty and loadable.isEmpty():
             raise DataRefused(f"nothing was loaded, because no line remains; what was set aside is in {load.folder}")
 
