@@ -81,8 +81,11 @@ def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity
     """The whole rows of `documents` that `find_groups` keeps. Of rows equal in id and text, one stays."""
     groups = materialize(find_groups(documents, similarity), "groups")
     kept = selection.without(documents, groups.where(~F.col("kept")))
-    repeated_ids = groups.where("kept").groupBy("doc_id").count().where(F.col("count") > 1)
-    return kept if repeated_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    shared_ids = selection.shared_ids(groups.where("kept"))
+    if shared_ids.isEmpty():
+        return kept
+    sharing, alone = selection.split(kept, shared_ids)
+    return alone.unionByName(sharing.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,28 +1,52 @@
-"""Choosing documents by a table of ids, without moving their texts where that can be avoided."""
+"""Choosing documents by a table of ids, without moving their texts where that can be avoided.
+
+Integer ids are packed into exact bitmaps, one for every 64 neighbouring numbers. So any choice among 64 million
+documents that are numbered in sequence can be broadcast, and so can a million ids of any other kind.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillstar.storage import materialize
 
-# About 50 MB as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
+# About 80 MB as a hash table.
+MAX_BROADCAST_BITMAPS = 1_000_000
 
 
-def only(documents: DataFrame, ids: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def only(documents: DataFrame, ids: DataFrame, max_broadcast_bitmaps: int = MAX_BROADCAST_BITMAPS) -> DataFrame:
     """The rows of `documents` whose `doc_id` is among `ids`. Null equals null."""
-    return _join(documents, ids, "left_semi", max_broadcast_ids)
+    return split(documents, ids, max_broadcast_bitmaps)[0]
 
 
-def without(documents: DataFrame, ids: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def without(documents: DataFrame, ids: DataFrame, max_broadcast_bitmaps: int = MAX_BROADCAST_BITMAPS) -> DataFrame:
     """The rows of `documents` whose `doc_id` is not among `ids`. Null equals null."""
-    return _join(documents, ids, "left_anti", max_broadcast_ids)
+    return split(documents, ids, max_broadcast_bitmaps)[1]
+
+
+def split(
+    documents: DataFrame, ids: DataFrame, max_broadcast_bitmaps: int = MAX_BROADCAST_BITMAPS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `documents` whose `doc_id` is among `ids`, and the others.
+
+    The bitmaps are counted, and broadcast if they are few. Otherwise both sides are shuffled, which needs no sort.
+    """
+    key, bit = _place(all(isinstance(rows.schema["doc_id"].dataType, IntegralType) for rows in (documents, ids)))
+    bitmaps = materialize(ids.groupBy(key.alias("key")).agg(F.bit_or(bit).alias("bits")), "chosen_ids")
+    side = F.broadcast(bitmaps) if bitmaps.count() <= max_broadcast_bitmaps else bitmaps.hint("shuffle_hash")
+    is_chosen = key.eqNullSafe(bitmaps["key"]) & (bit.bitwiseAND(bitmaps["bits"]) != 0)
+    return documents.join(side, is_chosen, "left_semi"), documents.join(side, is_chosen, "left_anti")
+
+
+def shared_ids(rows: DataFrame) -> DataFrame:
+    """Each `doc_id`, null included, that several of the `rows` have, and that therefore cannot choose one of them."""
+    return materialize(rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"), "shared_ids")
 
 
-def _join(documents: DataFrame, ids: DataFrame, how: str, max_broadcast_ids: int) -> DataFrame:
-    """Ids are counted, and broadcast if they are few. Otherwise both sides are shuffled by id, which needs no sort."""
-    chosen = materialize(ids.select("doc_id").distinct(), "chosen_ids")
-    side = F.broadcast(chosen) if chosen.count() <= max_broadcast_ids else chosen.hint("shuffle_hash")
-    return documents.join(side, documents["doc_id"].eqNullSafe(chosen["doc_id"]), how)
+def _place(packed: bool) -> tuple[Column, Column]:
+    """The key of the bitmap that holds a `doc_id`, and its bit there."""
+    if not packed:
+        return F.col("doc_id"), F.lit(1)
+    return F.shiftright("doc_id", 6), F.expr("shiftleft(1L, cast(coalesce(doc_id & 63, 0) AS int))")
