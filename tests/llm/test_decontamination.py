@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, replace_words, rows, with_clashes
 from tillstar.errors import InvalidRequest
@@ -24,7 +24,7 @@ def test_any_two_substitutions_in_thirteen_words_are_tolerated_and_no_three(spar
     assert values(overlaps, "doc_id", "matched_words") == expected
 
 
-@pytest.mark.parametrize("max_broadcast_seeds", [200_000, 100], ids=["at once", "in blocks"])
+@pytest.mark.parametrize("max_broadcast_seeds", [200_000, 100], ids=["broadcast", "through the filter"])
 def test_overlaps_equal_brute_force(spark, max_broadcast_seeds):
     random = Random(4)
     items = [*(prose(size, size) for size in (3, 5, 6, 10, 11, 12, 20, 60)), *ODD_TEXTS]
@@ -41,6 +41,24 @@ def test_overlaps_equal_brute_force(spark, max_broadcast_seeds):
     assert values(found(spark, texts, items, max_broadcast_seeds=max_broadcast_seeds), "doc_id", "item_id") == expected
 
 
+def test_a_large_benchmark_with_a_frequent_phrase_takes_one_scan_and_gives_the_same_overlaps(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    phrase, rows_read = prose(1, 7), spark.sparkContext.accumulator(0)
+    items = [f"{phrase} {prose(seed, 20)}" for seed in range(10, 20)]
+    texts = [*(f"{phrase} {prose(seed, 9)}" for seed in range(100, 4100)), *(f"so {item}" for item in items)]
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table, benchmark = documents(spark, texts), rows(spark, "benchmark", enumerate(items))
+    overlaps = find_overlaps(table.mapInArrow(count_rows, table.schema), benchmark, max_broadcast_seeds=10)
+    assert values(overlaps, "doc_id", "item_id") == [(4000 + number, number) for number in range(10)]
+    assert_same_rows(overlaps.collect(), find_overlaps(table, benchmark).collect())
+    assert rows_read.value == len(texts)
+
+
 def test_a_passage_is_found_at_any_place_whatever_its_case_and_punctuation(spark):
     item, places = prose(1, 13, "ei"), [*range(240, 260), 200_000]
     passage = replace_words(item, [4, 8]).upper().replace(" ", ",\n ")

@@ -7,16 +7,15 @@ every overlap that a far shorter, and far less selective, run of adjacent words
 from __future__ import annotations
 
 import itertools
-import math
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import InvalidRequest
-from tillstar.llm import columns
+from tillstar.llm import bloom, columns
+from tillstar.operators.skew import lookup_join
 from tillstar.storage import materialize
 
 # Case, punctuation and spacing do not hide a passage.
@@ -76,24 +75,28 @@ def find_overlaps(
     fewer than 11 words must appear whole, and one shorter than every mask is no evidence and is never reported. Null
     and empty texts overlap nothing, repeated rows change nothing, and other columns are ignored.
 
-    The benchmark's seeds are counted and broadcast, so the corpus is never shuffled and no frequent phrase can swell a
-    task. A benchmark of more than `max_broadcast_seeds` is joined in blocks of that size, with one scan for each.
+    The corpus is scanned once and never shuffled. The benchmark's seeds are counted, and broadcast if there are at most
+    `max_broadcast_seeds`. Of a larger benchmark a Bloom filter is broadcast instead, and only the seeds that pass it
+    are shuffled to meet the items, with those of frequent phrases spread over all tasks. The result is the same.
     """
     item_seeds = _seeds(benchmark, "item_id", scheme).where(F.col("seed").isNotNull())
     item_seeds = item_seeds.select("item_id", "seed", _context(scheme).alias("expected"))
     item_seeds = materialize(item_seeds.distinct(), "benchmark_seeds")
-    blocks = max(math.ceil(item_seeds.count() / max_broadcast_seeds), 1)
-    block_of_seed = F.pmod(F.xxhash64("item_id", "seed", "expected"), F.lit(blocks))
     document_seeds = _seeds(documents, "doc_id", scheme)
-
-    def overlaps_with(block: int) -> DataFrame:
-        hits = document_seeds.join(F.broadcast(item_seeds.where(block_of_seed == block)), "seed")
-        confirmed = columns.with_fields(hits, _compare(scheme)).where(F.col("matched_words") >= F.col("needed"))
-        word = F.col("block_no").cast("long") * _BLOCK_WORDS + F.col("offset")
-        return materialize(_per_pair(confirmed.withColumns({"first_word": word, "last_word": word})), "overlaps")
-
-    found = reduce(DataFrame.unionByName, map(overlaps_with, range(blocks)))
-    return found if blocks == 1 else _per_pair(found)
+    word = F.col("block_no").cast("long") * _BLOCK_WORDS + F.col("offset")
+    place = "doc_id", word.alias("word"), _context(scheme).alias("found")
+    if item_seeds.count() <= max_broadcast_seeds:
+        hits = document_seeds.join(F.broadcast(item_seeds), "seed").select(*place, "item_id", "expected")
+    else:
+        likely = materialize(bloom.might_match(document_seeds, item_seeds, "seed").select(*place, "seed"), "likely_hits")
+        hits = lookup_join(likely, item_seeds, ["seed"], unique_column="doc_id")
+    confirmed = columns.with_fields(hits, _compare(scheme)).where(F.col("matched_words") >= F.col("needed"))
+    overlaps = confirmed.groupBy("doc_id", "item_id").agg(
+        F.min("word").alias("first_word"),
+        F.max("word").alias("last_word"),
+        F.max("matched_words").alias("matched_words"),
+    )
+    return materialize(overlaps, "overlaps")
 
 
 def _seeds(texts: DataFrame, id_column: str, scheme: SeedScheme) -> DataFrame:
@@ -133,20 +136,12 @@ def _compare(scheme: SeedScheme) -> Column:
         windows = (F.shiftright(bits, shift).bitwiseAND(2**scheme.window - 1) for shift in range(scheme.window))
         return F.array_max(F.array(*map(F.bit_count, windows)))
 
-    agree = F.zip_with(_context(scheme), "expected", lambda own, other: F.when(own == other, 1).otherwise(0))
+    agree = F.zip_with("found", "expected", lambda own, other: F.when(own == other, 1).otherwise(0))
     matched = F.aggregate(agree, F.lit(0).cast("long"), lambda bits, bit: 2 * bits + bit, best_window)
     needed = F.least(F.size(F.array_compact("expected")), F.lit(scheme.window - scheme.substitutions))
     return F.struct(matched.alias("matched_words"), needed.alias("needed"))
 
 
-def _per_pair(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("doc_id", "item_id").agg(
-        F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"),
-        F.max("matched_words").alias("matched_words"),
-    )
-
-
 def flag_documents(documents: DataFrame, overlaps: DataFrame) -> DataFrame:
     """For each row of `documents`: whether it is `contaminated`, by how many items, the lowest of them, and where.
 
