@@ -74,12 +74,21 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path, monkeypa
     for texts, expected in [([], []), (first, [1, 2, 2, 2]), (second, [2, 3, 3]), (second, [2, 3, 3])]:
         assert values(count_tokens(documents(spark, texts), vocabulary, str(tmp_path)), "n_tokens") == expected
     assert appended == [[1, 2], [3]]
-    assert "LeftSemi" in plans[1].split("Exchange hashpartitioning")[1]
+    assert all("LeftSemi" in plan and "Exchange hashpartitioning" not in plan for plan in plans)
 
     count_tokens(documents(spark, ["c"]), Vocabulary.load(path_of(BY_BYTE)), str(tmp_path))
     assert appended[2:] == [[1]]
 
 
+def test_rows_that_share_an_id_add_each_missing_content_once(spark, tmp_path):
+    vocabulary = Vocabulary.load(path_of(BY_WORD), by_word=True)
+    count_tokens(documents(spark, ["a"]), vocabulary, str(tmp_path))
+    sizes = [(1, 1), (1, 2), (1, 2), (1, 3), (0, 3), (2, 2), (None, 4), (None, 5), (3, 5), (4, 6)]
+    table = rows(spark, "documents", [(doc_id, "a " * size) for doc_id, size in sizes])
+    assert_same_rows(count_tokens(table, vocabulary, str(tmp_path)).drop("n_bytes").collect(), sizes)
+    assert values(CountCache(spark, str(tmp_path), vocabulary).entries(), "n_tokens") == [1, 2, 3, 4, 5, 6]
+
+
 def test_an_entry_stored_twice_and_a_hot_text_multiply_no_rows(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     vocabulary, table = Vocabulary.load(path_of(BY_WORD), by_word=True), documents(spark, ["a b"] * 5000 + ["c"])

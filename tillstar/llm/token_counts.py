@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar import storage
 from tillstar.errors import InvalidRequest
-from tillstar.llm import batches, columns
+from tillstar.llm import batches, columns, selection
 from tillstar.operators.skew import lookup_join
 
 _LIBRARIES = {".json": tokenizers, ".model": sentencepiece}
@@ -112,29 +112,37 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache_folder: str
     """`doc_id`, `n_bytes` (UTF-8) and `n_tokens` of each whole `text`.
 
     Contents that the cache lacks are encoded, each once, and appended to it; all counts are then read from the cache.
-    Copies are merged before any text is shuffled, and if the misses are few enough to broadcast, only they are.
+    Only digests are shuffled to find the misses. Each is encoded from its first document, which `selection` picks out
+    where it is read.
 
     A null text is empty and has no tokens. Every input row gives one output row, repeated rows and null ids included.
     Other columns are ignored.
     """
-    spark = documents.sparkSession
-    cache = CountCache(spark, cache_folder, vocabulary)
+    cache = CountCache(documents.sparkSession, cache_folder, vocabulary)
     contents = documents.select(
         "doc_id",
         F.octet_length(columns.or_empty("text")).cast("long").alias("n_bytes"),
         vocabulary.normalize("text").alias("content"),
     ).withColumn("content_digest", F.unhex(F.sha2("content", 256)))
     keys = storage.materialize(contents.drop("content"), "content_digests")
-    missing = keys.select("content_digest").distinct().join(cache.entries(), "content_digest", "left_anti")
-    misses = storage.materialize(missing, "cache_misses")
+    firsts = keys.groupBy("content_digest").agg(F.min("doc_id").alias("doc_id"))
+    misses = storage.materialize(firsts.join(cache.entries(), "content_digest", "left_anti"), "cache_misses")
     if not misses.isEmpty():
-        distinct = contents.select("content_digest", "content").dropDuplicates(["content_digest"])
-        cache.append(_encode(distinct.join(misses, "content_digest", "left_semi"), vocabulary))
+        cache.append(_encode(_missed_contents(contents, misses, selection.shared_ids(keys)), vocabulary))
     counts = cache.entries().dropDuplicates(["content_digest"])
     counted = lookup_join(keys, counts, ["content_digest"], "left", unique_column="doc_id")
     return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
+def _missed_contents(contents: DataFrame, misses: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """One row of `contents` for each of the `misses`. Only rows that share their id are shuffled to tell them apart."""
+    if shared_ids.isEmpty():
+        return selection.only(contents, misses)
+    ambiguous, plain = selection.split(misses, shared_ids)
+    merged = selection.only(contents, ambiguous).dropDuplicates(["content_digest"])
+    return selection.only(contents, plain).unionByName(merged.join(ambiguous, "content_digest", "left_semi"))
+
+
 def _encode(contents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = contents.sparkSession.sparkContext.broadcast(vocabulary.content)
     suffix, by_word = vocabulary.suffix, vocabulary.by_word
@@ -145,4 +153,4 @@ def _encode(contents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             counts = pa.array(count(batch["content"]), pa.int64())
             yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": counts})
 
-    return contents.mapInArrow(encode, _CACHE_SCHEMA)
+    return contents.select("content_digest", "content").mapInArrow(encode, _CACHE_SCHEMA)
