@@ -11,15 +11,19 @@ def hashes(spark, count):
     return spark.range(count).withColumn("hash", F.xxhash64("id"))
 
 
-@pytest.mark.parametrize(("max_bytes", "most_others"), [(bloom.MAX_FILTER_BYTES, 150), (2**15, 20_000), (0, 10**6)])
+@pytest.mark.parametrize(
+    ("max_bytes", "most_others"),
+    [(bloom.MAX_FILTER_BYTES, 100), (20_000, 100_000), (0, 10**6)],
+    ids=["roomy", "a byte per hash", "full"],
+)
 def test_every_wanted_hash_passes(spark, max_bytes, most_others):
-    passed = bloom.might_match(hashes(spark, 10**6), hashes(spark, 20_000), "hash", max_bytes)
+    passed, stopped = bloom.sieve(hashes(spark, 10**6), hashes(spark, 20_000), "hash", max_bytes)
     wanted, others = passed.agg(F.count_if(F.col("id") < 20_000), F.count_if(F.col("id") >= 20_000)).first()
-    assert wanted == 20_000 and others <= most_others
-    assert "BroadcastHashJoin" in plan_of(passed)
+    assert wanted == 20_000 and others <= most_others and stopped.count() == 10**6 - wanted - others
+    assert "Exchange hashpartitioning" not in plan_of(passed)
 
 
 def test_nulls_do_not_pass_and_an_empty_filter_passes_nothing(spark):
     some_null = hashes(spark, 10).withColumn("hash", F.when(F.col("id") < 4, F.col("hash")))
-    assert bloom.might_match(some_null, some_null, "hash").count() == 4
-    assert bloom.might_match(some_null, hashes(spark, 0), "hash").count() == 0
+    assert [part.count() for part in bloom.sieve(some_null, some_null, "hash")] == [4, 6]
+    assert [part.count() for part in bloom.sieve(some_null, hashes(spark, 0), "hash")] == [0, 10]

@@ -1,12 +1,13 @@
 """Documents are chosen by exactly the given ids, whether those are broadcast or shuffled."""
 
+from functools import partial
 from random import Random
 
 import pytest
 
 from tests.comparing import plan_of, values
 from tests.llm.corpus import rows, with_clashes
-from tillstar.llm import selection
+from tillstar.llm import bloom, selection
 
 
 def test_too_many_ids_to_broadcast_select_the_same_documents(spark, configure):
@@ -19,12 +20,14 @@ def test_too_many_ids_to_broadcast_select_the_same_documents(spark, configure):
 
 
 @pytest.mark.parametrize("id_type", ["long", "string"])
-def test_negative_extreme_and_text_ids_are_told_apart(spark, id_type):
+@pytest.mark.parametrize(("most", "capacity"), [(1000, 0), (0, 1000), (0, 0)], ids=["broadcast", "sieved", "shuffled"])
+def test_negative_extreme_and_text_ids_are_told_apart(spark, monkeypatch, id_type, most, capacity):
+    monkeypatch.setattr(bloom, "CAPACITY", capacity)
     numbers = [-(2**63), 1 - 2**63, *range(-200, 200), 2**32, 2**63 - 2, 2**63 - 1]
     doc_ids = numbers if id_type == "long" else list(map(str, numbers))
     wanted = {doc_ids[0], doc_ids[-1], *Random(1).sample(doc_ids[2:-3], 150)}
     table = with_clashes(rows(spark, f"doc_id {id_type}", zip([*doc_ids, None])), "key bits")
-    chosen, others = selection.split(table, rows(spark, f"doc_id {id_type}", zip(wanted)))
+    chosen, others = selection.split(table, rows(spark, f"doc_id {id_type}", zip(wanted)), most)
     assert values(chosen, "doc_id") == sorted(wanted)
     assert values(others, "doc_id") == [*sorted(set(doc_ids) - wanted), None]
 
@@ -36,6 +39,15 @@ def test_ids_in_sequence_take_one_broadcast_row_for_every_sixty_four(spark):
     assert "Exchange hashpartitioning" not in plan_of(chosen)
 
 
+def test_the_filter_comes_before_the_shuffle_and_its_mistakes_are_undone(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "sieve", partial(bloom.sieve, max_bytes=512))
+    table = spark.range(20_000).toDF("doc_id")
+    chosen, others = selection.split(table, table.where("doc_id % 20 = 0"), max_broadcast_bitmaps=0)
+    assert "BroadcastHashJoin" in plan_of(chosen).split("Exchange hashpartitioning")[1]
+    assert values(chosen, "doc_id") == list(range(0, 20_000, 20))
+    assert values(others, "doc_id") == [doc_id for doc_id in range(20_000) if doc_id % 20]
+
+
 def test_no_ids_choose_nothing_and_null_can_be_a_shared_id(spark):
     table = rows(spark, "documents", zip([1, 1, 2, None, None]))
     assert [part.count() for part in selection.split(table, table.limit(0))] == [0, 5]

@@ -8,28 +8,37 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.storage import materialize
+
 MAX_FILTER_BYTES = 128 * 2**20
+# With this many hashes, one for each byte, the largest filter still stops over nine in ten of all others.
+CAPACITY = MAX_FILTER_BYTES
 
-# A hash sets this many bits, all in one 64-bit cell. With a cell per hash, one other hash in 15,000 passes.
+# A hash sets this many bits, all in one 64-bit cell. With a cell per hash, under one other hash in 10,000 passes.
 _BITS_PER_HASH = 5
 _CELLS_PER_ROW = 64
 _BYTES_PER_ROW = 8 * _CELLS_PER_ROW
 
 
-def might_match(rows: DataFrame, wanted: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """All `rows` whose `column`, a 64-bit hash, occurs in the stored table `wanted`, and a few others. Nulls go.
+def sieve(
+    rows: DataFrame, wanted: DataFrame, hashed: Column | str, max_bytes: int = MAX_FILTER_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose 64-bit hash might occur in the stored table `wanted`, and those whose hash cannot, or is null.
 
     The filter is broadcast, so `rows` are not shuffled. It takes eight bytes per wanted row, up to `max_bytes`; from
     there on it lets more other rows through, and still loses none.
     """
     height = max(min(math.ceil(wanted.count() / _CELLS_PER_ROW), max_bytes // _BYTES_PER_ROW), 1)
     # Each run of six bits of the hash is a number under 64. What is left of the hash chooses the row.
-    cell, *places = (F.shiftright(column, 6 * run).bitwiseAND(63).cast("int") for run in range(1 + _BITS_PER_HASH))
-    row = F.shiftrightunsigned(column, 6 * (1 + _BITS_PER_HASH)) % height
-    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    cell, *places = (F.shiftright(hashed, 6 * run).bitwiseAND(63).cast("int") for run in range(1 + _BITS_PER_HASH))
+    row = F.shiftrightunsigned(hashed, 6 * (1 + _BITS_PER_HASH)) % height
+    mask = reduce(
+        lambda bits, place: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place)), places, F.lit(0)
+    )
 
     cells = (F.bit_or(F.when(F.col("cell") == number, F.col("mask"))) for number in range(_CELLS_PER_ROW))
     placed = wanted.select(row.alias("row"), cell.alias("cell"), mask.alias("mask"))
-    bits = placed.groupBy("row").agg(F.array(*cells).alias("cells"))
-    passes = (row == bits["row"]) & (F.get(bits["cells"], cell).bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bits), passes, "left_semi")
+    # Combined before the shuffle, every task would send a nearly empty copy of the whole filter.
+    stored = materialize(placed.repartition("row").groupBy("row").agg(F.array(*cells).alias("cells")), "bloom_filter")
+    passes = (row == stored["row"]) & (F.get(stored["cells"], cell).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(stored), passes, "left_semi"), rows.join(F.broadcast(stored), passes, "left_anti")

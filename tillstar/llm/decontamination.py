@@ -88,7 +88,8 @@ def find_overlaps(
     if item_seeds.count() <= max_broadcast_seeds:
         hits = document_seeds.join(F.broadcast(item_seeds), "seed").select(*place, "item_id", "expected")
     else:
-        likely = materialize(bloom.might_match(document_seeds, item_seeds, "seed").select(*place, "seed"), "likely_hits")
+        passed, _ = bloom.sieve(document_seeds, item_seeds, "seed")
+        likely = materialize(passed.select(*place, "seed"), "likely_hits")
         hits = lookup_join(likely, item_seeds, ["seed"], unique_column="doc_id")
     confirmed = columns.with_fields(hits, _compare(scheme)).where(F.col("matched_words") >= F.col("needed"))
     overlaps = confirmed.groupBy("doc_id", "item_id").agg(

@@ -1,7 +1,11 @@
 """Choosing documents by a table of ids, without moving their texts where that can be avoided.
 
-Integer ids are packed into exact bitmaps, one for every 64 neighbouring numbers. So any choice among 64 million
-documents that are numbered in sequence can be broadcast, and so can a million ids of any other kind.
+The ids are counted, and take the first of three ways that is open to them. All give the same rows.
+
+1. Integers are packed into exact bitmaps, one for every 64 neighbouring numbers, and these are broadcast. That covers
+   any choice among 64 million documents that are numbered in sequence, and a million ids of any other kind.
+2. For up to 134 million integers a Bloom filter is broadcast, and only the documents that pass it are shuffled.
+3. All documents are shuffled to meet the bitmaps, which needs no sort.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillstar.llm import bloom
 from tillstar.storage import materialize
 
 # About 80 MB as a hash table.
@@ -31,13 +36,23 @@ def split(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of `documents` whose `doc_id` is among `ids`, and the others.
 
-    The bitmaps are counted, and broadcast if they are few. Otherwise both sides are shuffled, which needs no sort.
+    `ids` may be read more than once, so it should come from a stored table.
     """
-    key, bit = _place(all(isinstance(rows.schema["doc_id"].dataType, IntegralType) for rows in (documents, ids)))
+    are_integers = all(isinstance(rows.schema["doc_id"].dataType, IntegralType) for rows in (documents, ids))
+    key, bit = _place(packed=are_integers)
     bitmaps = materialize(ids.groupBy(key.alias("key")).agg(F.bit_or(bit).alias("bits")), "chosen_ids")
-    side = F.broadcast(bitmaps) if bitmaps.count() <= max_broadcast_bitmaps else bitmaps.hint("shuffle_hash")
     is_chosen = key.eqNullSafe(bitmaps["key"]) & (bit.bitwiseAND(bitmaps["bits"]) != 0)
-    return documents.join(side, is_chosen, "left_semi"), documents.join(side, is_chosen, "left_anti")
+
+    def divide(rows: DataFrame, side: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.join(side, is_chosen, "left_semi"), rows.join(side, is_chosen, "left_anti")
+
+    if bitmaps.count() <= max_broadcast_bitmaps:
+        return divide(documents, F.broadcast(bitmaps))
+    if not are_integers or ids.count() > bloom.CAPACITY:
+        return divide(documents, bitmaps.hint("shuffle_hash"))
+    likely, ruled_out = bloom.sieve(documents, ids, F.xxhash64(F.col("doc_id").cast("long")))
+    chosen, others = divide(likely, bitmaps.hint("shuffle_hash"))
+    return chosen, ruled_out.union(others)
 
 
 def shared_ids(rows: DataFrame) -> DataFrame:
