@@ -81,6 +81,20 @@ def test_without_enough_labels_only_the_base_rule_rejects(spark, labelled):
     assert quality.judge(quality.measure(documents(spark, [])), calibration).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("plain", "with_symbols", "borrows"),
+    [(60, 0, True), (59, 1, True), (58, 2, False), (30, 0, False)],
+    ids=["clean", "at the bound", "over the bound", "too few to test"],
+)
+def test_a_small_pool_borrows_cutoffs_only_if_its_own_labels_certify_them(spark, plain, with_symbols, borrows):
+    good, junk = prose(1), prose(1).replace("a", "#")
+    large = [(good, "ka", 1)] * 300 + [(junk, "ka", 0)] * 20
+    small = [(good, "vr", 1)] * plain + [(junk, "vr", 1)] * with_symbols + [(junk, "vr", None)]
+    table = quality.measure(rows(spark, "text string, lang string, quality int", large + small))
+    judged = quality.judge(table, quality.calibrate(table))
+    assert values(judged.where("quality IS NULL"), "broken_rules") == [["symbols"] if borrows else []]
+
+
 def test_an_impossible_guarantee_is_refused(spark):
     with pytest.raises(InvalidRequest):
         quality.calibrate(measured(spark, []), max_false_rejection=0)

@@ -7,7 +7,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, value
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, rows
 from tillstar import storage
-from tillstar.llm import queries, tables
+from tillstar.llm import columns, quality, queries, tables
 
 QUALITY_COUNTS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -33,7 +33,7 @@ def share(table, condition):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus_dir"])
 @pytest.mark.parametrize(
-    ("query", "columns", "sql"),
+    ("query", "compared", "sql"),
     [
         (queries.quality_verdicts, QUALITY_COUNTS, queries.QUALITY_COUNTS_SQL),
         (queries.url_verdicts, ("page_id", "host", "path", "rule"), queries.URL_RULE_MATCHES_SQL),
@@ -41,9 +41,9 @@ def share(table, condition):
     ],
     ids=["quality", "urls", "near duplicates"],
 )
-def test_query_matches_its_sql(spark, request, folder, query, columns, sql):
+def test_query_matches_its_sql(spark, request, folder, query, compared, sql):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir).select(*columns), sql, data_dir)
+    assert_matches_sql(query(spark, data_dir).select(*compared), sql, data_dir)
 
 
 @pytest.mark.parametrize(
@@ -61,6 +61,15 @@ def test_quality_verdicts_follow_the_labels(spark, sample_dir):
     assert share(judged.where("NOT base_failed"), "kept = (quality = 1)") > 0.98
 
 
+def test_quality_cutoffs_keep_their_guarantee_on_labels_that_they_never_saw(spark, large_dir):
+    labelled = tables.read(spark, large_dir, "documents").join(tables.read(spark, large_dir, "labels"), "doc_id")
+    measured, unseen = storage.materialize(quality.measure(labelled).drop("text")), columns.held_out(3)
+    judged = quality.judge(measured.where(unseen), quality.calibrate(measured.where(~unseen))).where("NOT base_failed")
+    good = judged.where("quality = 1").groupBy("lang").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    assert min(values(good, "kept")) >= 0.9
+    assert share(judged.where("quality = 0"), "NOT kept") > 0.95
+
+
 def test_held_out_languages_are_predicted(spark, sample_dir, texts):
     predicted = queries.predicted_languages(spark, sample_dir).where("held_out")
     assert values(predicted, "doc_id") == [doc_id for doc_id in texts if brute_force.is_held_out(doc_id, 5)]

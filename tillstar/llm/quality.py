@@ -105,8 +105,11 @@ def calibrate(
 
     Returns one row per `stratum_key` with `n_good`, the `tolerated` false rejections per rule, and `cutoffs`, a map
     from rule to the highest grid step that passes. A rule without a certified, useful cutoff is left out. Strata too
-    small to certify anything are calibrated, and guaranteed, together as one. Null is a stratum like any other.
-    Rows with another or no label are ignored, and every other row counts, repeated or not.
+    small to certify anything are calibrated, and guaranteed, together as one. If that pool is still too small, it
+    borrows the cutoffs of the largest stratum, provided that its own labels certify them as a whole.
+
+    Null is a stratum like any other. Rows with another or no label are ignored, and every other row counts, repeated
+    or not.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise InvalidRequest("max_false_rejection and confidence must lie between 0 and 1")
@@ -125,24 +128,25 @@ def calibrate(
     grid = Window.partitionBy("stratum_key", "rule")
     worst_first = grid.orderBy(F.desc("step"))
     own_or_pooled = F.when(F.sum("good").over(grid) >= fewest_good, F.col("stratum_key")).otherwise(POOLED)
-    candidates = (
+    steps = (
         counts.withColumn("stratum_key", own_or_pooled)
         .groupBy("stratum_key", "rule", "step")
         .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-        .select(
-            "stratum_key",
-            "rule",
-            F.sum("good").over(grid).alias("n_good"),
-            F.sum("good").over(worst_first).alias("good_rejected"),
-            F.sum(F.col("bad") - F.col("good")).over(worst_first).alias("gain"),
-            # All cutoffs down to the next occupied step reject the same labelled documents; take the middle one.
-            F.floor((F.col("step") + F.lead("step", default=-1).over(worst_first)) / 2).alias("cutoff"),
-        )
     )
-    strata = _tolerated_rejections(candidates.select("stratum_key", "n_good").distinct(), risk, level)
+    candidates = steps.select(
+        "stratum_key",
+        "rule",
+        F.sum("good").over(grid).alias("n_good"),
+        F.sum("good").over(worst_first).alias("good_rejected"),
+        F.sum(F.col("bad") - F.col("good")).over(worst_first).alias("gain"),
+        # All cutoffs down to the next occupied step reject the same labelled documents; take the middle one.
+        F.floor((F.col("step") + F.lead("step", default=-1).over(worst_first)) / 2).alias("cutoff"),
+    )
+    sizes = candidates.select("stratum_key", "n_good").distinct()
+    strata = sizes.withColumn("tolerated", _tolerated_rejections(risk, level))
     eligible = (F.col("good_rejected") <= F.col("tolerated")) & (F.col("gain") > 0)
     entry = F.when(F.col("cutoff").isNotNull(), F.struct("rule", "cutoff"))
-    return materialize(
+    calibration = materialize(
         candidates.join(strata, ["stratum_key", "n_good"])
         .groupBy("stratum_key", "n_good", "tolerated", "rule")
         .agg(F.max(F.when(eligible, F.struct("gain", "cutoff"))).cutoff.alias("cutoff"))
@@ -150,10 +154,29 @@ def calibrate(
         .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("cutoffs")),
         "quality_cutoffs",
     )
+    return _lend_to_small_pool(calibration, steps, max_false_rejection, level * len(RULES))
+
+
+def _lend_to_small_pool(calibration: DataFrame, steps: DataFrame, risk: float, level: float) -> DataFrame:
+    """Give a pool that is too small to choose cutoffs those of the largest stratum, if they are safe for it too.
+
+    They were chosen without the pool's labels, so one test with the whole `risk` and `level` certifies them, and that
+    takes a fifth of the labels. A good document counts once for each rule that it breaks, which errs on the safe side.
+    """
+    too_small = F.col("tolerated").isNull()
+    if calibration.where(too_small).isEmpty():
+        return calibration
+    largest = calibration.orderBy(F.desc("n_good"), "stratum_key").limit(1).select("cutoffs").scalar()
+    rejected = F.coalesce(F.sum(F.when(F.col("step") > F.col("lent")[F.col("rule")], F.col("good"))), F.lit(0))
+    in_pool = steps.where(F.col("stratum_key") == POOLED).withColumn("lent", largest).agg(rejected).scalar()
+    is_safe = too_small & (F.col("rejected") <= _tolerated_rejections(risk, level))
+    tested = calibration.withColumns({"lent": largest, "rejected": in_pool})
+    lent = tested.withColumn("cutoffs", F.when(is_safe, F.col("lent")).otherwise(F.col("cutoffs")))
+    return materialize(lent.select(calibration.columns), "quality_cutoffs")
 
 
-def _tolerated_rejections(strata: DataFrame, risk: float, level: float) -> DataFrame:
-    """Add the largest k with P(Binomial(`n_good`, `risk`) <= k) <= `level`, or null if there is none.
+def _tolerated_rejections(risk: float, level: float) -> Column:
+    """The largest k with P(Binomial(`n_good`, `risk`) <= k) <= `level`, or null if there is none.
 
     Each term follows from the one before it. Terms over twelve standard deviations from the mean are too small to
     change a sum of doubles, so the work grows only with the square root of `n_good`.
@@ -171,7 +194,7 @@ def _tolerated_rejections(strata: DataFrame, risk: float, level: float) -> DataF
 
         return F.aggregate(F.sequence(first, last), record(term=1.0, tail=0.0, k=F.lit(None).cast("long")), add)
 
-    return strata.withColumn("tolerated", columns.bind(level * add_up(F.lit(0.0)).tail, add_up).k)
+    return columns.bind(level * add_up(F.lit(0.0)).tail, add_up).k
 
 
 def judge(measured: DataFrame, calibration: DataFrame, stratum: str = "lang") -> DataFrame:
