@@ -9,6 +9,7 @@ from tests.comparing import values
 from tests.odd_tables import dirty_lines
 from tillstar import storage
 from tillstar.plans import executive, exploration
+from tillstar.queries import insights, reporting
 from tillstar.queries.studies import executive_findings
 
 
@@ -56,6 +57,19 @@ def test_the_findings_name_the_right_subjects_with_their_figures(spark, shop, tm
     assert "Gadgets earns the most: 200, at a margin of 25.0%." in values(stored, "headline")
 
 
+def test_findings_from_the_shared_sums_equal_the_separate_reports(spark, odd_dir):
+    found = executive_findings(spark, odd_dir)
+
+    def figures(finding_no, figure):
+        return dict(values(found.where(f"finding_no = {finding_no} AND figure = '{figure}'"), "subject", "value"))
+
+    holidays = values(insights.seasonality(spark, odd_dir).where("period_name = 'NovDec'"), "order_year", "total_sales")
+    assert figures(5, "total_sales") == {str(year): float(sales) for year, sales in holidays}
+    assert figures(10, "line_count") == dict(values(insights.quantity_profile(spark, odd_dir), "band", "line_count"))
+    worst = values(reporting.state_summary(spark, odd_dir), "total_profit", "state")[:2]
+    assert figures(7, "total_profit") == {state: float(profit) for profit, state in worst}
+
+
 def test_all_ten_findings_are_made_on_awkward_tables(spark, odd_dir):
     findings = executive_findings(spark, odd_dir).toPandas()
     assert set(findings.finding_no) == set(range(1, 11))

@@ -129,6 +129,11 @@ def loss_drilldown(star: Star, states: int = 5, sub_categories: int = 3) -> Data
 
 def seasonality(star: Star) -> DataFrame:
     """Each month's and quarter's share of its year's sales, and the share of November plus December."""
+    return period_shares(totals(star, ["month_end"]))
+
+
+def period_shares(months: DataFrame) -> DataFrame:
+    """`seasonality` from the `total_sales` of each `month_end`."""
     periods = (
         record(
             period_name=name,
@@ -136,7 +141,7 @@ def seasonality(star: Star) -> DataFrame:
         )
         for name, months in PERIODS.items()
     )
-    years = totals(star, ["month_end"]).groupBy(F.year("month_end").alias("order_year"))
+    years = months.groupBy(F.year("month_end").alias("order_year"))
     return (
         years.agg(F.array(*periods).alias("periods"), total("total_sales").alias("year_sales"))
         .select("order_year", F.inline("periods"), "year_sales")
@@ -221,12 +226,17 @@ def quantity_profile(star: Star, threshold: int = BUNDLE_QUANTITY) -> DataFrame:
 
     The exact median comes from the number of lines per quantity, so no lines are sorted.
     """
+    return quantity_bands(totals(star, ["quantity"]), threshold)
+
+
+def quantity_bands(quantities: DataFrame, threshold: int = BUNDLE_QUANTITY) -> DataFrame:
+    """`quantity_profile` from the `line_count`, `total_sales` and `total_profit` of each `quantity`."""
     quantity, lines = F.col("quantity"), F.col("line_count")
     side = _quantity_band(quantity, threshold)
     band = Window.partitionBy("band")
     ranks = {"first_rank": first_rank(lines, band.orderBy(quantity)), "value_count": F.sum(lines).over(band)}
-    quantities = totals(star, ["quantity"]).withColumn("band", F.explode(F.array(F.lit("all"), side)))
-    bands = quantities.withColumns(ranks).groupBy("band").agg(
+    banded = quantities.withColumn("band", F.explode(F.array(F.lit("all"), side)))
+    bands = banded.withColumns(ranks).groupBy("band").agg(
         F.sum(lines).alias("line_count"),
         ratio(F.sum(quantity * lines), F.sum(lines)).alias("mean_quantity"),
         quartile(quantity, 2).cast("double").alias("median_quantity"),

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar import storage
 from tillstar.functions.lines import is_loss
-from tillstar.functions.money import ratio
+from tillstar.functions.money import ratio, total
 from tillstar.functions.rows import as_column, as_rows, record
 from tillstar.operators import findings, reports
 from tillstar.operators.frames import union_all
-from tillstar.operators.totals import totals
+from tillstar.operators.totals import with_calendar
 from tillstar.session import in_parallel
 from tillstar.star import Star
 
+_GROUPINGS = ("product_id", "postal_code", "month_end", "quantity")
 _SUMS = ("line_count", "total_sales", "total_profit", "discounts")
 _RESULT_FIGURES = ("total_sales", "total_profit", "profit_margin", "mean_discount")
 
@@ -25,10 +29,26 @@ def write_findings(star: Star, folder: str) -> DataFrame:
     Each finding has a `finding_no`, a `topic`, and a `headline` for each `subject` it is about, such as a
     category or a state. There is one row per `figure` that supports a headline.
     """
-    parts = [_discounts, _products, _seasons, _states, _shipping, _segments, _quantities]
-    spark = star.fact.sparkSession
-    report = union_all(in_parallel(spark, lambda part: storage.checkpoint(part(star)), parts))
-    return storage.store(report.hint("rebalance"), storage.next_version(spark, folder))
+    report = _all_of(star, [_from_sums, _discounts, _shipping, _segments])
+    return storage.store(report.hint("rebalance"), storage.next_version(star.fact.sparkSession, folder))
+
+
+def _all_of(star: Star, parts: Sequence[Callable[[Star], DataFrame]]) -> DataFrame:
+    return union_all(in_parallel(star.fact.sparkSession, lambda part: storage.checkpoint(part(star)), parts))
+
+
+def _from_sums(star: Star) -> DataFrame:
+    """The seven findings that need only sums. One pass over the lines groups them in all four ways."""
+    ways = with_calendar(star.fact, _GROUPINGS).groupingSets([[name] for name in _GROUPINGS], *_GROUPINGS)
+    sums = ways.agg(
+        F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in _GROUPINGS)).alias("grouped_by"),
+        F.count("*").alias("line_count"),
+        total("sales").alias("total_sales"),
+        total("profit").alias("total_profit"),
+        F.sum("discount").alias("discounts"),
+    )
+    stored = storage.materialize(sums, "finding_sums")
+    return _all_of(star, [partial(part, stored) for part in (_products, _seasons, _states, _quantities)])
 
 
 def _finding(number: int, topic: str, rows: DataFrame, subject: str, headline: Column, *figures: str) -> DataFrame:
@@ -54,13 +74,18 @@ def _amount(name: str) -> Column:
     return F.format_number(name, 0)
 
 
-def _sums(star: Star, *by: str) -> DataFrame:
-    return storage.checkpoint(totals(star, by, discounts=F.col("discount")).select(*by, *_SUMS))
+def _sums_by(sums: DataFrame, star: Star, grouping: str, *attributes: str) -> DataFrame:
+    """The sums of one of the groupings, or, if it is a dimension's key, of the named `attributes` there."""
+    own = sums.where(F.col("grouped_by") == grouping).select(grouping, *_SUMS)
+    return storage.checkpoint(_add_up(star.add_attributes(own, attributes), *attributes)) if attributes else own
+
+
+def _add_up(sums: DataFrame, *labels: str) -> DataFrame:
+    return sums.groupBy(*labels).agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _results(sums: DataFrame, label: str) -> DataFrame:
-    groups = sums.groupBy(label).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    return groups.withColumns(
+    return _add_up(sums, label).withColumns(
         {"profit_margin": ratio("total_profit", "total_sales"), "mean_discount": ratio("discounts", "line_count")}
     )
 
@@ -94,10 +119,10 @@ def _discounts(star: Star) -> DataFrame:
     return _finding(1, "discounts and profit", rows, "subject", headline, *figures)
 
 
-def _products(star: Star) -> DataFrame:
-    sums = _sums(star, "category", "sub_category")
-    worst = _least_profitable(4, "least profitable sub-categories", _results(sums, "sub_category"), "sub_category")
-    return _categories(_results(sums, "category")).unionByName(worst)
+def _products(sums: DataFrame, star: Star) -> DataFrame:
+    groups = _sums_by(sums, star, "product_id", "category", "sub_category")
+    worst = _least_profitable(4, "least profitable sub-categories", _results(groups, "sub_category"), "sub_category")
+    return _categories(_results(groups, "category")).unionByName(worst)
 
 
 def _categories(categories: DataFrame) -> DataFrame:
@@ -123,14 +148,14 @@ def _least_profitable(number: int, topic: str, results: DataFrame, label: str) -
     return _finding(number, topic, worst, label, headline, *_RESULT_FIGURES)
 
 
-def _seasons(star: Star) -> DataFrame:
-    holidays = findings.seasonality(star).where(F.col("period_name") == "NovDec")
+def _seasons(sums: DataFrame, star: Star) -> DataFrame:
+    holidays = findings.period_shares(_sums_by(sums, star, "month_end")).where(F.col("period_name") == "NovDec")
     headline = _say("November and December brought %s of the sales of %s.", _percent("sales_share"), "order_year")
     return _finding(5, "holiday season", holidays, "order_year", headline, "total_sales", "sales_share")
 
 
-def _states(star: Star) -> DataFrame:
-    states = _results(_sums(star, "state"), "state")
+def _states(sums: DataFrame, star: Star) -> DataFrame:
+    states = _results(_sums_by(sums, star, "postal_code", "state"), "state")
     leaders = reports.with_ranks(states).orderBy("sales_rank", "state").limit(2)
     headline = _say(
         "%s ranks %s in sales with %s, and %s in profit with %s.",
@@ -173,7 +198,7 @@ def _segments(star: Star) -> DataFrame:
     return _finding(9, "customer segments", findings.segment_profile(star), "segment", headline, *figures)
 
 
-def _quantities(star: Star) -> DataFrame:
+def _quantities(sums: DataFrame, star: Star) -> DataFrame:
     lines = _say("Lines with a quantity %s", F.translate("band", "_", " "))
     headline = _say(
         "%s have a median of %s units and a margin of %s.",
@@ -182,4 +207,5 @@ def _quantities(star: Star) -> DataFrame:
         _percent("profit_margin"),
     )
     figures = ("line_count", "median_quantity", "mean_quantity", "profit_margin")
-    return _finding(10, "order quantities", findings.quantity_profile(star), "band", headline, *figures)
+    bands = findings.quantity_bands(_sums_by(sums, star, "quantity"))
+    return _finding(10, "order quantities", bands, "band", headline, *figures)
