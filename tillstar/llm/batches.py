@@ -13,12 +13,17 @@ SLICE_BYTES = 8 * 2**20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """All rows of `batches` in order, in runs that hold about `size` bytes of `column`."""
+    """All rows of `batches` in order, in runs that hold about `size` bytes of `column`.
+
+    Arrow keeps freed memory, and a worker outlives its task. So after a batch of several runs, that is given back.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         runs = np.cumsum(lengths, dtype=np.int64) // size
         for first, count in zip(*np.unique(runs, return_index=True, return_counts=True)[1:]):
             yield batch.slice(first, count)
+        if runs.any():
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

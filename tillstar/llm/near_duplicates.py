@@ -34,6 +34,8 @@ from tillstar.storage import materialize
 _TILES_FOR_BALANCE = 32
 # In a tile, a document takes up the room of this many shingles besides its own.
 _DOCUMENT_OVERHEAD = 100
+# Shingling takes over ten times the memory of the text, and gains no speed from larger slices.
+_SHINGLED_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def keep_one_per_group(documents: DataFrame, similarity: Similarity = Similarity
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = CirculantMinHash(similarity.bands, similarity.rows, similarity.seed)
-        for batch in batches.slices(rows, "text"):
+        for batch in batches.slices(rows, "text", _SHINGLED_BYTES):
             sets = list(shingle_sets(batch["text"], similarity.shingle_words))
             yield pa.record_batch(
                 {
@@ -246,7 +248,7 @@ def _link(seated: DataFrame, similarity: Similarity) -> DataFrame:
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("visits")
-        parts = batches.slices(tile.to_batches(), "text")
+        parts = batches.slices(tile.to_batches(), "text", _SHINGLED_BYTES)
         sets = [shingles for part in parts for shingles in shingle_sets(part["text"], similarity.shingle_words)]
         before = tile["component_id"].to_numpy()
         after = merge_similar(sets, before, similarity.min_percent, visitors=tile["visits"].to_numpy().sum())
