@@ -35,6 +35,13 @@ def test_counts_equal_brute_force_on_odd_random_and_very_long_texts(spark):
     assert [row[-1] for row in expected[-6:-2]] == [True, False, False, True]
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among this many different windows, about twenty pairs agree in the 33 bits of hash that are sorted.
+    text = " ".join(f"w{number}" for number in range(600_000))
+    counted = quality.measure(documents(spark, [text, f"{text} w7 w8 w9"]))
+    assert values(counted, "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_the_tolerated_rejections_are_the_exact_binomial_bound_after_bonferroni(spark):
     sizes = {"a": 250, "b": 1000, "c": 9000}
     calibration = quality.calibrate(measured(spark, [(lang, 1, 0) for lang in sizes for _ in range(sizes[lang])]))

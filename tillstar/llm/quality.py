@@ -8,6 +8,7 @@ documents that pass the fixed base rule. It assumes that the labelled documents
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ GRID_STEPS = 1000
 # The stratum that stands for all those with too few labels of their own.
 POOLED = "pooled"
 
+# Enough for any position in an array.
+_START_BITS = 31
+
 
 def measure(documents: DataFrame) -> DataFrame:
     """Add the counts that the rules use, from the whole of each `text` and without a shuffle.
@@ -62,24 +66,42 @@ def measure(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side, which takes n log n steps for n words."""
+    """Sorting a text's windows puts equal ones side by side, which takes n log n steps for n words.
 
-    def window(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + offset] for offset in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Each window is sorted as one number: its hash, followed by its start. Only those whose hash occurs twice are spelled
+    out and sorted again, which keeps the count exact.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return (own.phrase == F.get(windows, at - 1).phrase) | (own.phrase == F.get(windows, at + 1).phrase)
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + offset if offset else start) for offset in range(REPEAT_WINDOW)]
 
-        return F.sort_array(F.filter(windows, has_twin).start)
+    def as_number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return record(phrase=F.concat_ws(" ", *window(start)), start=start)
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, at - 1)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    return columns.bind(columns.bind(F.sort_array(F.transform(first_words, window)), repeated_starts), covered)
+    suspects = _twins(F.transform(first_words, as_number), key=lambda number: F.shiftright(number, _START_BITS))
+    repeated = _twins(F.transform(suspects, spelled_out), key=lambda suspect: suspect.phrase)
+    return columns.bind(F.sort_array(repeated.start), covered)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The `items` that share their `key` with another. Items must sort by that key first."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (key(own) == key(F.get(ordered, at - 1))) | (key(own) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return columns.bind(F.sort_array(items), beside_a_twin)
 
 
 def _grid_steps() -> Column:
