@@ -25,6 +25,17 @@ def test_the_automaton_finds_what_comparing_with_every_term_finds(terms, inserti
         assert automaton.match(word) == min((d for d in distances if d[0] <= allowed_edits(d[1])), default=None)
 
 
+PIECES = [b"oaf", b"OAF", b"nit", b"wit", b"you", b"not", b"*", b",", b'"', b" ", b"\n", "\u00a0".encode(), b"\xc3"]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map(b"".join)), st.sampled_from([0, 10, 10_000]))
+def test_what_a_scanner_read_before_changes_no_evidence(texts, remembered_bytes):
+    lexicon = dict.fromkeys(INSULTS, toxicity.Term(1.0))
+    scanner = toxicity.Scanner(lexicon, remembered_bytes)
+    assert [scanner.weigh(text) for text in texts * 2] == [toxicity.Scanner(lexicon).weigh(text) for text in texts * 2]
+
+
 @pytest.fixture(scope="module")
 def examples(spark):
     def text(seed):
@@ -51,6 +62,16 @@ def test_the_lexicon_holds_the_insults_and_not_the_words_of_a_much_copied_toxic_
     assert {term for term, learned in model.lexicon.items() if learned.weight > 0.5} == set(INSULTS)
 
 
+def test_near_copies_of_a_toxic_text_do_not_incriminate_its_ordinary_words(spark, examples):
+    ordinary = prose(1, 60, "vr")
+    near_copies = [(3000 + number, f"{ordinary} you nitwit, page {number}") for number in range(40)]
+    table = examples[0].unionByName(rows(spark, "documents", near_copies), allowMissingColumns=True)
+    labels = examples[1].union(rows(spark, "labels", [(doc_id, None, 1) for doc_id, _ in near_copies]))
+    model = toxicity.train(table, labels)
+    assert set(INSULTS) <= set(model.lexicon) and set(ordinary.split()).isdisjoint(model.lexicon)
+    assert predictions(spark, model, [ordinary, near_copies[0][1]]) == [0, 1]
+
+
 def test_misspellings_count_unless_ordinary_words_look_the_same(spark, model):
     texts = ["BLOKHED and n*twit", "nitwitt bl0ckhe4d", "dance dance", "oak oar"]
     assert predictions(spark, model, texts) == [1, 1, 0, 0]

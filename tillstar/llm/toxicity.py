@@ -8,6 +8,7 @@ is quoted, reported or denied.
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
 import re
 from collections import Counter
@@ -38,11 +39,15 @@ _PER_EDIT = 0.8
 
 # A word may have symbols inside, as in "st*pid". Quote marks are tokens of their own.
 _TOKEN = re.compile(rf"[^\W_]+(?:[@$*!][^\W_]+)*|[{QUOTE_MARKS}]")
+# A task remembers this many bytes of words that hold no term, which takes about 30 MB, and then starts anew.
+_REMEMBERED_BYTES = 2 * 2**20
 
 # Before any label is seen, one word in 2,000 is taken to be abusive. Such a word is 20 times rarer in clean documents.
 _PRIOR_LOG_ODDS = math.log(1 / 2000)
 _CLEAN_USE = 1 / 20
 _MIN_TERM_WEIGHT = 0.1
+# Words that only ride along in near copies must not crowd the true terms out of those that get a closer look.
+_CANDIDATES_PER_TERM = 10
 # The curve that holds without labels, and towards which a fitted one is drawn.
 _PRIOR_COEFFICIENTS = (-3.0, 3.0, 0.5)
 _NEWTON_STEPS = 50
@@ -71,8 +76,9 @@ def train(
     """Learn from the texts whose `doc_id` has a `toxic` label of 0 or 1, and start from any `known_terms`.
 
     At most `max_examples` labels, chosen by hash, are used and broadcast, and the `max_terms` surest words form the
-    lexicon. Copies of a text count once, as toxic if any is labelled so. Rows without id, text or label teach nothing.
-    Without labels the model has only the known terms.
+    lexicon. Copies of a text count once, as toxic if any is labelled so. A word's toxic uses between the same two
+    neighbours count once too, so near copies of one toxic text do not incriminate its ordinary words. Rows without id,
+    text or label teach nothing. Without labels the model has only the known terms.
     """
     examples = materialize(
         documents.select("doc_id", "text")
@@ -85,7 +91,9 @@ def train(
     counts = examples.mapInArrow(_count, "word string, n long, toxic long")
     counts = materialize(counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "word_uses")
     toxic_share = counts.agg((F.sum("toxic") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
-    weights = _term_weights(counts, toxic_share, max_terms) | {term.lower(): 1.0 for term in known_terms}
+    candidates = frozenset(_term_weights(counts, toxic_share, _CANDIDATES_PER_TERM * max_terms))
+    independent = _without_echoes(counts, examples, candidates)
+    weights = _term_weights(independent, toxic_share, max_terms) | {term.lower(): 1.0 for term in known_terms}
     trust = _fuzzy_trust(counts, list(weights), toxic_share)
     lexicon = {term: Term(weight, trust.get(term, 1.0)) for term, weight in weights.items()}
     return ToxicityModel(lexicon, _fit_curve(_with_evidence(examples, lexicon)))
@@ -115,12 +123,17 @@ def _tokens(text: bytes | None) -> list[str]:
     return _TOKEN.findall(text.decode(errors="replace").lower()) if text else []
 
 
+def _distinct_tokens(words: Iterable[bytes]) -> set[str]:
+    """No token spans white space, so a text's distinct words hold all of its tokens."""
+    return set(_tokens(b" ".join(words)))
+
+
 def _count(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each slice a word occurs, and in how many toxic ones."""
     for batch in batches.slices(examples, "text"):
         anywhere, in_toxic = Counter(), Counter()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = set(_tokens(text)).difference(QUOTE_MARKS)
+            words = _distinct_tokens(set(text.split())).difference(QUOTE_MARKS)
             anywhere.update(words)
             in_toxic.update(words if toxic else ())
         if anywhere:
@@ -128,6 +141,25 @@ def _count(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": list(anywhere), "n": list(anywhere.values()), "toxic": toxic_counts})
 
 
+def _without_echoes(counts: DataFrame, examples: DataFrame, candidates: frozenset[str]) -> DataFrame:
+    """The `counts` of the `candidates`, with one toxic text for each pair of neighbours that its last use has."""
+
+    def list_uses(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches.slices(rows, "text"):
+            uses = set()
+            for text in batch["text"].to_pylist():
+                tokens = ["", *_tokens(text), ""]
+                places = {token: place for place, token in enumerate(tokens) if token in candidates}
+                uses.update((word, f"{tokens[place - 1]} {tokens[place + 1]}") for word, place in places.items())
+            if uses:
+                yield pa.record_batch(list(zip(*uses)), ["word", "neighbours"])
+
+    uses = examples.where(F.col("toxic") == 1).mapInArrow(list_uses, "word string, neighbours string")
+    toxic, clean = F.col("count"), F.col("n") - F.col("toxic")
+    recounted = uses.distinct().groupBy("word").count().join(counts, "word")
+    return recounted.select("word", (toxic + clean).alias("n"), toxic.alias("toxic"))
+
+
 def _term_weights(counts: DataFrame, toxic_share: float, max_terms: int) -> dict[str, float]:
     """The posterior probability that each word is abusive, rather than spread over documents by chance."""
     per_toxic = math.log((1 - _CLEAN_USE * (1 - toxic_share)) / toxic_share)
@@ -157,28 +189,55 @@ def _with_evidence(documents: DataFrame, lexicon: Mapping[str, Term]) -> DataFra
 
     @F.arrow_udf("evidence double, density double, terms array<string>")
     def weigh(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = LexiconAutomaton(lexicon)
+        scanner = Scanner(lexicon)
         for some in texts:
-            yield pa.array([_weigh(_tokens(text.as_py()), automaton, lexicon) for text in some], result)
+            yield pa.array([scanner.weigh(text.as_py() or b"") for text in some], result)
 
     return columns.with_fields(documents, weigh(F.col("text").cast("binary")))
 
 
-def _weigh(
-    tokens: list[str], automaton: LexiconAutomaton, lexicon: Mapping[str, Term]
-) -> tuple[float, float, list[str]]:
-    matches = {token: match for token in set(tokens) if (match := automaton.match(token))}
-    if not matches:
-        return 0.0, 0.0, []
-    marks = [place for place, token in enumerate(tokens) if token in QUOTE_MARKS]
-    by_term: Counter[str] = Counter()
-    for place, token in enumerate(tokens):
-        if token in matches:
-            edits, term = matches[token]
-            spelling = lexicon[term].fuzzy_trust * _PER_EDIT**edits if edits else 1.0
-            by_term[term] += lexicon[term].weight * spelling * _context_score(tokens, place, marks)
-    evidence = by_term.total()
-    return evidence, 100 * evidence / (len(tokens) - len(marks)), sorted(+by_term)
+class Scanner:
+    """Weighs the texts of one task. Most hold no term, which shows from the few words that are new to the task."""
+
+    def __init__(self, lexicon: Mapping[str, Term], remembered_bytes: int = _REMEMBERED_BYTES):
+        self._lexicon, self._automaton = lexicon, LexiconAutomaton(lexicon)
+        self._harmless: set[bytes] = set()
+        self._room = self._capacity = remembered_bytes
+
+    def weigh(self, text: bytes) -> tuple[float, float, list[str]]:
+        """The evidence in `text`, its density per hundred words, and the terms that give it."""
+        hits = self._hits(text)
+        if not hits:
+            return 0.0, 0.0, []
+        tokens = _tokens(text)
+        marks = [place for place, token in enumerate(tokens) if token in QUOTE_MARKS]
+        by_term: Counter[str] = Counter()
+        for place, token in enumerate(tokens):
+            if token in hits:
+                name, weight = hits[token]
+                by_term[name] += weight * _context_score(tokens, place, marks)
+        evidence = by_term.total()
+        return evidence, 100 * evidence / (len(tokens) - len(marks)), sorted(by_term)
+
+    def _hits(self, text: bytes) -> dict[str, tuple[str, float]]:
+        """Each token of `text` that is evidence, with its term and its weight out of context."""
+        new_words, hits = set(itertools.filterfalse(self._harmless.__contains__, text.split())), {}
+        for token in _distinct_tokens(new_words):
+            if match := self._automaton.match(token):
+                edits, name = match
+                term = self._lexicon[name]
+                weight = term.weight * (term.fuzzy_trust * _PER_EDIT**edits if edits else 1.0)
+                if weight > 0:
+                    hits[token] = name, weight
+        if not hits:
+            self._remember(new_words)
+        return hits
+
+    def _remember(self, words: set[bytes]) -> None:
+        self._harmless |= words
+        self._room -= sum(map(len, words))
+        if self._room < 0:
+            self._harmless, self._room = set(), self._capacity
 
 
 def _context_score(tokens: list[str], place: int, marks: list[int]) -> float:
