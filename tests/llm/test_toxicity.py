@@ -86,6 +86,13 @@ def test_quotation_report_and_denial_score_below_abuse(spark, model):
     assert scores == sorted(set(scores))
 
 
+@pytest.mark.parametrize("ending", ['"you are a nitwit" it ran', '"Hello" is all, you nitwit, and "goodbye"'])
+def test_a_stray_quote_mark_does_not_turn_later_quotations_inside_out(ending):
+    scanner = toxicity.Scanner({"nitwit": toxicity.Term(1.0)})
+    plain, with_stray = (f"a {size} nail {prose(1, 100)} {ending}".encode() for size in ("5", '5"'))
+    assert scanner.weigh(with_stray) == scanner.weigh(plain)
+
+
 def test_odd_and_very_long_texts_are_scored_to_their_end(spark, model):
     long_text = prose(1, 200_000)
     assert predictions(spark, model, [long_text, f"{long_text} you {' '.join(INSULTS * 3)}"]) == [0, 1]

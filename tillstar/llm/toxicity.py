@@ -211,11 +211,12 @@ class Scanner:
             return 0.0, 0.0, []
         tokens = _tokens(text)
         marks = [place for place, token in enumerate(tokens) if token in QUOTE_MARKS]
+        quotations = _paired(marks)
         by_term: Counter[str] = Counter()
         for place, token in enumerate(tokens):
             if token in hits:
                 name, weight = hits[token]
-                by_term[name] += weight * _context_score(tokens, place, marks)
+                by_term[name] += weight * _context_score(tokens, place, quotations)
         evidence = by_term.total()
         return evidence, 100 * evidence / (len(tokens) - len(marks)), sorted(by_term)
 
@@ -240,11 +241,19 @@ class Scanner:
             self._harmless, self._room = set(), self._capacity
 
 
-def _context_score(tokens: list[str], place: int, marks: list[int]) -> float:
-    """How much the hit at `place` counts, given the words around it and the places of the quote `marks`."""
+def _paired(marks: list[int]) -> list[int]:
+    """The places of the quote marks that open and close quotations. A stray one is left out, and upsets no others."""
+    paired: list[int] = []
+    for opening, closing in itertools.pairwise(marks):
+        if closing - opening <= MAX_QUOTATION_WORDS and opening not in paired[-1:]:
+            paired += opening, closing
+    return paired
+
+
+def _context_score(tokens: list[str], place: int, quotations: list[int]) -> float:
+    """How much the hit at `place` counts, given the words around it and where `quotations` open and close."""
     before, after = tokens[max(place - CONTEXT_WORDS, 0) : place], tokens[place + 1 : place + 1 + CONTEXT_WORDS]
-    opened = bisect.bisect(marks, place)
-    quoted = opened % 2 == 1 and opened < len(marks) and marks[opened] - marks[opened - 1] <= MAX_QUOTATION_WORDS
+    quoted = bisect.bisect(quotations, place) % 2 == 1
     cues = (
         (_QUOTED, quoted),
         (_TARGETED, not quoted and not TARGETING.isdisjoint(before + after)),
