@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
+        # Beyond this many stages Spark forgets skipped ones first, even the latest, which `rows_moved` asks for.
+        "spark.ui.retainedStages": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[8, 2]", settings)
