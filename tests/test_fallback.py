@@ -3,9 +3,11 @@
 import pytest
 
 from tests.building import SHOP, frame, line, sheet_of, star_of, workbook, write_csv
-from tests.comparing import assert_holds, assert_same_rows, duckdb_over
+from tests.comparing import assert_holds, assert_same_rows, duckdb_over, values
 from tests.odd_tables import workbook_lines
 from tillstar.errors import SourceUnavailable
+from tillstar.operators.duplicates import keep_first
+from tillstar.plans import exploration
 from tillstar.plans.exploration import product_summary
 from tillstar.queries.intake import source_fallback
 from tillstar.queries.sql_parts import PARSED_LINES, WHOLE_STAR
@@ -52,6 +54,18 @@ def test_the_own_export_gives_the_lines_of_the_star_and_what_is_refused_is_repor
     assert "6 lines or files cannot be read" in caplog.text
 
 
+def test_only_the_lines_of_repeated_sales_are_ranked_unless_they_are_too_many(spark, configure, monkeypatch):
+    repeated = [line(1, ship_mode="B", profit=1), line(1, ship_mode="A", profit=2)]
+    repeated += [line(2, order_id=None, profit=4), line(3, order_id=None, profit=8)]
+    lines = frame(spark, [*repeated, *(line(number, profit=0) for number in range(4, 100))])
+    ranked = []
+    monkeypatch.setattr(exploration, "keep_first", lambda rows: ranked.append(rows.count()) or keep_first(rows))
+    for threshold in ("1m", "-1"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        assert values(product_summary(lines), "lines_read", "duplicates_removed", "total_profit") == [(100, 2, 6)]
+    assert ranked == [4, 100]
+
+
 def test_an_error_other_than_absence_is_not_hidden(shop):
     with pytest.raises(ZeroDivisionError):
         first_available([Source("faulty", lambda: 1 / 0), star_source(shop)])

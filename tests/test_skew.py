@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, values
 from tests.odd_tables import HOT_SALE
-from tillstar import storage
+from tillstar import Star, storage
 from tillstar.operators import skew
 from tillstar.operators.duplicates import keep_first, mark_distinct, mark_reentered
 from tillstar.operators.skew import lookup_join, split_hot_keys
-from tillstar.schema import SALE_KEY, STAGING
+from tillstar.schema import LOCATIONS, SALE_KEY, STAGING
 from tillstar.sources.tables import read_star, read_table
 
 ROWS = 30_000
@@ -97,6 +97,14 @@ def test_a_window_after_the_star_join_does_not_inherit_its_hot_key(spark, odd_di
     assert "EqualTo(quantity,3)" in plan_of(lines.where("quantity = 3"))
 
 
+def test_a_broadcast_dimension_is_joined_after_the_shuffles_of_the_others(spark, odd_dir):
+    stored = read_star(spark, odd_dir)
+    star = Star(lambda table: stored.table(table) if table is LOCATIONS else storage.checkpoint(stored.table(table)))
+    last_join = next(step for step in plan_of(star.lines()).splitlines() if "Join" in step)
+    assert "BroadcastHashJoin [postal_code" in last_join
+    assert_same_rows(star.lines().collect(), stored.lines().collect())
+
+
 def test_a_table_of_unknown_size_is_salted(spark):
     in_memory = storage.checkpoint(skewed(spark).groupBy("key").count())
     assert largest_task_share(lookup_join(skewed(spark), in_memory, ["key"], unique_column="row_id")) < 0.25

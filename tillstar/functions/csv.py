@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# The same rule for Arrow, whose patterns never backtrack and so have no possessive form.
+WELL_QUOTED_RE2 = _WELL_QUOTED.replace("++", "+").replace("*+", "*")
 
 
 def split_fields(line: Column) -> Column:

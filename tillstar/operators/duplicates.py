@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar import storage
 from tillstar.functions.rows import any_null
-from tillstar.operators.skew import split_hot_keys
+from tillstar.operators.skew import fits_broadcast, split_hot_keys
 from tillstar.schema import SALE_KEY
 
 
@@ -77,6 +78,21 @@ def keep_first(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     return numbered.where(F.col("_place") == 1).drop("_place")
 
 
+def split_repeated(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> tuple[DataFrame, DataFrame]:
+    """Divide `lines` into some that are the only line of their sale, and the others, which `keep_first` has to see.
+
+    Only a hash of each sale is shuffled. Sales that share a hash go to the others, and so do all lines if the repeated
+    hashes are too many to broadcast. `lines` are read more than once.
+    """
+    sale_hash = F.xxhash64(*keys)
+    counts = lines.groupBy(sale_hash.alias("_sale_hash")).count()
+    repeated = storage.materialize(counts.where(F.col("count") > 1).select("_sale_hash"), "repeated_sales")
+    if not fits_broadcast(repeated):
+        return lines.limit(0), lines
+    is_repeated = sale_hash == F.col("_sale_hash")
+    return lines.join(repeated, is_repeated, "left_anti"), lines.join(repeated, is_repeated, "left_semi")
+
+
 def keep_first_counted(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
     """`keep_first`, with each sale's `line_count`. A sale's lines are combined before the shuffle."""
     others = ["row_id", *(name for name in lines.columns if name not in (*keys, "row_id"))]

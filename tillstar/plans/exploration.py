@@ -16,7 +16,7 @@ from tillstar.functions.money import total
 from tillstar.functions.rows import record
 from tillstar.operators import distributions, profiling, reports
 from tillstar.operators.correlation import correlation_matrix
-from tillstar.operators.duplicates import keep_first, keep_first_counted
+from tillstar.operators.duplicates import keep_first, keep_first_counted, split_repeated
 from tillstar.operators.frames import constant_rows, melt_totals, union_all, with_line_metrics
 from tillstar.operators.quartiles import box_stats
 from tillstar.schema import FACT, LINE_COLUMNS, LOCATIONS
@@ -128,15 +128,18 @@ def explore(source: Star | DataFrame, folder: str) -> dict[str, DataFrame]:
 def product_summary(lines: DataFrame) -> DataFrame:
     """Per category and product name of flat order lines: those read and removed, and the totals of those kept."""
     product = ["category", "product_name"]
-    kept = keep_first(lines).select(*product, "sales", "profit", shipping_days().alias("days"))
-    read = lines.select(*product, F.lit(True).alias("as_read"))
+    as_read = F.lit(True).alias("as_read")
+    as_kept = [F.lit(True).alias("as_kept"), "sales", "profit", shipping_days().alias("days")]
+    single, repeated = split_repeated(lines)
     lines_read = F.count("as_read")
     return (
-        kept.unionByName(read, allowMissingColumns=True)
+        single.select(*product, as_read, *as_kept)
+        .unionByName(repeated.select(*product, as_read), allowMissingColumns=True)
+        .unionByName(keep_first(repeated).select(*product, *as_kept), allowMissingColumns=True)
         .groupBy(product)
         .agg(
             lines_read.alias("lines_read"),
-            (lines_read - F.count_if(F.isnull("as_read"))).alias("duplicates_removed"),
+            (lines_read - F.count("as_kept")).alias("duplicates_removed"),
             total("sales").alias("total_sales"),
             total("profit").alias("total_profit"),
             F.avg("days").alias("mean_shipping_days"),

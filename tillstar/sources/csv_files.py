@@ -16,6 +16,7 @@ from tillstar.operators.conforming import parse_staging_columns
 from tillstar.operators.skew import lookup_join
 from tillstar.schema import CSV_LINES, STAGING_COLUMNS, Table, schema_of
 from tillstar.sources import text_files
+from tillstar.sources.csv_records import settle_records
 from tillstar.sources.tables import is_table_path, read_path
 
 CSV_QUARANTINE = Table(
@@ -58,12 +59,14 @@ def read_csv_lines(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout
     """
     if is_table_path(path):
         lines = read_path(spark, path, CSV_LINES)
+        return _join_continued_lines(lines, layout.max_record_lines) if layout.line_breaks else lines
+    if layout.line_breaks:
+        records, loose_lines = settle_records(text_files.scan(spark, path), layout.max_record_lines)
+        lines = records.unionByName(_join_continued_lines(loose_lines, layout.max_record_lines))
     else:
-        scanned = storage.materialize(text_files.scan(spark, path), "csv_lines")
+        scanned = storage.materialize(text_files.scan(spark, path), "csv_lines", compact=True)
         lines = text_files.with_line_numbers(scanned, text_files.split_offsets(scanned)).select(CSV_LINES.columns)
-    if layout.line_breaks:
-        lines = _join_continued_lines(lines, layout.max_record_lines)
-    return lines if is_table_path(path) else _without_carriage_return(lines)
+    return _without_carriage_return(lines)
 
 
 def skipped_files(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ def csv_source(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(by_
 
     def open_exports() -> DataFrame:
         folder = storage.scratch_folder(spark, "csv_records")
-        records = storage.store(read_records(spark, path, layout), folder)
+        records = storage.store(read_records(spark, path, layout), folder, compact=True)
         refused = refused_lines(records)
         if not refused.isEmpty():
             log.warning("in %s, %s. All of them have a reason in %s", path, describe_refusals(refused), folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -18,8 +18,8 @@ from tillstar.operators.skew import lookup_join
 from tillstar.schema import schema_of
 
 POSITION = schema_of(split_start=LongType(), scan_id=LongType())
+SPLIT = ["file_name", "split_start"]
 
-_SPLIT = ["file_name", "split_start"]
 _WORKBOOK = r"(?i)\.xlsx$"
 # Workbooks, and the names that Spark's readers pass over.
 _UNREAD_NAMES = "{*.[xX][lL][sS][xX],[_.]*,*._COPYING_}"
@@ -50,19 +50,20 @@ def unread_paths(spark: SparkSession, path: str) -> list[str]:
     return [found for found in storage.find(spark, path, _UNREAD_NAMES) if not re.search(_MARKER, found)]
 
 
-def split_offsets(stored_scan: DataFrame) -> DataFrame:
+def split_offsets(stored_scan: DataFrame, lines_per_row: Column | int = 1) -> DataFrame:
     """Per split, its `first_id` and the `lines_before` it. The window sees one row per split."""
     lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
-    splits = stored_scan.groupBy(_SPLIT).agg(F.min("scan_id").alias("first_id"), F.count("*").alias("lines"))
-    return storage.materialize(splits.select(*_SPLIT, "first_id", lines_before.alias("lines_before")), "splits")
+    lines = F.sum(F.lit(lines_per_row))
+    splits = stored_scan.groupBy(SPLIT).agg(F.min("scan_id").alias("first_id"), lines.alias("lines"))
+    return storage.materialize(splits.select(*SPLIT, "first_id", lines_before.alias("lines_before")), "splits")
 
 
 def first_lines(offsets: DataFrame) -> DataFrame:
     """The `file_name` and position of each file's first line."""
-    return offsets.where(F.col("lines_before") == 0).select(*_SPLIT, F.col("first_id").alias("scan_id"))
+    return offsets.where(F.col("lines_before") == 0).select(*SPLIT, F.col("first_id").alias("scan_id"))
 
 
 def with_line_numbers(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     """Set `line_no`, from 1 in each file, on any lines of the scan that `offsets` came from."""
     line_no = F.col("lines_before") + F.col("scan_id") - F.col("first_id") + 1
-    return lookup_join(lines, offsets, _SPLIT).withColumn("line_no", line_no).drop("first_id", "lines_before")
+    return lookup_join(lines, offsets, SPLIT).withColumn("line_no", line_no).drop("first_id", "lines_before")
