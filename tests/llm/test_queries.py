@@ -51,7 +51,12 @@ def test_query_matches_its_sql(spark, request, folder, query, compared, sql):
 )
 def test_no_step_of_a_native_query_runs_python_or_a_cross_join(spark, sample_dir, monkeypatch, query):
     plans, store = [], storage.store
-    monkeypatch.setattr(storage, "store", lambda step, path: plans.append(plan_of(step)) or store(step, path))
+
+    def record_and_store(step, *args, **kwargs):
+        plans.append(plan_of(step))
+        return store(step, *args, **kwargs)
+
+    monkeypatch.setattr(storage, "store", record_and_store)
     plans.append(plan_of(query(spark, sample_dir)))
     assert not [word for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if word in "".join(plans)]
 
