@@ -1,6 +1,7 @@
 """Loading the star: what is stored, what is rejected, and what happens when a load stops or fails."""
 
 import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.building import frame, line, sheet_of, workbook, write_csv, write_tables
-from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows, plan_of, values
+from tests.comparing import assert_holds, assert_matches_sql, assert_same_rows, plan_of, rows_moved, values
 from tests.odd_tables import dirty_lines, workbook_lines
 from tillstar import storage
 from tillstar.errors import DataRefused, InvalidRequest, LoadFailed, LoadStopped, SourceUnavailable, TillstarError
@@ -58,6 +59,45 @@ def test_a_load_joins_its_lines_on_the_row_id_once(spark, warehouse, configure,
     assert len(re.findall(r"Join \[row_id", "".join(plans))) == 1
 
 
+def test_the_fact_table_is_laid_out_in_even_runs_of_days_from_one_pass(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    days = ("2023-11-24" if n % 3 == 0 else f"2023-{n % 11 + 1:02}-{n % 28 + 1:02}" for n in range(4000))
+    lines = [line(number, order_date=day) for number, day in enumerate(days)]
+    warehouse, extract = Warehouse(spark, str(tmp_path / "100% of sales")), frame(spark, lines)
+
+    def rows_read_until(step):
+        with rows_moved(spark) as moved, pytest.raises(LoadStopped):
+            loads.refresh_star(warehouse, extract, load_id="night", stop_after=step)
+        return moved["read"]
+
+    rows_read_until("dimensions")
+    to_resume = rows_read_until("dimensions")
+    assert rows_read_until("fact") - to_resume < 1.25 * len(lines)
+
+    fact = loads.refresh_star(warehouse, extract, load_id="night").fact
+    assert_holds(fact.select(FACT.columns), lines)
+    files = fact.groupBy(F.input_file_name()).agg(F.min("order_date"), F.max("order_date"), F.count("*"))
+    runs = sorted(file[1:] for file in files.collect())
+    assert all(last <= first for (_, last, _), (first, _, _) in pairwise(runs))
+    assert max(size for _, _, size in runs) < 0.2 * len(lines)
+
+
+ODD_EXTRACTS = {
+    "dirty": dirty_lines(seed=4, count=400),
+    "few": [line(None), line(1), line(1), line(2), line(2, profit=0), line(3, order_date="1969-12-31")],
+    "all rejected": [line(number, order_date=None) for number in range(40)],
+    "empty": [],
+}
+
+
+@pytest.mark.parametrize("name", ODD_EXTRACTS)
+def test_odd_lines_in_many_files_give_the_fact_table_that_sql_gives(spark, warehouse, tmp_path, configure, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    star = loads.build_star(warehouse, frame(spark, ODD_EXTRACTS[name]), allow_empty=True)
+    sql = f"WITH {load_stages()} SELECT {FACT_LIST} FROM loaded"
+    assert_matches_sql(star.fact.select(FACT.columns), sql, write_tables(tmp_path, {STAGING: ODD_EXTRACTS[name]}))
+
+
 def test_a_refresh_accumulates_dimensions_and_replaces_the_fact_table(spark, warehouse):
     loads.refresh_star(warehouse, frame(spark, [line(1), line(2, customer_id="C-2")]))
     before = warehouse.star()

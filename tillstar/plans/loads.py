@@ -10,6 +10,8 @@ told to `allow_empty`. A refused load changes nothing that readers see.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -25,7 +27,7 @@ from tillstar.operators.skew import fits_broadcast
 from tillstar.plans.staging import store_csv, store_workbooks
 from tillstar.schema import DIMENSIONS, FACT, STAGING_COLUMNS, STAR_TABLES, Table, schema_of
 from tillstar.sinks.buckets import CustomerBuckets
-from tillstar.sinks.layouts import Split
+from tillstar.sinks.layouts import HashPart, Split
 from tillstar.sinks.warehouse import Load, Warehouse
 from tillstar.sources.csv_files import CsvLayout
 from tillstar.sources.workbooks import DATA_SHEET
@@ -152,13 +154,11 @@ def _standing(warehouse: Warehouse, table: Table) -> DataFrame:
     return warehouse.table(table) if table.name in warehouse.locations() else empty_table(warehouse.spark, table)
 
 
-def _loadable_lines(load: Load, staging: DataFrame) -> DataFrame:
+def _loadable_lines(load: Load, screened: DataFrame) -> DataFrame:
     """Store the rejected lines and return the others, which the dimensions and the fact table all read.
 
     If finding them takes a shuffle, it is done once and they are stored. A broadcast costs less than that copy.
     """
-    screened = load.store(SCREENED_LINES, lambda: screen(staging))
-    load.leave_out(SCREENED_LINES)
     shared_ids = shared_row_ids(screened)
     judged = reject_shared_ids(screened, shared_ids)
     if fits_broadcast(shared_ids):
@@ -169,10 +169,19 @@ def _loadable_lines(load: Load, staging: DataFrame) -> DataFrame:
     return loadable
 
 
+def _first_part(screened: DataFrame) -> HashPart:
+    """The sound lines in the first file of the stored `screened` lines, which were dealt by a hash of their sale."""
+    files = sorted(screened.inputFiles())
+    lines = screened.sparkSession.read.schema(screened.schema).parquet(*map(unquote, files[:1]))
+    return HashPart(lines.where(F.isnull("reason")), len(files))
+
+
 def _load_star(load: Load, staging: DataFrame, allow_empty: bool, accumulate: bool, bucketed: bool = False) -> Star:
     warehouse = load.warehouse
     with load.step("validate"):
-        loadable = _loadable_lines(load, staging)
+        screened = load.store(SCREENED_LINES, lambda: screen(staging))
+        load.leave_out(SCREENED_LINES)
+        loadable = _loadable_lines(load, screened)
         if not allow_empty and loadable.isEmpty():
             raise DataRefused(f"nothing was loaded, because no line remains; what was set aside is in {load.folder}")
 
@@ -183,7 +192,7 @@ def _load_star(load: Load, staging: DataFrame, allow_empty: bool, accumulate: bo
     with load.step("dimensions"):
         load.store_all(DIMENSIONS, rows_of)
     with load.step("fact"):
-        load.store(FACT, lambda: loadable)
+        load.store(FACT, lambda: loadable, _first_part(screened))
     with load.step("publish"):
         load.publish()
     star = warehouse.star({table.name: load.location(table) for table in STAR_TABLES})

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,14 +48,42 @@ class Split:
         storage.writer(self.route(rows)).partitionBy(TABLE_COLUMN).save(path)
 
 
-def write_by_order_date(fact: DataFrame, path: str) -> None:
+@dataclass(frozen=True)
+class HashPart:
+    """The `lines` of one of the `parts` into which a hash has dealt a table. Their dates are spread like all others."""
+
+    lines: DataFrame
+    parts: int
+
+
+def write_by_order_date(fact: DataFrame, path: str, part: HashPart | None = None) -> None:
     """Write one folder per order year, in which each file covers a short run of days.
 
-    The row id is part of the range key, so even a single very busy day is divided among tasks.
+    The row id is part of the range key, so even a single very busy day is divided among tasks. Spark computes all of
+    `fact` twice, first to find the bounds of the ranges. Given a `part` of it, they are found from that instead.
     """
     order = (YEAR_COLUMN, "order_date", "ship_date", FACT.key)
-    rows = fact.withColumn(YEAR_COLUMN, order_year()).repartitionByRange(*order).sortWithinPartitions(*order)
-    storage.writer(rows).partitionBy(YEAR_COLUMN).save(path)
+    rows = fact.withColumn(YEAR_COLUMN, order_year())
+    bounds = _date_bounds(part) if part and part.parts > 1 else []
+    ranges = _partition_at(rows, bounds) if bounds else rows.repartitionByRange(*order)
+    storage.writer(ranges.sortWithinPartitions(*order)).partitionBy(YEAR_COLUMN).save(path)
+
+
+def _with_moment(lines: DataFrame) -> DataFrame:
+    """Add `_moment`: the number of the order's day, with a fraction that spreads a day's lines by row id."""
+    return lines.withColumn("_moment", F.unix_date("order_date") + F.hash(FACT.key) / 2**32)
+
+
+def _date_bounds(part: HashPart) -> list[float]:
+    """The moments that divide the table into as many equal ranges as it has parts; none if `part` is empty."""
+    shares = [number / part.parts for number in range(1, part.parts)]
+    return sorted(set(_with_moment(part.lines).approxQuantile("_moment", shares, relativeError=0.01 / part.parts)))
+
+
+def _partition_at(lines: DataFrame, bounds: list[float]) -> DataFrame:
+    ranges = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_moment", outputCol="_range")
+    numbered = ranges.transform(_with_moment(lines)).drop("_moment")
+    return numbered.repartitionById(len(bounds) + 1, F.col("_range").cast("int")).drop("_range")
 
 
 def write_clustered(rows: DataFrame, path: str, columns: Sequence[str], key: str) -> None:
@@ -64,10 +94,10 @@ def write_clustered(rows: DataFrame, path: str, columns: Sequence[str], key: str
     storage.writer(rows.repartitionByRange(*columns, key).sortWithinPartitions(*columns, key)).save(path)
 
 
-def write_table(table: Table, rows: DataFrame, path: str) -> None:
-    """Write a table in the layout that suits the way it is read."""
+def write_table(table: Table, rows: DataFrame, path: str, part: HashPart | None = None) -> None:
+    """Write a table in the layout that suits the way it is read. A `part` spares the fact table a pass over `rows`."""
     if table is FACT:
-        write_by_order_date(rows, path)
+        write_by_order_date(rows, path, part)
     elif table in FILTER_COLUMNS:
         write_clustered(rows, path, FILTER_COLUMNS[table], table.key)
     else:

@@ -26,7 +26,7 @@ from tillstar.schema import STAR_TABLES, Table
 from tillstar.session import in_parallel
 from tillstar.sinks import views
 from tillstar.sinks.catalog import create_database, declare_table
-from tillstar.sinks.layouts import TABLE_COLUMN, Split, write_table
+from tillstar.sinks.layouts import TABLE_COLUMN, HashPart, Split, write_table
 from tillstar.sources.tables import read_path, table_path
 from tillstar.star import Star
 
@@ -140,9 +140,9 @@ class Load:
         if name == self._stop_after and not self._is_published:
             raise LoadStopped(self.load_id, name)
 
-    def store(self, table: Table, rows: Callable[[], DataFrame]) -> DataFrame:
+    def store(self, table: Table, rows: Callable[[], DataFrame], part: HashPart | None = None) -> DataFrame:
         """Write a table in its declared types and layout, unless that is done, and return the stored copy."""
-        path = self._write_once(table.name, lambda path: write_table(table, as_table(rows(), table), path))
+        path = self._write_once(table.name, lambda path: write_table(table, as_table(rows(), table), path, part))
         return self.include(table, path)
 
     def store_split(self, split: Split, rows: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame]:
