@@ -3,7 +3,7 @@
 import pytest
 
 from tests.building import SHOP, frame, line, sheet_of, star_of, workbook, write_csv
-from tests.comparing import assert_holds, assert_same_rows, duckdb_over, values
+from tests.comparing import assert_holds, assert_same_rows, duckdb_over, rows_moved, values
 from tests.odd_tables import workbook_lines
 from tillstar.errors import SourceUnavailable
 from tillstar.operators.duplicates import keep_first
@@ -66,6 +66,46 @@ def test_only_the_lines_of_repeated_sales_are_ranked_unless_they_are_too_many(sp
     assert ranked == [4, 100]
 
 
+def test_a_summary_of_exports_with_line_breaks_makes_no_needless_pass(spark, tmp_path):
+    lines = [line(0, product_name="Lamp,\nred"), line(1, order_id="O-0"), *map(line, range(2, 1000))]
+    exports = csv_source(spark, write_csv(tmp_path / "sales.csv", lines), CsvLayout(by_header=True, line_breaks=True))
+    with rows_moved(spark) as to_parse:
+        _, parsed = first_available([exports])
+    with rows_moved(spark) as to_sum:
+        assert values(product_summary(parsed), "lines_read", "duplicates_removed") == [(1, 0), (999, 1)]
+    # The files are read once. Their stored copy is read to number the lines, to find the loose ones, and to parse.
+    assert to_parse["read"] // len(lines) == 4
+    assert to_sum["read"] // len(lines) == 3
+
+
+def test_odd_headers_are_found_among_records_with_line_breaks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    # The damage is made up for the test.
+    files = {
+        "long_header": '"A\nnote",Row ID\nx,1\n"y\nz",1\n,\n',
+        "header_across_splits": '"' + "note\n" * 20 + '",Row ID\nx,2\n',
+        "dos": '\ufeffRow ID,City\r\n3,"a\r\nb",extra\r\n\r\n4,\r\n',
+        "header_only": "Row ID\n",
+        "empty": "",
+        "blank_header": "\nRow ID\n5\n",
+        "stray_quote": 'Row ID,"City\n6,Brook\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    _, lines = first_available([csv_source(spark, str(tmp_path), CsvLayout(by_header=True, line_breaks=True))])
+    assert values(lines, "row_id") == [1, 1, 2, 4, None]
+
+
+@pytest.mark.parametrize("threshold", ["1m", "-1"])
+def test_a_summary_counts_null_names_copies_and_products_without_a_kept_line(spark, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    lines = [line(1, product_name=""), line(1, product_name=""), line(2, order_id="O-1", product_name="Renamed")]
+    lines += [line(None, product_name=None, sales=None), line(3, product_name=None, customer_id=None)]
+    summary = values(product_summary(frame(spark, lines)), "product_name", "duplicates_removed", "total_sales")
+    assert summary == [("", 1, 100), ("Renamed", 1, 0), (None, 0, 100)]
+    assert product_summary(frame(spark, [])).isEmpty()
+
+
 def test_an_error_other_than_absence_is_not_hidden(shop):
     with pytest.raises(ZeroDivisionError):
         first_available([Source("faulty", lambda: 1 / 0), star_source(shop)])

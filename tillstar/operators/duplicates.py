@@ -79,18 +79,19 @@ def keep_first(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:
 
 
 def split_repeated(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> tuple[DataFrame, DataFrame]:
-    """Divide `lines` into some that are the only line of their sale, and the others, which `keep_first` has to see.
+    """All `lines`, with `is_single` on some that are alone in their sale; and the others, for `keep_first` to see.
 
     Only a hash of each sale is shuffled. Sales that share a hash go to the others, and so do all lines if the repeated
-    hashes are too many to broadcast. `lines` are read more than once.
+    hashes are too many to broadcast. `lines` are read once for the hashes, and once for each of the two results.
     """
     sale_hash = F.xxhash64(*keys)
     counts = lines.groupBy(sale_hash.alias("_sale_hash")).count()
     repeated = storage.materialize(counts.where(F.col("count") > 1).select("_sale_hash"), "repeated_sales")
     if not fits_broadcast(repeated):
-        return lines.limit(0), lines
+        return lines.withColumn("is_single", F.lit(False)), lines
     is_repeated = sale_hash == F.col("_sale_hash")
-    return lines.join(repeated, is_repeated, "left_anti"), lines.join(repeated, is_repeated, "left_semi")
+    marked = lines.join(repeated, is_repeated, "left").withColumn("is_single", F.isnull("_sale_hash"))
+    return marked.drop("_sale_hash"), lines.join(repeated, is_repeated, "left_semi")
 
 
 def keep_first_counted(lines: DataFrame, keys: Sequence[str] = SALE_KEY) -> DataFrame:

@@ -129,12 +129,13 @@ def product_summary(lines: DataFrame) -> DataFrame:
     """Per category and product name of flat order lines: those read and removed, and the totals of those kept."""
     product = ["category", "product_name"]
     as_read = F.lit(True).alias("as_read")
-    as_kept = [F.lit(True).alias("as_kept"), "sales", "profit", shipping_days().alias("days")]
-    single, repeated = split_repeated(lines)
+    kept = {"as_kept": F.lit(True), "sales": F.col("sales"), "profit": F.col("profit"), "days": shipping_days()}
+    as_kept = [value.alias(name) for name, value in kept.items()]
+    kept_if_single = [F.when(F.col("is_single"), value).alias(name) for name, value in kept.items()]
+    marked, repeated = split_repeated(lines)
     lines_read = F.count("as_read")
     return (
-        single.select(*product, as_read, *as_kept)
-        .unionByName(repeated.select(*product, as_read), allowMissingColumns=True)
+        marked.select(*product, as_read, *kept_if_single)
         .unionByName(keep_first(repeated).select(*product, *as_kept), allowMissingColumns=True)
         .groupBy(product)
         .agg(

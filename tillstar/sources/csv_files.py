@@ -47,25 +47,34 @@ class CsvLayout:
 
 def read_records(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Every data record at `path` as `parse_csv_lines` returns it, and a row with a `reason` for each skipped file."""
-    lines = read_csv_lines(spark, path, layout)
+    lines = read_csv_lines(spark, path, layout, mark_headers=layout.by_header)
     parsed = _parse_by_header(lines) if layout.by_header else parse_csv_lines(lines)
     return parsed if is_table_path(path) else parsed.unionByName(skipped_files(spark, path), allowMissingColumns=True)
 
 
-def read_csv_lines(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+def read_csv_lines(
+    spark: SparkSession, path: str, layout: CsvLayout = CsvLayout(), *, mark_headers: bool = False
+) -> DataFrame:
     """CSV exports as rows of `file_name`, `line_no` and `line_text`. A record of several lines has its first number.
 
     `path` is a file, a folder of files of any name, or a Parquet table in which their lines were archived.
+    `mark_headers` adds `is_header`. A filter on that, unlike one on `line_no`, leaves the settled records unread.
     """
+
+    def marked(lines: DataFrame, is_header: Column = F.col("line_no") == 1) -> DataFrame:
+        return lines.withColumn("is_header", is_header) if mark_headers else lines
+
     if is_table_path(path):
         lines = read_path(spark, path, CSV_LINES)
-        return _join_continued_lines(lines, layout.max_record_lines) if layout.line_breaks else lines
+        return marked(_join_continued_lines(lines, layout.max_record_lines) if layout.line_breaks else lines)
     if layout.line_breaks:
         records, loose_lines = settle_records(text_files.scan(spark, path), layout.max_record_lines)
-        lines = records.unionByName(_join_continued_lines(loose_lines, layout.max_record_lines))
+        others = _join_continued_lines(loose_lines, layout.max_record_lines)
+        lines = marked(records, is_header=F.lit(False)).unionByName(marked(others))
     else:
         scanned = storage.materialize(text_files.scan(spark, path), "csv_lines", compact=True)
-        lines = text_files.with_line_numbers(scanned, text_files.split_offsets(scanned)).select(CSV_LINES.columns)
+        numbered = text_files.with_line_numbers(scanned, text_files.split_offsets(scanned))
+        lines = marked(numbered.select(CSV_LINES.columns))
     return _without_carriage_return(lines)
 
 
@@ -153,7 +162,7 @@ def _parse_by_header(lines: DataFrame) -> DataFrame:
     known = F.filter(names, lambda name: name.isin(*STAGING_COLUMNS))
     places = F.transform(F.lit(list(STAGING_COLUMNS)), lambda name: F.array_position(names, name).cast("int") - 1)
     headers = (
-        header_fields(lines)
+        header_fields(lines.where("is_header"))
         .select("file_name", computed_once(F.transform("headers", as_column_name)).alias("names"))
         .where((F.size(known) > 0) & (known == F.array_distinct(known)))
         .select("file_name", F.size(names).alias("width"), places.alias("places"))

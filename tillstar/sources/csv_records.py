@@ -13,15 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tillstar import storage
 from tillstar.functions.csv import WELL_QUOTED_RE2
-from tillstar.operators.skew import lookup_join
 from tillstar.schema import CSV_LINES, schema_of
-from tillstar.sources.text_files import SPLIT, split_offsets, with_line_numbers
+from tillstar.sources.text_files import SPLIT, in_earlier_splits, split_offsets, with_line_numbers
 
 _COUNTS = schema_of(line_count=LongType(), is_uneven=BooleanType(), uneven_before=LongType())
 
@@ -30,13 +29,14 @@ def settle_records(scan: DataFrame, max_lines: int) -> tuple[DataFrame, DataFram
     """Divide a scan into whole records of up to `max_lines` lines, and the single lines that have yet to be joined.
 
     The latter are those of records that cross the edge of a split or a batch, and those that a stray quote affects.
+    Each file's first record goes with them, so that the headers can be found without a pass over the former.
     Both come as `file_name`, `line_no` and `line_text`.
     """
     joined = scan.mapInArrow(partial(_join_neighbours, max_lines=max_lines), StructType([*scan.schema, *_COUNTS]))
     stored = storage.materialize(joined, "csv_lines", compact=True)
-    numbered = with_line_numbers(stored, split_offsets(stored, F.col("line_count")))
-    rows = lookup_join(numbered, _uneven_offsets(stored), SPLIT)
-    is_settled = ~F.col("is_uneven") & ((F.col("uneven_before") + F.col("uneven_offset")) % 2 == 0)
+    rows = with_line_numbers(stored, split_offsets(stored, F.col("line_count"), _uneven_offsets()))
+    is_whole = ~F.col("is_uneven") & ((F.col("uneven_before") + F.col("uneven_offset")) % 2 == 0)
+    is_settled = is_whole & (F.col("line_no") > 1)
     loose = (
         rows.where(~is_settled)
         .select("file_name", "line_no", F.posexplode(F.split("line_text", "\n")).alias("place", "line_text"))
@@ -45,11 +45,9 @@ def settle_records(scan: DataFrame, max_lines: int) -> tuple[DataFrame, DataFram
     return rows.where(is_settled).select(CSV_LINES.columns), storage.materialize(loose, "loose_lines", compact=True)
 
 
-def _uneven_offsets(stored: DataFrame) -> DataFrame:
+def _uneven_offsets() -> Column:
     """Per split, the `uneven_offset` that turns its task's count of uneven lines into that of its file."""
-    earlier = F.sum("uneven").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("uneven")
-    splits = stored.groupBy(SPLIT).agg(F.count_if("is_uneven").alias("uneven"), F.min("uneven_before").alias("first"))
-    return storage.materialize(splits.select(*SPLIT, (earlier - F.col("first")).alias("uneven_offset")), "splits")
+    return (in_earlier_splits(F.count_if("is_uneven")) - F.min("uneven_before")).alias("uneven_offset")
 
 
 def _join_neighbours(batches: Iterator[pa.RecordBatch], max_lines: int) -> Iterator[pa.RecordBatch]:

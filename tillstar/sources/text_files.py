@@ -50,12 +50,16 @@ def unread_paths(spark: SparkSession, path: str) -> list[str]:
     return [found for found in storage.find(spark, path, _UNREAD_NAMES) if not re.search(_MARKER, found)]
 
 
-def split_offsets(stored_scan: DataFrame, lines_per_row: Column | int = 1) -> DataFrame:
-    """Per split, its `first_id` and the `lines_before` it. The window sees one row per split."""
-    lines_before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("lines")
-    lines = F.sum(F.lit(lines_per_row))
-    splits = stored_scan.groupBy(SPLIT).agg(F.min("scan_id").alias("first_id"), lines.alias("lines"))
-    return storage.materialize(splits.select(*SPLIT, "first_id", lines_before.alias("lines_before")), "splits")
+def split_offsets(stored_scan: DataFrame, lines_per_row: Column | int = 1, *others: Column) -> DataFrame:
+    """Per split, its `first_id`, the `lines_before` it, and the aggregates `others`, all from one pass."""
+    lines_before = in_earlier_splits(F.sum(F.lit(lines_per_row))).alias("lines_before")
+    splits = stored_scan.groupBy(SPLIT).agg(F.min("scan_id").alias("first_id"), lines_before, *others)
+    return storage.materialize(splits, "splits")
+
+
+def in_earlier_splits(aggregate: Column) -> Column:
+    """The sum of a split's `aggregate` over the earlier splits of its file. The window sees one row per split."""
+    return F.sum(aggregate).over(Window.partitionBy("file_name").orderBy("split_start")) - aggregate
 
 
 def first_lines(offsets: DataFrame) -> DataFrame:
