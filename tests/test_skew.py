@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, plan_of, values
+from tests.comparing import assert_same_rows, plan_of, rows_moved, values
 from tests.odd_tables import HOT_SALE
 from tillstar import Star, storage
 from tillstar.operators import skew
@@ -119,3 +119,23 @@ def test_a_star_and_its_slices_probe_each_key_once(spark, odd_dir, configure, mo
     star.lines()
     star.slice({"segment": "Trade", "region": "Coast"}).lines()
     assert sorted(probed) == ["customer_id", "postal_code", "product_id"]
+
+
+def test_the_star_join_probes_all_its_keys_in_one_scan(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    star = read_star(spark, odd_dir)
+    with rows_moved(spark) as moved:
+        star.lines()
+    assert moved["read"] == star.fact.count()
+
+
+@pytest.mark.parametrize(
+    ("kept", "expected"), [("true", [["hot"], [None], [0, 1], []]), ("false", [[], [], [], []])], ids=["full", "empty"]
+)
+def test_keys_probed_together_are_as_hot_as_each_alone(spark, kept, expected):
+    rows = skewed(spark).where(kept).selectExpr("key", "nullif(key, 'hot') AS gaps", "row_id % 2 AS half", "row_id")
+    together = skew.HotKeys(rows)
+    together.find([(name,) for name in rows.columns])
+    for name, hot in zip(rows.columns, expected):
+        for is_hot in (together.of(name), skew.has_hot_key(rows, [name])):
+            assert values(rows.where(is_hot).select(name).distinct(), name) == hot

Probe all join keys of build_star in one scan

Symptom: build_star scanned the stored fact table once for each dimension too large to broadcast, before it joined them.
Evidence: on 1,142,410 fact lines, the searches for hot customers and for hot products each took a full scan and two stages.
Fix: Star.lines counts all those keys in one probe with grouping sets; the probed share and the rule for a hot key stay the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1016 -> 952 s, shuffle 5.18 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.03 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 185 MB; at 6 GB of input CPU 5107 -> 3796 s, shuffle 32.98 -> 33.15 GB, spill 0.00 -> 0.00 GB, read 21.53 -> 18.90 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1345 -> 849 s, shuffle 5.19 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.03 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 235 -> 185 MB.

@@ -32,20 +32,30 @@ _MAX_HASHED_BYTES = 8 * 2**20
 _MAX_FILES_TO_MEASURE = 16
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column:
+class Probe:
+    """One scan of `rows` that finds the `hot_hashes` of each of several `keys`, for a shuffle into `partitions`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[tuple[str, ...]], partitions: int | None = None):
+        most_keys = _HOT_KEYS_PER_PARTITION * (partitions or _shuffle_partitions(rows.sparkSession))
+        hashes = [F.xxhash64(*key) for key in keys]
+        probed = rows.sample(fraction=_PROBED_SHARE, seed=0)
+        # In each group the other keys' hashes are null. The empty grouping counts all probed rows, and so comes first.
+        sizes = probed.groupingSets([*([hashed] for hashed in hashes), []], *hashes).count()
+        telling = sizes.where(F.col("count") >= _MIN_PROBED_ROWS)
+        largest = telling.orderBy(F.desc("count")).take(most_keys * len(keys) + 1)
+        hot = [group for group in largest if group["count"] * most_keys >= largest[0]["count"]]
+        self.hot_hashes = {key: [group[n] for group in hot if group[n] is not None] for n, key in enumerate(keys)}
+
+
+def has_hot_key(rows: DataFrame | Probe, keys: Sequence[str], partitions: int | None = None) -> Column:
     """The condition that a row's key would swell its task if `rows` were shuffled into `partitions` by key.
 
     The sizes of the keys are estimated from a probe, as Spark does for range partitioning. The probe only
     decides which way a key's rows take, never whether they count. There are at most four hot keys per
-    partition, so one row per hot key can always be broadcast.
+    partition, so one row per hot key can always be broadcast. A `Probe` made earlier can stand in for the rows.
     """
-    key_hash = F.xxhash64(*keys)
-    most_keys = _HOT_KEYS_PER_PARTITION * (partitions or _shuffle_partitions(rows.sparkSession))
-    probe = rows.sample(fraction=_PROBED_SHARE, seed=0).rollup(key_hash).count()
-    sizes = dict(probe.where(F.col("count") >= _MIN_PROBED_ROWS).orderBy(F.desc("count")).take(most_keys + 1))
-    # The rollup reports all keys together under a null hash.
-    probed_rows = sizes.pop(None, 0)
-    return key_hash.isin([hashed for hashed, size in sizes.items() if size * most_keys >= probed_rows])
+    probe = rows if isinstance(rows, Probe) else Probe(rows, [tuple(keys)], partitions)
+    return F.xxhash64(*keys).isin(probe.hot_hashes[tuple(keys)])
 
 
 class HotKeys:
@@ -56,11 +66,17 @@ class HotKeys:
         self._found: dict[tuple[str, ...], Column] = {}
         self._lock = Lock()
 
-    def of(self, *keys: str) -> Column:
+    def find(self, keys: Sequence[tuple[str, ...]]) -> None:
+        """Probe those of `keys` that are not known yet, all in one scan."""
         with self._lock:
-            if keys not in self._found:
-                self._found[keys] = has_hot_key(self._rows, keys)
-            return self._found[keys]
+            unknown = [key for key in keys if key not in self._found]
+            if unknown:
+                probe = Probe(self._rows, unknown)
+                self._found |= {key: has_hot_key(probe, key) for key in unknown}
+
+    def of(self, *keys: str) -> Column:
+        self.find([keys])
+        return self._found[keys]
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -65,8 +65,11 @@ class Star:
         """Fact lines with the given fact and dimension columns; all 21 by default."""
         columns = columns or LINE_COLUMNS
         missing = missing_attributes(self.fact, columns)
+        shuffled = [dimension for dimension in missing if not fits_broadcast(self.table(dimension))]
+        if shuffled and FACT.key in self.fact.columns:
+            self._origin._hot_keys.find([(dimension.key,) for dimension in shuffled])
         # Broadcast dimensions come last, so that their attributes are not carried through the shuffles of the others.
-        dimensions = sorted(missing, key=lambda dimension: fits_broadcast(self.table(dimension)))
+        dimensions = sorted(missing, key=lambda dimension: dimension not in shuffled)
         attributes = [name for dimension in dimensions for name in missing[dimension]]
         return self.add_attributes(self.fact, attributes, how).select(*columns)
 
